@@ -1,0 +1,60 @@
+"""Per-group building blocks that stay parallel when one group holds much of a table."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most 8-byte ids that ``prefilter`` sends to every executor.
+MAX_BROADCAST_IDS = 2_000_000
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row that comes last in ``order`` for each key, reduced before the shuffle."""
+    others = [name for name in rows.columns if name not in key]
+    last = F.max_by(F.struct(*others), F.struct(*order))
+    return rows.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate with a few rows per key, in a way that lets a hot key be split.
+
+    Adaptive execution only splits a skewed join whose two sides come straight from a shuffle, and
+    an aggregate that is already partitioned by the key would skip its own. Joining on the key's
+    hash as well brings that shuffle back, and gives the sort a first column that rarely ties.
+    """
+    key_hash = F.xxhash64(*key)
+    return (
+        rows.withColumn("_key_hash", key_hash)
+        .join(summary.withColumn("_key_hash", key_hash), ["_key_hash", *key], how)
+        .drop("_key_hash")
+    )
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Cheaply drop rows whose numeric id isn't in ``wanted``, ahead of costly work on them.
+
+    The range of the ids reaches the scan, and the ids themselves are broadcast if there are few
+    enough. Nothing is shuffled, so unwanted rows may remain: callers still join for exactness.
+    """
+    ids = wanted.select(id_column)
+    count, lowest, highest = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
+    if count == 0:
+        return rows.limit(0)
+    in_range = rows.where(F.col(id_column).between(lowest, highest))
+    if count > MAX_BROADCAST_IDS:
+        return in_range
+    return in_range.join(F.broadcast(ids), id_column, "left_semi")
+
+
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether a group holds two different non-null values."""
+    return ~F.min(value).eqNullSafe(F.max(value))

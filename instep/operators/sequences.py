@@ -1,0 +1,96 @@
+"""Ordered window functions for groups that are too large for one task.
+
+A plain window sends a whole group to one task. Here the table is cut into *slices*, even ranges
+of (key, order), and windows run within a slice. At most one group crosses each cut, so what has
+to be carried over the cuts is at most two rows per slice, however large the table.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from instep.files import materialize
+
+SLICE = "_slice"
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """One ordered sequence of rows per key. ``rows`` has a column ``SLICE``, below ``slices``."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    order: Sequence[str]
+    slices: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Sequences":
+        """Slice the distinct rows. Keys must not be null, and ``order`` must have no ties."""
+        ranged = rows.repartitionByRange(*key, *order).distinct()
+        # Range bounds come from a sample, so the slices are stored before anything relies on them.
+        sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+        last_slice = sliced.agg(F.max(SLICE)).first()[0] or 0
+        return cls(sliced, key, order, last_slice + 1)
+
+    def where(self, condition: Column) -> "Sequences":
+        """The sequences of the rows that meet a condition."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def at_cuts(self) -> DataFrame:
+        """The rows of the sequences that end a slice, and so may go on in the next."""
+        last_keys = self.rows.groupBy(SLICE).agg(F.max(F.struct(*self.key)).alias("key"))
+        return self.rows.join(F.broadcast(last_keys.select("key.*")), list(self.key), "left_semi")
+
+    def with_running_sum(self, name: str, value: Column) -> "Sequences":
+        """Add the sum of a non-null ``value`` over each row and all before it."""
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        total = F.sum(value).over(so_far) + F.coalesce("_carried", F.lit(0))
+        return self._with(name, total, self._carry(F.sum, value, F.asc(SLICE)))
+
+    def with_row_number(self, name: str) -> "Sequences":
+        """Add each row's place in its sequence, from 1."""
+        return self.with_running_sum(name, F.lit(1))
+
+    def with_previous(self, name: str, value: Column) -> "Sequences":
+        """Add the ``value`` of the row before; null for the first."""
+        placed = F.struct(*self.order, value.alias("_value"))
+        previous = F.coalesce(F.lag(placed).over(self._within_slice()), "_carried")
+        return self._with(name, previous["_value"], self._carry(F.max, placed, F.asc(SLICE)))
+
+    def with_next(self, name: str, value: Column) -> "Sequences":
+        """Add the ``value`` of the row after; null for the last."""
+        placed = F.struct(*self.order, value.alias("_value"))
+        following = F.coalesce(F.lead(placed).over(self._within_slice()), "_carried")
+        return self._with(name, following["_value"], self._carry(F.min, placed, F.desc(SLICE)))
+
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
+
+    def _with(self, name: str, column: Column, carried: DataFrame) -> "Sequences":
+        return replace(self, rows=carried.withColumn(name, column).drop("_carried"))
+
+    def _carry(self, fold: Callable[..., Column], value: Column, direction: Column) -> DataFrame:
+        """Add ``_carried``: ``fold`` of a sequence's values in the slices that precede a row's."""
+        if self.slices == 1:
+            return self.rows.withColumn("_carried", F.lit(None))
+        preceding = (
+            Window.partitionBy(*self.key)
+            .orderBy(direction)
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        carried = (
+            self.at_cuts()
+            .groupBy(*self.key, SLICE)
+            .agg(fold(value).alias("_carried"))
+            .withColumn("_carried", fold("_carried").over(preceding))
+        )
+        return self.rows.join(F.broadcast(carried), [*self.key, SLICE], "left")
+
+
+def with_serial_number(rows: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
+    """Number the distinct rows of a whole table in ``order``, without gaps, from ``after`` + 1."""
+    everything = Sequences.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    numbered = everything.with_row_number(name).rows
+    return numbered.withColumn(name, F.col(name) + after).drop("_all", SLICE)
