@@ -28,9 +28,9 @@ class Sequences:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Slice the distinct rows. Keys must not be null, and ``order`` must have no ties."""
-        ranged = rows.repartitionByRange(*key, *order).distinct()
+        ranged = rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id())
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
-        sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+        sliced = materialize(ranged.distinct())
         last_slice = sliced.agg(F.max(SLICE)).first()[0] or 0
         return cls(sliced, key, order, last_slice + 1)
 

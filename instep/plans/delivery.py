@@ -32,7 +32,7 @@ CURSOR_MOVES = Table(
 )
 
 
-def push_pending(store: Store, send: Client, run_time: datetime, connections: int = 1) -> DataFrame:
+def push_pending(store: Store, client: Client, run_time: datetime, connections: int = 1) -> DataFrame:
     """Send every pending update of a configured server, audit it and move the cursors.
 
     Returns the stored outcomes: ``sent``, ``failed``, or ``no_user`` where the server's account is
@@ -46,7 +46,7 @@ def push_pending(store: Store, send: Client, run_time: datetime, connections: in
         updates = plan_updates(store.library.read()).join(servers, SERVER, "left_semi")
         requests = materialize(user_data_requests(updates, resolve_accounts(servers)))
         no_user = F.col("user_id").isNull()
-        sent = send_requests(requests.where(~no_user), send, connections=connections)
+        sent = send_requests(requests.where(~no_user), client, connections=connections)
         outcome = F.when(no_user, "no_user").when(succeeded(), "sent").otherwise("failed")
         added = {"outcome": outcome, "sent_at": F.lit(run_time)}
         return stack([sent, requests.where(no_user)]).withColumns(added)
@@ -62,13 +62,13 @@ def push_pending(store: Store, send: Client, run_time: datetime, connections: in
     return outcomes
 
 
-def mark_unplayed_as_played(store: Store, send: Client, connections: int = 1) -> DataFrame:
+def mark_unplayed_as_played(store: Store, client: Client, connections: int = 1) -> DataFrame:
     """Mark never-played copies of titles played elsewhere, and return the stored outcomes."""
     log = store.log(MARK_OUTCOMES)
     accounts = resolve_accounts(store.inputs.read("media_servers"))
     unplayed = stale_copies(store.library.read()).where(F.col("watched_date") == 0).select(*COPY)
     requests = mark_played_requests(unplayed, accounts).dropna(subset="user_id")
-    sent = send_requests(requests, send, connections=connections)
+    sent = send_requests(requests, client, connections=connections)
     return log.append(log.next_step, sent.withColumn("ok", succeeded()))
 
 

@@ -30,20 +30,24 @@ class Table:
     partition_by: Sequence[str] = ()
 
 
+def finished_steps(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The folder of each step that has been written completely to a table's folder."""
+    return {
+        int(step): f"{folder}/{name}"
+        for name in names_in(spark, folder)
+        if (step := name.partition("-")[0]).isdigit() and exists(spark, f"{folder}/{name}/_SUCCESS")
+    }
+
+
 class Log:
     """A table to which each step appends its rows, whole or not at all."""
 
     def __init__(self, spark: SparkSession, state_dir: str, table: Table):
         self._spark, self._table = spark, table
         self._schema = StructType.fromDDL(table.schema)
-        self._folder = f"{state_dir}/{table.name}"
+        self.folder = f"{state_dir}/{table.name}"
         self._made: dict[int, NewFolder] = {}
-        self._paths = {
-            int(step): f"{self._folder}/{name}"
-            for name in names_in(spark, self._folder)
-            if (step := name.partition("-")[0]).isdigit()
-            and exists(spark, f"{self._folder}/{name}/_SUCCESS")
-        }
+        self._paths = finished_steps(spark, self.folder)
 
     @property
     def steps(self) -> list[int]:
@@ -59,7 +63,7 @@ class Log:
         """Write a step's rows unless that is done already, and return what is stored for it."""
         if step not in self._paths:
             rows = rows if isinstance(rows, DataFrame) else rows()
-            folder = NewFolder(self._spark, self._folder, f"{step:09d}")
+            folder = NewFolder(self._spark, self.folder, f"{step:09d}")
             writer = rows.select(*self._schema.names).to(self._schema).write
             writer.partitionBy(*self._table.partition_by).parquet(folder.path)
             if not exists(self._spark, f"{folder.path}/_SUCCESS"):

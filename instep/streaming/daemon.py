@@ -29,6 +29,11 @@ ACCOUNTS = Table(
     "household_id BIGINT, server STRING, run_id STRING, url STRING, write_status INT, user_id STRING",
     key=SERVER,
 )
+DAEMON_CYCLES = Table(
+    "daemon_cycles",
+    """household_id BIGINT, run_id STRING, cycle_no INT, cause STRING, started_at TIMESTAMP,
+    cycles_per_full BIGINT, next_tick BIGINT""",
+)
 FETCHED_PAGES = Table("fetched_pages", SCHEMAS["item_pages"])
 
 
@@ -59,6 +64,7 @@ class SyncDaemon(ThrottleStream):
         self.sync = SyncJob(store, client, options)
         self.timers = store.keyed(TIMERS)
         self.accounts = store.keyed(ACCOUNTS)
+        self.cycles = store.log(DAEMON_CYCLES)
         self.pages = store.log(FETCHED_PAGES)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
@@ -69,14 +75,13 @@ class SyncDaemon(ThrottleStream):
     def apply(self, batch: DataFrame, step: int) -> None:
         triggered = self._decide(batch.dropna(subset="call_id"), step)
         self.sync.resume(self.pages.read(self.pages.steps[-1:]), self.accounts.read())
-        now = self._clock()
         servers = self.inputs.read("media_servers")
-        due = materialize(self._due(now, servers, triggered))
+        due = materialize(self._due(self._clock(), servers, triggered))
         if due.isEmpty():
             return
-        self._run_cycles(now, due, servers.join(due, HOUSEHOLD, "left_semi"))
-        following = {"run_id": F.lit(self._run_id), "cycle_no": F.col("cycle_no") + 1}
-        self.timers.merge(self.timers.next_step, due.withColumns(following))
+        self._run_cycles(due, servers.join(due, HOUSEHOLD, "left_semi"))
+        self.cycles.append(self.cycles.next_step, due)
+        self.timers.merge(self.timers.next_step, due.withColumn("cycle_no", F.col("cycle_no") + 1))
 
     def _of_this_run(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("run_id") == self._run_id)
@@ -90,21 +95,29 @@ class SyncDaemon(ThrottleStream):
         second, interval = F.unix_seconds(F.lit(now)), F.col("interval_seconds")
         tick = F.coalesce("next_tick", second)
         after_now = second + interval - F.pmod(second - tick, interval)
+        cause = (
+            F.when(F.col("next_tick").isNull(), "start")
+            .when(F.col("call_id").isNotNull(), "trigger")
+            .when(tick <= second, "timer")
+        )
         return (
             cadences(households)
             .join(broken_settings(households, servers), HOUSEHOLD, "left_anti")
             .join(self._of_this_run(self.timers.read()), HOUSEHOLD, "left")
             .join(triggered.select(*HOUSEHOLD, "call_id"), HOUSEHOLD, "left")
-            .where((tick <= second) | F.col("call_id").isNotNull())
+            .where(cause.isNotNull())
             .select(
                 *HOUSEHOLD,
-                "cycles_per_full",
+                F.lit(self._run_id).alias("run_id"),
                 F.coalesce("cycle_no", F.lit(0)).alias("cycle_no"),
+                cause.alias("cause"),
+                F.lit(now).alias("started_at"),
+                "cycles_per_full",
                 F.when(tick <= second, after_now).otherwise(tick).alias("next_tick"),
             )
         )
 
-    def _run_cycles(self, now: datetime, due: DataFrame, servers: DataFrame) -> None:
+    def _run_cycles(self, due: DataFrame, servers: DataFrame) -> None:
         known = self._of_this_run(self.accounts.read()).dropna(subset="user_id")
         found = look_up_accounts(servers.join(known, SERVER, "left_anti"), self._client)
         self.accounts.merge(self.accounts.next_step, found.withColumn("run_id", F.lit(self._run_id)))
@@ -114,7 +127,7 @@ class SyncDaemon(ThrottleStream):
         last_id = results.read(results.steps[-1:]).agg(F.max("fetch_id")).first()[0]
         planned = plan_fetches(due, servers, self.store.cursors.read())
         planned = with_serial_number(planned, "fetch_id", SCOPE, after=last_id or 0)
-        planned = materialize(planned.withColumn("started_at", F.lit(now)))
+        planned = materialize(planned.join(due.select(*HOUSEHOLD, "started_at"), HOUSEHOLD))
         fetches, pages = fetch_pages(planned, accounts, self._client)
         # The pages must outlast a stop, since an interrupted step is finished from them.
         landing = self.pages.next_step

@@ -17,9 +17,9 @@ class SyncStream(StreamJob):
     Updates are sent at least once and audited exactly once.
     """
 
-    def __init__(self, store: Store, send: Client, options: SyncOptions = SyncOptions()):
+    def __init__(self, store: Store, client: Client, options: SyncOptions = SyncOptions()):
         super().__init__(store)
-        self.sync = SyncJob(store, send, options)
+        self.sync = SyncJob(store, client, options)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return self.inputs.stream("fetches", files_per_batch)

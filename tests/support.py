@@ -8,16 +8,19 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from instep.plans.store import Store
 from instep.queries import sql
+from instep.sinks.state import Log
 from instep.sources.tables import SCHEMAS, InputFolder
 
 _file_numbers = itertools.count(1)
@@ -198,3 +201,24 @@ def like_a_cluster(partitions: int) -> dict[str, object]:
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopped_before(table: str) -> Iterator[None]:
+    """Expect a job to be stopped just as it begins to write a table, leaving a partial folder."""
+    append = Log.append
+
+    def append_or_stop(log: Log, step: int, rows: object) -> DataFrame:
+        if Path(log.folder).name in (table, f"{table}_changes"):
+            partial = Path(log.folder, f"{step:09d}-partial")
+            partial.mkdir(parents=True, exist_ok=True)
+            (partial / "part-0.parquet").write_text("made-up remains of an interrupted write")
+            raise Stop(f"stopped before {table}")
+        return append(log, step, rows)
+
+    with patch.object(Log, "append", append_or_stop), pytest.raises(Exception, match="stopped before"):
+        yield
