@@ -1,20 +1,22 @@
-"""The command line: run a batch job, a streaming job, or a query."""
+"""The command line: run a job or a query, or look at a job's tables."""
 
 import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instep import __version__, queries
+from instep import __version__, plans, queries, streaming
 from instep.client import Client, HttpClient, KeyFolder, dry_run
 from instep.operators.library import Prune
 from instep.plans import delivery, ingest, publish, sync
 from instep.plans.store import Store
 from instep.session import build_session
+from instep.sinks.state import KeyedTable, Log, Table
 from instep.sources.tables import InputFolder
 from instep.streaming.assembly import PageAssemblyStream
 from instep.streaming.daemon import SyncDaemon
@@ -52,16 +54,29 @@ JOBS = {
 }
 
 
+def _members(package: ModuleType) -> Iterator[tuple[str, str, object]]:
+    """The module name, name and value of everything public in a package's modules."""
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        if not module.ispkg:
+            members = vars(importlib.import_module(module.name)).items()
+            yield from ((module.name, name, value) for name, value in members if name[0] != "_")
+
+
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the modules in ``instep.queries``, by name."""
-    found = {}
-    for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if listed.ispkg:
-            continue
-        for name, value in vars(importlib.import_module(listed.name)).items():
-            if inspect.isfunction(value) and value.__module__ == listed.name and name[0] != "_":
-                found[name] = value
-    return found
+    """The functions that the modules of ``instep.queries`` define, by name."""
+    return {
+        name: value
+        for module, name, value in _members(queries)
+        if inspect.isfunction(value) and value.__module__ == module
+    }
+
+
+def read_state_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """The current rows of any table that a job keeps or publishes in a state folder."""
+    for _, _, table in (*_members(plans), *_members(streaming)):
+        if isinstance(table, Table) and table.name == name:
+            return (KeyedTable if table.key else Log)(spark, state_dir, table).read()
+    return publish.current_edition(spark, state_dir, name)
 
 
 def _summary(documented: object) -> str:
@@ -96,7 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a query, and show its first rows or save it.")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("--input", required=True, help="the folder of input tables")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    table = commands.add_parser("table", help="Show the first rows of a job's table, or save it.")
+    table.add_argument("name", help="the table's folder name in the state folder")
+    table.add_argument("--state", required=True, help="the job's state folder")
+    for command in (query, table):
+        command.add_argument("--output", help="a new folder for all rows, as Parquet")
     return parser
 
 
@@ -137,9 +156,12 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:27} {_summary(query)}")
         return 0
     spark = build_session()
-    if arguments.command != "query":
+    if arguments.command in JOBS:
         return _run_job(spark, arguments)
-    rows = available_queries()[arguments.name](spark, arguments.input)
+    if arguments.command == "table":
+        rows = read_state_table(spark, arguments.state, arguments.name)
+    else:
+        rows = available_queries()[arguments.name](spark, arguments.input)
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:

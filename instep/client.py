@@ -28,8 +28,8 @@ class Request(NamedTuple):
     http_method: str
     url_path: str | None
     """Path and query; None if the server's user id is unknown."""
-    body: str | None
-    write_status: int | None
+    body: str | None = None
+    write_status: int | None = None
     """The status that the server's settings say it gives to writes."""
 
 
@@ -98,11 +98,11 @@ class HttpClient:
             raise ValueError("the server has no HTTP address")
         if request.url_path is None:
             raise ValueError("the server's user id is unknown")
-        key = urllib.parse.urlencode({"api_key": self.api_key(request.household_id, request.server)})
-        separator = "&" if "?" in request.url_path else "?"
+        key = urllib.parse.quote(self.api_key(request.household_id, request.server), safe="")
+        path = urllib.parse.quote(request.url_path, safe="/?&=%")
+        separator = "&" if "?" in path else "?"
         call = urllib.request.Request(
-            f"{request.url.rstrip('/')}{request.url_path}{separator}{key}",
-            method=request.http_method,
+            f"{request.url.rstrip('/')}{path}{separator}api_key={key}", method=request.http_method
         )
         if request.body is not None:
             call.data = request.body.encode()

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _scope: ContextVar[list["NewFolder"] | None] = ContextVar("scratch_scope", default=None)
 
@@ -30,6 +31,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is an error if there is one already."""
+    file_system, location = _locate(spark, path)
+    if not file_system.createNewFile(location):
+        raise FileExistsError(path)
+
+
 class NewFolder:
     """A folder with a fresh random name: the only kind that this library ever removes."""
 
@@ -96,6 +104,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

@@ -8,7 +8,7 @@ BUCKETS = {"le_075": 0.75, "le_090": 0.9, "le_095": 0.95, "le_099": 0.99}
 
 
 def latency_histogram(seconds: Column) -> list[Column]:
-    """Aggregates for the cumulative buckets, ``observed`` and ``sum_seconds``; nulls are skipped."""
+    """Aggregates of non-null seconds: cumulative buckets, ``observed`` and ``sum_seconds``."""
     return [
         *[F.count_if(seconds <= bound).alias(name) for name, bound in BUCKETS.items()],
         F.count(seconds).alias("observed"),

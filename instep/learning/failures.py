@@ -41,10 +41,15 @@ def _track_records(attempts: DataFrame) -> DataFrame:
     Two probes per cycle are sorted in among the attempts, at its start and ``RECENT_HOURS``
     earlier, and read the running totals there. A probe's null id puts it first on equal times.
     """
-    look_back = F.explode(F.lit([0, RECENT_HOURS * 3600])).alias("look_back")
-    probe_time = F.unix_micros("cycle_started_at") - F.col("look_back").cast("long") * MICROS_PER_SECOND
-    probes = attempts.select(*_CYCLE).distinct().select("*", look_back).withColumn("at", probe_time)
-    outcomes = attempts.select(*SERVER, F.unix_micros("sent_at").alias("at"), "delivery_id", "failed")
+    spans = F.lit([0, RECENT_HOURS * 3600 * MICROS_PER_SECOND])
+    probes = (
+        attempts.select(*_CYCLE)
+        .distinct()
+        .withColumn("look_back", F.explode(spans))
+        .withColumn("at", F.unix_micros("cycle_started_at") - F.col("look_back"))
+    )
+    sent = F.unix_micros("sent_at").alias("at")
+    outcomes = attempts.select(*SERVER, sent, "delivery_id", "failed")
     totals = (
         Sequences.of(stack([outcomes, probes]), SERVER, ["at", "delivery_id", "look_back"])
         .with_running_sum("attempts", F.isnotnull("delivery_id").cast("int"))
@@ -71,15 +76,14 @@ def _fit(training: DataFrame) -> Column:
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
     model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(vectors)
     # Rounding hides the order in which tasks happened to add up their gradients.
-    terms = (F.col(name) * round(float(weight), 3) for name, weight in zip(_FEATURES, model.coefficients))
-    return sum(terms, F.lit(round(model.intercept, 3)))
+    *weights, intercept = (round(float(it), 3) for it in (*model.coefficients, model.intercept))
+    return sum((F.col(name) * weight for name, weight in zip(_FEATURES, weights)), F.lit(intercept))
 
 
 def score_deliveries(deliveries: DataFrame, train_before: datetime) -> DataFrame:
     """Train on the deliveries sent before a time, and give each later one a ``failure_score``."""
-    attempts = materialize(
-        deliveries.select("delivery_id", *_CYCLE, "sent_at", (~succeeded()).alias("failed")).distinct()
-    )
+    failed = (~succeeded()).alias("failed")
+    attempts = materialize(deliveries.select("delivery_id", *_CYCLE, "sent_at", failed).distinct())
     known = attempts.join(materialize(_track_records(attempts)), _CYCLE)
     is_training = F.col("sent_at") < F.lit(train_before)
     chance = 1 / (1 + F.exp(-_fit(known.where(is_training))))
@@ -90,16 +94,15 @@ def score_deliveries(deliveries: DataFrame, train_before: datetime) -> DataFrame
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve, ties counting half. The window has one row per score."""
-    failures, successes = F.col("failures"), F.col("successes")
+    failed, failures, successes = F.col("failed"), F.col("failures"), F.col("successes")
     outranked = F.sum(successes).over(Window.orderBy("failure_score")) - successes / 2
+    pairs = F.sum(failures).cast("double") * F.sum(successes)
     return (
         scored.groupBy("failure_score")
-        .agg(F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes"))
+        .agg(F.count_if(failed).alias("failures"), F.count_if(~failed).alias("successes"))
         .withColumn("outranked", outranked)
         .agg(
             F.sum(failures + successes).alias("scored"),
-            F.try_divide(
-                F.sum(failures * F.col("outranked")), F.sum(failures).cast("double") * F.sum(successes)
-            ).alias("area_under_roc"),
+            F.try_divide(F.sum(failures * F.col("outranked")), pairs).alias("area_under_roc"),
         )
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.functions.text import trigrams
 from instep.model import COPY
-from instep.operators.grouping import join_summary, last_per_key, stack
+from instep.operators.grouping import last_per_key, skew_join, stack
 
 # Copies of one work mostly differ by a few seconds, so runtimes are compared in 20-second cells.
 RUNTIME_CELL_TICKS = 200_000_000
@@ -46,7 +46,8 @@ def _with_clues(looks: DataFrame) -> DataFrame:
     ]
 
     def sketch(seed: int) -> Column:
-        return F.array_min(F.transform(trigrams("name"), lambda gram: F.xxhash64(gram, F.lit(seed))))
+        hashes = F.transform(trigrams("name"), lambda gram: F.xxhash64(gram, F.lit(seed)))
+        return F.array_min(hashes)
 
     def clue(kind: int, applies: Column, *parts: Column | str) -> Column:
         value = F.xxhash64(F.lit(kind), "item_type", "series_name", "season_name", *parts)
@@ -60,7 +61,8 @@ def _with_clues(looks: DataFrame) -> DataFrame:
         clue(2, timed, "runtime"),
         *[clue(1, timed & (F.col("series_name") != ""), cell) for cell in cells],
     ]
-    return looks.withColumns(sketches).select(*looks.columns, F.inline(F.array_compact(F.array(*clues))))
+    each_clue = F.inline(F.array_compact(F.array(*clues)))
+    return looks.withColumns(sketches).select(*looks.columns, each_clue)
 
 
 def _elect(examples: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def _elect(examples: DataFrame) -> DataFrame:
 def _guess(looks: DataFrame, elected: DataFrame) -> DataFrame:
     """Per look, the best supported work and, as ``evidence``, the kinds of clue that it won."""
     support = (
-        join_summary(_with_clues(looks), elected, ["trial", "clue"])
+        skew_join(_with_clues(looks), elected, ["trial", "clue"])
         .groupBy("trial", *_LOOK, "work")
         .agg(
             F.sum(F.col("kind") * F.col("share")).alias("support"),
@@ -92,7 +94,9 @@ def _guess(looks: DataFrame, elected: DataFrame) -> DataFrame:
     return last_per_key(support, ["trial", *_LOOK], ["support", "work"])
 
 
-def identify_works(training: DataFrame, copies: DataFrame, min_confidence: float = 0.5) -> DataFrame:
+def identify_works(
+    training: DataFrame, copies: DataFrame, min_confidence: float = 0.5
+) -> DataFrame:
     """Each of ``copies`` with its ``predicted_imdb_id`` and ``confidence``, both null for no match.
 
     The copies' own ``imdb_id`` is passed through and never looked at.
@@ -124,11 +128,11 @@ def identify_works(training: DataFrame, copies: DataFrame, min_confidence: float
 
 
 def match_quality(identified: DataFrame, training: DataFrame) -> DataFrame:
-    """Precision and recall on the copies whose id is known; recall is over works seen in training."""
+    """Precision on the copies whose id is known, and recall on those of works seen in training."""
     work = ["item_type", "imdb_id"]
     seen = training.select(*work).distinct().withColumn("seen", F.lit(True))
     right = F.count_if(F.col("predicted_imdb_id") == F.col("imdb_id"))
-    return join_summary(identified.dropna(subset="imdb_id"), seen, work, "left").agg(
+    return skew_join(identified.dropna(subset="imdb_id"), seen, work, "left").agg(
         F.count("*").alias("held_out"),
         F.try_divide(right, F.count("predicted_imdb_id")).alias("precision"),
         F.try_divide(right, F.count("seen")).alias("recall"),

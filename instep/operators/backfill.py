@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.model import COPY
-from instep.operators.grouping import join_summary, last_per_key
+from instep.operators.grouping import last_per_key, skew_join
 
 # The ids that a copy is looked up by, in order of preference.
 LOOKUP_PROVIDERS = ["tmdb", "tvdb"]
@@ -36,7 +36,7 @@ def propose_imdb_ids(library: DataFrame) -> DataFrame:
         F.max("votes").alias("votes"),
         F.count("*").alias("candidates"),
     )
-    found = join_summary(_lookups(library.where(~known)), elected, _LOOKUP).select(
+    found = skew_join(_lookups(library.where(~known)), elected, _LOOKUP).select(
         *COPY, "via", "proposed_imdb_id", "votes", "candidates"
     )
     return last_per_key(found, COPY, [-F.array_position(F.lit(LOOKUP_PROVIDERS), F.col("via"))])

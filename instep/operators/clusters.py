@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.functions.identity import provider_key
 from instep.model import COPY, PROVIDERS, SHELF, TITLE
-from instep.operators.grouping import join_summary
+from instep.operators.grouping import skew_join
 from instep.operators.reconcile import with_match_key
 
 
 def _with_lowest_neighbour(links: DataFrame, within: Sequence[str], end: str) -> DataFrame:
     """Add ``lowest``: the least node below the given end of each link that is linked to it."""
     lowest = links.groupBy(*within, F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return join_summary(links, lowest, [*within, end], "left")
+    return skew_join(links, lowest, [*within, end], "left")
 
 
 def _contract(links: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -66,18 +66,19 @@ def cluster_copies(library: DataFrame) -> DataFrame:
         .where(F.col("titles") > 1)
     )
     links = (
-        join_summary(ids, shared_ids, [*SHELF, "id"])
+        skew_join(ids, shared_ids, [*SHELF, "id"])
         .select(*SHELF, F.col("match_key").alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
     roots = component_roots(links, SHELF).withColumnRenamed("high", "match_key")
-    labelled = copies.join(roots, TITLE, "left").withColumn("label", F.coalesce("low", "match_key"))
+    label = F.coalesce("low", "match_key")
+    labelled = skew_join(copies, roots, TITLE, "left").withColumn("label", label)
     clusters = labelled.groupBy(*SHELF, "label").agg(
         F.min(F.struct("server", "local_id")).alias("first"),
         F.count("*").alias("cluster_copies"),
         F.count_distinct("match_key").alias("cluster_keys"),
     )
-    return join_summary(labelled, clusters, [*SHELF, "label"]).select(
+    return skew_join(labelled, clusters, [*SHELF, "label"]).select(
         *COPY,
         F.col("first.server").alias("root_server"),
         F.col("first.local_id").alias("root_local_id"),

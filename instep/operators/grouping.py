@@ -22,23 +22,33 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return rows.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+def skew_join(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate with a few rows per key, in a way that lets a hot key be split.
+    """Join rows, of which one key may hold very many, to a table with few rows per key.
 
-    Adaptive execution only splits a skewed join whose two sides come straight from a shuffle, and
-    an aggregate that is already partitioned by the key would skip its own. Joining on the key's
-    hash as well brings that shuffle back, and gives the sort a first column that rarely ties.
+    Adaptive execution splits a hot key among tasks, but only if the join shares its partitioning
+    with no aggregation before or after it. Joining on the key's hash as well sees to that, and
+    gives the sort a first column that rarely ties.
     """
     key_hash = F.xxhash64(*key)
     return (
         rows.withColumn("_key_hash", key_hash)
-        .join(summary.withColumn("_key_hash", key_hash), ["_key_hash", *key], how)
+        .join(facts.withColumn("_key_hash", key_hash), ["_key_hash", *key], how)
         .drop("_key_hash")
     )
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``; it may be hot on either side."""
+    return skew_join(rows, others.select(*key).distinct(), key, "left_semi")
+
+
+def with_key_not_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key doesn't occur in ``others``; it may be hot on either side."""
+    return skew_join(rows, others.select(*key).distinct(), key, "left_anti")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """Cheaply drop rows whose numeric id isn't in ``wanted``, ahead of costly work on them.
 

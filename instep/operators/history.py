@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from instep.files import materialize
 from instep.model import COPY, METADATA, PLAYBACK, SCOPE
-from instep.operators.grouping import join_summary, last_per_key, stack
+from instep.operators.grouping import last_per_key, skew_join, stack, with_key_in, with_key_not_in
 from instep.operators.normalize import REPORT_ORDER, accepted_reports, normalize_fetched
 from instep.operators.sequences import Sequences
 from instep.sources.paging import ARRIVAL, Scan, is_full, is_successful
@@ -14,21 +15,23 @@ def playback_versions(library: DataFrame, reports: DataFrame) -> DataFrame:
     """Each copy's playback states in order: the stored one, then every report that changed it.
 
     ``valid_from`` is null for the stored state and ``valid_to`` for the current one. ``went_back``
-    marks a version whose play date is older than the one it replaced.
+    marks a version whose play date is older than the one it replaced. A copy that was never
+    reported has one version, and is spared the sorting.
     """
-    states = stack([library, accepted_reports(reports)]).select(*COPY, *REPORT_ORDER, *PLAYBACK)
+    reported = materialize(accepted_reports(reports).select(*COPY, *PLAYBACK, *REPORT_ORDER))
+    stored = library.select(*COPY, *PLAYBACK)
     values = F.struct(*PLAYBACK)
     versions = (
-        Sequences.of(states, COPY, REPORT_ORDER)
+        Sequences.of(stack([with_key_in(stored, reported, COPY), reported]), COPY, REPORT_ORDER)
         .with_previous("previous", values)
         .where(~values.eqNullSafe(F.col("previous")))
         .with_row_number("version_no")
         .with_next("valid_to", F.col("received_at"))
     )
     went_back = F.col("watched_date") < F.col("previous.watched_date")
-    return versions.rows.select(
+    return stack([versions.rows, with_key_not_in(stored, reported, COPY)]).select(
         *COPY,
-        F.col("version_no").cast("int"),
+        F.coalesce(F.col("version_no").cast("int"), F.lit(1)).alias("version_no"),
         *PLAYBACK,
         F.col("received_at").alias("valid_from"),
         "valid_to",
@@ -37,7 +40,7 @@ def playback_versions(library: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _by_cycle(key: list[str]) -> WindowSpec:
-    """For tables with one row per key and cycle, which elapsed time bounds and data size doesn't."""
+    """For tables with one row per key and cycle: a key's rows grow with time, not data size."""
     return Window.partitionBy(*key).orderBy("cycle_no")
 
 
@@ -64,7 +67,7 @@ def snapshot_changes(scan: Scan) -> DataFrame:
         .when(F.col("old.metadata") != F.col("new.metadata"), "metadata")
     )
     return (
-        join_summary(normalize_fetched(scan.items), comparisons, ["fetch_id"])
+        skew_join(normalize_fetched(scan.items), comparisons, ["fetch_id"])
         .groupBy("later_id", *COPY)
         .agg(
             F.max_by(state, F.when(~is_new, F.struct(*ARRIVAL))).alias("old"),
@@ -97,7 +100,7 @@ def late_plays(scan: Scan) -> DataFrame:
         .where((date > 0) & (date > F.col("known_watched_date")))
     )
     return (
-        join_summary(new_plays, after_delta, ["fetch_id"])
+        skew_join(new_plays, after_delta, ["fetch_id"])
         .where(date <= F.col("since"))
         .select("fetch_id", *COPY, "known_watched_date", "watched_date", "since")
     )

@@ -13,7 +13,7 @@ from instep.files import materialize
 from instep.functions.identity import key_tier
 from instep.functions.text import lower_ascii, trigrams
 from instep.model import COPY, SHELF
-from instep.operators.grouping import join_summary
+from instep.operators.grouping import skew_join, with_key_in
 from instep.operators.reconcile import with_match_key
 
 MIN_SIMILARITY = 0.6
@@ -45,7 +45,7 @@ def _rarest_grams(variants: DataFrame, threshold: float) -> DataFrame:
     uses = grams.groupBy("gram").agg(F.count("*").alias("uses"))
     place = F.row_number().over(Window.partitionBy("variant").orderBy("uses", "gram"))
     return (
-        join_summary(grams.drop("grams"), uses, ["gram"])
+        skew_join(grams.drop("grams"), uses, ["gram"])
         .withColumn("left", F.col("size") - place + 1)
         .where((F.col("left") >= F.col("size") * threshold - _SLACK) & (F.col("uses") > 1))
     )
@@ -96,13 +96,11 @@ def near_name_pairs(
         with_match_key(library.where(F.length("name") >= 3))
         .withColumn("folded", lower_ascii("name"))
         .withColumn("name_key", F.when(key_tier() == "name", _fingerprint("match_key")))
-        .withColumn("variant", _fingerprint(*_VARIANT))
         .withColumn("cell", F.call_function("div", F.col("runtime"), F.lit(max_gap_ticks)))
     )
-    cell = [*_BLOCK, "cell"]
-    sought = _seeking(copies).select(*cell).distinct()
+    within_reach = with_key_in(copies, _seeking(copies), [*_BLOCK, "cell"])
     copies = materialize(
-        join_summary(copies, sought, cell, "left_semi").select(
+        within_reach.withColumn("variant", _fingerprint(*_VARIANT)).select(
             *_VARIANT, "variant", "cell", "server", "local_id"
         )
     )

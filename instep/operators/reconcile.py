@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.identity import match_key
 from instep.model import COPY, PLAYBACK, TITLE
-from instep.operators.grouping import join_summary, last_per_key
+from instep.operators.grouping import last_per_key, skew_join
 
 
 def with_match_key(library: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def with_sources(
     elsewhere = F.col("best.server") != F.col("server")
     offer = F.when(elsewhere, F.col("best")).otherwise(F.col("runner_up"))
     return (
-        join_summary(copies, leaders, title, "left")
+        skew_join(copies, leaders, title, "left")
         .withColumn("source", F.when(offer["watched_date"] > F.col("watched_date"), offer))
         .drop("best", "runner_up")
     )
@@ -104,9 +104,10 @@ def remote_plays(library: DataFrame, target: str) -> DataFrame:
 
 def plan_updates_for(library: DataFrame, target: str, carry: Sequence[str] = ()) -> DataFrame:
     """The rows of ``plan_updates`` for one target, which needs only one winner per title."""
-    winners = remote_plays(library, target).groupBy(*TITLE).agg(F.min(_offer(carry)).alias("source"))
+    best = F.min(_offer(carry)).alias("source")
+    winners = remote_plays(library, target).groupBy(*TITLE).agg(best)
     return (
-        join_summary(target_copies(library, target), winners, TITLE)
+        skew_join(target_copies(library, target), winners, TITLE)
         .where(F.col("source.watched_date") > F.col("watched_date"))
         .select(*_as_update(carry))
     )
@@ -121,7 +122,7 @@ def newest_remote_dates(library: DataFrame, target: str) -> DataFrame:
 def newest_remote_copies(library: DataFrame, target: str) -> DataFrame:
     """Every copy away from ``target`` that is newest for its title, ties included."""
     newest = newest_remote_dates(library, target)
-    return join_summary(remote_plays(library, target), newest, [*TITLE, "watched_date"]).select(
+    return skew_join(remote_plays(library, target), newest, [*TITLE, "watched_date"]).select(
         *COPY, "match_key", *PLAYBACK, "tied"
     )
 
@@ -173,7 +174,7 @@ def converged_copies(library: DataFrame) -> DataFrame:
     final = F.when(beside_best & (second == newest), F.col("runner_up")).otherwise(F.col("best"))
     twice = comes_back & (second > 0) & (second > own)
     return (
-        join_summary(copies, shared, TITLE)
+        skew_join(copies, shared, TITLE)
         .where(own < newest)
         .withColumn("final", final)
         .select(

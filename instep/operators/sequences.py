@@ -18,9 +18,15 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Sequences:
-    """One ordered sequence of rows per key. ``rows`` has a column ``SLICE``, below ``slices``."""
+    """One ordered sequence of rows per key. ``rows`` has a column ``SLICE``, below ``slices``.
+
+    ``stored`` is ``rows`` without the columns added since ``of`` or ``where``; the values passed
+    to the ``with_`` methods must come from it. ``cut_keys`` has the last key of each slice.
+    """
 
     rows: DataFrame
+    stored: DataFrame
+    cut_keys: DataFrame
     key: Sequence[str]
     order: Sequence[str]
     slices: int
@@ -30,18 +36,20 @@ class Sequences:
         """Slice the distinct rows. Keys must not be null, and ``order`` must have no ties."""
         ranged = rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id())
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
-        sliced = materialize(ranged.distinct())
-        last_slice = sliced.agg(F.max(SLICE)).first()[0] or 0
-        return cls(sliced, key, order, last_slice + 1)
+        stored = materialize(ranged.distinct())
+        last_slice = stored.agg(F.max(SLICE)).first()[0] or 0
+        cut_keys = stored.groupBy(SLICE).agg(F.max(F.struct(*key)).alias("key")).select("key.*")
+        return cls(stored, stored, cut_keys, key, order, last_slice + 1)
 
     def where(self, condition: Column) -> "Sequences":
         """The sequences of the rows that meet a condition."""
-        return replace(self, rows=self.rows.where(condition))
+        kept = self.rows.where(condition)
+        stored = kept if self.slices == 1 else materialize(kept)
+        return replace(self, rows=stored, stored=stored)
 
     def at_cuts(self) -> DataFrame:
-        """The rows of the sequences that end a slice, and so may go on in the next."""
-        last_keys = self.rows.groupBy(SLICE).agg(F.max(F.struct(*self.key)).alias("key"))
-        return self.rows.join(F.broadcast(last_keys.select("key.*")), list(self.key), "left_semi")
+        """The stored rows of the sequences that end a slice, and so may go on in the next."""
+        return self.stored.join(F.broadcast(self.cut_keys), list(self.key), "left_semi")
 
     def with_running_sum(self, name: str, value: Column) -> "Sequences":
         """Add the sum of a non-null ``value`` over each row and all before it."""

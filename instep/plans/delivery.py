@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from instep.client import Client
 from instep.files import materialize
 from instep.functions.web import succeeded
-from instep.model import COPY, SCOPE, SERVER
+from instep.model import COPY, SCOPE
 from instep.operators.audit import successful_writes, unaudited_writes, with_audit_ids
 from instep.operators.cursors import moved_cursor, replay_cursors, scopes_of, write_totals
 from instep.operators.grouping import stack
 from instep.operators.reconcile import plan_updates, stale_copies
 from instep.operators.requests import mark_played_requests, user_data_requests
 from instep.plans.store import Store
+from instep.session import side_by_side
 from instep.sinks.servers import send_requests
 from instep.sinks.state import Table
 from instep.sources.tables import COPY_FIELDS, PLAYBACK_FIELDS, SCOPE_FIELDS
@@ -32,33 +33,37 @@ CURSOR_MOVES = Table(
 )
 
 
-def push_pending(store: Store, client: Client, run_time: datetime, connections: int = 1) -> DataFrame:
+def _attempt_updates(requests: DataFrame, client: Client, connections: int) -> DataFrame:
+    requests = materialize(requests.where("configured"))
+    no_user = F.col("user_id").isNull()
+    sent = send_requests(requests.where(~no_user), client, connections=connections)
+    outcome = F.when(no_user, "no_user").when(succeeded(), "sent").otherwise("failed")
+    return stack([sent, requests.where(no_user)]).withColumn("outcome", outcome)
+
+
+def push_pending(
+    store: Store, client: Client, run_time: datetime, connections: int = 1
+) -> DataFrame:
     """Send every pending update of a configured server, audit it and move the cursors.
 
     Returns the stored outcomes: ``sent``, ``failed``, or ``no_user`` where the server's account is
     unknown and nothing was sent. Scopes without updates get ``run_time`` as their cursor.
     """
-    log = store.log(PUSH_OUTCOMES)
-    step = store.step_for(log, store.cursors)
-    servers = store.inputs.read("media_servers")
-
-    def attempts() -> DataFrame:
-        updates = plan_updates(store.library.read()).join(servers, SERVER, "left_semi")
-        requests = materialize(user_data_requests(updates, resolve_accounts(servers)))
-        no_user = F.col("user_id").isNull()
-        sent = send_requests(requests.where(~no_user), client, connections=connections)
-        outcome = F.when(no_user, "no_user").when(succeeded(), "sent").otherwise("failed")
-        added = {"outcome": outcome, "sent_at": F.lit(run_time)}
-        return stack([sent, requests.where(no_user)]).withColumns(added)
-
-    outcomes = log.append(step, attempts)
-    store.audit.append(
-        step, lambda: with_audit_ids(successful_writes(outcomes), store.whole_audit_log(), COPY)
-    )
-    totals = outcomes.groupBy(*SCOPE).agg(*write_totals())
-    cursor = moved_cursor(F.unix_seconds(F.lit(run_time))).alias("last_sync")
-    moves = scopes_of(servers).join(totals, SCOPE, "left").select(*SCOPE, cursor)
-    store.cursors.merge(step, moves.dropna())
+    servers, now = store.inputs.read("media_servers"), F.lit(run_time)
+    requests = user_data_requests(plan_updates(store.library.read()), resolve_accounts(servers))
+    with store.step("push") as step:
+        outcomes = store.log(PUSH_OUTCOMES).append(
+            step, lambda: _attempt_updates(requests, client, connections).withColumn("sent_at", now)
+        )
+        totals = outcomes.groupBy(*SCOPE).agg(*write_totals())
+        cursor = moved_cursor(F.unix_seconds(now)).alias("last_sync")
+        moves = scopes_of(servers).join(totals, SCOPE, "left").select(*SCOPE, cursor).dropna()
+        writes = successful_writes(outcomes)
+        side_by_side(
+            store.spark,
+            lambda: store.audit.append(step, with_audit_ids(writes, store.whole_audit_log(), COPY)),
+            lambda: store.cursors.merge(step, moves),
+        )
     return outcomes
 
 
@@ -74,13 +79,11 @@ def mark_unplayed_as_played(store: Store, client: Client, connections: int = 1)
 
 def book_cursors(store: Store) -> DataFrame:
     """Move the cursors by the cycles of the delivery log, and return each scope's move."""
-    log, inputs = store.log(CURSOR_MOVES), store.inputs
-    step = store.step_for(log, store.cursors)
-    moves = log.append(
-        step,
-        replay_cursors(store.cursors.read(), inputs.read("deliveries"), inputs.read("media_servers")),
-    )
-    store.cursors.replace(step, moves.where(F.col("last_sync") > 0))
+    deliveries, servers = store.inputs.read("deliveries"), store.inputs.read("media_servers")
+    with store.step("advance-cursors") as step:
+        moves = replay_cursors(store.cursors.read(before=step), deliveries, servers)
+        moves = store.log(CURSOR_MOVES).append(step, moves)
+        store.cursors.replace(step, moves.where(F.col("last_sync") > 0))
     return moves
 
 
@@ -88,6 +91,7 @@ def book_audit_rows(store: Store) -> DataFrame:
     """Append the successful deliveries that the audit log lacks; return them with their ids."""
     audit_log = store.whole_audit_log()
     missing = unaudited_writes(store.inputs.read("deliveries"), audit_log)
-    rows = with_audit_ids(missing, audit_log, ["delivery_id"])
-    store.audit.append(store.audit.next_step, rows)
-    return rows.select("delivery_id", *audit_log.columns)
+    with store.step("append-audit") as step:
+        numbered = with_audit_ids(missing, audit_log, ["delivery_id"])
+        appended = store.audit.append(step, numbered, notes="delivery_id BIGINT")
+    return appended.select("delivery_id", *audit_log.columns)

@@ -1,30 +1,26 @@
-"""Jobs that write a new library. The old one stays readable until the new one is complete.
-
-Each job first records what it found, then replaces the library, and returns what it wrote.
-"""
+"""Jobs that write a new library. The old one stays readable until the new one is complete."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from instep.files import materialize
-from instep.model import COPY, HOUSEHOLD, SERVER
-from instep.operators.grouping import prefilter
+from instep.model import COPY
 from instep.operators.library import Prune, apply_fetches, unlisted_copies, upsert_copies
 from instep.operators.normalize import last_reports, normalize_reports, rejected_reports
-from instep.operators.reconcile import plan_updates
+from instep.operators.retirement import fed_by_retired, of_configured
 from instep.plans.store import Store
 from instep.session import side_by_side
 from instep.sinks.state import Table
-from instep.sources.paging import Scan, is_successful
+from instep.sources.paging import Scan, is_full, is_successful
 from instep.sources.tables import COPY_FIELDS, SCOPE_FIELDS
 
 FAILED_FETCHES = Table(
     "failed_fetches",
     f"fetch_id BIGINT, {SCOPE_FIELDS}, cycle_no INT, failure STRING, error_kind STRING",
+    key=["fetch_id"],
 )
 REJECTED_REPORTS = Table(
     "rejected_reports",
     f"arrival_id BIGINT, {COPY_FIELDS}, received_at TIMESTAMP, reject_reason STRING",
+    key=["arrival_id"],
 )
 PRUNED_COPIES = Table(
     "pruned_copies",
@@ -39,40 +35,38 @@ REDIRECTED_UPDATES = Table(
 
 
 def ingest_fetches(store: Store, prune: Prune = Prune.AFTER_FULL) -> DataFrame:
-    """Apply all successful landed fetches, log the failed ones, and return the new library."""
-    failed = store.log(FAILED_FETCHES)
-    step = store.step_for(failed, store.library)
+    """Apply all successful landed fetches, list the failed ones, and return the new library."""
     scan = Scan(store.inputs.read("fetches"), store.inputs.pages())
-    failed.append(step, scan.results.where(~is_successful()))
-    return store.library.replace(step, apply_fetches(store.library.read(), scan, prune))
+    with store.step("refresh-library") as step:
+        refreshed = apply_fetches(store.library.read(before=step), scan, prune)
+        library, _ = side_by_side(
+            store.spark,
+            lambda: store.library.replace(step, refreshed),
+            lambda: store.keyed(FAILED_FETCHES).replace(step, scan.results.where(~is_successful())),
+        )
+    return library
 
 
 def ingest_feed(store: Store) -> DataFrame:
-    """Merge the item feed, log its rejected rows, and return the library with ``merge_action``."""
-    rejected = store.log(REJECTED_REPORTS)
-    step = store.step_for(rejected, store.library)
+    """Merge the item feed, list its rejected rows, and return the library with ``merge_action``."""
     reports = normalize_reports(store.inputs.read("item_feed"))
-    arrivals, _ = side_by_side(
-        store.spark,
-        lambda: materialize(last_reports(reports)),
-        lambda: rejected.append(step, rejected_reports(reports)),
-    )
-    merged = upsert_copies(store.library.read(), arrivals)
-    store.library.replace(step, merged)
-    return merged
+    with store.step("merge-feed") as step:
+        merged = upsert_copies(store.library.read(before=step), last_reports(reports))
+        library, _ = side_by_side(
+            store.spark,
+            lambda: store.library.replace(step, merged, notes="merge_action STRING"),
+            lambda: store.keyed(REJECTED_REPORTS).replace(step, rejected_reports(reports)),
+        )
+    return library
 
 
 def prune_unlisted(store: Store) -> DataFrame:
     """Delete the copies that their scope's last full fetch no longer lists, and return them."""
-    pruned = store.log(PRUNED_COPIES)
-    step, library = store.step_for(pruned, store.library), store.library.read()
-
-    def unlisted() -> DataFrame:
-        full = store.inputs.read("fetches").where(F.col("since").isNull())
-        return unlisted_copies(library, Scan(full, store.inputs.pages()))
-
-    removed = pruned.append(step, unlisted)
-    store.library.replace(step, library.join(removed, COPY, "left_anti"))
+    scan = Scan(store.inputs.read("fetches").where(is_full()), store.inputs.pages())
+    with store.step("prune") as step:
+        library = store.library.read(before=step)
+        removed = store.log(PRUNED_COPIES).append(step, unlisted_copies(library, scan))
+        store.library.replace(step, library.join(removed, COPY, "left_anti"))
     return removed
 
 
@@ -82,29 +76,13 @@ def purge_retired_servers(store: Store) -> DataFrame:
     Nothing fetches or prunes such a server, so its leftovers would stay sources for ever. Returns
     the updates that they were feeding, with the source and date that take over, if any.
     """
-    redirected = store.log(REDIRECTED_UPDATES)
-    step, library = store.step_for(redirected, store.library), store.library.read()
-    configured = store.inputs.read("media_servers").select(*SERVER)
-
-    def remaining(rows: DataFrame) -> DataFrame:
-        return rows.join(configured, SERVER, "left_semi")
-
-    def fed_by_retired() -> DataFrame:
-        retired = materialize(library.select(*SERVER).distinct().join(configured, SERVER, "left_anti"))
-        affected = prefilter(library, retired, "household_id")
-        before = plan_updates(affected).select(
-            *COPY,
-            F.col("source_server").alias("retired_server"),
-            F.col("watched_date").alias("retired_watched_date"),
+    servers = store.inputs.read("media_servers")
+    with store.step("retire-servers") as step:
+        library, cursors = store.library.read(before=step), store.cursors.read(before=step)
+        updates, _, _ = side_by_side(
+            store.spark,
+            lambda: store.log(REDIRECTED_UPDATES).append(step, fed_by_retired(library, servers)),
+            lambda: store.library.replace(step, of_configured(library, servers)),
+            lambda: store.cursors.replace(step, of_configured(cursors, servers)),
         )
-        sources = retired.withColumnRenamed("server", "retired_server")
-        fed = remaining(before.join(sources, [*HOUSEHOLD, "retired_server"], "left_semi"))
-        return fed.join(plan_updates(remaining(affected)), COPY, "left")
-
-    updates, _ = side_by_side(
-        store.spark,
-        lambda: redirected.append(step, fed_by_retired),
-        lambda: store.cursors.replace(step, remaining(store.cursors.read(before=step))),
-    )
-    store.library.replace(step, remaining(library))
     return updates

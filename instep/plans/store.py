@@ -1,7 +1,11 @@
 """The tables that all batch jobs share, so that one job can go on from another's result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
+from instep.files import create_marker, names_in
 from instep.model import COPY, SCOPE
 from instep.sinks.state import KeyedTable, Log, Table
 from instep.sources.tables import SCHEMAS, InputFolder
@@ -23,6 +27,11 @@ class Store:
         self.library = self.keyed(LIBRARY, inputs.read_or_empty("stored_copies"))
         self.cursors = self.keyed(CURSORS, inputs.read_or_empty("sync_cursors"))
         self.audit = self.log(AUDIT_LOG)
+        # Each step leaves two empty files, <step>.<job>.begun and <step>.<job>.done.
+        last_marker = max(names_in(self.spark, f"{state_dir}/steps"), default="-1..done")
+        number, job, progress = last_marker.split(".")
+        self._last_step = int(number)
+        self.interrupted_job = None if progress == "done" else job
 
     def log(self, table: Table) -> Log:
         """One of a job's own append-only tables."""
@@ -36,12 +45,21 @@ class Store:
         """The input folder's audit rows and those appended here."""
         return self.inputs.read_or_empty("audit_log").unionByName(self.audit.read())
 
-    def step_for(self, first: Log, last: Log | KeyedTable) -> int:
-        """The step for a job whose writes begin with ``first`` and end with ``last``.
+    @contextmanager
+    def step(self, job: str) -> Iterator[int]:
+        """The number under which a job writes: a new one, or the one it was stopped in.
 
-        That is the step which a stop left between the two, or else one that no table has used.
+        The job must read the tables as they were before that step. While a step is unfinished the
+        tables may disagree with each other, so every other job is refused.
         """
-        if first.next_step > last.next_step:
-            return first.next_step - 1
-        tables = (self.library, self.cursors, self.audit, first, last)
-        return max(table.next_step for table in tables)
+        if self.interrupted_job not in (None, job):
+            raise RuntimeError(f"the job {self.interrupted_job} was interrupted; rerun it first")
+        if self.interrupted_job is None:
+            self._mark(self._last_step + 1, job, "begun")
+            self._last_step, self.interrupted_job = self._last_step + 1, job
+        yield self._last_step
+        self._mark(self._last_step, job, "done")
+        self.interrupted_job = None
+
+    def _mark(self, step: int, job: str, progress: str) -> None:
+        create_marker(self.spark, f"{self.state_dir}/steps/{step:09d}.{job}.{progress}")

@@ -1,5 +1,6 @@
 """Jobs that train a model, publish its predictions and publish how good they were."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,11 @@ from instep.plans.publish import publish
 from instep.plans.store import Store
 
 
+def _report(store: Store, name: str, quality: DataFrame) -> None:
+    """Publish and log a table of one row."""
+    logging.getLogger(__name__).info("%s: %s", name, publish(store, name, quality).first())
+
+
 def train_title_matcher(store: Store, held_out_household: Column) -> DataFrame:
     """Identify all copies but those with an IMDb id outside the held-out households.
 
@@ -22,21 +28,27 @@ def train_title_matcher(store: Store, held_out_household: Column) -> DataFrame:
     is_training = F.col("imdb_id").isNotNull() & ~held_out_household
     training = library.where(is_training)
     matches = publish(store, "title_matches", identify_works(training, library.where(~is_training)))
-    publish(store, "title_match_quality", match_quality(matches, training))
+    _report(store, "title_match_quality", match_quality(matches, training))
     return matches
 
 
 def train_failure_model(store: Store, train_before: datetime) -> DataFrame:
-    """Publishes ``failure_scores`` and, in ``failure_score_quality``, their area under the curve."""
+    """Score the deliveries from a time on by their chance of failure.
+
+    Publishes ``failure_scores`` and, in ``failure_score_quality``, their area under the ROC curve.
+    """
     scores = score_deliveries(store.inputs.read("deliveries"), train_before)
     scores = publish(store, "failure_scores", scores)
-    publish(store, "failure_score_quality", ranking_quality(scores))
+    _report(store, "failure_score_quality", ranking_quality(scores))
     return scores
 
 
 def train_duration_model(store: Store, train_before: datetime) -> DataFrame:
-    """Publishes ``expected_durations`` and, in ``duration_quality``, their error and a baseline's."""
+    """Predict the duration of the requests from a time on.
+
+    Publishes ``expected_durations`` and, in ``duration_quality``, their error and the median's.
+    """
     timed = materialize(timed_requests(store.inputs.read("request_log")))
     expected = publish(store, "expected_durations", expected_durations(timed, train_before))
-    publish(store, "duration_quality", duration_quality(expected, timed, train_before))
+    _report(store, "duration_quality", duration_quality(expected, timed, train_before))
     return expected

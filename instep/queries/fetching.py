@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.client import Client
 from instep.functions.times import played_second
 from instep.model import COPY, SERVER
 from instep.operators.cursors import scopes_of, with_cursor
@@ -11,6 +12,7 @@ from instep.operators.schedule import next_cycles, plan_fetches
 from instep.operators.settings import broken_settings
 from instep.queries import read
 from instep.reports.fetches import cycle_verdicts, freshness, inventory
+from instep.sources.live import fetch_pages
 from instep.sources.pages import PAGE, page_items
 from instep.sources.paging import Scan, is_full, judge_fetches
 from instep.sources.tables import InputFolder
@@ -24,9 +26,16 @@ def _landed(spark: SparkSession, data_dir: str, which: Column | None = None) ->
     return [fetches if which is None else fetches.where(which), inputs.pages()]
 
 
-def _listing(scan: Scan) -> DataFrame:
+def _listing(spark: SparkSession, data_dir: str, which: Column, client: Client | None) -> DataFrame:
+    """The kept items of some fetches, from their landed pages or else from a client."""
+    fetches = read(spark, data_dir, "fetches").where(which)
+    if client is None:
+        pages = InputFolder(spark, data_dir).pages()
+    else:
+        accounts = resolve_accounts(read(spark, data_dir, "media_servers"))
+        fetches, pages = fetch_pages(fetches, accounts, client)
     watched_date = played_second(F.col("played_at")).alias("watched_date")
-    return scan.items.select(*PAGE, "item_no", *COPY, watched_date).distinct()
+    return Scan(fetches, pages).items.select(*PAGE, "item_no", *COPY, watched_date).distinct()
 
 
 def validate_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +74,14 @@ def fetch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("fetch_id", "failure", "pages_read", "items_kept")
 
 
-def scan_items_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_items_full(spark: SparkSession, data_dir: str, client: Client | None = None) -> DataFrame:
     """The items of all servers' successful full fetches, pooled and tagged with their scope."""
-    return _listing(Scan(*_landed(spark, data_dir, is_full())))
+    return _listing(spark, data_dir, is_full(), client)
 
 
-def scan_items_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_items_delta(spark: SparkSession, data_dir: str, client: Client | None = None) -> DataFrame:
     """The items that successful delta fetches read before they crossed their cursor."""
-    return _listing(Scan(*_landed(spark, data_dir, ~is_full())))
+    return _listing(spark, data_dir, ~is_full(), client)
 
 
 def cycle_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +96,8 @@ def inventory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each configured scope was last read, and whether it keeps failing."""
-    stored = (read(spark, data_dir, name) for name in ("media_servers", "stored_copies", "sync_cursors"))
+    tables = ("media_servers", "stored_copies", "sync_cursors")
+    stored = [read(spark, data_dir, table) for table in tables]
     return freshness(judge_fetches(*_landed(spark, data_dir)), *stored)
 
 

@@ -13,7 +13,8 @@ from instep.queries import read
 from instep.reports.backlog import overwrite_counts, pending_per_scope, series_progress
 from instep.sources.users import resolve_accounts
 
-DEFAULT_TARGET = "main"
+# The server that single-target queries look at unless told otherwise.
+MAIN = "main"
 
 
 def _library(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def _library(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plan_for(library: DataFrame, target: str, item_type: str, names: list[str]) -> DataFrame:
-    updates = reconcile.plan_updates_for(library.where(F.col("item_type") == item_type), target, names)
+    of_type = library.where(F.col("item_type") == item_type)
+    updates = reconcile.plan_updates_for(of_type, target, carry=names)
     return updates.select(*HOUSEHOLD, "local_id", *names, *PLAYBACK)
 
 
@@ -30,22 +32,42 @@ def plan_all_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.plan_updates(_library(spark, data_dir), carry=["name", "series_name"])
 
 
-def plan_movie_updates(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def plan_movie_updates(spark: SparkSession, data_dir: str, target: str = MAIN) -> DataFrame:
     """The movie updates for each household's server named ``target``."""
     return _plan_for(_library(spark, data_dir), target, MOVIE, ["name"])
 
 
-def plan_episode_updates(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def plan_episode_updates(spark: SparkSession, data_dir: str, target: str = MAIN) -> DataFrame:
     """The episode updates for each household's server named ``target``."""
     return _plan_for(_library(spark, data_dir), target, EPISODE, ["name", "series_name"])
 
 
-def latest_remote_date(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def stale_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every out-of-date copy next to the very copy that is its source, to explain an update."""
+    traced = ("server", "local_id", "watched_date")
+    of_source = [F.col(f"source.{name}").alias(f"source_{name}") for name in traced]
+    stale = reconcile.stale_copies(_library(spark, data_dir))
+    return stale.select(*COPY, "match_key", "watched_date", *of_source)
+
+
+def target_rows(spark: SparkSession, data_dir: str, target: str = MAIN) -> DataFrame:
+    """The receiving side of a plan: the state of every copy on ``target``, by match key."""
+    copies = reconcile.target_copies(_library(spark, data_dir), target)
+    return copies.select(*COPY, "match_key", *PLAYBACK)
+
+
+def remote_watched(spark: SparkSession, data_dir: str, target: str = MAIN) -> DataFrame:
+    """The giving side of a plan: the state of every played copy elsewhere, by match key."""
+    copies = reconcile.remote_plays(_library(spark, data_dir), target)
+    return copies.select(*COPY, "match_key", *PLAYBACK)
+
+
+def latest_remote_date(spark: SparkSession, data_dir: str, target: str = MAIN) -> DataFrame:
     """Each title's newest play on a server other than ``target``."""
     return reconcile.newest_remote_dates(_library(spark, data_dir), target)
 
 
-def latest_candidates(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def latest_candidates(spark: SparkSession, data_dir: str, target: str = MAIN) -> DataFrame:
     """All copies that hold that play; where there are several, the winner is only a convention."""
     return reconcile.newest_remote_copies(_library(spark, data_dir), target)
 

@@ -5,7 +5,8 @@ WITH sent AS (
     FROM attempts
     WHERE ok
 ), audited AS (
-    SELECT household_id, server, item_type, local_id, change_date, new_watched_date, count(*) AS times
+    SELECT household_id, server, item_type, local_id, change_date, new_watched_date,
+           count(*) AS times
     FROM audit_log
     GROUP BY ALL
 )

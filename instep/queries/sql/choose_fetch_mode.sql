@@ -1,6 +1,7 @@
 -- uses: intervals, lookup_cursors
 WITH upcoming AS (
-    SELECT household_id, full_mins // sync_mins AS period, coalesce(max(cycle_no)::BIGINT + 1, 0) AS n
+    SELECT household_id, full_mins // sync_mins AS period,
+           coalesce(max(cycle_no)::BIGINT + 1, 0) AS n
     FROM intervals LEFT JOIN fetches USING (household_id)
     WHERE divisible
     GROUP BY ALL

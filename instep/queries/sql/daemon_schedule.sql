@@ -1,6 +1,7 @@
 -- uses: intervals, posts
 WITH RECURSIVE runs AS (
-    SELECT *, epoch_us(started_at) AS began, began + 604800000000 AS ended FROM intervals WHERE divisible
+    SELECT *, epoch_us(started_at) AS began, began + 604800000000 AS ended
+    FROM intervals WHERE divisible
 ), moments AS (
     SELECT household_id, epoch_us(ts) AS micros
     FROM posts JOIN runs USING (household_id)
@@ -19,7 +20,8 @@ WITH RECURSIVE runs AS (
     SELECT household_id, micros, 'trigger' FROM chain
 )
 SELECT household_id,
-       row_number() OVER (PARTITION BY household_id ORDER BY micros, cause = 'trigger') - 1 AS cycle_no,
+       row_number() OVER (
+           PARTITION BY household_id ORDER BY micros, cause = 'trigger') - 1 AS cycle_no,
        started_at + to_microseconds(micros - began) AS begins_at, cause
 FROM cycles JOIN runs USING (household_id)
 QUALIFY cycle_no % (full_mins // sync_mins) = 0

@@ -10,7 +10,8 @@ FROM (
     SELECT *,
            bool_or(ok) OVER (PARTITION BY household_id, server, item_type, local_id, watched_date
                              ORDER BY sent_at, delivery_id) AS arrived_yet,
-           max(watched_date) FILTER (ok) OVER (PARTITION BY household_id, server, item_type, local_id)
+           max(watched_date) FILTER (ok) OVER (
+               PARTITION BY household_id, server, item_type, local_id)
                AS newest_arrived
     FROM attempts
 )

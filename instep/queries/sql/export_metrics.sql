@@ -17,7 +17,8 @@ WITH plain AS (
     UNION ALL
     SELECT household_id, 'events_requests_total', event_source, '', received FROM trigger_counts
     UNION ALL
-    SELECT household_id, 'events_request_errors_total', event_source, '', rejected FROM trigger_counts
+    SELECT household_id, 'events_request_errors_total', event_source, '', rejected
+    FROM trigger_counts
     UNION ALL
     SELECT household_id, 'events_cooldown_phases_total', '', '', sum(cooldowns)
     FROM trigger_counts

@@ -13,8 +13,8 @@ WITH texts AS (
     FROM texts
 ), timed AS (
     SELECT written,
-           coalesce(try_cast(p.sign || p.zone_h AS INT) * 60 + try_cast(p.sign || p.zone_m AS INT), 0)
-               AS zone_minutes,
+           coalesce(try_cast(p.sign || p.zone_h AS INT) * 60
+                    + try_cast(p.sign || p.zone_m AS INT), 0) AS zone_minutes,
            (try_cast(p.d AS DATE) - DATE '1970-01-01')::BIGINT * 86400 + try_cast(p.h AS INT) * 3600
                + (try_cast(p.m AS INT) - zone_minutes) * 60 + try_cast(p.s AS INT) AS whole,
            whole * 1000000 + rpad(p.fraction, 6, '0')::INT AS played_at

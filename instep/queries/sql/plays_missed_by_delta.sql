@@ -1,7 +1,8 @@
 -- uses: judged_fetches, sightings
 WITH after_delta AS (
     SELECT fetch_id,
-           lag(since) OVER (PARTITION BY household_id, server, item_type ORDER BY cycle_no) AS cursor_was
+           lag(since) OVER (
+               PARTITION BY household_id, server, item_type ORDER BY cycle_no) AS cursor_was
     FROM judged_fetches
     WHERE failure IS NULL
     QUALIFY since IS NULL AND cursor_was IS NOT NULL

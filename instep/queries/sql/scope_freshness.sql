@@ -7,12 +7,14 @@ WITH reads AS (
            count(*) FILTER (only_failures_follow) AS failures
     FROM (
         SELECT *, bool_and(failure IS NOT NULL) OVER (
-            PARTITION BY household_id, server, item_type ORDER BY cycle_no DESC) AS only_failures_follow
+            PARTITION BY household_id, server, item_type
+            ORDER BY cycle_no DESC) AS only_failures_follow
         FROM judged_fetches
     )
     GROUP BY ALL
 ), seen AS (
-    SELECT household_id, server, item_type, max(last_seen) AS last_seen FROM stored_copies GROUP BY ALL
+    SELECT household_id, server, item_type, max(last_seen) AS last_seen
+    FROM stored_copies GROUP BY ALL
 )
 SELECT household_id, server, item_type, last_ok_at, last_full_at,
        coalesce(failures, 0) AS failures_since, last_seen, last_sync

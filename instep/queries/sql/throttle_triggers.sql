@@ -1,5 +1,6 @@
 -- uses: posts, accepted_calls
-SELECT posts.call_id, posts.household_id, if(posts.call_id = passed.call_id, 200, 429) AS status_code,
+SELECT posts.call_id, posts.household_id,
+       if(posts.call_id = passed.call_id, 200, 429) AS status_code,
        passed.call_id AS accepted_call_id
 FROM posts
 ASOF JOIN accepted_calls passed

@@ -12,7 +12,7 @@ from instep.operators.sequences import Sequences
 def page_by_play_date(
     library: DataFrame, offset: int = 0, limit: int = 25, newest_first: bool = True
 ) -> DataFrame:
-    """One page of each scope's copies in order of play date, ties by local id, with ``play_rank``."""
+    """One page of each scope's copies by play date and then local id, with ``play_rank``."""
     if offset < 0 or limit < 1:
         raise ValueError("the offset must not be negative and the limit must be positive")
     shown = ["name", *PLAYBACK]

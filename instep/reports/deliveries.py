@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from instep.functions.web import succeeded
 from instep.model import COPY, SCOPE, SERVER
 from instep.operators.audit import WRITE, successful_writes
-from instep.operators.grouping import join_summary, last_per_key, stack
+from instep.operators.grouping import last_per_key, skew_join, stack
 from instep.operators.sequences import Sequences
 
 LAG_PERCENTILES = (50, 90, 99)
@@ -83,7 +83,7 @@ def update_attempts(deliveries: DataFrame) -> DataFrame:
     )
     success = F.col("success")
     early_failures = (
-        join_summary(attempts.where(~succeeded()), updates, update)
+        skew_join(attempts.where(~succeeded()), updates, update)
         .where(success.isNull() | (attempt_order() < success))
         .groupBy(*update)
         .agg(F.count("*").alias("failures_before"))
@@ -94,7 +94,7 @@ def update_attempts(deliveries: DataFrame) -> DataFrame:
         .otherwise("open")
     )
     counted = updates.join(early_failures, update, "left").fillna(0, "failures_before")
-    return join_summary(counted, newest_arrived, COPY, "left").select(
+    return skew_join(counted, newest_arrived, COPY, "left").select(
         *update,
         "attempts",
         "failures_before",
@@ -125,7 +125,7 @@ def lag_percentiles(audit_log: DataFrame) -> DataFrame:
         return F.min(F.when(reached, lag))
 
     return (
-        join_summary(lags.with_running_sum("rank", counted).rows, totals, SERVER)
+        skew_join(lags.with_running_sum("rank", counted).rows, totals, SERVER)
         .groupBy(*SERVER, "plays")
         .agg(
             F.sum(plays - counted).alias("future_dated"),

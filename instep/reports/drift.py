@@ -6,11 +6,11 @@ the same standing are counted together, and only the distinct standings are expa
 with a few servers has a few dozen of them, however many titles it holds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.model import SCOPE, SHELF, TITLE
-from instep.operators.grouping import join_summary
+from instep.operators.grouping import skew_join
 from instep.operators.reconcile import with_match_key
 
 # How many of a standing's servers one task pairs with the rest.
@@ -23,18 +23,19 @@ def _standings(holdings: DataFrame) -> DataFrame:
     A list has one entry per server, and n servers in a list are n(n-1)/2 rows of the report, so
     no list is longer than about the square root of the report.
     """
-    ranked = F.transform(
-        "holders",
-        lambda holder: F.struct(
-            holder["server"].alias("server"), F.array_position("dates", holder["date"]).alias("rank")
-        ),
-    )
+
+    def ranked(holder: Column) -> Column:
+        rank = F.array_position("dates", holder["date"])
+        return F.struct(holder["server"].alias("server"), rank.alias("rank"))
+
+    # As a plain column, the optimizer would move the sort into ``ranked`` and repeat it there.
+    sorted_once = F.explode(F.array(F.sort_array("holders.date")))
     return (
         holdings.groupBy(*TITLE)
         .agg(F.sort_array(F.collect_list(F.struct("server", "date"))).alias("holders"))
         .where(F.size("holders") > 1)
-        .withColumn("dates", F.explode(F.array(F.sort_array("holders.date"))))
-        .groupBy(*SHELF, ranked.alias("standing"))
+        .withColumn("dates", sorted_once)
+        .groupBy(*SHELF, F.transform("holders", ranked).alias("standing"))
         .agg(F.count("*").alias("titles"))
     )
 
@@ -75,7 +76,7 @@ def pairwise_drift(library: DataFrame) -> DataFrame:
     for side in "ab":
         own = held.withColumnRenamed("server", f"server_{side}")
         pairs = (
-            join_summary(pairs, own, [*SHELF, f"server_{side}"])
+            skew_join(pairs, own, [*SHELF, f"server_{side}"])
             .withColumn(f"only_{side}", F.col("held") - F.col("shared"))
             .drop("held")
         )

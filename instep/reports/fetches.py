@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from instep.model import HOUSEHOLD, SCOPE, SERVER
 from instep.operators.cursors import scopes_of
-from instep.operators.grouping import join_summary, last_per_key
+from instep.operators.grouping import last_per_key, skew_join
 from instep.sources.paging import is_full, is_successful
 
 CYCLE = [*HOUSEHOLD, "cycle_no"]
@@ -56,7 +56,7 @@ def freshness(
     last_good = results.groupBy(*SCOPE).agg(F.max(good_cycle).alias("last_good"))
     since_then = F.col("last_good").isNull() | (F.col("cycle_no") > F.col("last_good"))
     reads = (
-        join_summary(results, last_good, SCOPE)
+        skew_join(results, last_good, SCOPE)
         .groupBy(*SCOPE)
         .agg(
             F.max_by("started_at", good_cycle).alias("last_ok_at"),

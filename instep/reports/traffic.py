@@ -105,5 +105,9 @@ def outages(requests: DataFrame, min_failures: int = 3) -> DataFrame:
 def redacted_requests(requests: DataFrame) -> DataFrame:
     """The distinct requests with ``safe_url`` in place of ``url``, ``had_key`` and ``endpoint``."""
     url = F.col("url")
-    added = {"safe_url": without_api_keys(url), "had_key": has_api_key(url), "endpoint": endpoint(url)}
-    return requests.withColumns(added).drop("url").distinct()
+    return (
+        requests.withColumn("safe_url", without_api_keys(url))
+        .withColumns({"had_key": has_api_key(url), "endpoint": endpoint(url)})
+        .drop("url")
+        .distinct()
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from instep.files import materialize
 from instep.functions.times import MICROS_PER_SECOND, floor_div
 from instep.functions.web import client_ip, client_ip_source
 from instep.model import HOUSEHOLD
@@ -59,18 +60,17 @@ def first_requests(calls: DataFrame, requests: DataFrame) -> DataFrame:
     cooldown = COOLDOWN_SECONDS * MICROS_PER_SECOND
     micros = F.unix_micros("ts")
     slot = floor_div(micros, cooldown)
-    waiting = accepted_triggers(calls).select(
-        "call_id",
-        *HOUSEHOLD,
-        micros.alias("called"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-    )
+    accepted = materialize(accepted_triggers(calls))
+    slots = F.explode(F.array(slot, slot + 1)).alias("slot")
+    waiting = accepted.select("call_id", *HOUSEHOLD, micros.alias("called"), slots)
     sent = requests.select("request_id", *HOUSEHOLD, micros.alias("sent"), slot.alias("slot"))
-    wait = F.col("sent") - F.col("called")
-    answer = F.struct(wait.alias("wait_micros"), "request_id")
-    return (
-        waiting.join(sent, [*HOUSEHOLD, "slot"], "left")
-        .groupBy("call_id", *HOUSEHOLD)
-        .agg(F.min(F.when(wait.between(0, cooldown - 1), answer)).alias("first"))
-        .select("call_id", *HOUSEHOLD, "first.request_id", "first.wait_micros")
+    answers = (
+        sent.join(waiting, [*HOUSEHOLD, "slot"])
+        .select("call_id", "request_id", (F.col("sent") - F.col("called")).alias("wait_micros"))
+        .where(F.col("wait_micros").between(0, cooldown - 1))
+        .groupBy("call_id")
+        .agg(F.min(F.struct("wait_micros", "request_id")).alias("first"))
+    )
+    return accepted.join(answers, "call_id", "left").select(
+        "call_id", *HOUSEHOLD, "first.request_id", "first.wait_micros"
     )

@@ -59,28 +59,34 @@ class Log:
         """The step after the last one written."""
         return max(self._paths, default=-1) + 1
 
-    def append(self, step: int, rows: Rows) -> DataFrame:
-        """Write a step's rows unless that is done already, and return what is stored for it."""
+    def append(self, step: int, rows: Rows, notes: str | None = None) -> DataFrame:
+        """Write a step's rows unless that is done already, and return what is stored for it.
+
+        ``notes`` is the schema of further columns to store and return, which ``read`` ignores.
+        """
+        schema = StructType.fromDDL(f"{self._table.schema}, {notes}") if notes else self._schema
         if step not in self._paths:
             rows = rows if isinstance(rows, DataFrame) else rows()
             folder = NewFolder(self._spark, self.folder, f"{step:09d}")
-            writer = rows.select(*self._schema.names).to(self._schema).write
+            writer = rows.select(*schema.names).to(schema).write
             writer.partitionBy(*self._table.partition_by).parquet(folder.path)
             if not exists(self._spark, f"{folder.path}/_SUCCESS"):
                 raise RuntimeError("state tables need an output committer that writes _SUCCESS")
             self._made[step], self._paths[step] = folder, folder.path
-        return self.read([step])
+        return self._read([step], schema)
 
     def read(self, steps: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given steps, or of all."""
-        paths = [self._paths[step] for step in (self.steps if steps is None else steps)]
-        if not paths:
-            return no_rows(self._spark, self._table.schema)
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return self._read(self.steps if steps is None else steps, self._schema)
+
+    def _read(self, steps: Sequence[int], schema: StructType) -> DataFrame:
+        if not steps:
+            return no_rows(self._spark, schema)
+        rows = self._spark.read.schema(schema).parquet(*[self._paths[step] for step in steps])
         if not self._table.partition_by:
             return rows
         # Partition columns come back last, and with null in place of empty text.
-        return rows.fillna("", list(self._table.partition_by)).select(*self._schema.names)
+        return rows.fillna("", list(self._table.partition_by)).select(*schema.names)
 
     def discard_before(self, step: int) -> None:
         """Remove the earlier steps that this object wrote itself; other runs' steps stay."""
@@ -131,10 +137,10 @@ class KeyedTable:
         changes = self._changes.read(change_sets)
         return self._changed(rows, changes, last_per_key(changes, self._key, ["_step"]))
 
-    def replace(self, step: int, rows: Rows) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def replace(self, step: int, rows: Rows, notes: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as ``Log.append`` does."""
         previous, _ = self._parts(step)
-        stored = self._snapshots.append(step, rows)
+        stored = self._snapshots.append(step, rows, notes)
         if previous is not None:
             # The previous generation stays for running readers and for a repeat of this step.
             self._snapshots.discard_before(previous)
@@ -149,12 +155,16 @@ class KeyedTable:
         if deletes is not None:
             gone = deletes.select(*self._key).join(upserts, self._key, "left_anti")
             changes = stack([changes, gone.withColumn("_deleted", F.lit(True))])
-        snapshot, change_sets = self._parts(step)
-        if snapshot is None or len(change_sets) >= self._max_change_sets:
+        if self.is_due_for_snapshot(step):
             self.replace(step, self._changed(self.read(step), changes, changes))
         else:
             self._changes.append(step, changes.withColumn("_step", F.lit(step)))
 
+    def is_due_for_snapshot(self, step: int) -> bool:
+        """Whether a merge at this step would write the whole table."""
+        snapshot, change_sets = self._parts(step)
+        return snapshot is None or len(change_sets) >= self._max_change_sets
+
     def _parts(self, before: int) -> tuple[int | None, list[int]]:
         """The steps of the last snapshot before a step, and of the change sets between them."""
         snapshot = max((step for step in self._snapshots.steps if step < before), default=None)

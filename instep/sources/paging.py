@@ -6,6 +6,7 @@ in a play from before ``since``. Pages are judged independently of each other an
 aggregation, so no task ever holds a whole fetch.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.functions.times import MICROS_PER_SECOND
 from instep.model import ITEM_TYPES, SCOPE
-from instep.operators.grouping import join_summary, prefilter
+from instep.operators.grouping import prefilter, skew_join
 from instep.sources.pages import OUTLINE, decode_pages, item_fields
 
 # The page sizes that a fetch may ask for.
@@ -69,7 +70,7 @@ def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
     stops = F.col("corrupt") | (listed < F.col("page_size")) | reaches_total | crosses
     after_cursor = F.size(F.filter("play_times", lambda played_at: played_at > _cursor_micros()))
     pages = (
-        outlines.join(readable.select("fetch_id", "since", "page_size"), "fetch_id")
+        skew_join(outlines, readable.select("fetch_id", "since", "page_size"), ["fetch_id"])
         .where(_is_asked_for())
         .select(
             "fetch_id",
@@ -83,7 +84,7 @@ def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
     )
     first_stops = pages.groupBy("fetch_id").agg(F.min("stop_index").alias("last_index"))
     read = (
-        join_summary(pages, first_stops, ["fetch_id"])
+        skew_join(pages, first_stops, ["fetch_id"])
         .where(F.col("start_index") <= F.col("last_index"))
         .groupBy("fetch_id")
         .agg(
@@ -134,15 +135,19 @@ def judge_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
 class Scan:
     """The verdicts on some fetches together with their items; each page is decoded only once.
 
-    ``results`` is the table of ``judge_fetches``. A job that has stored that table passes it back
-    in, so that pages which landed since can't change a verdict it has acted on.
+    ``results`` is the table of ``judge_fetches``, as ``keep`` stores and returns it. A resumed job
+    returns the table that it stored before, so that pages which landed since can't change a
+    verdict it has acted on.
     """
 
-    def __init__(self, fetches: DataFrame, pages: DataFrame, results: DataFrame | None = None):
+    def __init__(
+        self,
+        fetches: DataFrame,
+        pages: DataFrame,
+        keep: Callable[[DataFrame], DataFrame] = materialize,
+    ):
         self._decoded = materialize(_decode_for(fetches, pages))
-        if results is None:
-            results = materialize(judge_outlines(fetches, self._decoded))
-        self.results = results
+        self.results = keep(judge_outlines(fetches, self._decoded))
 
     @cached_property
     def items(self) -> DataFrame:
@@ -155,7 +160,7 @@ class Scan:
         was_read = F.col("start_index") < F.col("pages_read") * F.col("page_size")
         listed = F.posexplode(F.arrays_zip("items", "play_times")).alias("item_no", "listed")
         return (
-            self._decoded.join(successful, "fetch_id")
+            skew_join(self._decoded, successful, ["fetch_id"])
             .where(_is_asked_for() & was_read)
             .select(*FETCH, "start_index", _crosses_cursor().alias("crosses"), listed)
             .withColumns({"item": F.col("listed.items"), "played_at": F.col("listed.play_times")})

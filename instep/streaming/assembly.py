@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.files import materialize
-from instep.operators.grouping import prefilter, stack
+from instep.operators.grouping import prefilter, stack, with_key_in
 from instep.plans.store import Store
 from instep.plans.sync import FETCH_RESULTS
 from instep.session import side_by_side
@@ -52,12 +51,13 @@ class PageAssemblyStream(StreamJob):
         landed = batch.join(prefilter(earlier, batch, "fetch_id"), "fetch_id", "left_anti")
 
         def gathered(table: KeyedTable, part: str) -> DataFrame:
-            waiting = table.read(before=step).join(landed, "fetch_id", "left_semi")
+            waiting = with_key_in(table.read(before=step), batch, ["fetch_id"])
             return waiting.unionByName(landed.dropna(subset=part).select(f"{part}.*"))
 
-        fetches, pages = gathered(self.waiting_fetches, "record"), gathered(self.waiting_pages, "page")
+        fetches = gathered(self.waiting_fetches, "record")
+        pages = gathered(self.waiting_pages, "page")
         final = ~F.col("failure").eqNullSafe("missing_page")
-        settled = self.settled.append(step, judge_outlines(fetches, pages).where(final))
+        settled = self.settled.append(step, judge_outlines(fetches.distinct(), pages).where(final))
 
         def keep_unsettled(table: KeyedTable, rows: DataFrame) -> None:
             unsettled = rows.join(settled, "fetch_id", "left_anti").distinct()

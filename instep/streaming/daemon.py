@@ -26,7 +26,8 @@ TIMERS = Table(
 )
 ACCOUNTS = Table(
     "accounts",
-    "household_id BIGINT, server STRING, run_id STRING, url STRING, write_status INT, user_id STRING",
+    """household_id BIGINT, server STRING, run_id STRING, url STRING, user_name STRING,
+    write_status INT, user_id STRING""",
     key=SERVER,
 )
 DAEMON_CYCLES = Table(
@@ -117,12 +118,18 @@ class SyncDaemon(ThrottleStream):
             )
         )
 
-    def _run_cycles(self, due: DataFrame, servers: DataFrame) -> None:
+    def _look_up_users(self, servers: DataFrame) -> None:
+        """Ask the servers whose user isn't known in this run under their present settings."""
         known = self._of_this_run(self.accounts.read()).dropna(subset="user_id")
-        found = look_up_accounts(servers.join(known, SERVER, "left_anti"), self._client)
-        self.accounts.merge(self.accounts.next_step, found.withColumn("run_id", F.lit(self._run_id)))
-        accounts = self.accounts.read()
+        unknown = servers.join(known, [*SERVER, "url", "user_name"], "left_anti")
+        if not unknown.isEmpty():
+            found = look_up_accounts(unknown, self._client)
+            remembered = found.withColumn("run_id", F.lit(self._run_id))
+            self.accounts.merge(self.accounts.next_step, remembered)
 
+    def _run_cycles(self, due: DataFrame, servers: DataFrame) -> None:
+        self._look_up_users(servers)
+        accounts = self.accounts.read()
         results = self.sync.results
         last_id = results.read(results.steps[-1:]).agg(F.max("fetch_id")).first()[0]
         planned = plan_fetches(due, servers, self.store.cursors.read())

@@ -51,12 +51,12 @@ class ReportedLibrary:
 
 
 class LibraryStream(StreamJob):
-    """Keeps ``library`` current from the item feed, and logs ``rejected`` reports once each."""
+    """Keeps ``library`` current from the item feed, and lists the ``rejected`` reports."""
 
     def __init__(self, store: Store):
         super().__init__(store)
         self.library = ReportedLibrary(store)
-        self.rejected = store.log(REJECTED_REPORTS)
+        self.rejected = store.keyed(REJECTED_REPORTS)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return normalize_reports(self.inputs.stream("item_feed", files_per_batch))
@@ -65,12 +65,12 @@ class LibraryStream(StreamJob):
         self._merge(batch, step)
 
     def _merge(self, reports: DataFrame, step: int) -> DataFrame:
-        rejects = rejected_reports(reports).join(self.rejected.read(), "arrival_id", "left_anti")
-        return side_by_side(
+        touched, _ = side_by_side(
             self.spark,
             lambda: self.library.merge(step, reports),
-            lambda: self.rejected.append(step, rejects),
-        )[0]
+            lambda: self.rejected.merge(step, rejected_reports(reports)),
+        )
+        return touched
 
 
 class PendingUpdatesStream(LibraryStream):

@@ -7,7 +7,7 @@ from instep.files import materialize
 from instep.functions.histograms import BUCKETS, latency_histogram
 from instep.functions.web import succeeded
 from instep.model import COPY
-from instep.operators.grouping import join_summary
+from instep.operators.grouping import skew_join, with_key_in
 from instep.plans.store import Store
 from instep.reports.deliveries import attempt_order
 from instep.reports.traffic import was_answered
@@ -88,11 +88,12 @@ class FailedWritesStream(StreamJob):
         return deliveries.select(*COPY, "delivery_id", "sent_at", "watched_date", "status_code")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        kept = self.attempts.read(before=step).join(batch, COPY, "left_semi")
+        kept = with_key_in(self.attempts.read(before=step), batch, COPY)
         attempts = kept.unionByName(batch)
-        successes = attempts.where(succeeded()).groupBy(*COPY).agg(F.max(attempt_order()).alias("last"))
+        last = F.max(attempt_order()).alias("last")
+        successes = attempts.where(succeeded()).groupBy(*COPY).agg(last)
         recent = materialize(
-            join_summary(attempts, successes, COPY, "left")
+            skew_join(attempts, successes, COPY, "left")
             .where(F.col("last").isNull() | (attempt_order() >= F.col("last")))
             .drop("last")
             .distinct()
@@ -108,7 +109,7 @@ class FailedWritesStream(StreamJob):
             )
             .select(*COPY, "latest.*", "failures", "failing_since")
         )
-        were_failing = self.failing.read(before=step).join(batch, COPY, "left_semi")
+        were_failing = with_key_in(self.failing.read(before=step), batch, COPY)
         side_by_side(
             self.spark,
             lambda: self.attempts.merge(step, recent, deletes=kept),

@@ -6,46 +6,116 @@ Everything here is made up for the tests, including the API keys and the corrupt
 import json
 from random import Random
 
-from tests.support import at, written
+from instep.model import PROVIDERS
+from tests.support import at, page, written
 
 HOUSEHOLDS = [1, 2, 3, 5, -10]
 SERVERS = ["main", "Main", "nas", "nas-2", "étage", ""]
 LOCAL_IDS = [*map(str, range(14)), "", "Z", "😀"]
 NAMES = [
-    *["", "ab", "Night Ferry", "night ferry", "Night Ferri", "Night  Ferry", "Night Ferry 2"],
-    *["a_b", "a", "ÉTÉ indien", "été indien", "𝒜𝒜𝒜 film", "𝒜𝒜𝒜 films", "line\nbreak", "aaaaaa"],
+    "",
+    "ab",
+    "Night Ferry",
+    "night ferry",
+    "Night Ferri",
+    "Night  Ferry",
+    "Night Ferry 2",
+    "a_b",
+    "a",
+    "ÉTÉ indien",
+    "été indien",
+    "𝒜𝒜𝒜 film",
+    "𝒜𝒜𝒜 films",
+    "line\nbreak",
+    "aaaaaa",
 ]
 RUNTIMES = [0, 0, 1000, 1100, 1101, 100_000_000, 100_001_000, 200_000_001, -5]
 PLAY_SECONDS = [0, 0, 1, 2, 100, 100, 200, 300, 301, -3600, 253_402_300_800]
 RAW_IDS = [
-    *[None, None, None, "", "1", "2", "3", "tt0000001", "tt3", " 2 ", "-4", "0", "n/a", "1-2", "1٢"],
-    *["9223372036854775807", "9223372036854775808", "3\n"],
+    None,
+    None,
+    None,
+    "",
+    "1",
+    "2",
+    "3",
+    "tt0000001",
+    "tt3",
+    " 2 ",
+    "-4",
+    "0",
+    "n/a",
+    "1-2",
+    "1٢",
+    "9223372036854775807",
+    "9223372036854775808",
+    "3\n",
 ]
 GOOD_DATES = [
-    *["0001-01-01T00:00:00.0000000Z", "0001-01-01T01:00:00+01:00", "0001-01-01T00:00:00.5Z"],
-    *["1969-12-31T23:59:59.9999999Z", "1970-01-01T23:01:40+23:00", "1969-12-31T23:33:20-00:30"],
+    "0001-01-01T00:00:00.0000000Z",
+    "0001-01-01T01:00:00+01:00",
+    "0001-01-01T00:00:00.5Z",
+    "1969-12-31T23:59:59.9999999Z",
+    "1970-01-01T23:01:40+23:00",
+    "1969-12-31T23:33:20-00:30",
     *[written(second) for second in (1, 99.999999, 100, 100.000001, 200, 200.5, 300, 400)],
 ]
 BAD_DATES = [
-    *["", "soon", "2025-02-30T00:00:00Z", "2025-01-01T00:00:00", "2016-12-31T23:59:60Z"],
-    *["2025-01-01t00:00:00z", "2025-01-01T24:00:00Z", "2025-01-01T00:00:00Z\n", "2025-01-01 00:00:00Z"],
+    "",
+    "soon",
+    "2025-02-30T00:00:00Z",
+    "2025-01-01T00:00:00",
+    "2016-12-31T23:59:60Z",
+    "2025-01-01t00:00:00z",
+    "2025-01-01T24:00:00Z",
+    "2025-01-01T00:00:00Z\n",
+    "2025-01-01 00:00:00Z",
 ]
 BAD_BODIES = [
-    *[None, "", "null", "[]", "[{}]", "<html>", '{"Items":[{"Id":"1"', '{"Items":[]} trailing'],
-    *['{"Items":{}}', '{"Items":[3]}', '{"TotalRecordCount":"1"}', '{"StartIndex":0.5}'],
-    *['{"Items":[{"RunTimeTicks":1.5}]}', '{"Items":[{"UserData":{"Played":1}}]}'],
-    *['{"Items":[{"ProviderIds":[]}]}', "{'Items':[]}"],
+    None,
+    "",
+    "null",
+    "[]",
+    "[{}]",
+    "<html>",
+    '{"Items":[{"Id":"1"',
+    '{"Items":[]} trailing',
+    '{"Items":{}}',
+    '{"Items":[3]}',
+    '{"TotalRecordCount":"1"}',
+    '{"StartIndex":0.5}',
+    '{"Items":[{"RunTimeTicks":1.5}]}',
+    '{"Items":[{"UserData":{"Played":1}}]}',
+    '{"Items":[{"ProviderIds":[]}]}',
+    "{'Items':[]}",
     *[json.dumps({"Items": [{"UserData": {"LastPlayedDate": date}}]}) for date in BAD_DATES],
 ]
 USER_LISTS = [
-    *[None, "", "[]", "null", '{"Name":"kim","Id":"x"}', '[{"Name":"kim"', '[1,{"Name":"kim"}]'],
-    *['[{"Name":"Kim","Id":"x"}]', '[{"Name":"kim"}]', '[{"Id":"x"},{"Name":"\\u006bim","Id":"y"}]'],
+    None,
+    "",
+    "[]",
+    "null",
+    '{"Name":"kim","Id":"x"}',
+    '[{"Name":"kim"',
+    '[1,{"Name":"kim"}]',
+    '[{"Name":"Kim","Id":"x"}]',
+    '[{"Name":"kim"}]',
+    '[{"Id":"x"},{"Name":"\\u006bim","Id":"y"}]',
 ]
 URLS = [
-    *[None, "", "http://a.example", "HTTPS://a.example/p//Users?x=/Users#f", "/Users/u/Items"],
-    *["http://a.example?api_key=", "http://a.example/Users/u/Items?Limit=25&api_key=FAKE#api_key=z"],
-    *["x+y://h/Users/u/Items/i/UserData?api_key=FAKE&api_key=FAKE2", "h/Users/u/PlayedItems/Users"],
-    *["http://h/Users//Items", "http://h/Users/u/PlayedItems/i?API_KEY=FAKE", "ftp://h", "http:// h"],
+    None,
+    "",
+    "http://a.example",
+    "HTTPS://a.example/p//Users?x=/Users#f",
+    "/Users/u/Items",
+    "http://a.example?api_key=",
+    "http://a.example/Users/u/Items?Limit=25&api_key=FAKE#api_key=z",
+    "x+y://h/Users/u/Items/i/UserData?api_key=FAKE&api_key=FAKE2",
+    "h/Users/u/PlayedItems/Users",
+    "http://h/Users//Items",
+    "http://h/Users/u/PlayedItems/i?API_KEY=FAKE",
+    "ftp://h",
+    "http:// h",
 ]
 STATUSES = [200, 200, 200, 204, 299, 199, 300, 500, None]
 DURATIONS = [None, 0.0, 0.1, 0.75, 0.8, 0.9, 0.95, 0.99, 2.5]
@@ -68,11 +138,13 @@ class _Maker:
         return rows
 
     def log(self, id_column: str, size: int, make) -> list[dict]:
-        return [{id_column: number} | make() for number in self.random.sample(range(-9, 9999), size)]
+        numbers = self.random.sample(range(-9, 9999), size)
+        return [{id_column: number} | make() for number in numbers]
 
     def scope(self) -> dict:
         item_type = self.rarely(0.05, ["Audio", "movie", ""], self.pick(["Movie", "Episode"]))
-        return {"household_id": self.pick(HOUSEHOLDS), "server": self.pick(SERVERS), "item_type": item_type}
+        household, server = self.pick(HOUSEHOLDS), self.pick(SERVERS)
+        return {"household_id": household, "server": server, "item_type": item_type}
 
     def playback(self) -> dict:
         return {
@@ -83,7 +155,7 @@ class _Maker:
         }
 
     def copy(self) -> dict:
-        ids = {name: self.rarely(0.35, [1, 2, 3, 4, 5, 6, -4], None) for name in ("imdb_id", "tmdb_id", "tvdb_id")}
+        ids = {f"{name}_id": self.rarely(0.35, [1, 2, 3, 4, 5, 6, -4], None) for name in PROVIDERS}
         return self.scope() | self.playback() | ids | {
             "local_id": self.pick(LOCAL_IDS),
             "name": self.pick(NAMES),
@@ -100,7 +172,7 @@ class _Maker:
             "PlaybackPositionTicks": self.pick([None, 0, 5]),
             "IsFavorite": self.pick([None, False, True]),
         }
-        providers = [self.pick([name, name.upper(), name.title()]) for name in ("imdb", "tmdb", "tvdb")]
+        providers = [self.pick([name, name.upper(), name.title()]) for name in PROVIDERS]
         fields = {
             "Id": self.pick([None, *LOCAL_IDS]),
             "Name": self.pick(NAMES),
@@ -122,7 +194,7 @@ class _Maker:
             body = json.dumps({"Items": items or self.pick([None, []]), "TotalRecordCount": total})
             body = self.rarely(0.02 if 0 <= start <= count else 0.5, BAD_BODIES, body)
             landed_at = at(self.random.randrange(1000, 1100))
-            pages.append({"fetch_id": fetch_id, "start_index": start, "landed_at": landed_at, "body": body})
+            pages.append(page(fetch_id, [], start, landed_at=landed_at, body=body))
         return self.some(pages, 0.98)
 
     def fetches(self) -> list[dict]:
@@ -151,7 +223,7 @@ class _Maker:
             "playback_position_ticks": self.pick([None, 0]),
             "is_favorite": self.pick([None, False, True]),
         }
-        ids = {name: self.pick(RAW_IDS) for name in ("imdb", "tmdb", "tvdb")}
+        ids = {name: self.pick(RAW_IDS) for name in PROVIDERS}
         return self.scope() | {
             "received_at": at(self.pick([-0.5, 10, 10, 20.25, 90, 300, 700, 9000])),
             "local_id": self.pick([None, "", "1", "2", "new"]),
@@ -243,15 +315,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
     scope = ("household_id", "server", "item_type")
     fetches = make.fetches()
-    pages = [page for fetch_id in [-1, *(f["fetch_id"] for f in fetches)] for page in make.pages(fetch_id)]
-    pages += [
-        {"fetch_id": -2, "start_index": start, "landed_at": at(0), "body": body}
-        for start, body in enumerate(BAD_BODIES)
-    ]
+    fetch_ids = [-1, *(fetch["fetch_id"] for fetch in fetches)]
+    pages = [landed for fetch_id in fetch_ids for landed in make.pages(fetch_id)]
+    pages += [page(-2, [], start, body=body) for start, body in enumerate(BAD_BODIES)]
     cursors = [make.scope() | {"last_sync": make.pick([1, 77])} for _ in range(50)]
     return {
         "households": make.households(),
-        "media_servers": [make.server(h, name) for h in HOUSEHOLDS for name in make.some(SERVERS, 0.8)],
+        "media_servers": [
+            make.server(home, name) for home in HOUSEHOLDS for name in make.some(SERVERS, 0.8)
+        ],
         "stored_copies": _once_per([make.copy() for _ in range(900)], *scope, "local_id"),
         "sync_cursors": _once_per(cursors, *scope),
         "fetches": fetches,

@@ -11,6 +11,9 @@ from tests.support import Workspace
 
 cloudpickle.register_pickle_by_value(servers)
 
+# The tables are tiny, so time goes into compiling code rather than running it.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,9 +22,9 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so time goes into compiling code rather than running it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             # An offset of 5:45 shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -73,7 +73,9 @@ def item(local_id: object = "1", played: float | None = None, **values) -> dict:
     return {"Id": str(local_id), "UserData": user_data} | known | values
 
 
-def page(fetch_id: int, items: list, start_index: int = 0, total: int | None = None, **values) -> dict:
+def page(
+    fetch_id: int, items: list, start_index: int = 0, total: int | None = None, **values
+) -> dict:
     """A landed page; without a ``total`` it announces that it is the last."""
     total = start_index + len(items) if total is None else total
     body = json.dumps({"Items": items, "TotalRecordCount": total, "StartIndex": start_index})
@@ -84,9 +86,9 @@ def page(fetch_id: int, items: list, start_index: int = 0, total: int | None = N
 def report(arrival_id: int, server: str = "a", played: float | None = None, **values) -> dict:
     """A row of the item feed, received at second 2000 plus its id."""
     own = {"arrival_id": arrival_id, "server": server, "received_at": at(2000 + arrival_id)}
-    known = {"local_id": "1", "name": "Night Ferry", "runtime": 5000, "provider_ids": {"imdb": "42"}}
+    known = {"local_id": "1", "name": "Night Ferry", "runtime": 5000}
     user_data = {"last_played_date": None if played is None else written(played)}
-    return _SCOPE | own | known | {"user_data": user_data} | values
+    return _SCOPE | own | known | {"provider_ids": {"imdb": "42"}, "user_data": user_data} | values
 
 
 def call(call_id: int, second: float, **values) -> dict:
@@ -147,7 +149,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def order(row: tuple) -> list:
-        return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+        rounded = (round(value, 6) if isinstance(value, float) else value for value in row)
+        return [(value is not None, value) for value in rounded]
 
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=order)
 
@@ -212,13 +215,14 @@ def stopped_before(table: str) -> Iterator[None]:
     """Expect a job to be stopped just as it begins to write a table, leaving a partial folder."""
     append = Log.append
 
-    def append_or_stop(log: Log, step: int, rows: object) -> DataFrame:
+    def append_or_stop(log: Log, step: int, *rest, **named) -> DataFrame:
         if Path(log.folder).name in (table, f"{table}_changes"):
             partial = Path(log.folder, f"{step:09d}-partial")
             partial.mkdir(parents=True, exist_ok=True)
             (partial / "part-0.parquet").write_text("made-up remains of an interrupted write")
             raise Stop(f"stopped before {table}")
-        return append(log, step, rows)
+        return append(log, step, *rest, **named)
 
-    with patch.object(Log, "append", append_or_stop), pytest.raises(Exception, match="stopped before"):
+    stopping = patch.object(Log, "append", append_or_stop)
+    with stopping, pytest.raises(Exception, match="stopped before"):
         yield

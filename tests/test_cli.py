@@ -3,7 +3,6 @@
 import pytest
 
 from instep.cli import JOBS, main
-from instep.streaming.triggers import ThrottleStream
 from tests.support import call, copy, fetch, item, page, server, values
 
 
@@ -36,9 +35,12 @@ def test_a_sync_with_errors_exits_with_1_and_its_rerun_has_nothing_to_do(workspa
     assert main(command) == 0
 
 
-def test_a_stream_runs_until_its_input_is_drained(workspace):
+def test_a_stream_drains_its_input_and_its_tables_can_be_saved(workspace, tmp_path):
     assert main(["stream-throttle", *folders(workspace.land(webhook_calls=[call(1, 0)]))]) == 0
-    assert values(ThrottleStream(workspace.store()).decisions.read(), "accepted") == [True]
+    for table in ("trigger_decisions", "cooldowns"):
+        output = str(tmp_path / table)
+        main(["table", table, "--state", workspace.state_dir, "--output", output])
+        assert values(workspace.spark.read.parquet(output), "call_id") == [1]
 
 
 def test_queries_can_be_listed_and_saved(workspace, tmp_path, capsys):

@@ -7,7 +7,7 @@ import pytest
 
 from instep.client import HttpClient, KeyFolder, Request, Response, ask
 
-WRITE = Request(7, "a/b", "https://a.example/media/", "POST", "/Users/u/Items/1/UserData", "{}", None)
+WRITE = Request(7, "a/b", "https://a.example/media/", "POST", "/Users/u/Items/1/UserData", "{}")
 
 
 class Answer(io.BytesIO):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from instep.learning.failures import score_deliveries
 from instep.learning.latency import expected_durations, timed_requests
 from instep.learning.titles import identify_works
-from instep.model import COPY
 from instep.plans import training
 from instep.plans.publish import current_edition
 from instep.queries import matching, operations, predictions, read, scratch_store, sql
@@ -55,7 +54,8 @@ def test_latency_quantiles_are_real_durations_of_about_the_right_rank(spark, dat
         groups = defaultdict(list)
         for row in run_sql(folder, "SELECT DISTINCT * FROM request_log").to_pylist():
             if row["status_code"] is not None and row["duration_s"] is not None:
-                groups[row["ts"].astimezone(UTC).date(), row["http_method"]].append(row["duration_s"])
+                day = row["ts"].astimezone(UTC).date()
+                groups[day, row["http_method"]].append(row["duration_s"])
         found = operations.approx_latency_quantiles(spark, folder).collect()
         assert {row[:2]: row.observed for row in found} == {k: len(v) for k, v in groups.items()}
         for row in found:
@@ -98,7 +98,7 @@ def test_the_title_matcher_is_precise_on_held_out_households(spark, data_dir):
                 predicted=int(predicted is not None),
                 known=int((item_type, truth) in works),
             )
-    reported = current_edition(store, "title_match_quality").first()
+    reported = current_edition(spark, store.state_dir, "title_match_quality").first()
     assert reported.precision == tally["right"] / tally["predicted"] >= 0.95
     assert reported.recall == tally["right"] / tally["known"] >= 0.9
 
@@ -117,17 +117,20 @@ def test_the_title_matcher_forgives_spelling_and_ignores_a_copys_own_id(spark):
         copy("d", imdb_id=1, item_type="Episode", runtime=hour),
         copy("e", imdb_id=None, name="", runtime=0),
     ]
-    found = identify_works(frame(spark, "stored_copies", taught), frame(spark, "stored_copies", asked))
-    assert dict(values(found, "server", "predicted_imdb_id")) == {"a": 1, "b": 2} | dict.fromkeys("cde")
+    found = identify_works(*[frame(spark, "stored_copies", rows) for rows in (taught, asked)])
+    expected = {"a": 1, "b": 2, "c": None, "d": None, "e": None}
+    assert dict(values(found, "server", "predicted_imdb_id")) == expected
 
 
 def test_failing_writes_score_higher(spark, data_dir):
     store = scratch_store(spark, data_dir)
     scores = training.train_failure_model(store, datetime(2025, 8, 25, tzinfo=UTC))
-    bad, good = (np.array(values(scores.where(kind), "failure_score")) for kind in ("failed", "!failed"))
+    bad = np.array(values(scores.where("failed"), "failure_score"))
+    good = np.array(values(scores.where("NOT failed"), "failure_score"))
     area = (np.sign(bad[:, None] - good).mean() + 1) / 2
     assert area >= 0.8
-    assert current_edition(store, "failure_score_quality").first().area_under_roc == pytest.approx(area)
+    reported = current_edition(spark, store.state_dir, "failure_score_quality").first()
+    assert reported.area_under_roc == pytest.approx(area)
 
 
 def test_a_score_uses_no_outcome_from_its_own_cycle_or_later(spark):
@@ -158,7 +161,7 @@ def test_expected_durations_beat_the_median(spark, data_dir):
     baseline = fmean(abs(math.log(typical / row.duration_s)) for row in rows)
     assert error <= 0.5 * baseline
     assert all(row.slow == (row.duration_s > 3 * row.expected_seconds) for row in rows)
-    reported = current_edition(store, "duration_quality").first()
+    reported = current_edition(spark, store.state_dir, "duration_quality").first()
     assert tuple(reported) == pytest.approx((len(rows), error, baseline), rel=1e-3)
 
 
@@ -167,7 +170,7 @@ def test_models_predict_even_without_training_rows(spark):
     assert expected_durations(timed, at(0)).first().expected_seconds > 0
     assert 0 < score_deliveries(frame(spark, "deliveries", [delivery(1)]), at(0)).first()[2] < 1
     nothing, one = (frame(spark, "stored_copies", rows) for rows in ([], [copy("a")]))
-    assert values(identify_works(nothing, one), *COPY, "confidence") == [(1, "a", "Movie", "1", None)]
+    assert values(identify_works(nothing, one), "server", "confidence") == [("a", None)]
 
 
 @pytest.mark.parametrize(

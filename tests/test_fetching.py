@@ -59,12 +59,16 @@ def fetch_live(spark, client, fetches, configured, **options):
     return Scan(*fetch_pages(frame(spark, "fetches", fetches), accounts, client, **options))
 
 
+def offsets_asked(client) -> list[int]:
+    return [int(request["query"]["StartIndex"]) for request in client.requests("GET")]
+
+
 def test_a_large_live_scope_is_read_once_by_several_tasks(spark, tmp_path):
     client = Servers(tmp_path, {"a": [item(number) for number in range(300)]})
     scan = fetch_live(spark, client, [fetch(1)], [server("a")], pages_per_task=2)
     assert values(scan.items, "local_id") == sorted(map(str, range(300)))
     asked = client.requests("GET")
-    assert sorted(int(request["query"]["StartIndex"]) for request in asked) == list(range(0, 300, 25))
+    assert sorted(offsets_asked(client)) == list(range(0, 300, 25))
     assert len({request["task"] for request in asked}) > 2
     assert all(request["url_path"].startswith("/Users/kim-on-a/Items?") for request in asked)
 
@@ -73,7 +77,7 @@ def test_a_live_delta_asks_for_no_page_after_its_stop(spark, tmp_path):
     client = Servers(tmp_path, {"a": [item(second, played=second) for second in range(1, 201)]})
     scan = fetch_live(spark, client, [fetch(1, since=140)], [server("a")], pages_per_task=1)
     assert values(scan.items, "local_id") == sorted(map(str, range(141, 201)))
-    assert [request["query"]["StartIndex"] for request in client.requests("GET")] == ["0", "25", "50"]
+    assert offsets_asked(client) == [0, 25, 50]
 
 
 def test_a_live_failure_fails_only_its_own_fetch(spark, tmp_path):
@@ -98,7 +102,8 @@ def test_a_live_failure_fails_only_its_own_fetch(spark, tmp_path):
 
 def test_users_are_looked_up_on_the_live_servers(spark, tmp_path):
     configured = [server("a"), server("b", user_name="lee"), server("c")]
-    found = look_up_accounts(frame(spark, "media_servers", configured), Servers(tmp_path, down=("c",)))
+    client = Servers(tmp_path, down=("c",))
+    found = look_up_accounts(frame(spark, "media_servers", configured), client)
     assert values(found, "server", "outcome", "user_id") == [
         ("a", "ok", "live-a"),
         ("b", "not_found", None),

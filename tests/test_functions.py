@@ -133,4 +133,5 @@ def test_every_api_key_is_redacted_and_nothing_else(spark):
 
 def test_histogram_buckets_are_cumulative_and_include_their_bound(spark):
     seconds = spark.createDataFrame([(0.75,), (0.875,), (2.0,), (None,)], "seconds DOUBLE")
-    assert tuple(seconds.agg(*latency_histogram(F.col("seconds"))).first()) == (1, 2, 2, 2, 3, 3.625)
+    histogram = seconds.agg(*latency_histogram(F.col("seconds")))
+    assert tuple(histogram.first()) == (1, 2, 2, 2, 3, 3.625)

@@ -47,7 +47,7 @@ def test_a_refresh_is_all_or_nothing_and_can_be_repeated(workspace):
     for _ in range(2):
         ingest.ingest_fetches(workspace.store())
         assert library(workspace, "watched_date", "imdb_id") == [(7, 42), (9, 42), (100, None)]
-    failed = workspace.store().log(ingest.FAILED_FETCHES).read([0])
+    failed = workspace.store().keyed(ingest.FAILED_FETCHES).read()
     assert values(failed, "fetch_id", "failure") == [(2, "missing_page")]
     episodes = max(Path(workspace.state_dir).glob("library/*/item_type=Episode"))
     assert values(workspace.spark.read.parquet(str(episodes)), "watched_date") == [9]
@@ -60,7 +60,7 @@ def test_merging_a_feed_twice_equals_merging_it_once(workspace):
     for _ in range(2):
         ingest.ingest_feed(workspace.store())
         assert library(workspace, "watched_date", "last_seen") == [(5, 0), (100, 2002)]
-    rejected = workspace.store().log(ingest.REJECTED_REPORTS).read([0])
+    rejected = workspace.store().keyed(ingest.REJECTED_REPORTS).read()
     assert values(rejected, "arrival_id", "reject_reason") == [(3, "item_type"), (4, "date")]
 
 
@@ -109,6 +109,8 @@ def test_a_push_goes_on_after_failures_and_sends_each_update_once(backlog, tmp_p
     client = Servers(tmp_path, broken=("kim-on-patchy/Items/m3/",))
     with stopped_before("cursors"):
         deliver.push_pending(backlog.store(), client, at(5000))
+    with pytest.raises(RuntimeError, match="push was interrupted"):
+        ingest.purge_retired_servers(backlog.store())
     outcomes = deliver.push_pending(backlog.store(), client, at(5000))
     assert values(outcomes.groupBy("server", "outcome").count(), "server", "outcome", "count") == [
         *[("good", "sent", 20), ("patchy", "failed", 1), ("patchy", "sent", 19)],
@@ -131,7 +133,7 @@ def test_more_connections_spread_one_server_over_tasks(backlog, tmp_path):
     assert outcomes.where("ok").count() == outcomes.count() == 40
     sent = [request for request in client.requests("POST") if request["server"] == "good"]
     assert len(sent) == 20 and len({request["task"] for request in sent}) > 1
-    assert all("/PlayedItems/" in request["url_path"] and request["body"] is None for request in sent)
+    assert all("/PlayedItems/" in one["url_path"] and one["body"] is None for one in sent)
 
 
 def test_one_job_goes_on_from_the_tables_of_another(workspace):
@@ -184,7 +186,7 @@ def test_a_new_edition_replaces_the_last_and_holds_no_key(workspace):
     publish.publish_request_log(workspace.store())
     workspace.land(request_log=[request(2, 0, url=None)])
     publish.publish_request_log(workspace.store())
-    edition = publish.current_edition(workspace.store(), "safe_request_log")
+    edition = publish.current_edition(workspace.spark, workspace.state_dir, "safe_request_log")
     assert "url" not in edition.columns
     assert values(edition, "request_id", "status_code", "safe_url") == [
         (1, 200, "https://a.example/Users?api_key=REDACTED"),

@@ -112,7 +112,8 @@ def test_converging_directly_equals_applying_plan_after_plan(spark, awkward_dir,
 
 
 def test_a_payload_says_played_and_spells_out_false_and_zero(spark):
-    updates = frame(spark, "stored_copies", [copy("a", JUNE, local_id="x y", watched_progress=12.5)])
+    update = copy("a", JUNE, local_id="x y", watched_progress=12.5)
+    updates = frame(spark, "stored_copies", [update])
     accounts = resolve_accounts(frame(spark, "media_servers", [server("a")]))
     request = user_data_requests(updates, accounts).first()
     assert request.url_path == "/Users/kim-on-a/Items/x y/UserData"

@@ -43,7 +43,10 @@ def feed(workspace, awkward):
 
 
 def test_sync(workspace, awkward, feed):
-    cycles = [[f for f in awkward["fetches"] if f["cycle_no"] in some] for some in ([0], [1, 2], [3, 7])]
+    cycles = [
+        [fetch for fetch in awkward["fetches"] if fetch["cycle_no"] in numbers]
+        for numbers in ([0], [1, 2], [3, 7])
+    ]
     job = feed(lambda store: SyncStream(store, dry_run), "cursors", fetches=cycles)
     assert_matches_sql(job.scope_totals(), workspace.data_dir, "stream_sync")
     assert job.store.audit.read().count() == sum(values(job.scope_totals(), "updates_sent"))
@@ -64,7 +67,8 @@ def test_the_cooldown_survives_a_stop_and_rejects_late_calls(workspace):
         ThrottleStream(workspace.store()).drain()
     workspace.land(webhook_calls=[call(1, 100), call(2, 10), call(3, 129), call(4, 130)] * 2)
     decisions = ThrottleStream(workspace.store()).drain().decisions.read()
-    assert values(decisions, "call_id", "accepted") == [(1, True), (2, False), (3, False), (4, True)]
+    assert values(decisions, "call_id") == [1, 2, 3, 4]
+    assert values(decisions.where("accepted"), "call_id") == [1, 4]
 
 
 def test_bursts(workspace, awkward, feed):
