@@ -140,9 +140,9 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if isinstance(result, StreamJob):
         result.start(arguments.every, arguments.files_per_batch).awaitTermination()
     if isinstance(result, sync.SyncJob):
-        failed = result.reports.read(result.finished_steps).where("NOT ok")
+        failed = result.scope_runs.read(result.finished_steps).dropna(subset="error")
         if count := failed.count():
-            print(f"{count} cycles had errors; all are listed in the table cycle_reports")
+            print(f"{count} scopes had errors; all are listed in the table scope_runs")
             failed.show(truncate=100)
             return 1
     return 0

@@ -1,6 +1,6 @@
 """Strict decoding of the JSON that servers answer with."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -10,21 +10,19 @@ _STRICT = {
 }
 
 
-def parse_json(text: Column, data_type: str) -> Column:
-    """Parse one document of a fixed type; give the result a name and pass it to ``sound_value``.
+def with_document(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
+    """Add the one JSON document in column ``text``; null if any of it is malformed or mistyped.
 
     ``from_json`` alone ignores text after the document and takes an object for a list of one.
     Inside an envelope both become errors.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     schema = f"values ARRAY<{data_type}>, closed BOOLEAN, unreadable STRING"
-    return F.from_json(envelope, schema, _STRICT)
-
-
-def sound_value(parsed: Column) -> Column:
-    """The document from ``parse_json``; null if any of it is malformed or has a wrong type."""
-    sound = parsed["unreadable"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-    return F.when(sound, F.get(parsed["values"], 0))
+    # Filters can't be pushed through a generator, so none of them repeats the parsing.
+    parsed_once = F.inline(F.array(F.from_json(envelope, schema, _STRICT)))
+    sound = F.col("unreadable").isNull() & F.col("closed") & (F.size("values") == 1)
+    document = F.when(sound, F.get("values", 0)).alias(name)
+    return rows.select("*", parsed_once).select(*rows.columns, document)
 
 
 def value_ignoring_case(mapping: Column, key: str) -> Column:

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.files import materialize
@@ -24,9 +24,6 @@ RECENT_HOURS = 13
 # A server without a history is taken to have had this many failures and successes.
 PRIOR_FAILURES, PRIOR_SUCCESSES = 0.25, 1.5
 
-# Scores are rounded to this many places, which bounds the number of distinct scores.
-SCORE_PLACES = 4
-
 _CYCLE = [*SERVER, "cycle_started_at"]
 _FEATURES = ["long_run", "recent"]
 
@@ -87,22 +84,19 @@ def score_deliveries(deliveries: DataFrame, train_before: datetime) -> DataFrame
     known = attempts.join(materialize(_track_records(attempts)), _CYCLE)
     is_training = F.col("sent_at") < F.lit(train_before)
     chance = 1 / (1 + F.exp(-_fit(known.where(is_training))))
-    return known.where(~is_training).select(
-        "delivery_id", "failed", F.round(chance, SCORE_PLACES).alias("failure_score")
-    )
+    return known.where(~is_training).select("delivery_id", "failed", chance.alias("failure_score"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve, ties counting half. The window has one row per score."""
+    """The area under the ROC curve, ties counting half."""
     failed, failures, successes = F.col("failed"), F.col("failures"), F.col("successes")
-    outranked = F.sum(successes).over(Window.orderBy("failure_score")) - successes / 2
+    per_score = scored.groupBy("failure_score").agg(
+        F.count_if(failed).alias("failures"), F.count_if(~failed).alias("successes")
+    )
+    ranked = Sequences.whole(per_score, ["failure_score"]).with_running_sum("so_far", successes)
+    pairs_in_order = F.sum(failures * (F.col("so_far") - successes / 2))
     pairs = F.sum(failures).cast("double") * F.sum(successes)
-    return (
-        scored.groupBy("failure_score")
-        .agg(F.count_if(failed).alias("failures"), F.count_if(~failed).alias("successes"))
-        .withColumn("outranked", outranked)
-        .agg(
-            F.sum(failures + successes).alias("scored"),
-            F.try_divide(F.sum(failures * F.col("outranked")), pairs).alias("area_under_roc"),
-        )
+    return ranked.rows.agg(
+        F.sum(failures + successes).alias("scored"),
+        F.try_divide(pairs_in_order, pairs).alias("area_under_roc"),
     )

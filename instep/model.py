@@ -15,6 +15,7 @@ SERVER = ["household_id", "server"]
 SCOPE = ["household_id", "server", "item_type"]
 COPY = ["household_id", "server", "item_type", "local_id"]
 TITLE = ["household_id", "item_type", "match_key"]
+CYCLE = ["household_id", "cycle_no"]
 
 # One item type across all servers of a household: titles never match beyond it.
 SHELF = ["household_id", "item_type"]

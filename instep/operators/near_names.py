@@ -1,83 +1,84 @@
 """Likely partners for copies without ids, whose name keys miss by spelling or by seconds.
 
-This is an exact similarity join on the names' trigram sets, with the prefix and position filters
-of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Two names are
-only compared if they share one of their rarest trigrams and have about the same runtime. Copies
-that look alike are first collapsed into one *variant*, so a huge title is compared once.
+Names are only compared within a *block* (household, type and series) and between neighbouring
+*cells* of runtime. Copies that look alike are first collapsed into one *variant*, so a huge title
+is compared once, and pairs of variants only become pairs of copies at the end.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.files import materialize
 from instep.functions.identity import key_tier
 from instep.functions.text import lower_ascii, trigrams
 from instep.model import COPY, SHELF
-from instep.operators.grouping import skew_join, with_key_in
+from instep.operators.grouping import with_key_in
 from instep.operators.reconcile import with_match_key
+from instep.operators.similarity import as_other, candidate_pairs, jaccard
 
 MIN_SIMILARITY = 0.6
 MAX_RUNTIME_GAP_TICKS = 100_000_000
 
 _BLOCK = [*SHELF, "series_name"]
-_VARIANT = [*_BLOCK, "runtime", "folded", "name_key"]
 
-# Keeps rounding from making a filter stricter than the threshold.
-_SLACK = 1e-9
-
-
-def _other(rows: DataFrame, shared: list[str], *names: str) -> DataFrame:
-    return rows.select(*shared, *[F.col(name).alias(f"other_{name}") for name in names])
 
+def _fingerprint(*names: str) -> Column:
+    """A short stand-in for values that may hold long text."""
+    return F.unhex(F.sha1(F.to_json(F.struct(*names))))
 
-def _seeking(variants: DataFrame) -> DataFrame:
-    """The rows of variants without ids, once for each runtime cell that may hold a partner."""
-    cells = F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1))
-    return variants.where(F.col("name_key").isNotNull()).withColumn("cell", cells)
 
+def _cells_sought() -> Column:
+    return F.sequence(F.col("cell") - 1, F.col("cell") + 1)
 
-def _rarest_grams(variants: DataFrame, threshold: float) -> DataFrame:
-    """Enough of each variant's rarest grams that any similar name shares one of them.
 
-    ``left`` counts the variant's grams from this one on. The window holds the grams of one name.
-    """
-    grams = variants.withColumn("size", F.size("grams")).withColumn("gram", F.explode("grams"))
-    uses = grams.groupBy("gram").agg(F.count("*").alias("uses"))
-    place = F.row_number().over(Window.partitionBy("variant").orderBy("uses", "gram"))
+def _copies_within_reach(library: DataFrame, max_gap: int) -> DataFrame:
+    """The copies in the cells that some name-keyed copy looks in."""
+    copies = (
+        with_match_key(library.where(F.length("name") >= 3))
+        .withColumn("name_key", F.when(key_tier() == "name", F.col("match_key")))
+        .withColumn("cell", F.call_function("div", F.col("runtime"), F.lit(max_gap)))
+    )
+    sought = copies.dropna(subset="name_key").withColumn("cell", F.explode(_cells_sought()))
     return (
-        skew_join(grams.drop("grams"), uses, ["gram"])
-        .withColumn("left", F.col("size") - place + 1)
-        .where((F.col("left") >= F.col("size") * threshold - _SLACK) & (F.col("uses") > 1))
+        with_key_in(copies, sought, [*_BLOCK, "cell"])
+        .withColumn("folded", lower_ascii("name"))
+        .select(*_BLOCK, "cell", "folded", "runtime", "name_key", "server", "local_id")
+        .withColumn("id", _fingerprint(*_BLOCK, "cell", "folded"))
+        .withColumn("variant", _fingerprint("id", "runtime", "name_key"))
     )
 
 
 def _similar_variants(variants: DataFrame, threshold: float, max_gap: int) -> DataFrame:
-    rarest = materialize(_rarest_grams(variants, threshold))
-    bucket = [*_BLOCK, "cell", "gram"]
-    others = _other(rarest, bucket, "variant", "name_key", "runtime", "size", "left")
-    needed = (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold)) - _SLACK
-    candidates = (
-        _seeking(rarest)
-        .join(others, bucket)
-        .where(~F.col("name_key").eqNullSafe(F.col("other_name_key")))
-        .where(F.abs(F.col("runtime") - F.col("other_runtime")) <= max_gap)
-        .where(F.least("left", "other_left") >= needed)
-        .select("variant", "other_variant")
-        .distinct()
+    """The search runs on a cell's distinct names, as runtimes give one name many variants."""
+    names = materialize(
+        variants.groupBy("id", *_BLOCK, "cell", "folded")
+        .agg((F.count("name_key") > 0).alias("seeks"))
+        .withColumn("elements", trigrams("folded"))
     )
-    both = F.size(F.array_intersect("grams", "other_grams"))
-    similarity = both / (F.size("grams") + F.size("other_grams") - both)
-    return (
-        candidates.join(variants.select("variant", "grams"), "variant")
-        .join(_other(variants, [], "variant", "grams"), "other_variant")
-        .select("variant", "other_variant", similarity.alias("similarity"))
+    cells = F.when(F.col("seeks"), _cells_sought()).otherwise(F.array("cell"))
+    entries = names.withColumn("at", F.explode(cells)).select(
+        "id",
+        F.size("elements").alias("size"),
+        F.xxhash64(*_BLOCK, "at").alias("bucket"),
+        "seeks",
+        (F.col("at") == F.col("cell")).alias("offers"),
+    )
+    sets = names.select("id", "elements")
+    similar = (
+        candidate_pairs(entries, sets, threshold)
+        .join(sets, "id")
+        .join(as_other(sets), "other_id")
+        .select("id", "other_id", jaccard("elements", "other_elements").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-
-
-def _fingerprint(*names: str) -> Column:
-    """A short stand-in for long text, so that a name isn't repeated on each of its grams."""
-    return F.unhex(F.sha1(F.to_json(F.struct(*names))))
+    sides = variants.select(*_BLOCK, "id", "variant", "runtime", "name_key")
+    return (
+        similar.join(sides.dropna(subset="name_key"), "id")
+        .join(as_other(sides, shared=_BLOCK), [*_BLOCK, "other_id"])
+        .where(~F.col("name_key").eqNullSafe(F.col("other_name_key")))
+        .where(F.abs(F.col("runtime") - F.col("other_runtime")) <= max_gap)
+        .select("variant", "other_variant", "similarity")
+    )
 
 
 def near_name_pairs(
@@ -92,27 +93,16 @@ def near_name_pairs(
     """
     if not 0 < threshold <= 1 or max_gap_ticks < 1:
         raise ValueError("the threshold must be in (0, 1] and the runtime gap positive")
-    copies = (
-        with_match_key(library.where(F.length("name") >= 3))
-        .withColumn("folded", lower_ascii("name"))
-        .withColumn("name_key", F.when(key_tier() == "name", _fingerprint("match_key")))
-        .withColumn("cell", F.call_function("div", F.col("runtime"), F.lit(max_gap_ticks)))
-    )
-    within_reach = with_key_in(copies, _seeking(copies), [*_BLOCK, "cell"])
-    copies = materialize(
-        within_reach.withColumn("variant", _fingerprint(*_VARIANT)).select(
-            *_VARIANT, "variant", "cell", "server", "local_id"
-        )
-    )
+    copies = materialize(_copies_within_reach(library, max_gap_ticks))
     variants = copies.drop("server", "local_id").distinct()
-    variants = materialize(variants.withColumn("grams", trigrams("folded")).drop("folded"))
+    partners = as_other(copies.select("variant", "server", "local_id"))
     # Servers are compared before copies are, or one server's many look-alikes would all be paired.
-    holders = _other(copies, [], "variant", "server").distinct()
+    holders = partners.drop("other_local_id").distinct()
     return (
         _similar_variants(variants, threshold, max_gap_ticks)
         .join(holders, "other_variant")
         .join(copies.select("variant", *COPY), "variant")
         .where(F.col("server") != F.col("other_server"))
-        .join(_other(copies, [], "variant", "server", "local_id"), holders.columns)
+        .join(partners, holders.columns)
         .select(*COPY, "other_server", "other_local_id", "similarity")
     )

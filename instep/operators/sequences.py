@@ -41,6 +41,11 @@ class Sequences:
         cut_keys = stored.groupBy(SLICE).agg(F.max(F.struct(*key)).alias("key")).select("key.*")
         return cls(stored, stored, cut_keys, key, order, last_slice + 1)
 
+    @classmethod
+    def whole(cls, rows: DataFrame, order: Sequence[str]) -> "Sequences":
+        """All distinct rows of a table as one sequence."""
+        return cls.of(rows.withColumn("_whole", F.lit(0)), ["_whole"], order)
+
     def where(self, condition: Column) -> "Sequences":
         """The sequences of the rows that meet a condition."""
         kept = self.rows.where(condition)
@@ -99,6 +104,5 @@ class Sequences:
 
 def with_serial_number(rows: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
     """Number the distinct rows of a whole table in ``order``, without gaps, from ``after`` + 1."""
-    everything = Sequences.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
-    numbered = everything.with_row_number(name).rows
-    return numbered.withColumn(name, F.col(name) + after).drop("_all", SLICE)
+    numbered = Sequences.whole(rows, order).with_row_number(name).rows
+    return numbered.select(*rows.columns, (F.col(name) + after).alias(name))

@@ -1,0 +1,99 @@
+"""Finding all pairs of similar sets without comparing all pairs.
+
+Put every set's elements in one order, rarest first. If two sets reach a Jaccard index of t, their
+k-th common element lies within the first (1 - t) * size + k elements of each; see Wang, Li and
+Feng, "Can We Beat the Prefix Filtering?" (2012). So a bucket that is too crowded to compare can be
+split by its sets' possible first common element, a part that is still crowded by the second, and
+so on. No similar pair is lost on the way.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from instep.files import materialize
+from instep.operators.grouping import skew_join, stack, with_key_in
+
+# A bucket is split if it has this many times more pairs than splitting it would make entries.
+PAIRS_PER_ENTRY = 8
+
+# Sets that still crowd together after this many common elements are mostly similar for real.
+MAX_SPLITS = 3
+
+# Keeps rounding from making a filter stricter than the threshold.
+_SLACK = 1e-9
+
+
+def jaccard(first: str, second: str) -> Column:
+    """The elements in both of two arrays without repeats, over those in either."""
+    both = F.size(F.array_intersect(first, second))
+    return both / (F.size(first) + F.size(second) - both)
+
+
+def as_other(rows: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
+    """The second side of a self-join: all columns but the ``shared`` ones begin with ``other_``."""
+    return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    members = sets.select("id", F.explode("elements").alias("element"))
+    uses = members.groupBy("element").agg(F.count("*").alias("uses"))
+    ordered = F.sort_array(F.collect_list(F.struct("uses", "element")))["element"]
+    return skew_join(members, uses, ["element"]).groupBy("id").agg(ordered.alias("elements"))
+
+
+def _split_crowded(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Split buckets as needed.
+
+    All entries of a resulting bucket have ``common`` elements in common, the last of which is at
+    ``place`` in each entry's own set.
+    """
+    size, place, common = F.col("size"), F.col("place"), F.col("common")
+    spare = F.floor(size * (1 - threshold) + _SLACK).cast("int")
+    choices = F.least(size, spare + common + 1) - place
+    pairs = F.count_if("seeks").cast("double") * F.count_if("offers")
+    is_crowded = (pairs > PAIRS_PER_ENTRY * F.sum(choices)).alias("crowded")
+    # Sets this small can be similar without any further common element.
+    may_end_here = size * threshold <= common + _SLACK
+
+    entries = entries.withColumns({"place": F.lit(0), "common": F.lit(0)})
+    settled = []
+    for split in range(MAX_SPLITS):
+        crowded = materialize(entries.groupBy("bucket").agg(is_crowded).where("crowded"))
+        if crowded.isEmpty():
+            break
+        marked = skew_join(entries, crowded, ["bucket"], "left")
+        settled.append(marked.where(F.col("crowded").isNull() | may_end_here).drop("crowded"))
+        moving = marked.where("crowded")
+        if split == 0:
+            sets = materialize(_rarest_first(with_key_in(sets, moving, ["id"])))
+        choice = F.posexplode(F.slice("elements", place + 1, choices)).alias("skipped", "element")
+        deeper = {
+            "bucket": F.xxhash64("bucket", "element"),
+            "place": place + F.col("skipped") + 1,
+            "common": common + 1,
+        }
+        moved = moving.join(sets, "id").select("*", choice).withColumns(deeper)
+        entries = materialize(moved.select(*entries.columns))
+    return stack([*settled, entries])
+
+
+def candidate_pairs(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs ``id``, ``other_id`` that include every similar pair within a bucket.
+
+    ``sets`` has an ``id`` and its ``elements``. ``entries`` puts an ``id``, with its ``size``, in
+    a numeric ``bucket``, where it ``seeks`` partners, ``offers`` itself as one, or both.
+    """
+    most_in_common = F.col("common") + F.col("size") - F.col("place")
+    entries = _split_crowded(entries, sets, threshold).withColumn("reach", most_in_common)
+    seekers, offered = (
+        entries.where(role).select("bucket", "id", "size", "reach") for role in ("seeks", "offers")
+    )
+    needed = (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold)) - _SLACK
+    return (
+        seekers.join(as_other(offered, shared=["bucket"]), "bucket")
+        .where(F.least("reach", "other_reach") >= needed)
+        .select("id", "other_id")
+        .distinct()
+    )

@@ -9,7 +9,7 @@ from instep.client import Client
 from instep.files import materialize
 from instep.functions.web import succeeded
 from instep.model import COPY, SCOPE
-from instep.operators.audit import successful_writes, unaudited_writes, with_audit_ids
+from instep.operators.audit import successful_writes, unaudited_writes
 from instep.operators.cursors import moved_cursor, replay_cursors, scopes_of, write_totals
 from instep.operators.grouping import stack
 from instep.operators.reconcile import plan_updates, stale_copies
@@ -58,10 +58,9 @@ def push_pending(
         totals = outcomes.groupBy(*SCOPE).agg(*write_totals())
         cursor = moved_cursor(F.unix_seconds(now)).alias("last_sync")
         moves = scopes_of(servers).join(totals, SCOPE, "left").select(*SCOPE, cursor).dropna()
-        writes = successful_writes(outcomes)
         side_by_side(
             store.spark,
-            lambda: store.audit.append(step, with_audit_ids(writes, store.whole_audit_log(), COPY)),
+            lambda: store.append_audit(step, successful_writes(outcomes), COPY),
             lambda: store.cursors.merge(step, moves),
         )
     return outcomes
@@ -92,6 +91,5 @@ def book_audit_rows(store: Store) -> DataFrame:
     audit_log = store.whole_audit_log()
     missing = unaudited_writes(store.inputs.read("deliveries"), audit_log)
     with store.step("append-audit") as step:
-        numbered = with_audit_ids(missing, audit_log, ["delivery_id"])
-        appended = store.audit.append(step, numbered, notes="delivery_id BIGINT")
+        appended = store.append_audit(step, missing, ["delivery_id"], notes="delivery_id BIGINT")
     return appended.select("delivery_id", *audit_log.columns)

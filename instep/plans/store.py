@@ -1,13 +1,16 @@
 """The tables that all batch jobs share, so that one job can go on from another's result."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from instep.files import create_marker, names_in
 from instep.model import COPY, SCOPE
-from instep.sinks.state import KeyedTable, Log, Table
+from instep.operators.sequences import with_serial_number
+from instep.sinks.state import KeyedTable, Log, NumberedLog, Table
 from instep.sources.tables import SCHEMAS, InputFolder
 
 LIBRARY = Table("library", SCHEMAS["stored_copies"], key=COPY, partition_by=["item_type"])
@@ -26,7 +29,7 @@ class Store:
         self.inputs, self.state_dir, self.spark = inputs, state_dir, inputs.spark
         self.library = self.keyed(LIBRARY, inputs.read_or_empty("stored_copies"))
         self.cursors = self.keyed(CURSORS, inputs.read_or_empty("sync_cursors"))
-        self.audit = self.log(AUDIT_LOG)
+        self.audit = self.numbered_log(AUDIT_LOG, "audit_id")
         # Each step leaves two empty files, <step>.<job>.begun and <step>.<job>.done.
         last_marker = max(names_in(self.spark, f"{state_dir}/steps"), default="-1..done")
         number, job, progress = last_marker.split(".")
@@ -37,6 +40,10 @@ class Store:
         """One of a job's own append-only tables."""
         return Log(self.spark, self.state_dir, table)
 
+    def numbered_log(self, table: Table, id_column: str) -> NumberedLog:
+        """One of a job's own append-only tables in which it looks up ids."""
+        return NumberedLog(self.spark, self.state_dir, table, id_column)
+
     def keyed(self, table: Table, initial: DataFrame | None = None) -> KeyedTable:
         """One of a job's own keyed tables."""
         return KeyedTable(self.spark, self.state_dir, table, initial)
@@ -45,6 +52,21 @@ class Store:
         """The input folder's audit rows and those appended here."""
         return self.inputs.read_or_empty("audit_log").unionByName(self.audit.read())
 
+    def append_audit(
+        self, step: int, writes: DataFrame, order: Sequence[str], notes: str | None = None
+    ) -> DataFrame:
+        """Audit writes under the ids that follow the highest, given out in a unique ``order``."""
+
+        def numbered() -> DataFrame:
+            highest = max(self._highest_input_audit_id, self.audit.highest_id())
+            return with_serial_number(writes, "audit_id", order, after=highest)
+
+        return self.audit.append(step, numbered, notes)
+
+    @cached_property
+    def _highest_input_audit_id(self) -> int:
+        return self.inputs.read_or_empty("audit_log").agg(F.max("audit_id")).first()[0] or 0
+
     @contextmanager
     def step(self, job: str) -> Iterator[int]:
         """The number under which a job writes: a new one, or the one it was stopped in.

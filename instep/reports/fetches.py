@@ -3,18 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from instep.model import HOUSEHOLD, SCOPE, SERVER
+from instep.files import materialize
+from instep.model import CYCLE, SCOPE, SERVER
 from instep.operators.cursors import scopes_of
 from instep.operators.grouping import last_per_key, skew_join
 from instep.sources.paging import is_full, is_successful
 
-CYCLE = [*HOUSEHOLD, "cycle_no"]
 
-
-def error_list(*parts: str) -> Column:
-    """Aggregate: the rows whose last part isn't null, as ``a:b;c:d`` in order of their parts."""
-    errors = F.sort_array(F.collect_list(F.when(F.col(parts[-1]).isNotNull(), F.array(*parts))))
-    return F.array_join(F.transform(errors, lambda error: F.array_join(error, ":")), ";")
+def _error_list() -> Column:
+    """Aggregate: the failed fetches as ``server:failure;server:failure``, in order of server."""
+    failed = F.collect_list(F.when(~is_successful(), F.array("server", "failure")))
+    return F.array_join(F.transform(F.sort_array(failed), lambda it: F.array_join(it, ":")), ";")
 
 
 def cycle_verdicts(results: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def cycle_verdicts(results: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("servers"),
             F.count("failure").alias("failed_servers"),
-            error_list("server", "failure").alias("errors"),
+            _error_list().alias("errors"),
         )
         .withColumn("reconcile", F.col("failed_servers") == 0)
         .withColumn("household_ok", F.bool_and("reconcile").over(all_types))
@@ -52,6 +51,7 @@ def freshness(
     results: DataFrame, servers: DataFrame, library: DataFrame, cursors: DataFrame
 ) -> DataFrame:
     """For every configured scope, when it was last read and how often it has failed since."""
+    results = materialize(results)
     good_cycle = F.when(is_successful(), F.col("cycle_no"))
     last_good = results.groupBy(*SCOPE).agg(F.max(good_cycle).alias("last_good"))
     since_then = F.col("last_good").isNull() | (F.col("cycle_no") > F.col("last_good"))

@@ -95,6 +95,46 @@ class Log:
             self._made.pop(own).remove()
 
 
+class NumberedLog(Log):
+    """A log whose rows have numeric ids that mostly grow.
+
+    It remembers each step's range of ids, so that a long-running job looks only at the few steps
+    that matter instead of its whole history.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, table: Table, id_column: str):
+        super().__init__(spark, state_dir, table)
+        self._id = id_column
+        self._ranges: dict[int, tuple[int, int]] = {}
+        self._measured_steps: set[int] = set()
+
+    def highest_id(self) -> int:
+        """The highest id so far; 0 if there is none."""
+        return max((highest for _, highest in self._id_ranges().values()), default=0)
+
+    def unseen(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose id isn't in the log, or wasn't when step ``before`` began."""
+        before = self.next_step if before is None else before
+        earlier = {step: ids for step, ids in self._id_ranges().items() if step < before}
+        if not earlier:
+            return rows
+        first, last = rows.agg(F.min(self._id), F.max(self._id)).first()
+        if first is None:
+            return rows
+        steps = [step for step, (low, high) in earlier.items() if low <= last and first <= high]
+        seen = self.read(steps).where(F.col(self._id).between(first, last))
+        return rows.join(seen, self._id, "left_anti")
+
+    def _id_ranges(self) -> dict[int, tuple[int, int]]:
+        if new_steps := sorted(set(self.steps) - self._measured_steps):
+            folder = F.substring_index("_metadata.file_path", "/", -2)
+            step = F.substring_index(folder, "-", 1).cast("long")
+            ranges = self.read(new_steps).groupBy(step).agg(F.min(self._id), F.max(self._id))
+            self._ranges |= {step: (low, high) for step, low, high in ranges.collect()}
+            self._measured_steps.update(new_steps)
+        return self._ranges
+
+
 class KeyedTable:
     """A table with one row per key, kept as a full snapshot and the changes since.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.documents import parse_json, sound_value, value_ignoring_case
+from instep.functions.documents import value_ignoring_case, with_document
 from instep.functions.times import parse_instant
 from instep.model import PROVIDERS
 
@@ -31,11 +31,10 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     date isn't RFC 3339; its other columns then mean nothing. ``play_times`` has each item's play
     time in microseconds, null for none.
     """
-    parsed = pages.select(*PAGE, "landed_at", parse_json(F.col("body"), PAGE_TYPE).alias("parsed"))
     dates = F.col("items.UserData.LastPlayedDate")
     bad_date = F.size(F.array_compact(dates)) != F.size(F.array_compact("play_times"))
     return (
-        parsed.withColumn("page", sound_value(F.col("parsed")))
+        with_document(pages, "page", "body", PAGE_TYPE)
         .withColumn("items", F.coalesce("page.Items", F.array()))
         .withColumn("play_times", F.transform(dates, parse_instant))
         .withColumn("corrupt", F.col("page").isNull() | bad_date)

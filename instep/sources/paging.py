@@ -2,25 +2,28 @@
 
 A fetch reads the pages at offsets 0, ``page_size``, twice that and so on. It stops after a page
 that is short, reaches the announced total, or *crosses* the cursor of a delta fetch, that is, ends
-in a play from before ``since``. Pages are judged independently of each other and combined by
-aggregation, so no task ever holds a whole fetch.
+in a play from before ``since``. Pages are judged independently of each other and combined block
+by block, so no task ever holds a whole fetch.
 """
 
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instep.files import materialize
 from instep.functions.times import MICROS_PER_SECOND
 from instep.model import ITEM_TYPES, SCOPE
 from instep.operators.grouping import prefilter, skew_join
-from instep.sources.pages import OUTLINE, decode_pages, item_fields
+from instep.sources.pages import decode_pages, item_fields
 
 # The page sizes that a fetch may ask for.
 MIN_PAGE_SIZE, MAX_PAGE_SIZE = 25, 1000
 
+# How many pages of one fetch are combined in one task.
+PAGES_PER_BLOCK = 4096
+
 FETCH = ["fetch_id", *SCOPE, "cycle_no", "since", "page_size", "started_at"]
 
 # Within a scope, the order in which items arrive.
@@ -62,6 +65,21 @@ def _crosses_cursor() -> Column:
     return ~is_full() & (F.size("play_times") > 0) & ends_earlier
 
 
+def _until_first_stop(parts: DataFrame, key: list[str]) -> DataFrame:
+    """Combine runs of pages into one longer run per key, leaving out all after its first stop."""
+    first_stop = F.col("first_stop")
+    return (
+        parts.withColumn("first_stop", F.min("stop_index").over(Window.partitionBy(*key)))
+        .where(first_stop.isNull() | (F.col("start_index") <= first_stop))
+        .groupBy(*key)
+        .agg(
+            *[F.min(name).alias(name) for name in ("start_index", "stop_index")],
+            *[F.sum(name).alias(name) for name in ("pages", "kept")],
+            *[F.max(name).alias(name) for name in ("corrupt", "landed_at")],
+        )
+    )
+
+
 def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
     """``judge_fetches`` for pages that are already decoded."""
     readable = fetches.where(_failure_before_reading().isNull())
@@ -79,24 +97,15 @@ def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
             "corrupt",
             F.when(stops, F.col("start_index")).alias("stop_index"),
             F.when(crosses, after_cursor).otherwise(listed).alias("kept"),
-        )
-        .distinct()
-    )
-    first_stops = pages.groupBy("fetch_id").agg(F.min("stop_index").alias("last_index"))
-    read = (
-        skew_join(pages, first_stops, ["fetch_id"])
-        .where(F.col("start_index") <= F.col("last_index"))
-        .groupBy("fetch_id")
-        .agg(
-            F.max("stop_index").alias("last_index"),
-            F.count("*").alias("pages"),
-            F.sum("kept").alias("kept"),
-            F.bool_or("corrupt").alias("corrupt"),
-            F.max("landed_at").alias("landed_at"),
+            F.lit(1).alias("pages"),
+            F.floor(F.col("start_index") / F.col("page_size") / PAGES_PER_BLOCK).alias("block"),
         )
     )
-    last_index = F.col("last_index")
-    incomplete = last_index.isNull() | (last_index != (F.col("pages") - 1) * F.col("page_size"))
+    block = ["fetch_id", "block"]
+    blocks = _until_first_stop(pages.repartition(*block).distinct(), block)
+    read = _until_first_stop(blocks, ["fetch_id"])
+    stop = F.col("stop_index")
+    incomplete = stop.isNull() | (stop != (F.col("pages") - 1) * F.col("page_size"))
     failure = (
         _failure_before_reading()
         .when(incomplete, "missing_page")
@@ -129,7 +138,7 @@ def judge_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     and ``missing_page`` or ``corrupt_page``, whichever comes first. Pages after the stop are
     ignored, even corrupt ones.
     """
-    return judge_outlines(fetches, materialize(_decode_for(fetches, pages).select(*OUTLINE)))
+    return judge_outlines(fetches, _decode_for(fetches, pages))
 
 
 class Scan:

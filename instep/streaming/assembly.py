@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.operators.grouping import prefilter, stack, with_key_in
+from instep.operators.grouping import stack, with_key_in
 from instep.plans.store import Store
 from instep.plans.sync import FETCH_RESULTS
 from instep.session import side_by_side
@@ -32,7 +32,7 @@ class PageAssemblyStream(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.settled = store.log(SETTLED_FETCHES)
+        self.settled = store.numbered_log(SETTLED_FETCHES, "fetch_id")
         self.waiting_fetches = store.keyed(WAITING_FETCHES)
         self.waiting_pages = store.keyed(WAITING_PAGES)
 
@@ -47,8 +47,7 @@ class PageAssemblyStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        earlier = self.settled.read([done for done in self.settled.steps if done < step])
-        landed = batch.join(prefilter(earlier, batch, "fetch_id"), "fetch_id", "left_anti")
+        landed = self.settled.unseen(batch, before=step)
 
         def gathered(table: KeyedTable, part: str) -> DataFrame:
             waiting = with_key_in(table.read(before=step), batch, ["fetch_id"])

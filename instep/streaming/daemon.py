@@ -130,10 +130,9 @@ class SyncDaemon(ThrottleStream):
     def _run_cycles(self, due: DataFrame, servers: DataFrame) -> None:
         self._look_up_users(servers)
         accounts = self.accounts.read()
-        results = self.sync.results
-        last_id = results.read(results.steps[-1:]).agg(F.max("fetch_id")).first()[0]
+        last_id = self.sync.results.highest_id()
         planned = plan_fetches(due, servers, self.store.cursors.read())
-        planned = with_serial_number(planned, "fetch_id", SCOPE, after=last_id or 0)
+        planned = with_serial_number(planned, "fetch_id", SCOPE, after=last_id)
         planned = materialize(planned.join(due.select(*HOUSEHOLD, "started_at"), HOUSEHOLD))
         fetches, pages = fetch_pages(planned, accounts, self._client)
         # The pages must outlast a stop, since an interrupted step is finished from them.

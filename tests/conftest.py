@@ -20,10 +20,9 @@ def spark():
     session = build_session(
         "instep-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             # An offset of 5:45 shows up any result that depends on the session's zone.

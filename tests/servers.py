@@ -1,6 +1,7 @@
 """Media servers as plain objects. They run inside tasks, so they remember through files."""
 
 import json
+import os
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -17,12 +18,14 @@ class Servers:
     """Lists ``movies`` per server, takes writes to them, and records every request.
 
     A server named in ``down`` raises, and so does any request whose path holds a ``broken`` text.
+    The first request to the server ``kills_first_caller`` ends the worker process that made it.
     """
 
     folder: Path
     movies: dict[str, list[dict]] = field(default_factory=dict)
     down: tuple[str, ...] = ()
     broken: tuple[str, ...] = ()
+    kills_first_caller: str | None = None
 
     def requests(self, http_method: str) -> list[dict]:
         """The requests so far, oldest first, each with its query parameters and its task."""
@@ -46,6 +49,9 @@ class Servers:
         record = request._asdict() | {"query": query, "task": TaskContext.get().taskAttemptId()}
         path = self.folder / f"{time.time_ns()}-{uuid.uuid4().hex}.request"
         path.write_text(json.dumps(record))
+        if request.server == self.kills_first_caller and not (self.folder / "killed").exists():
+            (self.folder / "killed").touch()
+            os._exit(1)
         if request.server in self.down or any(text in request.url_path for text in self.broken):
             raise ConnectionError("no route to host")
         if request.http_method == "POST":

@@ -31,7 +31,7 @@ def test_a_sync_with_errors_exits_with_1_and_its_rerun_has_nothing_to_do(workspa
     )
     command = ["sync-once", *folders(workspace), "--client", "instep.client:dry_run"]
     assert main(command) == 1
-    assert "b:Movie:missing_page" in capsys.readouterr().out
+    assert "missing_page" in capsys.readouterr().out
     assert main(command) == 0
 
 

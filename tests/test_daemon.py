@@ -74,7 +74,4 @@ def test_an_interrupted_cycle_is_finished_from_its_stored_pages(workspace, tmp_p
     home.run_at(2000)
     assert home.played_on_b() == "1970-01-01T00:08:20Z"
     assert values(home.daemon.store.library.read(), "watched_date") == [500, 500]
-    assert values(home.daemon.sync.reports.read(), "errors") == [
-        "",
-        "a:Episode:fetch_error;a:Movie:fetch_error",
-    ]
+    assert values(home.daemon.sync.reports.read(), "errors") == [[], ["fetch_error"]]

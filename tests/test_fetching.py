@@ -1,5 +1,8 @@
 """The paging rules, for landed pages and for pages from a client."""
 
+import pytest
+
+from instep.sources import paging
 from instep.sources.live import fetch_pages, look_up_accounts
 from instep.sources.paging import Scan, judge_fetches
 from instep.sources.users import resolve_accounts
@@ -13,7 +16,10 @@ def tables(spark, fetches, pages):
     return frame(spark, "fetches", fetches), frame(spark, "item_pages", pages)
 
 
-def test_verdicts_follow_the_first_rule_that_applies(spark):
+@pytest.mark.parametrize("pages_per_block", [1, 2, paging.PAGES_PER_BLOCK])
+def test_verdicts_follow_the_first_rule_that_applies(spark, monkeypatch, pages_per_block):
+    monkeypatch.setattr(paging, "PAGES_PER_BLOCK", pages_per_block)
+
     # The bodies "<html>" are made-up error pages.
     def corrupt(start_index):
         return {"items": [], "start_index": start_index, "body": "<html>"}
@@ -26,6 +32,7 @@ def test_verdicts_follow_the_first_rule_that_applies(spark):
         ({}, [whole(0), whole(0), short], (None, 2, 28)),
         ({}, [whole(0, total=25), corrupt(25)], (None, 1, 25)),
         ({}, [whole(0), corrupt(10), short], (None, 2, 28)),
+        ({}, [whole(0), whole(25), whole(50, total=75), whole(75, total=999)], (None, 3, 75)),
         ({}, [{"items": []}], (None, 1, 0)),
         ({}, [], ("missing_page", 0, 0)),
         ({}, [whole(0)], ("missing_page", 0, 0)),

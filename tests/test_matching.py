@@ -2,9 +2,10 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from instep.operators import clusters
+from instep.operators import clusters, similarity
 from instep.operators.near_names import near_name_pairs
 from instep.queries.matching import near_name_matches, server_pair_drift
 from instep.reports.drift import SERVERS_PER_TASK
@@ -35,7 +36,11 @@ def test_a_huge_title_is_not_paired_with_itself(spark):
     assert values(pairs.groupBy("similarity").count(), "similarity", "count") == [(0.9, 200_000)]
 
 
-def test_no_near_name_is_missed_around_the_threshold(spark, workspace):
+@pytest.mark.parametrize("pairs_per_entry", [0, similarity.PAIRS_PER_ENTRY])
+def test_no_near_name_is_missed_however_far_buckets_are_split(
+    spark, workspace, monkeypatch, pairs_per_entry
+):
+    monkeypatch.setattr(similarity, "PAIRS_PER_ENTRY", pairs_per_entry)
     random = Random(5)
     copies = [
         copy(
@@ -52,6 +57,14 @@ def test_no_near_name_is_missed_around_the_threshold(spark, workspace):
     assert 0.6 in values(pairs, "similarity")
 
 
+def test_few_of_the_pairs_in_a_crowded_bucket_become_candidates(spark):
+    random, count = Random(6), 4000
+    rows = [(number, random.sample(range(100), 10)) for number in range(count)]
+    sets = spark.createDataFrame(rows, "id BIGINT, elements ARRAY<INT>")
+    entries = sets.selectExpr("id", "10 AS size", "0L AS bucket", "true AS seeks", "true AS offers")
+    assert similarity.candidate_pairs(entries, sets, 0.6).count() < count**2 / 50
+
+
 def test_drift_between_more_servers_than_one_task_pairs(spark, workspace):
     random = Random(8)
     copies = [

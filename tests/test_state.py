@@ -8,7 +8,7 @@ import pytest
 
 from instep.files import materialize, scratch_folder, scratch_scope
 from instep.session import side_by_side
-from instep.sinks.state import KeyedTable, Log, Table
+from instep.sinks.state import KeyedTable, Log, NumberedLog, Table
 from tests.support import stopped_before, values
 
 NOTES = Table("notes", "id BIGINT, kind STRING", key=["id"])
@@ -29,6 +29,18 @@ def test_a_step_is_written_once_and_a_partial_write_is_ignored(spark, tmp_path):
     assert values(log.read(), "kind") == ["first", "second"]
 
 
+def test_a_numbered_log_reads_only_the_steps_that_may_hold_an_id(spark, tmp_path):
+    log = NumberedLog(spark, tmp_path, NOTES, "id")
+    assert log.highest_id() == 0
+    for step, rows in enumerate([{"a": 1, "b": 5}, {}, {"c": 10, "d": 15}, {"e": 20}]):
+        log.append(step, notes(spark, **rows))
+    batch = notes(spark, repeated=15, late=12, new=20)
+    assert values(log.unseen(batch), "kind") == ["late"]
+    assert values(log.unseen(batch, before=3), "kind") == ["late", "new"]
+    assert not any("/000000000-" in file for file in log.unseen(batch).inputFiles())
+    assert NumberedLog(spark, tmp_path, NOTES, "id").highest_id() == 20
+
+
 def test_merges_write_only_changes_until_they_are_folded(spark, tmp_path):
     def table():
         return KeyedTable(spark, tmp_path, NOTES, notes(spark, a=1, b=2), max_change_sets=2)
