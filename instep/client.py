@@ -1,8 +1,8 @@
 """How jobs talk to media servers: through a function that the caller supplies.
 
-A *client* takes a ``Request`` and returns a ``Response``. It runs on the executors, so it must be
-picklable. It may raise; that counts as a request without an answer. API keys stay inside the
-client and never reach a table.
+A *client* takes a ``Request`` and returns a ``Response``. It runs on the executors, for several
+servers at once, so it must be picklable and thread-safe. It may raise; that counts as a request
+without an answer. API keys stay inside the client and never reach a table.
 """
 
 import logging
@@ -17,6 +17,9 @@ from typing import NamedTuple
 # The answers that count as success.
 OK_STATUSES = range(200, 300)
 
+# How many requests one task has in flight, so that a slow server doesn't hold up the others.
+REQUESTS_PER_TASK = 16
+
 
 class Request(NamedTuple):
     """One HTTP request to one server of one household."""

@@ -16,8 +16,8 @@ from instep.files import materialize
 from instep.functions.times import MICROS_PER_SECOND
 from instep.functions.web import succeeded
 from instep.model import SERVER
-from instep.operators.grouping import stack
-from instep.operators.sequences import Sequences
+from instep.scaling.grouping import stack
+from instep.scaling.sequences import Sequences
 
 RECENT_HOURS = 13
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.functions.text import trigrams
 from instep.model import COPY
-from instep.operators.grouping import last_per_key, skew_join, stack
+from instep.scaling.grouping import last_per_key, skew_join, stack
 
 # Copies of one work mostly differ by a few seconds, so runtimes are compared in 20-second cells.
 RUNTIME_CELL_TICKS = 200_000_000

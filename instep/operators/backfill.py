@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.model import COPY
-from instep.operators.grouping import last_per_key, skew_join
+from instep.scaling.grouping import last_per_key, skew_join
 
 # The ids that a copy is looked up by, in order of preference.
 LOOKUP_PROVIDERS = ["tmdb", "tvdb"]

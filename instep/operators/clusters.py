@@ -1,87 +1,59 @@
 """Works that the match key splits: titles joined by any chain of shared provider ids."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.files import materialize
 from instep.functions.identity import provider_key
 from instep.model import COPY, PROVIDERS, SHELF, TITLE
-from instep.operators.grouping import skew_join
 from instep.operators.reconcile import with_match_key
+from instep.scaling.components import component_roots
+from instep.scaling.grouping import skew_join
 
 
-def _with_lowest_neighbour(links: DataFrame, within: Sequence[str], end: str) -> DataFrame:
-    """Add ``lowest``: the least node below the given end of each link that is linked to it."""
-    lowest = links.groupBy(*within, F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return skew_join(links, lowest, [*within, end], "left")
-
-
-def _contract(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Relink each node's higher neighbours to its lowest, and then its lower neighbours too."""
-    raised = _with_lowest_neighbour(links, within, "low").select(
-        *within, "high", F.coalesce("lowest", "low").alias("low")
+def _links(copies: DataFrame) -> DataFrame:
+    """Link the titles that share an id to the lowest of them, rather than to each other."""
+    provider_keys = F.array_compact(F.array(*map(provider_key, PROVIDERS)))
+    ids = copies.select(*TITLE, F.explode(provider_keys).alias("id")).distinct()
+    shared_ids = (
+        ids.groupBy(*SHELF, "id")
+        .agg(F.min("match_key").alias("low"), F.count("*").alias("titles"))
+        .where(F.col("titles") > 1)
     )
-    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        _with_lowest_neighbour(raised, within, "high")
-        .select(*within, high.alias("high"), F.col("lowest").alias("low"))
-        .distinct()
+        skew_join(ids, shared_ids, [*SHELF, "id"])
+        .select(*SHELF, F.col("match_key").alias("high"), "low")
+        .where(F.col("high") != F.col("low"))
     )
 
 
-def _all_stars(links: DataFrame, within: Sequence[str]) -> bool:
-    """Whether every node with a lower neighbour has no other link."""
-    ends = links.withColumn("node", F.explode(F.array("high", "low")))
-    unsettled = F.bool_or(F.col("node") == F.col("high")) & (F.count("*") > 1)
-    nodes = ends.groupBy(*within, "node").agg(unsettled.alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()
-
-
-def component_roots(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Given links with ``high`` > ``low``, link each node straight to its component's lowest.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), so the passes grow with the logarithm of a chain's length.
-    """
-    links = materialize(links.distinct())
-    while not _all_stars(links, within):
-        links = materialize(_contract(links, within))
-    return links
-
-
 def cluster_copies(library: DataFrame) -> DataFrame:
     """Every copy with its cluster's first copy, number of copies and number of match keys.
 
-    The graph's nodes are titles, not copies, and the titles that share an id are linked to the
-    lowest of them rather than to each other. Most titles have no link and never enter it.
+    The graph's nodes are titles, not copies. Most titles have no link, never enter it, and are
+    their own cluster.
     """
     copies = with_match_key(library)
-    provider_keys = F.array_compact(F.array(*map(provider_key, PROVIDERS)))
-    ids = copies.select(*TITLE, F.explode(provider_keys).alias("id")).distinct()
-    shared_ids = (
-        ids.groupBy(*SHELF, "id")
-        .agg(F.min("match_key").alias("low"), F.count("*").alias("titles"))
-        .where(F.col("titles") > 1)
+    titles = copies.groupBy(*TITLE).agg(
+        F.min(F.struct("server", "local_id")).alias("first"), F.count("*").alias("copies")
     )
-    links = (
-        skew_join(ids, shared_ids, [*SHELF, "id"])
-        .select(*SHELF, F.col("match_key").alias("high"), "low")
-        .where(F.col("high") != F.col("low"))
+    linked = component_roots(_links(copies), SHELF).withColumnRenamed("node", "match_key")
+    clusters = (
+        titles.join(linked, TITLE)
+        .groupBy(*SHELF, "root")
+        .agg(
+            F.min("first").alias("cluster_first"),
+            F.sum("copies").alias("cluster_copies"),
+            F.count("*").alias("cluster_keys"),
+        )
     )
-    roots = component_roots(links, SHELF).withColumnRenamed("high", "match_key")
-    label = F.coalesce("low", "match_key")
-    labelled = skew_join(copies, roots, TITLE, "left").withColumn("label", label)
-    clusters = labelled.groupBy(*SHELF, "label").agg(
-        F.min(F.struct("server", "local_id")).alias("first"),
-        F.count("*").alias("cluster_copies"),
-        F.count_distinct("match_key").alias("cluster_keys"),
+    first = F.coalesce("cluster_first", "first")
+    per_title = titles.join(skew_join(linked, clusters, [*SHELF, "root"]), TITLE, "left").select(
+        *TITLE,
+        first["server"].alias("root_server"),
+        first["local_id"].alias("root_local_id"),
+        F.coalesce("cluster_copies", "copies").alias("cluster_copies"),
+        F.coalesce("cluster_keys", F.lit(1)).alias("cluster_keys"),
     )
-    return skew_join(labelled, clusters, [*SHELF, "label"]).select(
-        *COPY,
-        F.col("first.server").alias("root_server"),
-        F.col("first.local_id").alias("root_local_id"),
-        "cluster_copies",
-        "cluster_keys",
+    return skew_join(copies, per_title, TITLE).select(
+        *COPY, "root_server", "root_local_id", "cluster_copies", "cluster_keys"
     )

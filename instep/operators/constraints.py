@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.model import COPY, ITEM_TYPES, SCOPE
-from instep.operators.grouping import stack
+from instep.scaling.grouping import stack
 
 
 def _violations(table: str, rows: DataFrame, own_rules: dict[str, Column]) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from instep.files import materialize
 from instep.model import COPY, METADATA, PLAYBACK, SCOPE
-from instep.operators.grouping import last_per_key, skew_join, stack, with_key_in, with_key_not_in
 from instep.operators.normalize import REPORT_ORDER, accepted_reports, normalize_fetched
-from instep.operators.sequences import Sequences
+from instep.scaling.grouping import last_per_key, skew_join, stack, with_key_in, with_key_not_in
+from instep.scaling.sequences import Sequences
 from instep.sources.paging import ARRIVAL, Scan, is_full, is_successful
 
 

@@ -12,9 +12,9 @@ from instep.files import materialize
 from instep.functions.identity import key_tier
 from instep.functions.text import lower_ascii, trigrams
 from instep.model import COPY, SHELF
-from instep.operators.grouping import with_key_in
 from instep.operators.reconcile import with_match_key
-from instep.operators.similarity import as_other, candidate_pairs, jaccard
+from instep.scaling.grouping import with_key_in
+from instep.scaling.similarity import as_other, candidate_pairs, jaccard
 
 MIN_SIMILARITY = 0.6
 MAX_RUNTIME_GAP_TICKS = 100_000_000

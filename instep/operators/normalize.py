@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from instep.functions.identity import clean_provider_id
 from instep.functions.times import parse_instant, played_second
 from instep.model import COPY, EPISODE, ITEM_TYPES, LIBRARY_COLUMNS, SCOPE
-from instep.operators.grouping import last_per_key
+from instep.scaling.grouping import last_per_key
 from instep.sources.paging import ARRIVAL
 
 # The order in which a copy's reports take effect.

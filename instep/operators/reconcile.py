@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.identity import match_key
 from instep.model import COPY, PLAYBACK, TITLE
-from instep.operators.grouping import last_per_key, skew_join
+from instep.scaling.grouping import last_per_key, skew_join
 
 
 def with_match_key(library: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from instep.files import materialize
 from instep.model import COPY, HOUSEHOLD, SERVER
-from instep.operators.grouping import prefilter
 from instep.operators.reconcile import plan_updates
+from instep.scaling.grouping import prefilter
 
 
 def of_configured(rows: DataFrame, servers: DataFrame) -> DataFrame:

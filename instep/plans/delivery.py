@@ -11,10 +11,10 @@ from instep.functions.web import succeeded
 from instep.model import COPY, SCOPE
 from instep.operators.audit import successful_writes, unaudited_writes
 from instep.operators.cursors import moved_cursor, replay_cursors, scopes_of, write_totals
-from instep.operators.grouping import stack
 from instep.operators.reconcile import plan_updates, stale_copies
 from instep.operators.requests import mark_played_requests, user_data_requests
 from instep.plans.store import Store
+from instep.scaling.grouping import stack
 from instep.session import side_by_side
 from instep.sinks.servers import send_requests
 from instep.sinks.state import Table

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from instep.files import create_marker, names_in
 from instep.model import COPY, SCOPE
-from instep.operators.sequences import with_serial_number
+from instep.scaling.sequences import with_serial_number
 from instep.sinks.state import KeyedTable, Log, NumberedLog, Table
 from instep.sources.tables import SCHEMAS, InputFolder
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from instep.model import COPY, EPISODE, PLAYBACK, SCOPE, SERVER
 from instep.operators.cursors import scopes_of
 from instep.operators.reconcile import is_played, stale_copies, with_sources
-from instep.operators.sequences import Sequences
+from instep.scaling.sequences import Sequences
 
 
 def page_by_play_date(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from instep.functions.web import succeeded
 from instep.model import COPY, SCOPE, SERVER
 from instep.operators.audit import WRITE, successful_writes
-from instep.operators.grouping import last_per_key, skew_join, stack
-from instep.operators.sequences import Sequences
+from instep.scaling.grouping import last_per_key, skew_join, stack
+from instep.scaling.sequences import Sequences
 
 LAG_PERCENTILES = (50, 90, 99)
 

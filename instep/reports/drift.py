@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.model import SCOPE, SHELF, TITLE
-from instep.operators.grouping import skew_join
 from instep.operators.reconcile import with_match_key
+from instep.scaling.grouping import skew_join
+from instep.session import task_count
 
 # How many of a standing's servers one task pairs with the rest.
 SERVERS_PER_TASK = 64
@@ -46,7 +47,7 @@ def _server_pairs(standings: DataFrame) -> DataFrame:
     firsts = F.posexplode(F.slice("standing", start, SERVERS_PER_TASK)).alias("place", "a")
     seconds = F.explode(F.slice("standing", start + F.col("place") + 1, size)).alias("b")
     starts = F.explode(F.sequence(F.lit(1), size - 1, F.lit(SERVERS_PER_TASK)))
-    tasks = standings.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(standings.sparkSession)
     return (
         standings.withColumn("start", starts)
         .repartition(tasks, *SHELF, "standing", "start")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.model import CYCLE, SCOPE, SERVER
 from instep.operators.cursors import scopes_of
-from instep.operators.grouping import last_per_key, skew_join
+from instep.scaling.grouping import last_per_key, skew_join
 from instep.sources.paging import is_full, is_successful
 
 

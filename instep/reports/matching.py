@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from instep.functions.identity import clean_provider_id, key_tier
 from instep.model import PROVIDERS, SCOPE, SERVER, TITLE
-from instep.operators.grouping import last_per_key, varies
 from instep.operators.reconcile import is_played, with_match_key
+from instep.scaling.grouping import last_per_key, varies
 
 
 def coverage_by_tier(library: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.histograms import BUCKETS
 from instep.model import HOUSEHOLD
-from instep.operators.grouping import stack
+from instep.scaling.grouping import stack
 
 SAMPLE = [*HOUSEHOLD, "metric", "label_a", "label_b", "le"]
 

@@ -7,7 +7,7 @@ from instep.functions.histograms import latency_histogram
 from instep.functions.times import utc_date
 from instep.functions.web import endpoint, has_api_key, path_label, without_api_keys
 from instep.model import HOUSEHOLD, SERVER
-from instep.operators.sequences import Sequences
+from instep.scaling.sequences import Sequences
 
 QUANTILES = {"p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 

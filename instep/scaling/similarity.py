@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.files import materialize
-from instep.operators.grouping import skew_join, stack, with_key_in
+from instep.scaling.grouping import skew_join, stack, with_key_in
 
 # A bucket is split if it has this many times more pairs than splitting it would make entries.
 PAIRS_PER_ENTRY = 8

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.files import NewFolder, exists, names_in, no_rows
-from instep.operators.grouping import last_per_key, stack
+from instep.scaling.grouping import last_per_key, stack
 
 # Rows, or a function that builds them and is only called if they are still to be written.
 Rows = DataFrame | Callable[[], DataFrame]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.functions.times import MICROS_PER_SECOND
 from instep.model import ITEM_TYPES, SCOPE
-from instep.operators.grouping import prefilter, skew_join
+from instep.scaling.grouping import prefilter, skew_join
 from instep.sources.pages import decode_pages, item_fields
 
 # The page sizes that a fetch may ask for.

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.operators.grouping import stack, with_key_in
 from instep.plans.store import Store
 from instep.plans.sync import FETCH_RESULTS
+from instep.scaling.grouping import stack, with_key_in
 from instep.session import side_by_side
 from instep.sinks.state import KeyedTable, Table
 from instep.sources.pages import OUTLINE, PAGE, decode_pages

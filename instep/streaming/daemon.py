@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from instep.client import Client
 from instep.files import materialize
 from instep.model import HOUSEHOLD, SCOPE, SERVER
-from instep.operators.grouping import stack
 from instep.operators.schedule import plan_fetches
-from instep.operators.sequences import with_serial_number
 from instep.operators.settings import broken_settings, cadences
 from instep.plans.store import Store
 from instep.plans.sync import SyncJob, SyncOptions
+from instep.scaling.grouping import stack
+from instep.scaling.sequences import with_serial_number
+from instep.session import side_by_side
 from instep.sinks.state import Table
 from instep.sources.live import fetch_pages, look_up_accounts
 from instep.sources.tables import SCHEMAS
@@ -81,8 +83,12 @@ class SyncDaemon(ThrottleStream):
         if due.isEmpty():
             return
         self._run_cycles(due, servers.join(due, HOUSEHOLD, "left_semi"))
-        self.cycles.append(self.cycles.next_step, due)
-        self.timers.merge(self.timers.next_step, due.withColumn("cycle_no", F.col("cycle_no") + 1))
+        wound_on = due.withColumn("cycle_no", F.col("cycle_no") + 1)
+        side_by_side(
+            self.spark,
+            lambda: self.cycles.append(self.cycles.next_step, due),
+            lambda: self.timers.merge(self.timers.next_step, wound_on),
+        )
 
     def _of_this_run(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("run_id") == self._run_id)
@@ -137,5 +143,8 @@ class SyncDaemon(ThrottleStream):
         fetches, pages = fetch_pages(planned, accounts, self._client)
         # The pages must outlast a stop, since an interrupted step is finished from them.
         landing = self.pages.next_step
-        self.sync.run(fetches, self.pages.append(landing, pages), accounts)
+        fetches, pages = side_by_side(
+            self.spark, partial(materialize, fetches), partial(self.pages.append, landing, pages)
+        )
+        self.sync.run(fetches, pages, accounts)
         self.pages.discard_before(landing)

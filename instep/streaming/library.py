@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from instep.files import materialize
 from instep.model import COPY, TITLE
-from instep.operators.grouping import stack
 from instep.operators.normalize import (
     REPORT_ORDER,
     last_reports,
@@ -15,6 +14,7 @@ from instep.operators.normalize import (
 from instep.operators.reconcile import plan_updates, with_match_key
 from instep.plans.ingest import REJECTED_REPORTS
 from instep.plans.store import LIBRARY, Store
+from instep.scaling.grouping import stack
 from instep.session import side_by_side
 from instep.sinks.state import Table
 from instep.sources.tables import COPY_FIELDS, PLAYBACK_FIELDS

@@ -7,10 +7,10 @@ from instep.files import materialize
 from instep.functions.histograms import BUCKETS, latency_histogram
 from instep.functions.web import succeeded
 from instep.model import COPY
-from instep.operators.grouping import skew_join, with_key_in
 from instep.plans.store import Store
 from instep.reports.deliveries import attempt_order
 from instep.reports.traffic import was_answered
+from instep.scaling.grouping import skew_join, with_key_in
 from instep.session import side_by_side
 from instep.sinks.state import Table
 from instep.sources.tables import COPY_FIELDS

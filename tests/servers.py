@@ -48,7 +48,8 @@ class Servers:
         query = dict(parse_qsl(urlsplit(request.url_path or "").query))
         record = request._asdict() | {"query": query, "task": TaskContext.get().taskAttemptId()}
         path = self.folder / f"{time.time_ns()}-{uuid.uuid4().hex}.request"
-        path.write_text(json.dumps(record))
+        path.with_suffix(".partial").write_text(json.dumps(record))
+        path.with_suffix(".partial").rename(path)
         if request.server == self.kills_first_caller and not (self.folder / "killed").exists():
             (self.folder / "killed").touch()
             os._exit(1)
@@ -66,3 +67,23 @@ class Servers:
         start = int(query["StartIndex"])
         page = {"Items": items[start : start + int(query["Limit"])], "TotalRecordCount": len(items)}
         return Response(200, json.dumps(page))
+
+
+@dataclass
+class OneAtATime:
+    """Refuses overlapping requests to one server, and waits until a second server is reached."""
+
+    folder: Path
+
+    def __call__(self, request: Request) -> Response:
+        busy = self.folder / f"{request.server}.busy"
+        if busy.exists():
+            return Response(409)
+        busy.touch()
+        (self.folder / f"{request.server}.reached").touch()
+        deadline = time.monotonic() + 20
+        while len(list(self.folder.glob("*.reached"))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        time.sleep(0.01)
+        busy.unlink()
+        return Response(200 if time.monotonic() < deadline else 504)

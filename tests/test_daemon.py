@@ -1,5 +1,7 @@
 """The live daemon against stand-in servers, with a clock that the test sets."""
 
+from threading import Semaphore
+
 from instep.streaming.daemon import SyncDaemon
 from tests.servers import Servers
 from tests.support import at, call, item, server, stopped_before, values
@@ -65,6 +67,21 @@ def test_timer_webhook_and_restart(workspace, tmp_path):
     ]
 
 
+def test_the_daemon_keeps_running_batches_when_nobody_calls(workspace, tmp_path):
+    workspace.land(households=[], media_servers=[], webhook_calls=[])
+    looks_at_the_clock = Semaphore(0)
+
+    def clock():
+        looks_at_the_clock.release()
+        return at(0)
+
+    running = SyncDaemon(workspace.store(), Servers(tmp_path), clock=clock).start(every="1 second")
+    try:
+        assert all(looks_at_the_clock.acquire(timeout=120) for _ in range(3))
+    finally:
+        running.stop()
+
+
 def test_an_interrupted_cycle_is_finished_from_its_stored_pages(workspace, tmp_path):
     home = Household(workspace, tmp_path)
     with stopped_before("sync_outcomes"):

@@ -7,7 +7,7 @@ import pytest
 from instep.client import dry_run
 from instep.plans import delivery as deliver
 from instep.plans import ingest, publish
-from tests.servers import Servers
+from tests.servers import OneAtATime, Servers
 from tests.support import (
     at,
     copy,
@@ -127,6 +127,11 @@ def test_a_push_goes_on_after_failures_and_sends_each_update_once(backlog, tmp_p
     assert len({(request["server"], request["task"]) for request in sent}) == 2
 
 
+def test_servers_are_served_in_parallel_but_each_one_request_at_a_time(backlog, tmp_path):
+    outcomes = deliver.mark_unplayed_as_played(backlog.store(), OneAtATime(tmp_path))
+    assert values(outcomes, "status_code") == [200] * 40
+
+
 def test_more_connections_spread_one_server_over_tasks(backlog, tmp_path):
     client = Servers(tmp_path)
     outcomes = deliver.mark_unplayed_as_played(backlog.store(), client, connections=8)

@@ -5,10 +5,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from instep.operators import clusters, similarity
+from instep.operators.clusters import cluster_copies
 from instep.operators.near_names import near_name_pairs
 from instep.queries.matching import near_name_matches, server_pair_drift
 from instep.reports.drift import SERVERS_PER_TASK
+from instep.scaling import components, similarity
 from tests.support import assert_matches_sql, copy, frame, values
 
 
@@ -19,9 +20,9 @@ def test_a_long_chain_of_ids_becomes_one_cluster_in_few_passes(spark, monkeypatc
         for n, imdb_id in enumerate(imdb_ids)
     ]
     unlinked = copy("a", imdb_id=None, tmdb_id=max(imdb_ids))
-    passes, contract = [], clusters._contract
-    monkeypatch.setattr(clusters, "_contract", lambda *args: passes.append(1) or contract(*args))
-    found = clusters.cluster_copies(frame(spark, "stored_copies", [*chain, unlinked]))
+    passes, contract = [], components._contract
+    monkeypatch.setattr(components, "_contract", lambda *args: passes.append(1) or contract(*args))
+    found = cluster_copies(frame(spark, "stored_copies", [*chain, unlinked]))
     assert set(values(found, *found.columns[4:])) == {("b", "000", 200, 200), ("a", "1", 1, 1)}
     assert len(passes) <= 10
 

@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether they hold at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from instep.operators import grouping, reconcile
-from instep.queries import planning
+from instep.operators import reconcile
+from instep.queries import fetching, planning, store
+from instep.scaling import grouping
 from tests.support import copy, frame, like_a_cluster, settings, values
 
 
@@ -48,6 +51,17 @@ def test_filters_and_columns_reach_the_scan(spark, sample_data):
     assert "last_seen" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("query", [planning.plan_all_updates, store.recently_played])
+def test_top_rows_per_group_are_limited_before_the_shuffle(spark, sample_data, query):
+    plan = final_plan(query(spark, sample_data("sf0.001")))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_json_is_parsed_once_however_it_is_filtered(spark, sample_data):
+    found = fetching.resolve_users(spark, sample_data("sf0.001")).where("outcome = 'ok'")
+    assert final_plan(found).count("from_json") == 1
+
+
 def test_ids_are_broadcast_only_while_they_are_few(spark, monkeypatch):
     rows, wanted = spark.range(10), spark.range(2, 8, 2)
     assert values(grouping.prefilter(rows, wanted, "id"), "id") == [2, 4, 6]
