@@ -185,27 +185,3 @@ def converged_copies(library: DataFrame) -> DataFrame:
             F.when(comes_back, 2).otherwise(1).alias("last_round"),
         )
     )
-
-
-def compare_plans(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The copies whose update was ``added``, ``resolved`` or ``changed`` between two plans.
-
-    Another source with equal values is no change.
-    """
-    before = old.select(*COPY, F.struct(*PLAYBACK).alias("old"))
-    kind = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("source_server").isNull(), "resolved")
-        .when(F.col("old") != F.struct(*PLAYBACK), "changed")
-    )
-    return (
-        before.join(new, COPY, "full")
-        .select(
-            *COPY,
-            kind.alias("change_kind"),
-            F.col("old.watched_date").alias("old_watched_date"),
-            "source_server",
-            *PLAYBACK,
-        )
-        .where(F.col("change_kind").isNotNull())
-    )

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.files import materialize
-from instep.model import COPY, HOUSEHOLD, SERVER
+from instep.model import COPY, SERVER
 from instep.operators.reconcile import plan_updates
-from instep.scaling.grouping import prefilter
+from instep.scaling.grouping import prefilter, skew_join
 
 
 def of_configured(rows: DataFrame, servers: DataFrame) -> DataFrame:
     """The rows whose server is in the settings."""
-    return rows.join(servers, SERVER, "left_semi")
+    return skew_join(rows, servers, SERVER, "left_semi")
 
 
 def fed_by_retired(library: DataFrame, servers: DataFrame) -> DataFrame:
@@ -27,6 +27,6 @@ def fed_by_retired(library: DataFrame, servers: DataFrame) -> DataFrame:
         F.col("watched_date").alias("retired_watched_date"),
     )
     sources = retired.withColumnRenamed("server", "retired_server")
-    fed = of_configured(before.join(sources, [*HOUSEHOLD, "retired_server"], "left_semi"), servers)
+    fed = of_configured(skew_join(before, sources, sources.columns, "left_semi"), servers)
     after = plan_updates(of_configured(affected, servers))
     return fed.join(after.select(*COPY, "source_server", "watched_date"), COPY, "left")

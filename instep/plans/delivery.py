@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.client import Client
-from instep.files import materialize
+from instep.files import materialize, scratch_scope
 from instep.functions.web import succeeded
 from instep.model import COPY, SCOPE
 from instep.operators.audit import successful_writes, unaudited_writes
@@ -41,6 +41,7 @@ def _attempt_updates(requests: DataFrame, client: Client, connections: int) -> D
     return stack([sent, requests.where(no_user)]).withColumn("outcome", outcome)
 
 
+@scratch_scope()
 def push_pending(
     store: Store, client: Client, run_time: datetime, connections: int = 1
 ) -> DataFrame:
@@ -86,6 +87,7 @@ def book_cursors(store: Store) -> DataFrame:
     return moves
 
 
+@scratch_scope()
 def book_audit_rows(store: Store) -> DataFrame:
     """Append the successful deliveries that the audit log lacks; return them with their ids."""
     audit_log = store.whole_audit_log()

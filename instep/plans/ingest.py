@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from instep.files import scratch_scope
 from instep.model import COPY
 from instep.operators.library import Prune, apply_fetches, unlisted_copies, upsert_copies
 from instep.operators.normalize import last_reports, normalize_reports, rejected_reports
@@ -34,6 +35,7 @@ REDIRECTED_UPDATES = Table(
 )
 
 
+@scratch_scope()
 def ingest_fetches(store: Store, prune: Prune = Prune.AFTER_FULL) -> DataFrame:
     """Apply all successful landed fetches, list the failed ones, and return the new library."""
     scan = Scan(store.inputs.read("fetches"), store.inputs.pages())
@@ -60,6 +62,7 @@ def ingest_feed(store: Store) -> DataFrame:
     return library
 
 
+@scratch_scope()
 def prune_unlisted(store: Store) -> DataFrame:
     """Delete the copies that their scope's last full fetch no longer lists, and return them."""
     scan = Scan(store.inputs.read("fetches").where(is_full()), store.inputs.pages())
@@ -70,6 +73,7 @@ def prune_unlisted(store: Store) -> DataFrame:
     return removed
 
 
+@scratch_scope()
 def purge_retired_servers(store: Store) -> DataFrame:
     """Delete the copies and cursors of servers that are no longer configured.
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.files import materialize
+from instep.files import materialize, scratch_scope
 from instep.learning.failures import ranking_quality, score_deliveries
 from instep.learning.latency import duration_quality, expected_durations, timed_requests
 from instep.learning.titles import identify_works, match_quality
@@ -19,6 +19,7 @@ def _report(store: Store, name: str, quality: DataFrame) -> None:
     logging.getLogger(__name__).info("%s: %s", name, publish(store, name, quality).first())
 
 
+@scratch_scope()
 def train_title_matcher(store: Store, held_out_household: Column) -> DataFrame:
     """Identify all copies but those with an IMDb id outside the held-out households.
 
@@ -32,6 +33,7 @@ def train_title_matcher(store: Store, held_out_household: Column) -> DataFrame:
     return matches
 
 
+@scratch_scope()
 def train_failure_model(store: Store, train_before: datetime) -> DataFrame:
     """Score the deliveries from a time on by their chance of failure.
 
@@ -43,6 +45,7 @@ def train_failure_model(store: Store, train_before: datetime) -> DataFrame:
     return scores
 
 
+@scratch_scope()
 def train_duration_model(store: Store, train_before: datetime) -> DataFrame:
     """Predict the duration of the requests from a time on.
 

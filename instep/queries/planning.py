@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.files import materialize
 from instep.model import COPY, EPISODE, HOUSEHOLD, MOVIE, PLAYBACK
 from instep.operators import reconcile
-from instep.operators.library import upsert_copies
 from instep.operators.normalize import last_reports, normalize_reports
+from instep.operators.replan import changed_updates
 from instep.operators.requests import user_data_requests
 from instep.queries import read
 from instep.reports.backlog import overwrite_counts, pending_per_scope, series_progress
@@ -91,10 +90,8 @@ def update_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that the item feed adds, resolves or changes."""
-    library = _library(spark, data_dir)
-    arrivals = materialize(last_reports(normalize_reports(read(spark, data_dir, "item_feed"))))
-    after = upsert_copies(library, arrivals)
-    return reconcile.compare_plans(reconcile.plan_updates(library), reconcile.plan_updates(after))
+    arrivals = last_reports(normalize_reports(read(spark, data_dir, "item_feed")))
+    return changed_updates(_library(spark, data_dir), arrivals)
 
 
 def plan_impact(spark: SparkSession, data_dir: str) -> DataFrame:

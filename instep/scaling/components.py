@@ -19,7 +19,7 @@ def _with_lowest_neighbour(links: DataFrame, within: Sequence[str], end: str) ->
     return skew_join(links, lowest, [*within, end], "left")
 
 
-def _contract(links: DataFrame, within: Sequence[str]) -> DataFrame:
+def _shorten(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Relink each node's higher neighbours to its lowest, and then its lower neighbours too."""
     raised = _with_lowest_neighbour(links, within, "low").select(
         *within, "high", F.coalesce("lowest", "low").alias("low")
@@ -47,5 +47,5 @@ def component_roots(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Given links with ``high`` > ``low``, each linked ``node`` and its component's lowest."""
     links = materialize(links.distinct())
     while not _all_stars(links, within):
-        links = materialize(_contract(links, within))
+        links = materialize(_shorten(links, within))
     return _ends(links).select(*within, "node", F.col("low").alias("root")).distinct()

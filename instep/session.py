@@ -29,12 +29,6 @@ def build_session(name: str = "instep", settings: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work whose cost Spark can't tell from the size of its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that don't depend on each other at once, and return their results in order.
 

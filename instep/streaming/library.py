@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.files import materialize
-from instep.model import COPY, TITLE
+from instep.model import COPY
 from instep.operators.normalize import (
     REPORT_ORDER,
     last_reports,
     normalize_reports,
     rejected_reports,
 )
-from instep.operators.reconcile import plan_updates, with_match_key
+from instep.operators.reconcile import plan_updates
+from instep.operators.replan import copies_of, touched_titles
 from instep.plans.ingest import REJECTED_REPORTS
 from instep.plans.store import LIBRARY, Store
-from instep.scaling.grouping import stack
 from instep.session import side_by_side
 from instep.sinks.state import Table
 from instep.sources.tables import COPY_FIELDS, PLAYBACK_FIELDS
@@ -40,14 +40,14 @@ class ReportedLibrary:
         self.table = store.keyed(REPORTED_LIBRARY, store.library.read().withColumns(unreported))
 
     def merge(self, step: int, reports: DataFrame) -> DataFrame:
-        """Merge normalized reports; return the rows that came in and those that they replaced."""
+        """Merge normalized reports; return the last of them for each copy."""
         arrivals = materialize(last_reports(reports))
         held = self.table.read(before=step).join(arrivals, COPY, "left_semi")
         place = F.struct(*REPORT_ORDER)
         reported = held.dropna(subset="arrival_id").select(*COPY, place.alias("held"))
         newer = F.col("held").isNull() | (place > F.col("held"))
         self.table.merge(step, arrivals.join(reported, COPY, "left").where(newer).drop("held"))
-        return stack([arrivals, held])
+        return arrivals
 
 
 class LibraryStream(StreamJob):
@@ -65,30 +65,26 @@ class LibraryStream(StreamJob):
         self._merge(batch, step)
 
     def _merge(self, reports: DataFrame, step: int) -> DataFrame:
-        touched, _ = side_by_side(
+        arrivals, _ = side_by_side(
             self.spark,
             lambda: self.library.merge(step, reports),
             lambda: self.rejected.merge(step, rejected_reports(reports)),
         )
-        return touched
+        return arrivals
 
 
 class PendingUpdatesStream(LibraryStream):
-    """Also keeps ``pending``, the plan for that library, by replanning the titles a batch touches.
-
-    A report can move a copy to another title, so the title that it leaves is replanned too.
-    """
+    """Also keeps ``pending``, the library's plan, by replanning the titles that a batch touches."""
 
     def __init__(self, store: Store):
         super().__init__(store)
         self.pending = store.keyed(PENDING_UPDATES, plan_updates(store.library.read()))
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        touched = self._merge(batch, step)
-        library = self.library.table.read(before=step + 1)
+        arrivals = self._merge(batch, step)
+        before, after = self.library.table.read(step), self.library.table.read(step + 1)
         if self.pending.next_step == 0:
-            self.pending.replace(step, plan_updates(library))
-            return
-        titles = materialize(with_match_key(touched).select(*TITLE).distinct())
-        affected = materialize(with_match_key(library).join(titles, TITLE, "left_semi"))
-        self.pending.merge(step, plan_updates(affected), deletes=affected)
+            self.pending.replace(step, plan_updates(after))
+        else:
+            affected = copies_of(after, touched_titles(before, arrivals))
+            self.pending.merge(step, plan_updates(affected), deletes=affected)

@@ -20,8 +20,8 @@ def test_a_long_chain_of_ids_becomes_one_cluster_in_few_passes(spark, monkeypatc
         for n, imdb_id in enumerate(imdb_ids)
     ]
     unlinked = copy("a", imdb_id=None, tmdb_id=max(imdb_ids))
-    passes, contract = [], components._contract
-    monkeypatch.setattr(components, "_contract", lambda *args: passes.append(1) or contract(*args))
+    passes, shorten = [], components._shorten
+    monkeypatch.setattr(components, "_shorten", lambda *args: passes.append(1) or shorten(*args))
     found = cluster_copies(frame(spark, "stored_copies", [*chain, unlinked]))
     assert set(values(found, *found.columns[4:])) == {("b", "000", 200, 200), ("a", "1", 1, 1)}
     assert len(passes) <= 10
