@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from instep import __version__, plans, queries, streaming
 from instep.client import Client, HttpClient, KeyFolder, dry_run
+from instep.functions.web import succeeded
 from instep.operators.library import Prune
 from instep.plans import delivery, ingest, publish, sync
 from instep.plans.store import Store
@@ -125,6 +126,15 @@ def _client(arguments: argparse.Namespace) -> Client:
     return pkgutil.resolve_name(arguments.client) if arguments.client else dry_run
 
 
+def _failures(result: object) -> DataFrame | None:
+    """The scopes or writes that failed in a finished batch job, if it has any such thing."""
+    if isinstance(result, sync.SyncJob):
+        return result.scope_runs.read(result.finished_steps).dropna(subset="error")
+    if isinstance(result, DataFrame) and "status_code" in result.columns:
+        return result.where(~succeeded())
+    return None
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = JOBS[arguments.command]
     offered = {
@@ -139,17 +149,16 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     result = job(**{name: offered[name]() for name in wanted})
     if isinstance(result, StreamJob):
         result.start(arguments.every, arguments.files_per_batch).awaitTermination()
-    if isinstance(result, sync.SyncJob):
-        failed = result.scope_runs.read(result.finished_steps).dropna(subset="error")
-        if count := failed.count():
-            print(f"{count} scopes had errors; all are listed in the table scope_runs")
-            failed.show(truncate=100)
-            return 1
-    return 0
+    failures = _failures(result)
+    if failures is None or failures.isEmpty():
+        return 0
+    print(f"{failures.count()} failures, all recorded in the state folder. The first are:")
+    failures.show(truncate=40)
+    return 1
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a one-off sync met errors in any household."""
+    """Run one command. The exit code is 1 if a batch job failed to sync a scope or send a write."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "queries":
         for name, query in available_queries().items():

@@ -35,6 +35,13 @@ def test_a_sync_with_errors_exits_with_1_and_its_rerun_has_nothing_to_do(workspa
     assert main(command) == 0
 
 
+@pytest.mark.parametrize(("write_status", "exit_code"), [(204, 0), (500, 1)])
+def test_a_push_exits_with_1_if_a_write_failed(workspace, write_status, exit_code):
+    servers = [server("a", write_status=write_status)]
+    workspace.land(media_servers=servers, stored_copies=[copy("a"), copy("b", 5)])
+    assert main(["push", *folders(workspace), "--dry-run"]) == exit_code
+
+
 def test_a_stream_drains_its_input_and_its_tables_can_be_saved(workspace, tmp_path):
     assert main(["stream-throttle", *folders(workspace.land(webhook_calls=[call(1, 0)]))]) == 0
     for table in ("trigger_decisions", "cooldowns"):
