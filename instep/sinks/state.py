@@ -175,7 +175,7 @@ class KeyedTable:
         if not change_sets:
             return rows
         changes = self._changes.read(change_sets)
-        return self._changed(rows, changes, last_per_key(changes, self._key, ["_step"]))
+        return self._changed(rows, changes, final=last_per_key(changes, self._key, ["_step"]))
 
     def replace(self, step: int, rows: Rows, notes: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as ``Log.append`` does."""
@@ -196,7 +196,7 @@ class KeyedTable:
             gone = deletes.select(*self._key).join(upserts, self._key, "left_anti")
             changes = stack([changes, gone.withColumn("_deleted", F.lit(True))])
         if self.is_due_for_snapshot(step):
-            self.replace(step, self._changed(self.read(step), changes, changes))
+            self.replace(step, self._changed(self.read(step), changes, final=changes))
         else:
             self._changes.append(step, changes.withColumn("_step", F.lit(step)))
 
@@ -213,5 +213,6 @@ class KeyedTable:
         return snapshot, [step for step in self._changes.steps if snapshot < step < before]
 
     def _changed(self, rows: DataFrame, touched: DataFrame, final: DataFrame) -> DataFrame:
+        """``rows`` with each ``touched`` key replaced or removed as its ``final`` change says."""
         untouched = rows.join(touched.select(*self._key), self._key, "left_anti")
         return stack([untouched, final.where(~F.col("_deleted"))]).select(*rows.columns)

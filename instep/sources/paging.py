@@ -102,8 +102,8 @@ def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
         )
     )
     block = ["fetch_id", "block"]
-    blocks = _until_first_stop(pages.repartition(*block).distinct(), block)
-    read = _until_first_stop(blocks, ["fetch_id"])
+    each_once = pages.repartition(*block).dropDuplicates([*block, "start_index"])
+    read = _until_first_stop(_until_first_stop(each_once, block), ["fetch_id"])
     stop = F.col("stop_index")
     incomplete = stop.isNull() | (stop != (F.col("pages") - 1) * F.col("page_size"))
     failure = (

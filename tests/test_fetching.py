@@ -7,7 +7,7 @@ from instep.sources.live import fetch_pages, look_up_accounts
 from instep.sources.paging import Scan, judge_fetches
 from instep.sources.users import resolve_accounts
 from tests.servers import Servers
-from tests.support import fetch, frame, item, page, server, values
+from tests.support import at, fetch, frame, item, page, server, values
 
 FULL_PAGE = [item(number, played=500) for number in range(25)]
 
@@ -29,7 +29,7 @@ def test_verdicts_follow_the_first_rule_that_applies(spark, monkeypatch, pages_p
 
     short = {"items": FULL_PAGE[:3], "start_index": 25, "total": 99}
     cases = [
-        ({}, [whole(0), whole(0), short], (None, 2, 28)),
+        ({}, [whole(0), whole(0), whole(0) | {"landed_at": at(5000)}, short], (None, 2, 28)),
         ({}, [whole(0, total=25), corrupt(25)], (None, 1, 25)),
         ({}, [whole(0), corrupt(10), short], (None, 2, 28)),
         ({}, [whole(0), whole(25), whole(50, total=75), whole(75, total=999)], (None, 3, 75)),
