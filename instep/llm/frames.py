@@ -36,11 +36,16 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def attach(rows: DataFrame, key: Sequence[Column], facts: DataFrame) -> DataFrame:
-    """Add the columns of ``facts``, which has at most one row per ``KEY``; null if it has none."""
+    """Add the columns of ``facts``, which has at most one row per ``KEY``; null if it has none.
+
+    Such a table grows with the corpus and compresses too well for its file size to be a guide, so
+    it is never broadcast.
+    """
     names = [spare_name(rows, name) for name in KEY]
     added = [name for name in facts.columns if name not in KEY]
     keyed = rows.withColumns(dict(zip(names, key))).drop(*added)
-    return keyed.join(facts.withColumnsRenamed(dict(zip(KEY, names))), names, "left").drop(*names)
+    facts = facts.withColumnsRenamed(dict(zip(KEY, names))).hint("merge")
+    return keyed.join(facts, names, "left").drop(*names)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
