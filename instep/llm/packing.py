@@ -60,17 +60,17 @@ def _differenced(sizes: Sequence[int], count: int) -> _Partition:
 def balanced_windows(sizes: Sequence[int], capacity: int) -> list[tuple[int, ...]]:
     """Divide items of positive sizes up to ``capacity`` among near equally full windows.
 
-    It starts from the fewest windows that could do, and adds more while any is over capacity.
+    It starts from the fewest windows that could do. Those that come out within capacity stand;
+    the items of the others are differenced again, into more windows than they had.
     """
-    if not sizes:
-        return []
-    count = max(math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
-    while True:
-        windows = _differenced(sizes, count)
-        excess = sum(load - capacity for load, _ in windows if load > capacity)
-        if not excess:
-            return [items for _, items in windows]
-        count += math.ceil(excess / capacity)
+    fitting, items = [], list(range(len(sizes)))
+    while items:
+        own = [sizes[item] for item in items]
+        count = max(math.ceil(sum(own) / capacity), sum(2 * size > capacity for size in own))
+        windows = [(load, [items[n] for n in held]) for load, held in _differenced(own, count)]
+        fitting += [tuple(held) for load, held in windows if load <= capacity]
+        items = [item for load, held in windows if load > capacity for item in held]
+    return fitting
 
 
 def _pieces(
@@ -123,7 +123,7 @@ def pack_sequences(
     end_id: int,
     capacity: int = 2048,
     *,
-    pool_sequences: int = 128,
+    pool_sequences: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:

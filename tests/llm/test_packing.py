@@ -58,7 +58,7 @@ def test_every_item_is_in_one_window_that_has_room(sizes):
     assert all(0 < sum(sizes[item] for item in window) <= 50 for window in windows)
 
 
-@pytest.mark.parametrize("capacity, loads", [(16, [16, 14]), (15, [11, 11, 8])])
+@pytest.mark.parametrize("capacity, loads", [(16, [16, 14]), (15, [14, 9, 7])])
 def test_a_window_is_added_when_differencing_overfills_one(capacity, loads):
     sizes = [8, 7, 6, 5, 4]
     windows = balanced_windows(sizes, capacity)
@@ -82,7 +82,7 @@ def test_odd_rows_come_back_from_their_pieces(spark):
 def test_the_query_holds_every_token_once_with_little_padding(spark, corpus_dir, sample_texts):
     pieces = queries.packed_pieces(spark, corpus_dir).collect()
     lengths = sequence_lengths(pieces, 2048)
-    assert sum(lengths) > 0.96 * 2048 * len(lengths)
+    assert sum(lengths) > 0.98 * 2048 * len(lengths)
     by_document = defaultdict(list)
     for piece in sorted(pieces):
         by_document[piece.doc_id].append(piece)
