@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A class such as has-sidebar or tag-social describes an element's content, not the element.
 _DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
+_LETTER = re.compile(r"\w")
 
 
 class Line(NamedTuple):
@@ -52,6 +53,7 @@ class _Element(NamedTuple):
     in_article: bool
     in_prose: bool
     in_furniture: bool
+    in_link: bool = False
 
 
 def _labels(attributes: str) -> set[str]:
@@ -79,17 +81,22 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
         parent.in_article or tag == "article",
         parent.in_prose or tag in _PROSE,
         parent.in_furniture or is_furniture,
+        parent.in_link or (tag == "a" and "href" in attributes.lower()),
     )
 
 
 def _blocks(html: str) -> list[tuple[str, _Element]]:
-    """The text of each block that has any, with the element that it ends in."""
+    """The text of each block that has any, with the element that it ends in.
+
+    That is ``in_link`` if all the block's words are, and there are some.
+    """
     stack, open_tags = [_Element("", "", False, False, False)], Counter()
     blocks, pieces, position = [], [], 0
 
     def end_line(element: _Element) -> None:
-        if text := " ".join("".join(pieces).split()):
-            blocks.append((text, element))
+        if text := " ".join("".join(piece for piece, _ in pieces).split()):
+            linked = {in_link for piece, in_link in pieces if _LETTER.search(piece)}
+            blocks.append((text, element._replace(in_link=linked == {True})))
         pieces.clear()
 
     def close(tag: str) -> None:
@@ -99,7 +106,7 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
 
     for match in _MARKUP.finditer(html):
         if position < match.start():
-            pieces.append(unescape(html[position : match.start()]))
+            pieces.append((unescape(html[position : match.start()]), stack[-1].in_link))
         position = match.end()
         if not match["tag"]:
             continue
@@ -115,7 +122,7 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
             open_tags[tag] += 1
         if pieces and (tag in _BLOCKS or before.in_furniture != stack[-1].in_furniture):
             end_line(before)
-    pieces.append(unescape(html[position:]))
+    pieces.append((unescape(html[position:]), stack[-1].in_link))
     end_line(stack[-1])
     return blocks
 
@@ -124,7 +131,8 @@ def page_lines(html: str) -> list[Line]:
     """The visible text of each block, with references decoded and white space made one space.
 
     Menus, adverts and the like aren't main text, nor is anything outside a page's ``article`` or
-    ``main`` elements if it has some. Running text within those is. Broken markup is no error.
+    ``main`` elements if it has some. Running text within those is; elsewhere, a block of nothing
+    but links is a menu, unless it is the headline. Broken markup is no error.
     """
     blocks = _blocks(html)
     has_article = any(place.in_article and not place.in_furniture for _, place in blocks)
@@ -132,6 +140,8 @@ def page_lines(html: str) -> list[Line]:
     def is_main(place: _Element) -> bool | None:
         if place.in_furniture or (has_article and not place.in_article):
             return False
-        return True if place.in_article and place.in_prose else None
+        if place.in_article and place.in_prose:
+            return True
+        return False if place.in_link and place.block != "h1" else None
 
     return [Line(text, is_main(place)) for text, place in blocks]

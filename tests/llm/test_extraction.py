@@ -49,9 +49,10 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("out<article><header><h1>t</h1></header><p>p<div class=comments><p>c", ["t", "p"]),
         ("<div class='has-sidebar'><p>a <a class=share>link</a><p hidden>x</div>", ["a link"]),
         ("<form><div>menu</div><main>text</main></form>", ["text"]),
+        ("<div><a href=/>Up</a> | <a href=/b>B</a></div><p>see <a href=/c>this</a>", ["see this"]),
         ("</div></p>" * 3 + "<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
     ],
-    ids="text hidden tags furniture implied-ends article classes wrapped broken".split(),
+    ids="text hidden tags furniture implied-ends article classes wrapped links broken".split(),
 )
 def test_markup_gives_the_possible_main_lines(page, main):
     assert [line.text for line in page_lines(page) if line.is_main is not False] == main
