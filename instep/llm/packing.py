@@ -152,3 +152,26 @@ def pack_sequences(
     )
     task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
     return texts.mapInArrow(pack, _FIELDS).withColumn("sequence_id", task + F.col("sequence_id"))
+
+
+def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """Join the pieces of ``pack_sequences`` into rows that a trainer can read as they are.
+
+    Returns ``sequence_id``, exactly ``capacity`` ``token_ids``, ``n_tokens`` before the padding,
+    and the ``doc_ids`` and ``offsets`` of the pieces, from which to mask attention between them.
+    A sequence has at most ``capacity`` pieces, so no group is large.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    padding = F.lit(np.full(capacity, pad_id, "<u4").tobytes())
+    tokens = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
+        .select(
+            "sequence_id",
+            F.substring(F.concat(tokens, padding), 1, 4 * capacity).alias("token_ids"),
+            "n_tokens",
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.offset").alias("offsets"),
+        )
+    )

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from instep.llm import queries
-from instep.llm.packing import balanced_windows, pack_sequences
+from instep.llm.packing import balanced_windows, pack_sequences, padded_sequences
 from instep.llm.tokens import Encoder
 from tests.llm.support import ODD_ROWS, documents, plan_of
 
@@ -79,6 +79,19 @@ def test_odd_rows_come_back_from_their_pieces(spark):
     assert pack_sequences(documents(spark, []), tokenizer_path(), end_id=9).collect() == []
 
 
+def test_padded_sequences_hold_their_pieces_and_then_padding(spark):
+    packed = pack_sequences(documents(spark, ODD_ROWS), tokenizer_path(), end_id=9, capacity=100)
+    sequences = {row.sequence_id: row for row in padded_sequences(packed, 7, 100).collect()}
+    for row in sequences.values():
+        assert np.frombuffer(row.token_ids, "<u4")[row.n_tokens :].tolist() == [7] * (
+            100 - row.n_tokens
+        )
+    for piece in packed.collect():
+        row = sequences[piece.sequence_id]
+        assert row.token_ids.startswith(piece.token_ids, 4 * piece.offset)
+        assert row.doc_ids[row.offsets.index(piece.offset)] == piece.doc_id
+
+
 def test_the_query_holds_every_token_once_with_little_padding(spark, corpus_dir, sample_texts):
     pieces = queries.packed_pieces(spark, corpus_dir).collect()
     lengths = sequence_lengths(pieces, 2048)
