@@ -10,19 +10,32 @@ _STRICT = {
 }
 
 
-def with_document(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
-    """Add the one JSON document in column ``text``; null if any of it is malformed or mistyped.
+def with_document(
+    rows: DataFrame, name: str, text: str, fields: str, is_list: bool = False
+) -> DataFrame:
+    """Add the one JSON object, or list of objects, in column ``text``, with the given ``fields``.
 
-    ``from_json`` alone ignores text after the document and takes an object for a list of one.
-    Inside an envelope both become errors.
+    It is null if any of the text is malformed or mistyped. ``from_json`` alone ignores text after
+    the document and takes an object for a list of one. So the text is parsed as the middle one of
+    three values, between two seals that hold its own hash. A text that closes that envelope, or
+    opens another, loses a seal that it can't write itself.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values ARRAY<{data_type}>, closed BOOLEAN, unreadable STRING"
+    record = f"STRUCT<{fields}, _seal STRING>"
+    value_type, form = (f"ARRAY<{record}>", "[{}]") if is_list else (record, "{}")
+    digest = F.xxhash64(text).cast("string")
+    opening, closing = form.format('{"_seal":"|"}').split("|")
+    seal = F.concat(F.lit(opening), digest, F.lit(closing))
+    envelope = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(envelope, f"values ARRAY<{value_type}>, unreadable STRING", _STRICT)
+
+    def is_sealed(place: int) -> Column:
+        value = F.get("values", place)
+        return (F.get(value, 0) if is_list else value)["_seal"] == digest
+
+    sound = F.col("unreadable").isNull() & (F.size("values") == 3) & is_sealed(0) & is_sealed(2)
+    document = F.when(sound, F.get("values", 1)).alias(name)
     # Filters can't be pushed through a generator, so none of them repeats the parsing.
-    parsed_once = F.inline(F.array(F.from_json(envelope, schema, _STRICT)))
-    sound = F.col("unreadable").isNull() & F.col("closed") & (F.size("values") == 1)
-    document = F.when(sound, F.get("values", 0)).alias(name)
-    return rows.select("*", parsed_once).select(*rows.columns, document)
+    return rows.select("*", F.inline(F.array(parsed))).select(*rows.columns, document)
 
 
 def value_ignoring_case(mapping: Column, key: str) -> Column:

@@ -10,7 +10,7 @@ from instep.model import PROVIDERS
 PAGE = ["fetch_id", "start_index"]
 
 # The wire format of a page, without the text fields that no job reads.
-PAGE_TYPE = """STRUCT<
+PAGE_FIELDS = """
     Items ARRAY<STRUCT<
         Id STRING, Name STRING, SeriesName STRING, SeasonName STRING, RunTimeTicks BIGINT,
         ProviderIds MAP<STRING, STRING>,
@@ -18,7 +18,7 @@ PAGE_TYPE = """STRUCT<
             LastPlayedDate STRING, PlayedPercentage DOUBLE, PlaybackPositionTicks BIGINT,
             PlayCount BIGINT, IsFavorite BOOLEAN, Played BOOLEAN>>>,
     TotalRecordCount BIGINT,
-    StartIndex BIGINT>"""
+    StartIndex BIGINT"""
 
 # All that the paging rules need to know of a page.
 OUTLINE = [*PAGE, "landed_at", "corrupt", "total", "play_times"]
@@ -34,7 +34,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     dates = F.col("items.UserData.LastPlayedDate")
     bad_date = F.size(F.array_compact(dates)) != F.size(F.array_compact("play_times"))
     return (
-        with_document(pages, "page", "body", PAGE_TYPE)
+        with_document(pages, "page", "body", PAGE_FIELDS)
         .withColumn("items", F.coalesce("page.Items", F.array()))
         .withColumn("play_times", F.transform(dates, parse_instant))
         .withColumn("corrupt", F.col("page").isNull() | bad_date)
