@@ -14,18 +14,20 @@ from instep import __version__, plans, queries, streaming
 from instep.client import Client, HttpClient, KeyFolder, dry_run
 from instep.functions.web import succeeded
 from instep.operators.library import Prune
-from instep.plans import delivery, ingest, publish, sync
+from instep.plans import delivery, ingest, live, publish, sync
 from instep.plans.store import Store
 from instep.session import build_session
-from instep.sinks.state import KeyedTable, Log, Table
+from instep.sinks.logs import Log, Table
+from instep.sinks.state import KeyedTable
 from instep.sources.tables import InputFolder
 from instep.streaming.assembly import PageAssemblyStream
 from instep.streaming.daemon import SyncDaemon
 from instep.streaming.job import StreamJob
 from instep.streaming.library import LibraryStream, PendingUpdatesStream
 from instep.streaming.monitoring import FailedWritesStream, RequestMetricsStream
+from instep.streaming.outbox import OutboxDeliveryStream, TriggeredSyncStream
 from instep.streaming.sync import SyncStream
-from instep.streaming.triggers import BurstStream, ThrottleStream, TriggeredSyncStream
+from instep.streaming.triggers import BurstStream, ThrottleStream
 
 # Each job takes a store; its further parameters decide which options its command has.
 JOBS = {
@@ -42,9 +44,11 @@ JOBS = {
     "publish-metrics": publish.publish_metrics,
     "publish-request-log": publish.publish_request_log,
     "publish-history": publish.publish_history,
+    "live-once": live.run_live_once,
     "daemon": SyncDaemon,
     "stream-sync": SyncStream,
     "stream-triggered-sync": TriggeredSyncStream,
+    "stream-deliver": OutboxDeliveryStream,
     "stream-throttle": ThrottleStream,
     "stream-bursts": BurstStream,
     "stream-library": LibraryStream,
@@ -88,6 +92,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     command = commands.add_parser(name, help=_summary(job), description=_summary(job))
     command.add_argument("--input", required=True, help="the folder of input tables")
     command.add_argument("--state", required=True, help="the folder for the job's own tables")
+    command.add_argument("--buckets", type=int, help="household buckets of a new state folder")
     parameters = inspect.signature(job).parameters
     if "client" in parameters:
         how = command.add_mutually_exclusive_group(required=True)
@@ -127,18 +132,18 @@ def _client(arguments: argparse.Namespace) -> Client:
 
 
 def _failures(result: object) -> DataFrame | None:
-    """The scopes or writes that failed in a finished batch job, if it has any such thing."""
-    if isinstance(result, sync.SyncJob):
-        return result.scope_runs.read(result.finished_steps).dropna(subset="error")
+    """The households, scopes or writes that failed in a finished job, if it has any such thing."""
+    if hasattr(type(result), "failures"):
+        return result.failures()
     if isinstance(result, DataFrame) and "status_code" in result.columns:
         return result.where(~succeeded())
     return None
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    job = JOBS[arguments.command]
+    job, inputs = JOBS[arguments.command], InputFolder(spark, arguments.input)
     offered = {
-        "store": lambda: Store(InputFolder(spark, arguments.input), arguments.state),
+        "store": lambda: Store(inputs, arguments.state, arguments.buckets),
         "client": lambda: _client(arguments),
         "options": lambda: sync.SyncOptions(arguments.prune, connections=arguments.connections),
         "prune": lambda: arguments.prune,
@@ -158,7 +163,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a batch job failed to sync a scope or send a write."""
+    """Run one command. The exit code is 1 if a job failed to sync a scope or send a write."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "queries":
         for name, query in available_queries().items():

@@ -5,12 +5,15 @@ servers at once, so it must be picklable and thread-safe. It may raise; that cou
 without an answer. API keys stay inside the client and never reach a table.
 """
 
+import http.client
 import logging
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
 
@@ -34,6 +37,8 @@ class Request(NamedTuple):
     body: str | None = None
     write_status: int | None = None
     """The status that the server's settings say it gives to writes."""
+    recorded_answer: str | None = None
+    """What the server is on record as answering to this read, if anything."""
 
 
 class Response(NamedTuple):
@@ -43,26 +48,52 @@ class Response(NamedTuple):
     body: str | None = None
 
 
+class Attempt(NamedTuple):
+    """A ``Response``, with when it was asked for, how long it took and what went wrong."""
+
+    status_code: int | None
+    body: str | None
+    asked_at: datetime
+    duration_s: float
+    error_kind: str | None
+
+
+class RequestFailed(Exception):
+    """Lets a client say why there is no answer; any other error is ``send_request_failed``."""
+
+    def __init__(self, error_kind: str):
+        super().__init__(error_kind)
+        self.error_kind = error_kind
+
+
 Client = Callable[[Request], Response]
 
 
-def ask(client: Client, request: Request) -> Response:
+def ask(client: Client, request: Request) -> Attempt:
     """Call a client so that one unreachable server doesn't fail the task that serves others."""
+    asked_at, began = datetime.now(UTC), time.perf_counter()
+    status, body, error_kind = None, None, "send_request_failed"
     try:
-        return client(request)
+        status, body = client(request)
     except Exception as error:
+        error_kind = getattr(error, "error_kind", error_kind)
         # The message may quote an address with its API key, so only the kind is logged.
         logging.getLogger("instep.client").warning(
-            "no answer from %s of household %s: %s",
+            "no answer from %s of household %s: %s (%s)",
             request.server,
             request.household_id,
+            error_kind,
             type(error).__name__,
         )
-        return Response(None)
+    if status is not None:
+        error_kind = None if status in OK_STATUSES else "invalid_status"
+    return Attempt(status, body, asked_at, time.perf_counter() - began, error_kind)
 
 
 def dry_run(request: Request) -> Response:
-    """A sender that uses no network and answers with the server's recorded ``write_status``."""
+    """A client that uses no network, and answers what the server is on record as answering."""
+    if request.http_method == "GET":
+        return Response(200, request.recorded_answer)
     return Response(request.write_status)
 
 
@@ -90,18 +121,40 @@ def _open(request: urllib.request.Request, timeout: float):
 
 @dataclass(frozen=True)
 class HttpClient:
-    """A client for real servers. ``api_key`` gives the key for a household id and server name."""
+    """A client for real servers. ``api_key`` gives the key for a household id and server name.
+
+    It fails with ``invalid_url`` for a server without an HTTP address, with ``read_data`` if the
+    answer breaks off, and with ``request_error``, sending nothing, if the user or the key is
+    unknown or a write of user data has no values.
+    """
 
     api_key: Callable[[int, str], str]
     timeout_seconds: float = 15.0
     open_url: Callable = _open
 
     def __call__(self, request: Request) -> Response:
+        try:
+            answer = self.open_url(self._prepared(request), self.timeout_seconds)
+        except urllib.error.HTTPError as refusal:
+            return Response(refusal.code)
+        except http.client.InvalidURL:
+            raise RequestFailed("invalid_url") from None
+        with answer:
+            try:
+                return Response(answer.status, answer.read().decode(errors="replace"))
+            except (OSError, http.client.HTTPException):
+                raise RequestFailed("read_data") from None
+
+    def _prepared(self, request: Request) -> urllib.request.Request:
         if not (request.url or "").lower().startswith(("http://", "https://")):
-            raise ValueError("the server has no HTTP address")
-        if request.url_path is None:
-            raise ValueError("the server's user id is unknown")
-        key = urllib.parse.quote(self.api_key(request.household_id, request.server), safe="")
+            raise RequestFailed("invalid_url")
+        lacks_values = (request.url_path or "").endswith("/UserData") and not request.body
+        if request.url_path is None or lacks_values:
+            raise RequestFailed("request_error")
+        try:
+            key = urllib.parse.quote(self.api_key(request.household_id, request.server), safe="")
+        except (OSError, LookupError):
+            raise RequestFailed("request_error") from None
         path = urllib.parse.quote(request.url_path, safe="/?&=%")
         separator = "&" if "?" in path else "?"
         call = urllib.request.Request(
@@ -110,8 +163,4 @@ class HttpClient:
         if request.body is not None:
             call.data = request.body.encode()
             call.add_header("Content-Type", "application/json")
-        try:
-            with self.open_url(call, self.timeout_seconds) as answer:
-                return Response(answer.status, answer.read().decode(errors="replace"))
-        except urllib.error.HTTPError as refusal:
-            return Response(refusal.code)
+        return call

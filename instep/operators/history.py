@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from instep.files import materialize
+from instep.functions.times import played_second
 from instep.model import COPY, METADATA, PLAYBACK, SCOPE
 from instep.operators.normalize import REPORT_ORDER, accepted_reports, normalize_fetched
 from instep.scaling.grouping import last_per_key, skew_join, stack, with_key_in, with_key_not_in
@@ -92,7 +93,8 @@ def late_plays(scan: Scan) -> DataFrame:
         .where(is_full() & F.col("delta_since").isNotNull())
         .select("fetch_id", F.col("delta_since").alias("since"))
     )
-    listed = normalize_fetched(scan.items).select("fetch_id", *ARRIVAL, *COPY, "watched_date")
+    watched_date = played_second(F.col("played_at")).alias("watched_date")
+    listed = scan.items.select("fetch_id", *ARRIVAL, *COPY, watched_date)
     date = F.col("watched_date")
     new_plays = (
         last_per_key(listed, ["fetch_id", *COPY], ARRIVAL)

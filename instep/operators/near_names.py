@@ -13,7 +13,7 @@ from instep.functions.identity import key_tier
 from instep.functions.text import lower_ascii, trigrams
 from instep.model import COPY, SHELF
 from instep.operators.reconcile import with_match_key
-from instep.scaling.grouping import with_key_in
+from instep.scaling.grouping import spread_join, with_key_in
 from instep.scaling.similarity import as_other, candidate_pairs, jaccard
 
 MIN_SIMILARITY = 0.6
@@ -98,11 +98,8 @@ def near_name_pairs(
     partners = as_other(copies.select("variant", "server", "local_id"))
     # Servers are compared before copies are, or one server's many look-alikes would all be paired.
     holders = partners.drop("other_local_id").distinct()
-    return (
-        _similar_variants(variants, threshold, max_gap_ticks)
-        .join(holders, "other_variant")
-        .join(copies.select("variant", *COPY), "variant")
-        .where(F.col("server") != F.col("other_server"))
-        .join(partners, holders.columns)
-        .select(*COPY, "other_server", "other_local_id", "similarity")
-    )
+    held = _similar_variants(variants, threshold, max_gap_ticks).join(holders, "other_variant")
+    seekers = spread_join(materialize(held), copies.select("variant", *COPY), ["variant"])
+    seekers = materialize(seekers.where(F.col("server") != F.col("other_server")))
+    pairs = spread_join(seekers, partners, holders.columns)
+    return pairs.select(*COPY, "other_server", "other_local_id", "similarity")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.model import COPY, PLAYBACK, TITLE
 from instep.operators.reconcile import plan_updates, with_match_key
-from instep.scaling.grouping import skew_join, stack
+from instep.scaling.grouping import skew_join, stack, with_key_in
 
 
 def touched_titles(library: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The titles that arriving copies join, and those they leave if their match key changes."""
-    replaced = library.join(arrivals, COPY, "left_semi")
+    replaced = with_key_in(library, arrivals, COPY)
     return materialize(with_match_key(stack([arrivals, replaced])).select(*TITLE).distinct())
 
 

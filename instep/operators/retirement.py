@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.model import COPY, SERVER
 from instep.operators.reconcile import plan_updates
-from instep.scaling.grouping import prefilter, skew_join
+from instep.scaling.grouping import skew_join, with_id_in
 
 
 def of_configured(rows: DataFrame, servers: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def fed_by_retired(library: DataFrame, servers: DataFrame) -> DataFrame:
     Only the households that have a retired server are planned.
     """
     retired = materialize(library.select(*SERVER).distinct().join(servers, SERVER, "left_anti"))
-    affected = prefilter(library, retired, "household_id")
+    affected = with_id_in(library, retired, "household_id")
     before = plan_updates(affected).select(
         *COPY,
         F.col("source_server").alias("retired_server"),

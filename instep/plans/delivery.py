@@ -1,5 +1,6 @@
 """Jobs that write to the servers from the stored library, and that book past writes."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ from instep.operators.requests import mark_played_requests, user_data_requests
 from instep.plans.store import Store
 from instep.scaling.grouping import stack
 from instep.session import side_by_side
-from instep.sinks.servers import send_requests
-from instep.sinks.state import Table
+from instep.sinks.logs import Table
+from instep.sinks.servers import REQUEST_NOTES, as_request_log, send_requests
 from instep.sources.tables import COPY_FIELDS, PLAYBACK_FIELDS, SCOPE_FIELDS
 from instep.sources.users import resolve_accounts
 
@@ -26,21 +27,33 @@ PUSH_OUTCOMES = Table(
     f"{COPY_FIELDS}, {PLAYBACK_FIELDS}, sent_at TIMESTAMP, outcome STRING, status_code INT",
 )
 MARK_OUTCOMES = Table(
-    "mark_played_outcomes", f"{COPY_FIELDS}, url_path STRING, status_code INT, ok BOOLEAN"
+    "mark_played_outcomes", f"{COPY_FIELDS}, status_code INT, ok BOOLEAN, {REQUEST_NOTES}"
 )
 CURSOR_MOVES = Table(
     "cursor_moves", f"{SCOPE_FIELDS}, old_last_sync BIGINT, last_sync BIGINT, set_by STRING"
 )
 
 
-def _attempt_updates(requests: DataFrame, client: Client, connections: int) -> DataFrame:
+def attempt_updates(
+    requests: DataFrame, client: Client, order: Sequence[str], connections: int
+) -> DataFrame:
+    """Send the requests for configured servers; each is ``sent``, ``failed`` or has ``no_user``."""
     requests = materialize(requests.where("configured"))
     no_user = F.col("user_id").isNull()
-    sent = send_requests(requests.where(~no_user), client, connections=connections)
+    sent = send_requests(requests.where(~no_user), client, order, connections)
     outcome = F.when(no_user, "no_user").when(succeeded(), "sent").otherwise("failed")
     return stack([sent, requests.where(no_user)]).withColumn("outcome", outcome)
 
 
+def book_attempts(store: Store, step: int, attempts: DataFrame, order: Sequence[str] = ()) -> None:
+    """Log stored attempts to write, and audit those that succeeded, in ``order`` and by copy."""
+    side_by_side(
+        store.spark,
+        lambda: store.append_audit(step, successful_writes(attempts, order), [*order, *COPY]),
+        lambda: store.requests.append(step, as_request_log(attempts)),
+    )
+
+
 @scratch_scope()
 def push_pending(
     store: Store, client: Client, run_time: datetime, connections: int = 1
@@ -52,29 +65,37 @@ def push_pending(
     """
     servers, now = store.inputs.read("media_servers"), F.lit(run_time)
     requests = user_data_requests(plan_updates(store.library.read()), resolve_accounts(servers))
+    requests = requests.withColumn("sent_at", now)
     with store.step("push") as step:
         outcomes = store.log(PUSH_OUTCOMES).append(
-            step, lambda: _attempt_updates(requests, client, connections).withColumn("sent_at", now)
+            step, lambda: attempt_updates(requests, client, (), connections), REQUEST_NOTES
         )
         totals = outcomes.groupBy(*SCOPE).agg(*write_totals())
         cursor = moved_cursor(F.unix_seconds(now)).alias("last_sync")
         moves = scopes_of(servers).join(totals, SCOPE, "left").select(*SCOPE, cursor).dropna()
         side_by_side(
             store.spark,
-            lambda: store.append_audit(step, successful_writes(outcomes), COPY),
+            lambda: book_attempts(store, step, outcomes),
             lambda: store.cursors.merge(step, moves),
         )
     return outcomes
 
 
+@scratch_scope()
 def mark_unplayed_as_played(store: Store, client: Client, connections: int = 1) -> DataFrame:
     """Mark never-played copies of titles played elsewhere, and return the stored outcomes."""
-    log = store.log(MARK_OUTCOMES)
     accounts = resolve_accounts(store.inputs.read("media_servers"))
     unplayed = stale_copies(store.library.read()).where(F.col("watched_date") == 0).select(*COPY)
-    requests = mark_played_requests(unplayed, accounts).dropna(subset="user_id")
-    sent = send_requests(requests, client, connections=connections)
-    return log.append(log.next_step, sent.withColumn("ok", succeeded()))
+
+    def send() -> DataFrame:
+        requests = materialize(mark_played_requests(unplayed, accounts).dropna(subset="user_id"))
+        sent = send_requests(requests, client, connections=connections)
+        return sent.withColumn("ok", succeeded())
+
+    with store.step("mark-played") as step:
+        outcomes = store.log(MARK_OUTCOMES).append(step, send)
+        store.requests.append(step, as_request_log(outcomes))
+    return outcomes.select(*COPY, "url_path", "status_code", "ok")
 
 
 def book_cursors(store: Store) -> DataFrame:

@@ -9,7 +9,7 @@ from instep.operators.normalize import last_reports, normalize_reports, rejected
 from instep.operators.retirement import fed_by_retired, of_configured
 from instep.plans.store import Store
 from instep.session import side_by_side
-from instep.sinks.state import Table
+from instep.sinks.logs import Table
 from instep.sources.paging import Scan, is_full, is_successful
 from instep.sources.tables import COPY_FIELDS, SCOPE_FIELDS
 
@@ -65,7 +65,7 @@ def ingest_feed(store: Store) -> DataFrame:
 @scratch_scope()
 def prune_unlisted(store: Store) -> DataFrame:
     """Delete the copies that their scope's last full fetch no longer lists, and return them."""
-    scan = Scan(store.inputs.read("fetches").where(is_full()), store.inputs.pages())
+    scan = Scan(store.inputs.read("fetches").where(is_full()), store.inputs.pages(), brief=True)
     with store.step("prune") as step:
         library = store.library.read(before=step)
         removed = store.log(PRUNED_COPIES).append(step, unlisted_copies(library, scan))

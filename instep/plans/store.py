@@ -1,7 +1,10 @@
 """The tables that all batch jobs share, so that one job can go on from another's result."""
 
+import secrets
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,48 +13,83 @@ from pyspark.sql import functions as F
 from instep.files import create_marker, names_in
 from instep.model import COPY, SCOPE
 from instep.scaling.sequences import with_serial_number
-from instep.sinks.state import KeyedTable, Log, NumberedLog, Table
+from instep.sinks.logs import Log, NumberedLog, Table
+from instep.sinks.state import DEFAULT_BUCKETS, KeyedTable
 from instep.sources.tables import SCHEMAS, InputFolder
 
-LIBRARY = Table("library", SCHEMAS["stored_copies"], key=COPY, partition_by=["item_type"])
-CURSORS = Table("cursors", SCHEMAS["sync_cursors"], key=SCOPE)
+LIBRARY = Table(
+    "library", SCHEMAS["stored_copies"], COPY, partition_by=["item_type"], bucket_by="household_id"
+)
+CURSORS = Table("cursors", SCHEMAS["sync_cursors"], SCOPE, bucket_by="household_id")
 AUDIT_LOG = Table("audit_log", SCHEMAS["audit_log"])
+REQUEST_LOG = Table("request_log", SCHEMAS["request_log"])
+OPERATION_LOG = Table("operation_log", SCHEMAS["operation_log"])
 
 
 class Store:
-    """The library, cursors and audit log in a state folder.
+    """The library, cursors and logs in a state folder.
 
     Until a job writes them, the library and cursors are the input folder's ``stored_copies`` and
     ``sync_cursors``, or empty if it has none. The input folder itself is never changed.
+
+    Households are dealt into ``buckets``, and a micro-batch reads only the buckets that it touches.
+    The number is fixed by the first job that uses the folder.
     """
 
-    def __init__(self, inputs: InputFolder, state_dir: str):
+    def __init__(self, inputs: InputFolder, state_dir: str, buckets: int | None = None):
         self.inputs, self.state_dir, self.spark = inputs, state_dir, inputs.spark
+        self._buckets = int(self.fix("buckets", str(buckets or DEFAULT_BUCKETS)))
+        if buckets not in (None, self._buckets):
+            raise ValueError(f"{state_dir} has {self._buckets} buckets")
+        self._measured: list[tuple] | None = None
         self.library = self.keyed(LIBRARY, inputs.read_or_empty("stored_copies"))
         self.cursors = self.keyed(CURSORS, inputs.read_or_empty("sync_cursors"))
         self.audit = self.numbered_log(AUDIT_LOG, "audit_id")
+        self.requests = self.log(REQUEST_LOG)
+        self.operations = self.log(OPERATION_LOG)
         # Each step leaves two empty files, <step>.<job>.begun and <step>.<job>.done.
         last_marker = max(names_in(self.spark, f"{state_dir}/steps"), default="-1..done")
         number, job, progress = last_marker.split(".")
-        self._last_step = int(number)
+        self._last_step = self._reserved_to = int(number)
         self.interrupted_job = None if progress == "done" else job
 
+    def fixed(self, setting: str) -> str | None:
+        """The value that a setting of the state folder has been fixed at, if any."""
+        return min(names_in(self.spark, f"{self.state_dir}/settings/{setting}"), default=None)
+
+    def fix(self, setting: str, value: str) -> str:
+        """Fix a setting for good unless it has a value already; return the one that holds."""
+        if earlier := self.fixed(setting):
+            return earlier
+        create_marker(self.spark, f"{self.state_dir}/settings/{setting}/{value}")
+        return value
+
     def log(self, table: Table) -> Log:
         """One of a job's own append-only tables."""
-        return Log(self.spark, self.state_dir, table)
+        return Log(self.spark, self.state_dir, table, self._timed)
 
     def numbered_log(self, table: Table, id_column: str) -> NumberedLog:
         """One of a job's own append-only tables in which it looks up ids."""
-        return NumberedLog(self.spark, self.state_dir, table, id_column)
+        return NumberedLog(self.spark, self.state_dir, table, id_column, self._timed)
 
     def keyed(self, table: Table, initial: DataFrame | None = None) -> KeyedTable:
         """One of a job's own keyed tables."""
-        return KeyedTable(self.spark, self.state_dir, table, initial)
+        return KeyedTable(
+            self.spark, self.state_dir, table, initial, buckets=self._buckets, timer=self._timed
+        )
 
     def whole_audit_log(self) -> DataFrame:
         """The input folder's audit rows and those appended here."""
         return self.inputs.read_or_empty("audit_log").unionByName(self.audit.read())
 
+    def whole_request_log(self) -> DataFrame:
+        """The input folder's requests and those that jobs made from here."""
+        return self.inputs.read_or_empty("request_log").unionByName(self.requests.read())
+
+    def whole_operation_log(self) -> DataFrame:
+        """The input folder's store operations and those measured here."""
+        return self.inputs.read_or_empty("operation_log").unionByName(self.operations.read())
+
     def append_audit(
         self, step: int, writes: DataFrame, order: Sequence[str], notes: str | None = None
     ) -> DataFrame:
@@ -67,6 +105,11 @@ class Store:
     def _highest_input_audit_id(self) -> int:
         return self.inputs.read_or_empty("audit_log").agg(F.max("audit_id")).first()[0] or 0
 
+    @property
+    def next_step(self) -> int:
+        """The number that ``step`` will give."""
+        return self._last_step + (self.interrupted_job is None)
+
     @contextmanager
     def step(self, job: str) -> Iterator[int]:
         """The number under which a job writes: a new one, or the one it was stopped in.
@@ -79,9 +122,41 @@ class Store:
         if self.interrupted_job is None:
             self._mark(self._last_step + 1, job, "begun")
             self._last_step, self.interrupted_job = self._last_step + 1, job
+        self._reserved_to = self._last_step
         yield self._last_step
-        self._mark(self._last_step, job, "done")
-        self.interrupted_job = None
+        self._mark(self._reserved_to, job, "done")
+        self._last_step, self.interrupted_job = self._reserved_to, None
+
+    def reserve(self, count: int) -> range:
+        """So many numbers, from the running step's own on, under which it may append to a log."""
+        self._reserved_to = self._last_step + max(count, 1) - 1
+        return range(self._last_step, self._last_step + count)
 
     def _mark(self, step: int, job: str, progress: str) -> None:
         create_marker(self.spark, f"{self.state_dir}/steps/{step:09d}.{job}.{progress}")
+
+    @contextmanager
+    def measuring(self) -> Iterator[None]:
+        """Add every write to a table within the block to ``operations``, even if the block fails.
+
+        One write serves all households at once, so its ``household_id`` is null.
+        """
+        self._measured = []
+        try:
+            yield
+        finally:
+            measured, self._measured = self._measured, None
+            if measured:
+                rows = self.spark.createDataFrame(measured, OPERATION_LOG.schema).coalesce(1)
+                self.operations.append(self.operations.next_step, rows)
+
+    @contextmanager
+    def _timed(self, operation: str) -> Iterator[None]:
+        now, began, ok = datetime.now(UTC), time.perf_counter(), False
+        try:
+            yield
+            ok = True
+        finally:
+            if self._measured is not None:
+                seconds = time.perf_counter() - began
+                self._measured.append((~secrets.randbits(63), None, now, operation, seconds, ok))

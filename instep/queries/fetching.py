@@ -33,9 +33,10 @@ def _listing(spark: SparkSession, data_dir: str, which: Column, client: Client |
         pages = InputFolder(spark, data_dir).pages()
     else:
         accounts = resolve_accounts(read(spark, data_dir, "media_servers"))
-        fetches, pages = fetch_pages(fetches, accounts, client)
+        fetches, pages, _ = fetch_pages(fetches, accounts, client)
     watched_date = played_second(F.col("played_at")).alias("watched_date")
-    return Scan(fetches, pages).items.select(*PAGE, "item_no", *COPY, watched_date).distinct()
+    scan = Scan(fetches, pages, brief=True)
+    return scan.items_of(scan.results, once=True).select(*PAGE, "item_no", *COPY, watched_date)
 
 
 def validate_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +109,4 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_missed_by_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that a delta fetch skipped and only the next full fetch brought in."""
-    return late_plays(Scan(*_landed(spark, data_dir)))
+    return late_plays(Scan(*_landed(spark, data_dir), brief=True))

@@ -8,8 +8,9 @@ from instep.queries import scratch_store
 from instep.streaming.assembly import PageAssemblyStream
 from instep.streaming.library import LibraryStream, PendingUpdatesStream
 from instep.streaming.monitoring import FailedWritesStream, RequestMetricsStream
+from instep.streaming.outbox import OutboxDeliveryStream, TriggeredSyncStream
 from instep.streaming.sync import SyncStream
-from instep.streaming.triggers import BurstStream, ThrottleStream, TriggeredSyncStream
+from instep.streaming.triggers import BurstStream, ThrottleStream
 
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,11 @@ def stream_triggered_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return TriggeredSyncStream(scratch_store(spark, data_dir)).drain().latest_updates()
 
 
+def stream_deliver_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send what webhook calls plan: each copy's last update, and how its delivery went."""
+    return OutboxDeliveryStream(scratch_store(spark, data_dir), dry_run).drain().last_deliveries()
+
+
 def stream_throttle_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each POST passed its household's cooldown."""
     job = ThrottleStream(scratch_store(spark, data_dir)).drain()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.histograms import BUCKETS
 from instep.model import HOUSEHOLD
+from instep.reports.traffic import operation_latencies, request_latencies, request_totals
 from instep.scaling.grouping import stack
 
 SAMPLE = [*HOUSEHOLD, "metric", "label_a", "label_b", "le"]
@@ -42,26 +43,25 @@ def _samples(report: DataFrame, *samples: Column) -> DataFrame:
     return report.select(*HOUSEHOLD, F.inline(F.array(*samples))).dropna(subset="metric")
 
 
+def trigger_samples(trigger_totals: DataFrame) -> DataFrame:
+    """The report of that name as rows of ``SAMPLE`` and ``value``."""
+    per_source = _samples(
+        trigger_totals,
+        _counter("events_requests_total", "received", ["event_source"]),
+        _counter("events_request_errors_total", "rejected", ["event_source"]),
+        _counter("events_cooldown_phases_total", "cooldowns"),
+    )
+    return per_source.groupBy(*SAMPLE).agg(F.sum("value").alias("value"))
+
+
 def metric_samples(
-    *,
-    inventory: DataFrame,
-    pending: DataFrame,
-    request_totals: DataFrame,
-    request_latencies: DataFrame,
-    trigger_totals: DataFrame,
-    operation_latencies: DataFrame,
+    *, inventory: DataFrame, pending: DataFrame, requests: DataFrame, operations: DataFrame
 ) -> DataFrame:
-    """Reshape the reports of those names into rows of ``SAMPLE`` and ``value``."""
-    scope, source, operation = ["server", "type_label"], ["event_source"], ["operation_name"]
+    """Two reports per scope, and the request and operation logs, as ``SAMPLE`` and ``value``."""
+    scope, operation = ["server", "type_label"], ["operation_name"]
     request_count = F.when(
         F.col("metric") == "total", _counter("requests_total", "requests")
     ).otherwise(_counter("requests_errors_total", "requests", ["error_kind", "url_path"]))
-    per_source = _samples(
-        trigger_totals,
-        _counter("events_requests_total", "received", source),
-        _counter("events_request_errors_total", "rejected", source),
-        _counter("events_cooldown_phases_total", "cooldowns"),
-    )
     return stack(
         [
             _samples(
@@ -70,13 +70,13 @@ def metric_samples(
                 _gauge("media_items_fetched_timestamp_seconds", "fetched_at", scope),
             ),
             _samples(pending, _gauge("media_items_updated_userdata_total", "pending", scope)),
-            _samples(request_totals, request_count),
+            _samples(request_totals(requests), request_count),
             _samples(
-                request_latencies, *_histogram("requests_time_total", ["url_path", "status_code"])
+                request_latencies(requests),
+                *_histogram("requests_time_total", ["url_path", "status_code"]),
             ),
-            per_source.groupBy(*SAMPLE).agg(F.sum("value").alias("value")),
             _samples(
-                operation_latencies,
+                operation_latencies(operations),
                 _counter("database_query_errors_total", "errors", operation),
                 *_histogram("database_queries_time_total", operation),
             ),

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most 8-byte ids that ``prefilter`` sends to every executor.
-MAX_BROADCAST_IDS = 2_000_000
+from instep.files import materialize
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -49,20 +48,41 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return skew_join(rows, others.select(*key).distinct(), key, "left_anti")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """Cheaply drop rows whose numeric id isn't in ``wanted``, ahead of costly work on them.
+def with_id_in(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """``with_key_in`` for a numeric id, whose range is looked up first and reaches the scan."""
+    lowest, highest = wanted.agg(F.min(id_column), F.max(id_column)).first()
+    return with_key_in(rows.where(F.col(id_column).between(lowest, highest)), wanted, [id_column])
 
-    The range of the ids reaches the scan, and the ids themselves are broadcast if there are few
-    enough. Nothing is shuffled, so unwanted rows may remain: callers still join for exactness.
+
+def spread_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], pairs_per_part: int = 100_000
+) -> DataFrame:
+    """An inner join in which one key may have very many rows on both sides.
+
+    Adaptive execution goes by the bytes that a task reads, and so can't foresee such an output.
+    Here a key's pairs are cut into a grid of parts of about ``pairs_per_part``: each side is dealt
+    along one axis and repeated along the other. Both sides are read twice.
     """
-    ids = wanted.select(id_column)
-    count, lowest, highest = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
-    if count == 0:
-        return rows.limit(0)
-    in_range = rows.where(F.col(id_column).between(lowest, highest))
-    if count > MAX_BROADCAST_IDS:
-        return in_range
-    return in_range.join(F.broadcast(ids), id_column, "left_semi")
+    keys = (rows.select(*key, F.lit(n).alias("_side")) for n, rows in enumerate([left, right]))
+    on_left, on_right = (F.count_if(F.col("_side") == side).cast("double") for side in (0, 1))
+    parts = on_left * on_right / pairs_per_part
+    down = F.ceil(F.least(parts, F.sqrt(parts * on_left / F.greatest(on_right, F.lit(1)))))
+    across = F.ceil(parts / F.greatest(down, F.lit(1)))
+    grids = stack(keys).groupBy(*key).agg(down.alias("_down"), across.alias("_across"))
+    grids = materialize(grids.where(F.col("_down") * F.col("_across") > 1))
+    if grids.isEmpty():
+        return left.join(right, list(key))
+    cell = [*key, "_down", "_across"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def placed(rows: DataFrame, dealt: str, repeated: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(*rows.columns), F.coalesce(dealt, F.lit(1)))
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(repeated, F.lit(1)) - 1))
+        gridded = skew_join(rows, grids, key, "left").withColumn(dealt, own)
+        return gridded.withColumn(repeated, every).repartition(tasks, *cell)
+
+    joined = placed(left, "_down", "_across").join(placed(right, "_across", "_down"), cell)
+    return joined.drop("_down", "_across")
 
 
 def varies(value: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.files import materialize
-from instep.scaling.grouping import skew_join, stack, with_key_in
+from instep.scaling.grouping import skew_join, spread_join, stack, with_key_in
 
 # A bucket is split if it has this many times more pairs than splitting it would make entries.
 PAIRS_PER_ENTRY = 8
@@ -92,7 +92,7 @@ def candidate_pairs(entries: DataFrame, sets: DataFrame, threshold: float) -> Da
     )
     needed = (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold)) - _SLACK
     return (
-        seekers.join(as_other(offered, shared=["bucket"]), "bucket")
+        spread_join(seekers, as_other(offered, shared=["bucket"]), ["bucket"])
         .where(F.least("reach", "other_reach") >= needed)
         .select("id", "other_id")
         .distinct()

@@ -1,146 +1,96 @@
-"""Parquet tables that jobs keep between runs, in a state folder.
-
-Jobs work in numbered *steps*. Each step writes each table once, to a new folder
-``<table>/<step>-<random>``, which counts only when Spark has marked it with ``_SUCCESS``. Nothing
-is overwritten: a stop leaves the earlier state readable, and a repeated step skips the writes
-that it had finished. Only one job at a time may use a state folder.
-"""
+"""Tables with one row per key, in which a small batch reads and writes only a small part."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from contextlib import nullcontext
+from dataclasses import replace
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from instep.files import NewFolder, exists, names_in, no_rows
-from instep.scaling.grouping import last_per_key, stack
-
-# Rows, or a function that builds them and is only called if they are still to be written.
-Rows = DataFrame | Callable[[], DataFrame]
-
-
-@dataclass(frozen=True)
-class Table:
-    """The name and layout of a table in a state folder."""
+from instep.files import no_rows, size_of
+from instep.scaling.grouping import last_per_key, stack, with_key_in
+from instep.sinks.logs import STEP, Log, Part, Rows, StepFolders, Table, Timer, built
 
-    name: str
-    schema: str
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+DEFAULT_BUCKETS = 16
 
+# A snapshot is rewritten only for changes of at least this share of its size.
+_WORTH_A_SNAPSHOT = 0.25
 
-def finished_steps(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The folder of each step that has been written completely to a table's folder."""
-    return {
-        int(step): f"{folder}/{name}"
-        for name in names_in(spark, folder)
-        if (step := name.partition("-")[0]).isdigit() and exists(spark, f"{folder}/{name}/_SUCCESS")
-    }
 
+class _Snapshots(StepFolders):
+    """Whole editions of a table, with a Parquet partition per bucket if it has buckets."""
 
-class Log:
-    """A table to which each step appends its rows, whole or not at all."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, table: Table):
-        self._spark, self._table = spark, table
-        self._schema = StructType.fromDDL(table.schema)
-        self.folder = f"{state_dir}/{table.name}"
-        self._made: dict[int, NewFolder] = {}
-        self._paths = finished_steps(spark, self.folder)
+    def __init__(
+        self, spark: SparkSession, state_dir: str, table: Table, timer: Timer, buckets: int
+    ):
+        super().__init__(spark, state_dir, table, timer)
+        self._buckets = buckets
+        self._opened: dict[Part, DataFrame] = {}
 
-    @property
-    def steps(self) -> list[int]:
-        """The steps that have been written, in order."""
-        return sorted(self._paths)
+    def last_before(self, step: int) -> Part | None:
+        return next((part for part in reversed(self.parts) if part.last < step), None)
 
-    @property
-    def next_step(self) -> int:
-        """The step after the last one written."""
-        return max(self._paths, default=-1) + 1
+    def add(self, step: int, rows: Rows, notes: str | None) -> DataFrame:
+        schema = self._schema_with(notes)
+        part = self.part_of(step) or self.write(step, self._writer(built(rows, schema)))
+        return self._open(part, schema).select(*schema.names)
 
-    def append(self, step: int, rows: Rows, notes: str | None = None) -> DataFrame:
-        """Write a step's rows unless that is done already, and return what is stored for it.
+    def read(self, part: Part, buckets: list[int] | None) -> DataFrame:
+        if part not in self._opened:
+            # The files are listed once per edition rather than once per batch.
+            self._opened = {part: self._open(part, self._schema)}
+        rows = self._opened[part]
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.select(*self._schema.names)
 
-        ``notes`` is the schema of further columns to store and return, which ``read`` ignores.
-        """
-        schema = StructType.fromDDL(f"{self._table.schema}, {notes}") if notes else self._schema
-        if step not in self._paths:
-            rows = rows if isinstance(rows, DataFrame) else rows()
-            folder = NewFolder(self._spark, self.folder, f"{step:09d}")
-            writer = rows.select(*schema.names).to(schema).write
-            writer.partitionBy(*self._table.partition_by).parquet(folder.path)
-            if not exists(self._spark, f"{folder.path}/_SUCCESS"):
-                raise RuntimeError("state tables need an output committer that writes _SUCCESS")
-            self._made[step], self._paths[step] = folder, folder.path
-        return self._read([step], schema)
-
-    def read(self, steps: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given steps, or of all."""
-        return self._read(self.steps if steps is None else steps, self._schema)
-
-    def _read(self, steps: Sequence[int], schema: StructType) -> DataFrame:
-        if not steps:
-            return no_rows(self._spark, schema)
-        rows = self._spark.read.schema(schema).parquet(*[self._paths[step] for step in steps])
-        if not self._table.partition_by:
-            return rows
-        # Partition columns come back last, and with null in place of empty text.
-        return rows.fillna("", list(self._table.partition_by)).select(*schema.names)
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._table.bucket_by), F.lit(self._buckets)).cast("int")
 
-    def discard_before(self, step: int) -> None:
-        """Remove the earlier steps that this object wrote itself; other runs' steps stay."""
-        for own in [own for own in self._made if own < step]:
-            del self._paths[own]
-            self._made.pop(own).remove()
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        folders = list(self._table.partition_by)
+        if self._table.bucket_by:
+            folders.append("bucket")
+            dealt = rows.withColumn("bucket", self.bucket()).hint("rebalance", *folders)
+            rows = dealt.sortWithinPartitions(*folders, self._table.bucket_by)
+        return rows.write.partitionBy(*folders)
 
+    def _open(self, part: Part, schema: StructType) -> DataFrame:
+        if self._table.bucket_by:
+            schema = StructType([*schema]).add("bucket", "integer")
+        rows = self._spark.read.schema(schema).parquet(part.path)
+        # A partition column comes back with null in place of empty text.
+        texts = {name: F.coalesce(name, F.lit("")) for name in self._table.partition_by}
+        return rows.withColumns(texts)
 
-class NumberedLog(Log):
-    """A log whose rows have numeric ids that mostly grow.
 
-    It remembers each step's range of ids, so that a long-running job looks only at the few steps
-    that matter instead of its whole history.
-    """
+class _ChangeSets(Log):
+    """The rows that each step added or replaced, and the keys that it ``_deleted``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, table: Table, id_column: str):
-        super().__init__(spark, state_dir, table)
-        self._id = id_column
-        self._ranges: dict[int, tuple[int, int]] = {}
-        self._measured_steps: set[int] = set()
+    def __init__(self, spark: SparkSession, state_dir: str, table: Table, timer: Timer):
+        own = {"name": f"{table.name}_changes", "schema": f"{table.schema}, _deleted BOOLEAN"}
+        super().__init__(spark, state_dir, replace(table, **own), timer)
 
-    def highest_id(self) -> int:
-        """The highest id so far; 0 if there is none."""
-        return max((highest for _, highest in self._id_ranges().values()), default=0)
+    def after(self, snapshot: Part | None, before: int) -> list[Part]:
+        return self._between(snapshot.last + 1 if snapshot else 0, before)
 
-    def unseen(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose id isn't in the log, or wasn't when step ``before`` began."""
-        before = self.next_step if before is None else before
-        earlier = {step: ids for step, ids in self._id_ranges().items() if step < before}
-        if not earlier:
-            return rows
-        first, last = rows.agg(F.min(self._id), F.max(self._id)).first()
-        if first is None:
-            return rows
-        steps = [step for step, (low, high) in earlier.items() if low <= last and first <= high]
-        seen = self.read(steps).where(F.col(self._id).between(first, last))
-        return rows.join(seen, self._id, "left_anti")
+    def read_after(self, snapshot: Part | None, before: int) -> DataFrame:
+        return self._read(snapshot.last + 1 if snapshot else 0, before, self._schema)
 
-    def _id_ranges(self) -> dict[int, tuple[int, int]]:
-        if new_steps := sorted(set(self.steps) - self._measured_steps):
-            folder = F.substring_index("_metadata.file_path", "/", -2)
-            step = F.substring_index(folder, "-", 1).cast("long")
-            ranges = self.read(new_steps).groupBy(step).agg(F.min(self._id), F.max(self._id))
-            self._ranges |= {step: (low, high) for step, low, high in ranges.collect()}
-            self._measured_steps.update(new_steps)
-        return self._ranges
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(self._table.bucket_by or self._table.key[0]).write
 
 
 class KeyedTable:
     """A table with one row per key, kept as a full snapshot and the changes since.
 
-    A merge writes only the changed rows, so a small batch doesn't rewrite a large table. After
-    ``max_change_sets`` merges they are folded into a new snapshot. Until its first write the
-    table holds ``initial``.
+    A merge writes only the changed rows. They go into a new snapshot once there are
+    ``max_change_sets`` of them *and* they have a quarter of its size, so the cost of rewriting
+    follows the changes rather than the table. Until its first write the table holds ``initial``.
+
+    ``buckets`` must be the same in all runs that read the table by id.
     """
 
     def __init__(
@@ -149,70 +99,99 @@ class KeyedTable:
         state_dir: str,
         table: Table,
         initial: DataFrame | None = None,
-        max_change_sets: int = 24,
+        *,
+        max_change_sets: int = 12,
+        buckets: int = DEFAULT_BUCKETS,
+        timer: Timer = nullcontext,
     ):
-        change_sets = replace(
-            table,
-            name=f"{table.name}_changes",
-            schema=f"{table.schema}, _step BIGINT, _deleted BOOLEAN",
-            partition_by=(),
-        )
-        self._key, self._initial, self._max_change_sets = list(table.key), initial, max_change_sets
-        self._snapshots = Log(spark, state_dir, table)
-        self._changes = Log(spark, state_dir, change_sets)
+        self._spark, self._table, self._key = spark, table, list(table.key)
+        self._initial, self._max_change_sets = initial, max_change_sets
+        self._snapshots = _Snapshots(spark, state_dir, table, timer, buckets)
+        self._changes = _ChangeSets(spark, state_dir, table, timer)
+        self._size_of = cache(partial(size_of, spark))
 
     @property
     def next_step(self) -> int:
         """The step after the last one written."""
         return max(self._snapshots.next_step, self._changes.next_step)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was when step ``before`` began."""
-        snapshot, change_sets = self._parts(self.next_step if before is None else before)
-        if snapshot is None:
-            return self._snapshots.read([]) if self._initial is None else self._initial
-        rows = self._snapshots.read([snapshot])
-        if not change_sets:
+    def has_snapshot(self, before: int) -> bool:
+        """Whether the whole table had been written when step ``before`` began."""
+        return self._snapshots.last_before(before) is not None
+
+    def read(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was when step ``before`` began.
+
+        With ``of``, a stored table that has the ``bucket_by`` column, only the rows with one of its
+        values there are returned, and only their buckets are read.
+        """
+        before = self.next_step if before is None else before
+        snapshot = self._snapshots.last_before(before)
+        has_changes = bool(self._changes.after(snapshot, before))
+        is_empty = snapshot is None and self._initial is None and not has_changes
+        buckets, narrowed = self._narrowing(None if is_empty else of)
+        if snapshot:
+            rows = narrowed(self._snapshots.read(snapshot, buckets))
+        elif self._initial is None:
+            rows = no_rows(self._spark, self._table.schema)
+        else:
+            rows = narrowed(self._initial)
+        if not has_changes:
             return rows
-        changes = self._changes.read(change_sets)
-        return self._changed(rows, changes, final=last_per_key(changes, self._key, ["_step"]))
+        changes = narrowed(self._changes.read_after(snapshot, before))
+        final = last_per_key(changes, self._key, [STEP]).where(~F.col("_deleted"))
+        return stack([rows.join(changes, self._key, "left_anti"), final]).select(*rows.columns)
+
+    def _narrowing(self, of: DataFrame | None) -> tuple[list[int] | None, Callable]:
+        """The buckets that hold the ids of ``of``, and the step that keeps just those ids' rows."""
+        if of is None:
+            return None, lambda rows: rows
+        name, bucket = self._table.bucket_by, self._snapshots.bucket()
+        buckets, *ends = of.agg(F.collect_set(bucket), F.min(name), F.max(name)).first()
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            in_range = rows.where(F.col(name).between(*ends))
+            return with_key_in(in_range, of, [name]).select(*rows.columns)
+
+        return buckets, narrowed
 
     def replace(self, step: int, rows: Rows, notes: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as ``Log.append`` does."""
-        previous, _ = self._parts(step)
-        stored = self._snapshots.append(step, rows, notes)
-        if previous is not None:
+        previous = self._snapshots.last_before(step)
+        stored = self._snapshots.add(step, rows, notes)
+        if previous:
             # The previous generation stays for running readers and for a repeat of this step.
-            self._snapshots.discard_before(previous)
-            self._changes.discard_before(previous)
+            self._snapshots.discard_before(previous.last)
+            self._changes.discard_before(previous.last)
+            self._size_of.cache_clear()
         return stored
 
     def merge(self, step: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Add or replace ``upserts``, one row per key, and remove the other keys in ``deletes``."""
-        if step < self.next_step:
+        """Add or replace ``upserts``, one row per key, and remove the other keys in ``deletes``.
+
+        A merge without rows leaves no trace. Only the last step may be repeated.
+        """
+        if step < self.next_step - 1:
+            raise RuntimeError(f"{self._snapshots.folder} is already past step {step}")
+        if self._snapshots.part_of(step):
             return
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             gone = deletes.select(*self._key).join(upserts, self._key, "left_anti")
             changes = stack([changes, gone.withColumn("_deleted", F.lit(True))])
-        if self.is_due_for_snapshot(step):
-            self.replace(step, self._changed(self.read(step), changes, final=changes))
-        else:
-            self._changes.append(step, changes.withColumn("_step", F.lit(step)))
+        if self._changes.append(step, changes).isEmpty():
+            self._changes.discard(self._changes.parts[-1:])
+        elif self._is_due_for_snapshot(step):
+            self.replace(step, self.read(before=step + 1))
 
-    def is_due_for_snapshot(self, step: int) -> bool:
-        """Whether a merge at this step would write the whole table."""
-        snapshot, change_sets = self._parts(step)
-        return snapshot is None or len(change_sets) >= self._max_change_sets
-
-    def _parts(self, before: int) -> tuple[int | None, list[int]]:
-        """The steps of the last snapshot before a step, and of the change sets between them."""
-        snapshot = max((step for step in self._snapshots.steps if step < before), default=None)
+    def _is_due_for_snapshot(self, step: int) -> bool:
+        snapshot = self._snapshots.last_before(step)
         if snapshot is None:
-            return None, []
-        return snapshot, [step for step in self._changes.steps if snapshot < step < before]
-
-    def _changed(self, rows: DataFrame, touched: DataFrame, final: DataFrame) -> DataFrame:
-        """``rows`` with each ``touched`` key replaced or removed as its ``final`` change says."""
-        untouched = rows.join(touched.select(*self._key), self._key, "left_anti")
-        return stack([untouched, final.where(~F.col("_deleted"))]).select(*rows.columns)
+            return True
+        changes = self._changes.after(snapshot, step + 1)
+        if len(changes) <= self._max_change_sets:
+            return False
+        return self._bytes(changes) >= _WORTH_A_SNAPSHOT * self._bytes([snapshot])
+
+    def _bytes(self, parts: Sequence[Part]) -> int:
+        return sum(self._size_of(part.path) for part in parts)

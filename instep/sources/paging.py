@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.functions.times import MICROS_PER_SECOND
 from instep.model import ITEM_TYPES, SCOPE
-from instep.scaling.grouping import prefilter, skew_join
-from instep.sources.pages import decode_pages, item_fields
+from instep.scaling.grouping import skew_join, with_id_in
+from instep.sources.pages import PAGE, decode_pages, item_fields
 
 # The page sizes that a fetch may ask for.
 MIN_PAGE_SIZE, MAX_PAGE_SIZE = 25, 1000
@@ -128,7 +128,7 @@ def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
 
 def _decode_for(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     wanted = fetches.where(_failure_before_reading().isNull())
-    return decode_pages(prefilter(pages, wanted, "fetch_id"))
+    return decode_pages(with_id_in(pages, wanted, "fetch_id"))
 
 
 def judge_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ class Scan:
 
     ``results`` is the table of ``judge_fetches``, as ``keep`` stores and returns it. A resumed job
     returns the table that it stored before, so that pages which landed since can't change a
-    verdict it has acted on.
+    verdict it has acted on. A ``brief`` scan's items have only ``local_id`` and ``played_at``.
     """
 
     def __init__(
@@ -154,25 +154,35 @@ class Scan:
         fetches: DataFrame,
         pages: DataFrame,
         keep: Callable[[DataFrame], DataFrame] = materialize,
+        brief: bool = False,
     ):
-        self._decoded = materialize(_decode_for(fetches, pages))
+        decoded, self._fields = _decode_for(fetches, pages), item_fields()
+        if brief:
+            decoded = decoded.withColumn("items", F.arrays_zip(F.col("items.Id").alias("Id")))
+            self._fields = self._fields[:1]
+        self._decoded = materialize(decoded)
         self.results = keep(judge_outlines(fetches, self._decoded))
 
     @cached_property
     def items(self) -> DataFrame:
-        """The kept items of the successful fetches, under their fetch's scope.
+        """``items_of`` all results."""
+        return self.items_of(self.results)
+
+    def items_of(self, results: DataFrame, once: bool = False) -> DataFrame:
+        """The kept items of the successful fetches among some results, under their fetch's scope.
 
         A page that crosses the cursor keeps only the plays strictly after it; other pages keep
-        all. A page that landed twice gives its rows twice, as its readers reduce by key anyway.
+        all. A page that landed twice gives its rows twice, unless they are wanted ``once``: most
+        readers reduce by key anyway.
         """
-        successful = self.results.where(is_successful()).select(*FETCH, "pages_read")
+        successful = results.where(is_successful()).select(*FETCH, "pages_read")
         was_read = F.col("start_index") < F.col("pages_read") * F.col("page_size")
+        pages = skew_join(self._decoded, successful, ["fetch_id"]).where(_is_asked_for() & was_read)
         listed = F.posexplode(F.arrays_zip("items", "play_times")).alias("item_no", "listed")
         return (
-            skew_join(self._decoded, successful, ["fetch_id"])
-            .where(_is_asked_for() & was_read)
+            (pages.dropDuplicates(PAGE) if once else pages)
             .select(*FETCH, "start_index", _crosses_cursor().alias("crosses"), listed)
             .withColumns({"item": F.col("listed.items"), "played_at": F.col("listed.play_times")})
             .where(~F.col("crosses") | (F.col("played_at") > _cursor_micros()))
-            .select(*FETCH, "start_index", "item_no", "played_at", *item_fields())
+            .select(*FETCH, "start_index", "item_no", "played_at", *self._fields)
         )

@@ -50,6 +50,13 @@ SCHEMAS = {
     "operation_log": """
         operation_id BIGINT, household_id BIGINT, ts TIMESTAMP, operation_name STRING,
         duration_s DOUBLE, ok BOOLEAN""",
+    "server_items": f"""
+        change_id BIGINT, {COPY_FIELDS}, changed_at TIMESTAMP, removed BOOLEAN, name STRING,
+        series_name STRING, season_name STRING, runtime BIGINT,
+        provider_ids STRUCT<imdb STRING, tmdb STRING, tvdb STRING>,
+        user_data STRUCT<
+            last_played_date TIMESTAMP, played_percentage DOUBLE, playback_position_ticks BIGINT,
+            is_favorite BOOLEAN>""",
 }
 
 
@@ -79,7 +86,7 @@ class InputFolder:
 
         Bodies compress so well that one small file can hold seconds of JSON decoding.
         """
-        pages = self.read("item_pages")
+        pages = self.read_or_empty("item_pages")
         cores = self.spark.sparkContext.defaultParallelism
         if pages.rdd.getNumPartitions() * 2 > cores:
             return pages

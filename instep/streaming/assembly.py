@@ -7,7 +7,8 @@ from instep.plans.store import Store
 from instep.plans.sync import FETCH_RESULTS
 from instep.scaling.grouping import stack, with_key_in
 from instep.session import side_by_side
-from instep.sinks.state import KeyedTable, Table
+from instep.sinks.logs import Table
+from instep.sinks.state import KeyedTable
 from instep.sources.pages import OUTLINE, PAGE, decode_pages
 from instep.sources.paging import is_successful, judge_outlines
 from instep.sources.tables import SCHEMAS

@@ -1,43 +1,30 @@
 """The sync against live servers, on each household's timer and on its webhook calls."""
 
-import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.client import Client
 from instep.files import materialize
-from instep.model import HOUSEHOLD, SCOPE, SERVER
-from instep.operators.schedule import plan_fetches
-from instep.operators.settings import broken_settings, cadences
+from instep.model import HOUSEHOLD
+from instep.plans.live import LiveSync
 from instep.plans.store import Store
-from instep.plans.sync import SyncJob, SyncOptions
+from instep.plans.sync import SyncOptions
 from instep.scaling.grouping import stack
-from instep.scaling.sequences import with_serial_number
 from instep.session import side_by_side
-from instep.sinks.state import Table
-from instep.sources.live import fetch_pages, look_up_accounts
-from instep.sources.tables import SCHEMAS
+from instep.sinks.logs import Table
 from instep.streaming.triggers import ThrottleStream
 
 TIMERS = Table(
     "timers", "household_id BIGINT, run_id STRING, cycle_no INT, next_tick BIGINT", key=HOUSEHOLD
 )
-ACCOUNTS = Table(
-    "accounts",
-    """household_id BIGINT, server STRING, run_id STRING, url STRING, user_name STRING,
-    write_status INT, user_id STRING""",
-    key=SERVER,
-)
 DAEMON_CYCLES = Table(
     "daemon_cycles",
     """household_id BIGINT, run_id STRING, cycle_no INT, cause STRING, started_at TIMESTAMP,
     cycles_per_full BIGINT, next_tick BIGINT""",
 )
-FETCHED_PAGES = Table("fetched_pages", SCHEMAS["item_pages"])
 
 
 def _now() -> datetime:
@@ -48,8 +35,9 @@ class SyncDaemon(ThrottleStream):
     """Each batch runs one cycle for every household whose timer is due or whose call passed.
 
     A cycle looks up unknown users, pages through the servers from their cursors, and hands the
-    answers to the same ``SyncJob`` as landed fetches. Settings are read anew for each batch, and
-    a household that breaks a rule is left out until it is put right.
+    answers to the same ``SyncJob`` as landed fetches. Its requests and its writes to the store are
+    logged. Settings are read anew for each batch, and a household that breaks a rule is left out
+    until it is put right.
 
     Cycle counts and user ids last for one run, so every start begins with a full fetch. The
     library, cursors, audit log and cooldowns outlast it.
@@ -63,12 +51,10 @@ class SyncDaemon(ThrottleStream):
         clock: Callable[[], datetime] = _now,
     ):
         super().__init__(store)
-        self._client, self._clock, self._run_id = client, clock, uuid.uuid4().hex
-        self.sync = SyncJob(store, client, options)
+        self._clock, self._live = clock, LiveSync(store, client, options)
+        self.sync = self._live.sync
         self.timers = store.keyed(TIMERS)
-        self.accounts = store.keyed(ACCOUNTS)
         self.cycles = store.log(DAEMON_CYCLES)
-        self.pages = store.log(FETCHED_PAGES)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         # One empty row per batch makes the stream fire even when nobody calls.
@@ -76,29 +62,30 @@ class SyncDaemon(ThrottleStream):
         return stack([super().source(files_per_batch), pulse.select()])
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        triggered = self._decide(batch.dropna(subset="call_id"), step)
-        self.sync.resume(self.pages.read(self.pages.steps[-1:]), self.accounts.read())
-        servers = self.inputs.read("media_servers")
-        due = materialize(self._due(self._clock(), servers, triggered))
-        if due.isEmpty():
-            return
-        self._run_cycles(due, servers.join(due, HOUSEHOLD, "left_semi"))
-        wound_on = due.withColumn("cycle_no", F.col("cycle_no") + 1)
-        side_by_side(
-            self.spark,
-            lambda: self.cycles.append(self.cycles.next_step, due),
-            lambda: self.timers.merge(self.timers.next_step, wound_on),
-        )
+        with self.store.measuring():
+            triggered = self._decide(batch.dropna(subset="call_id"), step)
+            self._live.resume()
+            due = materialize(self._due(self._clock(), triggered))
+            if due.isEmpty():
+                return
+            self._live.run(due)
+            wound_on = due.withColumn("cycle_no", F.col("cycle_no") + 1)
+            side_by_side(
+                self.spark,
+                lambda: self.cycles.append(self.cycles.next_step, due),
+                lambda: self.timers.merge(self.timers.next_step, wound_on),
+            )
 
-    def _of_this_run(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("run_id") == self._run_id)
+    def failures(self) -> DataFrame:
+        """The scopes that failed since this start."""
+        return self.sync.failures()
 
-    def _due(self, now: datetime, servers: DataFrame, triggered: DataFrame) -> DataFrame:
+    def _due(self, now: datetime, triggered: DataFrame) -> DataFrame:
         """The households to sync now, with this ``cycle_no`` and their timer's ``next_tick``.
 
         A call doesn't shift the timer, and ticks missed during a long batch fall together.
         """
-        households = self.inputs.read("households")
+        run_id = F.lit(self._live.run_id)
         second, interval = F.unix_seconds(F.lit(now)), F.col("interval_seconds")
         tick = F.coalesce("next_tick", second)
         after_now = second + interval - F.pmod(second - tick, interval)
@@ -108,14 +95,13 @@ class SyncDaemon(ThrottleStream):
             .when(tick <= second, "timer")
         )
         return (
-            cadences(households)
-            .join(broken_settings(households, servers), HOUSEHOLD, "left_anti")
-            .join(self._of_this_run(self.timers.read()), HOUSEHOLD, "left")
+            self._live.valid_households()
+            .join(self.timers.read().where(F.col("run_id") == run_id), HOUSEHOLD, "left")
             .join(triggered.select(*HOUSEHOLD, "call_id"), HOUSEHOLD, "left")
             .where(cause.isNotNull())
             .select(
                 *HOUSEHOLD,
-                F.lit(self._run_id).alias("run_id"),
+                run_id.alias("run_id"),
                 F.coalesce("cycle_no", F.lit(0)).alias("cycle_no"),
                 cause.alias("cause"),
                 F.lit(now).alias("started_at"),
@@ -123,28 +109,3 @@ class SyncDaemon(ThrottleStream):
                 F.when(tick <= second, after_now).otherwise(tick).alias("next_tick"),
             )
         )
-
-    def _look_up_users(self, servers: DataFrame) -> None:
-        """Ask the servers whose user isn't known in this run under their present settings."""
-        known = self._of_this_run(self.accounts.read()).dropna(subset="user_id")
-        unknown = servers.join(known, [*SERVER, "url", "user_name"], "left_anti")
-        if not unknown.isEmpty():
-            found = look_up_accounts(unknown, self._client)
-            remembered = found.withColumn("run_id", F.lit(self._run_id))
-            self.accounts.merge(self.accounts.next_step, remembered)
-
-    def _run_cycles(self, due: DataFrame, servers: DataFrame) -> None:
-        self._look_up_users(servers)
-        accounts = self.accounts.read()
-        last_id = self.sync.results.highest_id()
-        planned = plan_fetches(due, servers, self.store.cursors.read())
-        planned = with_serial_number(planned, "fetch_id", SCOPE, after=last_id)
-        planned = materialize(planned.join(due.select(*HOUSEHOLD, "started_at"), HOUSEHOLD))
-        fetches, pages = fetch_pages(planned, accounts, self._client)
-        # The pages must outlast a stop, since an interrupted step is finished from them.
-        landing = self.pages.next_step
-        fetches, pages = side_by_side(
-            self.spark, partial(materialize, fetches), partial(self.pages.append, landing, pages)
-        )
-        self.sync.run(fetches, pages, accounts)
-        self.pages.discard_before(landing)

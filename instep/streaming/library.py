@@ -1,5 +1,8 @@
 """The library, and the updates it calls for, kept current from a stream of item reports."""
 
+from dataclasses import replace
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from instep.files import materialize
 from instep.model import COPY
 from instep.operators.normalize import (
     REPORT_ORDER,
-    last_reports,
+    accepted_reports,
     normalize_reports,
     rejected_reports,
 )
@@ -15,22 +18,33 @@ from instep.operators.reconcile import plan_updates
 from instep.operators.replan import copies_of, touched_titles
 from instep.plans.ingest import REJECTED_REPORTS
 from instep.plans.store import LIBRARY, Store
+from instep.scaling.grouping import last_per_key, skew_join, stack
 from instep.session import side_by_side
-from instep.sinks.state import Table
+from instep.sinks.logs import Table
 from instep.sources.tables import COPY_FIELDS, PLAYBACK_FIELDS
 from instep.streaming.job import StreamJob
 
-REPORTED_LIBRARY = Table(
-    "reported_library",
-    f"{LIBRARY.schema}, received_at TIMESTAMP, arrival_id BIGINT",
-    key=LIBRARY.key,
-    partition_by=LIBRARY.partition_by,
+REPORTED_LIBRARY = replace(
+    LIBRARY,
+    name="reported_library",
+    schema=f"{LIBRARY.schema}, received_at TIMESTAMP, arrival_id BIGINT",
 )
 PENDING_UPDATES = Table(
-    "pending_updates", f"{COPY_FIELDS}, source_server STRING, {PLAYBACK_FIELDS}", key=COPY
+    "pending_updates",
+    f"{COPY_FIELDS}, source_server STRING, {PLAYBACK_FIELDS}",
+    key=COPY,
+    bucket_by="household_id",
 )
 
 
+class Merged(NamedTuple):
+    """Some households' copies ``before`` and ``after`` the ``reports`` that were news to them."""
+
+    before: DataFrame
+    reports: DataFrame
+    after: DataFrame
+
+
 class ReportedLibrary:
     """A library that remembers which report each copy holds, so that reports may land late."""
 
@@ -39,15 +53,16 @@ class ReportedLibrary:
         unreported = {"received_at": nothing.cast("timestamp"), "arrival_id": nothing.cast("long")}
         self.table = store.keyed(REPORTED_LIBRARY, store.library.read().withColumns(unreported))
 
-    def merge(self, step: int, reports: DataFrame) -> DataFrame:
-        """Merge normalized reports; return the last of them for each copy."""
-        arrivals = materialize(last_reports(reports))
-        held = self.table.read(before=step).join(arrivals, COPY, "left_semi")
+    def merge(self, step: int, reports: DataFrame, households: DataFrame) -> Merged:
+        """Merge accepted reports of some ``households``, whose copies alone are read, once."""
+        before = materialize(self.table.read(before=step, of=households))
         place = F.struct(*REPORT_ORDER)
-        reported = held.dropna(subset="arrival_id").select(*COPY, place.alias("held"))
-        newer = F.col("held").isNull() | (place > F.col("held"))
-        self.table.merge(step, arrivals.join(reported, COPY, "left").where(newer).drop("held"))
-        return arrivals
+        held = before.dropna(subset="arrival_id").select(*COPY, place.alias("held"))
+        is_news = F.col("held").isNull() | (place > F.col("held"))
+        news = skew_join(reports, held, COPY, "left").where(is_news).drop("held")
+        arrivals = materialize(last_per_key(news, COPY, REPORT_ORDER))
+        self.table.merge(step, arrivals)
+        return Merged(before, news, stack([before.join(arrivals, COPY, "left_anti"), arrivals]))
 
 
 class LibraryStream(StreamJob):
@@ -64,13 +79,13 @@ class LibraryStream(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         self._merge(batch, step)
 
-    def _merge(self, reports: DataFrame, step: int) -> DataFrame:
-        arrivals, _ = side_by_side(
+    def _merge(self, reports: DataFrame, step: int) -> Merged:
+        merged, _ = side_by_side(
             self.spark,
-            lambda: self.library.merge(step, reports),
+            lambda: self.library.merge(step, accepted_reports(reports), households=reports),
             lambda: self.rejected.merge(step, rejected_reports(reports)),
         )
-        return arrivals
+        return merged
 
 
 class PendingUpdatesStream(LibraryStream):
@@ -81,10 +96,9 @@ class PendingUpdatesStream(LibraryStream):
         self.pending = store.keyed(PENDING_UPDATES, plan_updates(store.library.read()))
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        arrivals = self._merge(batch, step)
-        before, after = self.library.table.read(step), self.library.table.read(step + 1)
-        if self.pending.next_step == 0:
-            self.pending.replace(step, plan_updates(after))
-        else:
-            affected = copies_of(after, touched_titles(before, arrivals))
+        before, reports, after = self._merge(batch, step)
+        if self.pending.has_snapshot(before=step):
+            affected = copies_of(after, touched_titles(before, reports))
             self.pending.merge(step, plan_updates(affected), deletes=affected)
+        else:
+            self.pending.replace(step, plan_updates(self.library.table.read(before=step + 1)))

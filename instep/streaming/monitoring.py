@@ -12,7 +12,7 @@ from instep.reports.deliveries import attempt_order
 from instep.reports.traffic import was_answered
 from instep.scaling.grouping import skew_join, with_key_in
 from instep.session import side_by_side
-from instep.sinks.state import Table
+from instep.sinks.logs import Table
 from instep.sources.tables import COPY_FIELDS
 from instep.streaming.job import StreamJob
 
@@ -25,28 +25,28 @@ HOURLY_REQUESTS = Table(
 RECENT_ATTEMPTS = Table(
     "recent_attempts",
     f"{COPY_FIELDS}, delivery_id BIGINT, sent_at TIMESTAMP, watched_date BIGINT, status_code INT",
-    key=["delivery_id"],
+    key=["household_id", "delivery_id"],
+    bucket_by="household_id",
 )
 FAILING_COPIES = Table(
     "failing_copies",
     f"""{COPY_FIELDS}, delivery_id BIGINT, watched_date BIGINT, status_code INT, failures BIGINT,
     failing_since TIMESTAMP""",
     key=COPY,
+    bucket_by="household_id",
 )
 
 
 class RequestMetricsStream(StreamJob):
     """Keeps ``hourly``: requests, errors and the latency histogram per UTC hour and method.
 
-    By default a request counts however late it lands, so Spark remembers every request id.
-    ``max_lateness``, such as "2 days", bounds that state and drops what lands even later.
+    A request counts however late it lands, so Spark remembers every request id.
     """
 
     output_mode = "update"
 
-    def __init__(self, store: Store, max_lateness: str | None = None):
+    def __init__(self, store: Store):
         super().__init__(store)
-        self._max_lateness = max_lateness
         self.hourly = store.keyed(HOURLY_REQUESTS)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
@@ -54,8 +54,6 @@ class RequestMetricsStream(StreamJob):
         requests = self.inputs.stream("request_log", files_per_batch).select(
             "request_id", "ts", "http_method", "error_kind", seconds
         )
-        if self._max_lateness:
-            requests = requests.withWatermark("ts", self._max_lateness)
         return (
             requests.dropDuplicates(["request_id", "ts"])
             .groupBy(F.window("ts", "1 hour"), "http_method")
@@ -88,7 +86,7 @@ class FailedWritesStream(StreamJob):
         return deliveries.select(*COPY, "delivery_id", "sent_at", "watched_date", "status_code")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        kept = with_key_in(self.attempts.read(before=step), batch, COPY)
+        kept = materialize(with_key_in(self.attempts.read(before=step, of=batch), batch, COPY))
         attempts = kept.unionByName(batch)
         last = F.max(attempt_order()).alias("last")
         successes = attempts.where(succeeded()).groupBy(*COPY).agg(last)
@@ -109,7 +107,7 @@ class FailedWritesStream(StreamJob):
             )
             .select(*COPY, "latest.*", "failures", "failing_since")
         )
-        were_failing = with_key_in(self.failing.read(before=step), batch, COPY)
+        were_failing = with_key_in(self.failing.read(before=step, of=batch), batch, COPY)
         side_by_side(
             self.spark,
             lambda: self.attempts.merge(step, recent, deletes=kept),

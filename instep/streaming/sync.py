@@ -27,6 +27,10 @@ class SyncStream(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         self.sync.run_landed(batch)
 
+    def failures(self) -> DataFrame:
+        """The scopes that failed since this start."""
+        return self.sync.failures()
+
     def scope_totals(self) -> DataFrame:
         """For each scope fetched so far: its cycles, updates, current copies and cursor."""
         copies = self.store.library.read().groupBy(*SCOPE).agg(F.count("*").alias("copies"))

@@ -18,7 +18,8 @@ class Servers:
     """Lists ``movies`` per server, takes writes to them, and records every request.
 
     A server named in ``down`` raises, and so does any request whose path holds a ``broken`` text.
-    The first request to the server ``kills_first_caller`` ends the worker process that made it.
+    The first request to the server ``kills_first_caller`` ends the worker process that made it,
+    and a write whose body holds ``stops_at`` stops the whole job before it is sent.
     """
 
     folder: Path
@@ -26,6 +27,7 @@ class Servers:
     down: tuple[str, ...] = ()
     broken: tuple[str, ...] = ()
     kills_first_caller: str | None = None
+    stops_at: str | None = None
 
     def requests(self, http_method: str) -> list[dict]:
         """The requests so far, oldest first, each with its query parameters and its task."""
@@ -45,6 +47,8 @@ class Servers:
         ]
 
     def __call__(self, request: Request) -> Response:
+        if self.stops_at and self.stops_at in (request.body or ""):
+            raise KeyboardInterrupt("stopped by the operator")
         query = dict(parse_qsl(urlsplit(request.url_path or "").query))
         record = request._asdict() | {"query": query, "task": TaskContext.get().taskAttemptId()}
         path = self.folder / f"{time.time_ns()}-{uuid.uuid4().hex}.request"
@@ -87,3 +91,27 @@ class OneAtATime:
         time.sleep(0.01)
         busy.unlink()
         return Response(200 if time.monotonic() < deadline else 504)
+
+
+@dataclass
+class BusyServer:
+    """Answers with the task's number; the server "busy" only once ``others`` have been served."""
+
+    folder: Path
+    others: int
+    in_flight: set[str] = field(default_factory=set)
+
+    def __call__(self, request: Request) -> Response:
+        if request.server in self.in_flight:
+            return Response(409)
+        self.in_flight.add(request.server)
+        deadline = time.monotonic() + 60
+        if request.server != "busy":
+            (self.folder / request.server).touch()
+            time.sleep(0.001)
+        elif request.url_path == "/0":
+            while len(os.listdir(self.folder)) < self.others and time.monotonic() < deadline:
+                time.sleep(0.05)
+        self.in_flight.remove(request.server)
+        status = 200 if time.monotonic() < deadline else 504
+        return Response(status, str(TaskContext.get().partitionId()))

@@ -4,7 +4,7 @@ import itertools
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from instep.plans.store import Store
 from instep.queries import sql
-from instep.sinks.state import Log
+from instep.sinks.logs import Part, StepFolders
 from instep.sources.tables import SCHEMAS, InputFolder
 
 _file_numbers = itertools.count(1)
@@ -180,8 +180,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(rows: DataFrame, data_dir: str, name: str) -> None:
-    """The rows equal the result of the statement with that name."""
-    assert_same_rows(rows.toArrow(), run_sql(data_dir, sql.statement(name)))
+    """The rows equal the result of the statement with that name, and there are some."""
+    expected = run_sql(data_dir, sql.statement(name))
+    assert expected.num_rows, "an empty result shows nothing"
+    assert_same_rows(rows.toArrow(), expected)
 
 
 @contextmanager
@@ -213,16 +215,32 @@ class Stop(Exception):
 @contextmanager
 def stopped_before(table: str) -> Iterator[None]:
     """Expect a job to be stopped just as it begins to write a table, leaving a partial folder."""
-    append = Log.append
+    write = StepFolders.write
 
-    def append_or_stop(log: Log, step: int, *rest, **named) -> DataFrame:
-        if Path(log.folder).name in (table, f"{table}_changes"):
-            partial = Path(log.folder, f"{step:09d}-partial")
+    def write_or_stop(folders: StepFolders, step: int, *rest) -> Part:
+        if Path(folders.folder).name in (table, f"{table}_changes"):
+            partial = Path(folders.folder, f"{step:09d}-partial")
             partial.mkdir(parents=True, exist_ok=True)
             (partial / "part-0.parquet").write_text("made-up remains of an interrupted write")
             raise Stop(f"stopped before {table}")
-        return append(log, step, *rest, **named)
+        return write(folders, step, *rest)
 
-    stopping = patch.object(Log, "append", append_or_stop)
+    stopping = patch.object(StepFolders, "write", write_or_stop)
     with stopping, pytest.raises(Exception, match="stopped before"):
         yield
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def per_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+        return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+    before = per_stage()
+    action()
+    return sum(rows for stage, rows in per_stage().items() if stage not in before)

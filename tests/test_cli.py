@@ -3,7 +3,7 @@
 import pytest
 
 from instep.cli import JOBS, main
-from tests.support import call, copy, fetch, item, page, server, values
+from tests.support import at, call, copy, fetch, item, page, server, values
 
 
 def folders(workspace) -> list[str]:
@@ -42,6 +42,24 @@ def test_a_push_exits_with_1_if_a_write_failed(workspace, write_status, exit_cod
     assert main(["push", *folders(workspace), "--dry-run"]) == exit_code
 
 
+@pytest.mark.parametrize("command", ["live-once", "daemon", "stream-sync"])
+def test_a_live_or_streaming_sync_exits_with_1_if_a_fetch_failed(workspace, command):
+    workspace.land(
+        households=[{"household_id": 1, "started_at": at(0)}],
+        media_servers=[server("a")],
+        fetches=[fetch(1)],
+        webhook_calls=[],
+    )
+    assert main([command, *folders(workspace), "--dry-run"]) == 1
+
+
+def test_the_buckets_of_a_state_folder_cannot_change(workspace):
+    command = ["publish-request-log", *folders(workspace)]
+    assert main([*command, "--buckets", "4"]) == main(command) == 0
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        main([*command, "--buckets", "8"])
+
+
 def test_a_stream_drains_its_input_and_its_tables_can_be_saved(workspace, tmp_path):
     assert main(["stream-throttle", *folders(workspace.land(webhook_calls=[call(1, 0)]))]) == 0
     for table in ("trigger_decisions", "cooldowns"):

@@ -40,12 +40,33 @@ def test_a_refusal_is_an_answer():
     assert HttpClient(lambda *_: "FAKE", open_url=refuse)(WRITE) == Response(401)
 
 
-@pytest.mark.parametrize("fault", [{}, {"url": "file:///etc"}, {"url": None}, {"url_path": None}])
-def test_any_other_trouble_is_no_answer_and_leaks_no_key(fault, caplog):
+@pytest.mark.parametrize(
+    ("fault", "error_kind"),
+    [
+        ({}, "send_request_failed"),
+        ({"url": "file:///etc"}, "invalid_url"),
+        ({"url": None}, "invalid_url"),
+        ({"url_path": None}, "request_error"),
+        ({"body": None}, "request_error"),
+    ],
+)
+def test_any_other_trouble_is_no_answer_and_leaks_no_key(fault, error_kind, caplog):
+    sent = []
+
     def time_out(request, timeout):
-        assert not fault
+        sent.append(request)
         raise TimeoutError(request.full_url)
 
-    client = HttpClient(lambda *_: "FAKE", open_url=time_out)
-    assert ask(client, WRITE._replace(**fault)).status_code is None
-    assert ("ValueError" if fault else "TimeoutError") in caplog.text and "FAKE" not in caplog.text
+    attempt = ask(HttpClient(lambda *_: "FAKE", open_url=time_out), WRITE._replace(**fault))
+    assert (attempt.status_code, attempt.error_kind) == (None, error_kind)
+    assert len(sent) == (0 if fault else 1)
+    assert error_kind in caplog.text and "FAKE" not in caplog.text
+
+
+def test_an_answer_that_breaks_off_is_no_success():
+    class CutOff(Answer):
+        def read(self):
+            raise ConnectionResetError
+
+    attempt = ask(HttpClient(lambda *_: "FAKE", open_url=lambda *_: CutOff()), WRITE)
+    assert (attempt.status_code, attempt.error_kind) == (None, "read_data")

@@ -63,7 +63,8 @@ def test_only_a_page_that_crosses_the_cursor_is_filtered(spark):
 
 def fetch_live(spark, client, fetches, configured, **options):
     accounts = resolve_accounts(frame(spark, "media_servers", configured))
-    return Scan(*fetch_pages(frame(spark, "fetches", fetches), accounts, client, **options))
+    fetched = fetch_pages(frame(spark, "fetches", fetches), accounts, client, **options)
+    return Scan(fetched.fetches, fetched.pages)
 
 
 def offsets_asked(client) -> list[int]:
@@ -110,9 +111,22 @@ def test_a_live_failure_fails_only_its_own_fetch(spark, tmp_path):
 def test_users_are_looked_up_on_the_live_servers(spark, tmp_path):
     configured = [server("a"), server("b", user_name="lee"), server("c")]
     client = Servers(tmp_path, down=("c",))
-    found = look_up_accounts(frame(spark, "media_servers", configured), client)
+    found, requests = look_up_accounts(frame(spark, "media_servers", configured), client)
     assert values(found, "server", "outcome", "user_id") == [
         ("a", "ok", "live-a"),
         ("b", "not_found", None),
         ("c", "bad_list", None),
     ]
+    assert values(requests, "server", "error_kind") == [
+        *[("a", None), ("b", None), ("b", None)],
+        *[("c", "send_request_failed")] * 2,
+    ]
+
+
+def test_a_user_list_cannot_close_or_reopen_its_envelope(spark):
+    # Made-up texts that aren't JSON, though each begins with a sound list.
+    users = '[{"Name":"kim","Id":"1"}]'
+    endings = ['],"x":[', "]} junk", f",{users}", f'],"values":[{users},{users}', ""]
+    servers = [server(str(n), users_json=users + ending) for n, ending in enumerate(endings)]
+    outcomes = values(resolve_accounts(frame(spark, "media_servers", servers)), "server", "outcome")
+    assert [outcome for _, outcome in outcomes] == ["bad_list"] * 4 + ["ok"]

@@ -7,7 +7,8 @@ import pytest
 from instep.client import dry_run
 from instep.plans import delivery as deliver
 from instep.plans import ingest, publish
-from tests.servers import OneAtATime, Servers
+from instep.sinks.servers import send_requests
+from tests.servers import BusyServer, OneAtATime, Servers
 from tests.support import (
     at,
     copy,
@@ -18,6 +19,7 @@ from tests.support import (
     report,
     request,
     server,
+    settings,
     stopped_before,
     values,
 )
@@ -75,6 +77,25 @@ def test_an_empty_full_fetch_prunes_what_was_seen_before_it(workspace):
     assert library(workspace, "server", "last_seen") == [("a", 1000), ("a", 1001), ("b", 0)]
 
 
+def test_a_page_that_only_begins_as_json_prunes_nothing(workspace):
+    # Made-up bodies that try to pass for an empty page.
+    bodies = [
+        '{}],"x":[',
+        '{"Items":[]}],"closed":true} junk',
+        "{},{}]} junk",
+        '{}],"values":[{},{}',
+        '{"_seal":"0"},{"_seal":"0"}]}',
+    ]
+    workspace.land(
+        stored_copies=[copy(str(n)) for n in range(len(bodies))],
+        fetches=[fetch(n, str(n)) for n in range(len(bodies))],
+        item_pages=[page(n, [], body=body) for n, body in enumerate(bodies)],
+    )
+    assert ingest.ingest_fetches(workspace.store()).count() == len(bodies)
+    failed = workspace.store().keyed(ingest.FAILED_FETCHES).read()
+    assert values(failed, "failure") == ["corrupt_page"] * len(bodies)
+
+
 def test_retired_servers_leave_the_library_and_the_cursors(workspace):
     workspace.land(
         media_servers=[server("a"), server("b")],
@@ -111,6 +132,8 @@ def test_a_push_goes_on_after_failures_and_sends_each_update_once(backlog, tmp_p
         deliver.push_pending(backlog.store(), client, at(5000))
     with pytest.raises(RuntimeError, match="push was interrupted"):
         ingest.purge_retired_servers(backlog.store())
+    with pytest.raises(RuntimeError, match="push was interrupted"):
+        deliver.mark_unplayed_as_played(backlog.store(), client)
     outcomes = deliver.push_pending(backlog.store(), client, at(5000))
     assert values(outcomes.groupBy("server", "outcome").count(), "server", "outcome", "count") == [
         *[("good", "sent", 20), ("patchy", "failed", 1), ("patchy", "sent", 19)],
@@ -132,6 +155,24 @@ def test_servers_are_served_in_parallel_but_each_one_request_at_a_time(backlog,
     assert values(outcomes, "status_code") == [200] * 40
 
 
+def test_short_queues_finish_while_a_long_one_waits(spark, tmp_path):
+    requests = spark.range(12_600).selectExpr(
+        "id",
+        "1L AS household_id",
+        "if(id < 12000, 'busy', concat('quiet', id % 200)) AS server",
+        "'https://a.example' AS url",
+        "'POST' AS http_method",
+        "concat('/', id) AS url_path",
+        "204 AS write_status",
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        sent = send_requests(requests, BusyServer(tmp_path, others=200), ["id"]).collect()
+    assert [row.status_code for row in sent] == [200] * 12_600
+    busy = [row for row in sent if row.server == "busy"]
+    assert busy == sorted(busy, key=lambda row: row.asked_at) == sorted(busy)
+    assert {row.server for row in sent if row.body == busy[0].body} == {"busy"}
+
+
 def test_more_connections_spread_one_server_over_tasks(backlog, tmp_path):
     client = Servers(tmp_path)
     outcomes = deliver.mark_unplayed_as_played(backlog.store(), client, connections=8)

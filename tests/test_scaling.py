@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they hold at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,9 +63,19 @@ def test_json_is_parsed_once_however_it_is_filtered(spark, sample_data):
     assert final_plan(found).count("from_json") == 1
 
 
-def test_ids_are_broadcast_only_while_they_are_few(spark, monkeypatch):
-    rows, wanted = spark.range(10), spark.range(2, 8, 2)
-    assert values(grouping.prefilter(rows, wanted, "id"), "id") == [2, 4, 6]
-    monkeypatch.setattr(grouping, "MAX_BROADCAST_IDS", 2)
-    loosely = grouping.prefilter(rows, wanted, "id")
-    assert values(loosely, "id") == [2, 3, 4, 5, 6] and "Broadcast" not in final_plan(loosely)
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_selecting_by_id_is_exact_with_or_without_a_broadcast(spark, broadcast_bytes):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found = grouping.with_id_in(spark.range(10), spark.range(2, 8, 2), "id")
+        assert values(found, "id") == [2, 4, 6]
+        assert ("Broadcast" in final_plan(found)) == (broadcast_bytes > 0)
+
+
+def test_the_pairs_of_one_key_are_spread_over_tasks(spark):
+    left = spark.range(300).selectExpr("greatest(id - 199, 0) AS key", "id")
+    right = spark.range(150).selectExpr("greatest(id - 99, 0) AS key", "id AS other_id")
+    with settings(spark, like_a_cluster(8)):
+        joined = grouping.spread_join(left, right, ["key"], pairs_per_part=500)
+        found = values(joined.withColumn("task", F.spark_partition_id()), "id", "other_id", "task")
+    assert [row[:2] for row in found] == values(left.join(right, "key"), "id", "other_id")
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3

@@ -8,7 +8,8 @@ import pytest
 
 from instep.files import materialize, scratch_folder, scratch_scope
 from instep.session import side_by_side
-from instep.sinks.state import KeyedTable, Log, NumberedLog, Table
+from instep.sinks.logs import Log, NumberedLog, Table, finished_parts
+from instep.sinks.state import KeyedTable
 from tests.support import stopped_before, values
 
 NOTES = Table("notes", "id BIGINT, kind STRING", key=["id"])
@@ -18,6 +19,10 @@ def notes(spark, **kinds):
     return spark.createDataFrame([(number, kind) for kind, number in kinds.items()], NOTES.schema)
 
 
+def snapshot_steps(spark, state_dir) -> list[int]:
+    return [part.last for part in finished_parts(spark, f"{state_dir}/notes")]
+
+
 def test_a_step_is_written_once_and_a_partial_write_is_ignored(spark, tmp_path):
     Log(spark, tmp_path, NOTES).append(0, notes(spark, first=1))
     with stopped_before("notes"):
@@ -57,7 +62,44 @@ def test_merges_write_only_changes_until_they_are_folded(spark, tmp_path):
         ["d", "e"],
         ["d", "e", "f"],
     ]
-    assert Log(spark, tmp_path, NOTES).steps == [0, 3]
+    assert snapshot_steps(spark, tmp_path) == [0, 3]
+
+
+def test_old_steps_are_folded_without_losing_or_repeating_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Log, "fan_in", 2)
+    for steps in (range(3), range(3, 14)):
+        log = NumberedLog(spark, tmp_path, NOTES, "id")
+        for step in steps:
+            log.append(step, spark.sql(f"SELECT {step}L AS id, 'note' AS kind"))
+    for log in (log, NumberedLog(spark, tmp_path, NOTES, "id")):
+        assert [part.folds for part in log.parts] == [2, 1, 1, 1, 0, 0, 0, 0]
+        assert values(log.read(), "id") == list(range(14))
+        assert values(log.read(since=1, before=5), "id") == [1, 2, 3, 4]
+        assert values(log.append(2, lambda: pytest.fail("a step was built again")), "id") == [2]
+        assert values(log.unseen(spark.range(4), before=2), "id") == [2, 3]
+        assert log.highest_id() == 13
+    assert list(tmp_path.glob("notes/000000002-*")) and not list(tmp_path.glob("notes/000000003-*"))
+
+
+def test_empty_or_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    large = spark.range(50_000).selectExpr("id", "md5(string(id)) AS kind")
+    table = KeyedTable(spark, tmp_path, NOTES, large, max_change_sets=1)
+    table.merge(0, large.limit(0))
+    assert not list(tmp_path.rglob("*.parquet"))
+    for step in range(1, 5):
+        table.merge(step, large.limit(1), deletes=spark.range(step, step + 1))
+    files = set(tmp_path.rglob("*.parquet"))
+    table.merge(5, large.limit(0))
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert snapshot_steps(spark, tmp_path) == [1] and table.read().count() == 50_000 - 4
+
+
+def test_a_step_from_before_the_last_is_refused(spark, tmp_path):
+    log, table = Log(spark, tmp_path / "log", NOTES), KeyedTable(spark, tmp_path, NOTES)
+    for write in (log.append, table.merge):
+        write(5, notes(spark, new=1))
+        with pytest.raises(RuntimeError, match="already past step 0"):
+            write(0, notes(spark, lost=2))
 
 
 def test_only_the_old_snapshots_of_the_same_run_are_removed(spark, tmp_path):
@@ -65,7 +107,7 @@ def test_only_the_old_snapshots_of_the_same_run_are_removed(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, NOTES)
     for step in range(1, 5):
         table.replace(step, notes(spark, this_run=step))
-    assert Log(spark, tmp_path, NOTES).steps == [0, 3, 4]
+    assert snapshot_steps(spark, tmp_path) == [0, 3, 4]
 
 
 def test_a_partitioned_table_keeps_empty_text_and_can_become_empty(spark, tmp_path):

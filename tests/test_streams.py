@@ -1,5 +1,7 @@
 """Streams fed in several batches, with a restart and a stop in mid-batch, equal their SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from instep.client import dry_run
@@ -7,9 +9,25 @@ from instep.model import SCOPE
 from instep.streaming.assembly import PageAssemblyStream
 from instep.streaming.library import PendingUpdatesStream
 from instep.streaming.monitoring import FailedWritesStream, RequestMetricsStream
+from instep.streaming.outbox import OutboxDeliveryStream, TriggeredSyncStream
 from instep.streaming.sync import SyncStream
-from instep.streaming.triggers import BurstStream, ThrottleStream, TriggeredSyncStream
-from tests.support import assert_matches_sql, at, call, request, stopped_before, values
+from instep.streaming.triggers import BurstStream, ThrottleStream
+from tests.servers import Servers
+from tests.support import (
+    assert_matches_sql,
+    at,
+    call,
+    copy,
+    fetch,
+    item,
+    page,
+    report,
+    request,
+    rows_read_by,
+    server,
+    stopped_before,
+    values,
+)
 
 
 def thirds(rows: list[dict], repeats: int = 20) -> list[list[dict]]:
@@ -107,11 +125,11 @@ def test_request_metrics(workspace, awkward, feed):
     assert_matches_sql(job.hourly.read(), workspace.data_dir, "stream_request_metrics")
 
 
-def test_a_limit_on_lateness_drops_what_lands_after_it(workspace):
-    for number, hour in enumerate([0, 10, 11, 0]):
+def test_a_request_counts_in_its_own_hour_however_late_it_lands(workspace):
+    for number, hour in enumerate([0, 1000, 1001, 0]):
         workspace.land(request_log=[request(number, hour * 3600 + 1)])
-    job = RequestMetricsStream(workspace.store(), max_lateness="2 hours").drain(files_per_batch=1)
-    assert values(job.hourly.read(), "requests") == [1, 1, 1]
+    hourly = RequestMetricsStream(workspace.store()).drain(files_per_batch=1).hourly.read()
+    assert [count for _, count in values(hourly, "hour_start", "requests")] == [2, 1, 1]
 
 
 def test_failed_writes(workspace, awkward, feed):
@@ -129,3 +147,63 @@ def test_a_job_can_keep_running(workspace):
     finally:
         running.stop()
     assert values(job.decisions.read(), "call_id", "accepted") == [(1, True), (2, False)]
+
+
+def test_outbox_delivery(workspace, awkward, feed, tmp_path):
+    client, calls = Servers(tmp_path), calls_in_order(awkward)
+    job = feed(lambda store: OutboxDeliveryStream(store, client), "audit_log", webhook_calls=calls)
+    assert_matches_sql(job.last_deliveries(), workspace.data_dir, "stream_deliver_outbox")
+    outcomes = values(job.outcomes.read(), "outcome")
+    assert len(client.requests("POST")) == len(outcomes) - outcomes.count("no_user")
+    assert job.store.audit.read().count() == outcomes.count("sent")
+
+
+def test_a_write_is_repeated_only_if_it_failed_or_its_copy_was_reported_since(workspace, tmp_path):
+    workspace.land(
+        media_servers=[server("quiet"), server("refusing", write_status=500), server("reporting")],
+        stored_copies=[copy("source", 100), *map(copy, ("quiet", "refusing", "reporting"))],
+        item_feed=[report(1, "reporting")],
+        webhook_calls=[call(1, 1000)],
+    ).land(webhook_calls=[call(2, 3000)])
+    client = Servers(tmp_path)
+    job = OutboxDeliveryStream(workspace.store(), client).drain(files_per_batch=1)
+    written = sorted(request["server"] for request in client.requests("POST"))
+    assert written == ["quiet", "refusing", "refusing", "reporting", "reporting"]
+    assert values(job.last_deliveries(), "server", "call_id", "outcome") == [
+        *[("quiet", 2, "sent"), ("refusing", 2, "failed")],
+        ("reporting", 2, "sent"),
+    ]
+    assert values(job.failures(), "call_id") == [1, 2]
+    assert job.waiting.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [PendingUpdatesStream, TriggeredSyncStream, lambda store: SyncStream(store, dry_run)],
+    ids=["pending", "triggered", "sync"],
+)
+def test_a_batch_for_two_households_reads_a_small_part_of_the_library(workspace, make_job):
+    def land_news_of(*households: int) -> None:
+        workspace.land(
+            item_feed=[report(n, played=500, household_id=n) for n in households],
+            webhook_calls=[call(n, 9000, household_id=n) for n in households],
+            fetches=[fetch(n, household_id=n, since=1) for n in households],
+            item_pages=[page(n, [item(played=500)]) for n in households],
+        )
+
+    library = [copy(name, household_id=n) for n in range(4000) for name in "abcde"]
+    workspace.land(stored_copies=library, media_servers=[])
+    land_news_of(5)
+    job = make_job(workspace.store()).drain()
+    land_news_of(0, 3999)
+    assert 0 < rows_read_by(workspace.spark, job.drain) < len(library) / 6
+
+
+def test_a_state_folder_is_refused_to_another_stream_and_without_its_checkpoint(workspace):
+    workspace.land(webhook_calls=[call(1, 0)])
+    ThrottleStream(workspace.store()).drain()
+    with pytest.raises(RuntimeError, match="belongs to another stream"):
+        BurstStream(workspace.store()).drain()
+    Path(workspace.state_dir, "checkpoint").rename(Path(workspace.state_dir, "mislaid"))
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        ThrottleStream(workspace.store()).drain()
