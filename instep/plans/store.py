@@ -20,7 +20,7 @@ from instep.sources.tables import SCHEMAS, InputFolder
 LIBRARY = Table(
     "library", SCHEMAS["stored_copies"], COPY, partition_by=["item_type"], bucket_by="household_id"
 )
-CURSORS = Table("cursors", SCHEMAS["sync_cursors"], SCOPE, bucket_by="household_id")
+CURSORS = Table("cursors", SCHEMAS["sync_cursors"], SCOPE)
 AUDIT_LOG = Table("audit_log", SCHEMAS["audit_log"])
 REQUEST_LOG = Table("request_log", SCHEMAS["request_log"])
 OPERATION_LOG = Table("operation_log", SCHEMAS["operation_log"])
@@ -38,6 +38,8 @@ class Store:
 
     def __init__(self, inputs: InputFolder, state_dir: str, buckets: int | None = None):
         self.inputs, self.state_dir, self.spark = inputs, state_dir, inputs.spark
+        if not self.fixed("buckets") and names_in(self.spark, state_dir):
+            raise ValueError(f"{state_dir} is neither empty nor a state folder with buckets")
         self._buckets = int(self.fix("buckets", str(buckets or DEFAULT_BUCKETS)))
         if buckets not in (None, self._buckets):
             raise ValueError(f"{state_dir} has {self._buckets} buckets")

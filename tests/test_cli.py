@@ -58,6 +58,9 @@ def test_the_buckets_of_a_state_folder_cannot_change(workspace):
     assert main([*command, "--buckets", "4"]) == main(command) == 0
     with pytest.raises(ValueError, match="has 4 buckets"):
         main([*command, "--buckets", "8"])
+    foreign = workspace.land(request_log=[]).data_dir
+    with pytest.raises(ValueError, match="neither empty nor a state folder"):
+        main([*command, "--state", foreign])
 
 
 def test_a_stream_drains_its_input_and_its_tables_can_be_saved(workspace, tmp_path):
