@@ -36,7 +36,7 @@ from instep.llm.frames import (
     stored_result,
 )
 from instep.scaling.components import component_roots
-from instep.scaling.grouping import skew_join
+from instep.scaling.grouping import skew_join, stack
 
 SEED = 42
 
@@ -80,19 +80,22 @@ def _variants(fingerprints: DataFrame, flips: int) -> DataFrame:
     )
 
 
-def near_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def near_fingerprints(fingerprints: DataFrame, max_distance: int, passes: int = 4) -> DataFrame:
     """Each pair ``high`` > ``low`` of ``fingerprint`` values that differ in few enough bits.
 
     An odd distance 2h + 1 has no middle, so one side flips h + 1 bits. One of the two fingerprints
     has at least h + 1 of the differing bits set; flipping only set bits therefore loses no pair,
     and saves most of those variants.
+
+    The variants take more room than the texts did. So they meet in several ``passes``, by their
+    remainder, and each pass frees its shuffle before the next. The result doesn't depend on that.
     """
-    if not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
+    if not 0 <= max_distance <= MAX_DISTANCE or passes < 1:
+        raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, and passes at least 1")
     half, odd = divmod(max_distance, 2)
     # These few bytes grow several hundred times, so their size mustn't decide the task count.
     tasks = shuffle_partitions(fingerprints.sparkSession)
-    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks)
+    distinct = stored(fingerprints.select("fingerprint").distinct()).repartition(tasks)
     own, other, mask = F.col("fingerprint"), F.col("other"), F.col("mask")
     near = _variants(distinct, half).select("variant", own.alias("other"))
     far = _variants(distinct, half + odd).where(
@@ -101,13 +104,19 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     distance = F.bit_count(own.bitwiseXOR(other))
     went_further = F.bit_count(own.bitwiseXOR(F.col("variant"))) > half
     is_link = F.when(went_further, distance == max_distance).otherwise(own > other)
-    return (
-        far.drop("mask")
-        .join(near.hint("shuffle_hash"), "variant")
-        .where(is_link & (distance <= max_distance))
-        .select(F.greatest(own, other).alias("high"), F.least(own, other).alias("low"))
-        .distinct()
-    )
+
+    def links(remainder: int) -> DataFrame:
+        in_pass = F.pmod("variant", F.lit(passes)) == remainder
+        return (
+            far.where(in_pass)
+            .drop("mask")
+            .join(near.where(in_pass).hint("shuffle_hash"), "variant")
+            .where(is_link & (distance <= max_distance))
+            .select(F.greatest(own, other).alias("high"), F.least(own, other).alias("low"))
+            .distinct()
+        )
+
+    return stack(stored(links(remainder)) for remainder in range(passes)).distinct()
 
 
 def _components(
