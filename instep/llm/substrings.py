@@ -4,7 +4,8 @@ One suffix array of a whole corpus fits no task. But equal windows have equal an
 (``instep.llm.anchors``), so it is enough to sort the suffixes around each anchor:
 
 1. A window with a short anchor that occurs only once is unique. That clears most of the text.
-2. The other windows are cut into fragments around long anchors, and equal fragments are counted.
+2. Equal stretches of the other windows are counted. Each distinct one is cut into fragments around
+   long anchors, and equal fragments are counted in turn.
 3. The distinct fragments of an anchor meet in a suffix array, where equal windows are neighbours.
 
 The steps report the windows that are *unique*. A passage with millions of copies therefore shrinks
@@ -55,26 +56,42 @@ def _window_counts(texts: pa.Array, window: int) -> np.ndarray:
     return np.maximum(byte_lengths(texts) - window + 1, 0)
 
 
-def _placed(batch: pa.RecordBatch, fragments: Fragments, **columns: pa.Array) -> pa.RecordBatch:
-    key = {name: batch[name].take(fragments.row) for name in KEY}
-    return pa.record_batch(key | {"run": fragments.start * _RUN + fragments.windows} | columns)
+def _fragments(texts: pa.Array, window: int, anchor_bytes: int) -> Iterator[Fragments]:
+    runs = [(row, 0, count) for row, count in enumerate(_window_counts(texts, window).tolist())]
+    return cut_fragments(texts.to_pylist(), runs, window, anchor_bytes)
+
+
+def _placed(
+    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, windows: np.ndarray, **columns
+) -> pa.RecordBatch:
+    key = {name: batch[name].take(rows) for name in KEY}
+    return pa.record_batch(key | {"run": starts * _RUN + windows} | columns)
 
 
 def _short_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     size = round(window * _SHORT_ANCHOR)
     for batch in batches:
-        counts = _window_counts(batch["bytes"], window).tolist()
-        runs = [(row, 0, count) for row, count in enumerate(counts)]
-        for fragments in cut_fragments(batch["bytes"].to_pylist(), runs, window, size):
-            yield _placed(batch, fragments, anchor=fragments.anchor_hashes(size))
+        for cut in _fragments(batch["bytes"], window, size):
+            yield _placed(batch, cut.row, cut.start, cut.windows, anchor=cut.anchor_hashes(size))
+
+
+def _open_stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The ``bytes`` of each run of windows that lies between a text's cleared ``runs``."""
+    for batch in batches:
+        if runs := _other_windows(batch["runs"], _window_counts(batch["bytes"], window)):
+            texts = batch["bytes"].to_pylist()
+            stretches = [texts[row][start : end + window - 1] for row, start, end in runs]
+            rows, starts, ends = np.array(runs).T
+            placed = _placed(batch, rows, starts, ends - starts)
+            yield placed.append_column("bytes", pa.array(stretches, pa.binary()))
 
 
 def _long_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each fragment as its anchor's 128-bit digest and its other bytes, ``lead`` of them before."""
     size = round(window * _LONG_ANCHOR)
     for batch in batches:
-        runs = _other_windows(batch["runs"], _window_counts(batch["bytes"], window))
-        for cut in cut_fragments(batch["bytes"].to_pylist(), runs, window, size):
+        stretch_starts = batch["run"].to_numpy() // _RUN
+        for cut in _fragments(batch["bytes"], window, size):
             data, anchors = cut.data, cut.anchor.tolist()
             ends = cut.first + cut.windows + window - 1
             bounds = zip(cut.first.tolist(), anchors, ends.tolist())
@@ -82,7 +99,10 @@ def _long_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
             digests = [xxh3_128_digest(data[at : at + size]) for at in anchors]
             yield _placed(
                 batch,
-                cut,
+                cut.row,
+                stretch_starts[cut.row] + cut.start,
+                cut.windows,
+                copies=batch["copies"].take(cut.row),
                 anchor=pa.array(digests, pa.binary()),
                 lead=pa.array(cut.anchor - cut.first, pa.int32()),
                 flanks=pa.array(flanks, pa.binary()),
@@ -170,18 +190,26 @@ def _per_text(runs: DataFrame) -> DataFrame:
     return runs.groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
 
 
+def _distinct_fragments(texts: DataFrame, cleared: DataFrame, window: int) -> DataFrame:
+    stretches = texts.join(cleared, KEY, "left").mapInArrow(
+        partial(_open_stretches, window=window), f"{_PLACE_FIELDS}, bytes BINARY"
+    )
+    fragments = stored(_counted(stretches, F.lit(1), "bytes")).mapInArrow(
+        partial(_long_anchors, window=window),
+        f"{_PLACE_FIELDS}, copies BIGINT, anchor BINARY, lead INT, flanks BINARY",
+    )
+    return _counted(fragments, F.col("copies"), "anchor", "lead", "flanks")
+
+
 def _unique_windows(texts: DataFrame, window: int, max_fragments: int) -> DataFrame:
     """The ``runs`` of windows that occur nowhere else, for each text that has any."""
     short = texts.mapInArrow(
         partial(_short_anchors, window=window), f"{_PLACE_FIELDS}, anchor BIGINT"
     )
     cleared = stored(_per_text(_counted(short, F.lit(1), "anchor").where(F.col("copies") == 1)))
-
-    long = texts.join(cleared, KEY, "left").mapInArrow(
-        partial(_long_anchors, window=window),
-        f"{_PLACE_FIELDS}, anchor BINARY, lead INT, flanks BINARY",
+    fragments = stored_result(
+        texts.sparkSession, partial(_distinct_fragments, texts, cleared, window)
     )
-    fragments = stored(_counted(long, F.lit(1), "anchor", "lead", "flanks"))
 
     width = window - round(window * _LONG_ANCHOR) + 1
     proven = (
