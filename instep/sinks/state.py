@@ -127,8 +127,8 @@ class KeyedTable:
         """
         before = self.next_step if before is None else before
         snapshot = self._snapshots.last_before(before)
-        has_changes = bool(self._changes.after(snapshot, before))
-        is_empty = snapshot is None and self._initial is None and not has_changes
+        change_sets = self._changes.after(snapshot, before)
+        is_empty = snapshot is None and self._initial is None and not change_sets
         buckets, narrowed = self._narrowing(None if is_empty else of)
         if snapshot:
             rows = narrowed(self._snapshots.read(snapshot, buckets))
@@ -136,11 +136,13 @@ class KeyedTable:
             rows = no_rows(self._spark, self._table.schema)
         else:
             rows = narrowed(self._initial)
-        if not has_changes:
+        if not change_sets:
             return rows
         changes = narrowed(self._changes.read_after(snapshot, before))
-        final = last_per_key(changes, self._key, [STEP]).where(~F.col("_deleted"))
-        return stack([rows.join(changes, self._key, "left_anti"), final]).select(*rows.columns)
+        of_one_step = change_sets[0].first == change_sets[-1].last
+        final = changes if of_one_step else last_per_key(changes, self._key, [STEP])
+        untouched = rows.join(changes, self._key, "left_anti")
+        return stack([untouched, final.where(~F.col("_deleted"))]).select(*rows.columns)
 
     def _narrowing(self, of: DataFrame | None) -> tuple[list[int] | None, Callable]:
         """The buckets that hold the ids of ``of``, and the step that keeps just those ids' rows."""

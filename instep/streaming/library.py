@@ -53,18 +53,28 @@ class ReportedLibrary:
         unreported = {"received_at": nothing.cast("timestamp"), "arrival_id": nothing.cast("long")}
         self.table = store.keyed(REPORTED_LIBRARY, store.library.read().withColumns(unreported))
 
-    def merge(self, step: int, reports: DataFrame, households: DataFrame) -> Merged:
-        """Merge accepted reports of some ``households``, whose copies alone are read, once."""
+    def merge(self, step: int, reports: DataFrame, households: DataFrame) -> None:
+        """Merge accepted reports of some ``households``, whose copies alone are read."""
+        news = _newer_than(self.table.read(before=step, of=households), reports)
+        self.table.merge(step, last_per_key(news, COPY, REPORT_ORDER))
+
+    def merge_for_planning(self, step: int, reports: DataFrame, households: DataFrame) -> Merged:
+        """``merge``, and return those copies, so that planning needn't read the table again."""
         before = materialize(self.table.read(before=step, of=households))
-        place = F.struct(*REPORT_ORDER)
-        held = before.dropna(subset="arrival_id").select(*COPY, place.alias("held"))
-        is_news = F.col("held").isNull() | (place > F.col("held"))
-        news = skew_join(reports, held, COPY, "left").where(is_news).drop("held")
+        news = _newer_than(before, reports)
         arrivals = materialize(last_per_key(news, COPY, REPORT_ORDER))
         self.table.merge(step, arrivals)
         return Merged(before, news, stack([before.join(arrivals, COPY, "left_anti"), arrivals]))
 
 
+def _newer_than(library: DataFrame, reports: DataFrame) -> DataFrame:
+    """The reports that were received after the one that their copy holds."""
+    place = F.struct(*REPORT_ORDER)
+    held = library.where(F.isnotnull("arrival_id")).select(*COPY, place.alias("held"))
+    is_news = F.col("held").isNull() | (place > F.col("held"))
+    return skew_join(reports, held, COPY, "left").where(is_news).drop("held")
+
+
 class LibraryStream(StreamJob):
     """Keeps ``library`` current from the item feed, and lists the ``rejected`` reports."""
 
@@ -77,15 +87,14 @@ class LibraryStream(StreamJob):
         return normalize_reports(self.inputs.stream("item_feed", files_per_batch))
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        self._merge(batch, step)
-
-    def _merge(self, reports: DataFrame, step: int) -> Merged:
-        merged, _ = side_by_side(
+        side_by_side(
             self.spark,
-            lambda: self.library.merge(step, accepted_reports(reports), households=reports),
-            lambda: self.rejected.merge(step, rejected_reports(reports)),
+            lambda: self._merge(batch, step),
+            lambda: self.rejected.merge(step, rejected_reports(batch)),
         )
-        return merged
+
+    def _merge(self, batch: DataFrame, step: int) -> None:
+        self.library.merge(step, accepted_reports(batch), households=batch)
 
 
 class PendingUpdatesStream(LibraryStream):
@@ -95,8 +104,9 @@ class PendingUpdatesStream(LibraryStream):
         super().__init__(store)
         self.pending = store.keyed(PENDING_UPDATES, plan_updates(store.library.read()))
 
-    def apply(self, batch: DataFrame, step: int) -> None:
-        before, reports, after = self._merge(batch, step)
+    def _merge(self, batch: DataFrame, step: int) -> None:
+        accepted = accepted_reports(batch)
+        before, reports, after = self.library.merge_for_planning(step, accepted, households=batch)
         if self.pending.has_snapshot(before=step):
             affected = copies_of(after, touched_titles(before, reports))
             self.pending.merge(step, plan_updates(affected), deletes=affected)

@@ -77,7 +77,7 @@ class TriggeredSyncStream(ThrottleStream):
         due, early = reports.where(is_due), reports.where(~is_due & F.isnull("waited"))
         (before, newer, after), _ = side_by_side(
             self.spark,
-            partial(self.library.merge, step, due.drop("ts", "waited"), triggered),
+            partial(self.library.merge_for_planning, step, due.drop("ts", "waited"), triggered),
             partial(self.waiting.merge, step, early.distinct(), deletes=due.where("waited")),
         )
         self._act_on(_Cycles(step, triggered, before, newer, after))
