@@ -11,12 +11,18 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from instep.llm.frames import stored
 
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 2048
+
+# Each wave lets a query go so many times further down its order of blocks.
+_WAVE_GROWTH = 8
+
+# A task holds about so many components of candidates, and as many of queries.
+_TILE_COMPONENTS = 1 << 22
 
 _MAX_SCORE = 2**63 - 1
 _NO_SCORE = -(2**63)
@@ -36,66 +42,84 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """Floats if they hold every sum of products exactly, and otherwise unbounded integers."""
-    largest = [np.abs(side, dtype=float).max() for side in (queries, vectors)]
-    return float if math.prod(largest) * queries.shape[1] < 2**52 else object
+    """The narrowest floats that hold every sum of products exactly, or else unbounded integers."""
+    largest = [np.abs(side, dtype=float).max(initial=1) for side in (queries, vectors)]
+    reach = math.prod(largest) * queries.shape[1]
+    return np.float32 if reach < 2**24 else float if reach < 2**52 else object
 
 
 def _as_scores(sums: np.ndarray) -> np.ndarray:
     return np.clip(sums, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
 
 
-def _neighbourly_order(vectors: np.ndarray, block_size: int) -> np.ndarray:
-    """An order with tight blocks, from halving the rows along their widest dimension."""
-    order, pending = [], [np.arange(len(vectors))]
+def _tight_blocks(vectors: np.ndarray, block_size: int) -> list[np.ndarray]:
+    """The rows of each block, from halving the vectors along their widest dimension."""
+    blocks, pending = [], [np.arange(len(vectors))]
     while pending:
         rows = pending.pop()
         if len(rows) <= block_size:
-            order.append(rows)
+            blocks.append(rows)
             continue
         widest = vectors[rows].var(axis=0).argmax()
         rows = rows[np.argsort(vectors[rows, widest], kind="stable")]
         half = math.ceil(len(rows) / block_size) // 2 * block_size
         pending += [rows[half:], rows[:half]]
-    return np.concatenate(order)
+    return blocks
+
+
+class _Best:
+    """Each query's k best ``scores`` so far with their ``ids``, best first."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self._query_ids, self._k = query_ids, k
+        self.scores, self.ids = np.full((2, len(query_ids), k), _NO_SCORE)
+        self.kth = self.scores[:, -1]
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, sums: np.ndarray) -> None:
+        """Take in the ``sums`` of products of some candidates (rows) and queries (columns)."""
+        top, kth = _as_scores(sums.max(axis=0)), self.kth[queries]
+        gains = (top > kth) | ((top == kth) & (ids.min() < self.ids[queries, -1]))
+        if not gains.any():
+            return
+        queries, scores = queries[gains], _as_scores(sums[:, gains].T)
+        scores[ids == self._query_ids[queries, None]] = _NO_SCORE
+        pooled = np.hstack([self.scores[queries], scores])
+        pooled_ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
+        kept = np.lexsort([pooled_ids, ~pooled])[:, : self._k]
+        self.scores[queries] = np.take_along_axis(pooled, kept, axis=1)
+        self.ids[queries] = np.take_along_axis(pooled_ids, kept, axis=1)
 
 
 class BlockIndex:
     """Vectors in blocks, with the range of each dimension in each block."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int, number_type: type):
-        order = _neighbourly_order(vectors, block_size)
-        blocks = np.pad(order, (0, -len(order) % block_size), "edge").reshape(-1, block_size)
-        self._is_filler = np.arange(blocks.size).reshape(blocks.shape) >= len(order)
-        self._ids, self._forward = ids[blocks], vectors[blocks].astype(number_type)
-        self._highest, self._lowest = self._forward.max(axis=1), self._forward.min(axis=1)
+        blocks = _tight_blocks(vectors, block_size)
+        self._ids = [ids[rows] for rows in blocks]
+        self._forward = [vectors[rows].astype(number_type) for rows in blocks]
+        self._highest = np.stack([block.max(axis=0) for block in self._forward])
+        self._lowest = np.stack([block.min(axis=0) for block in self._forward])
         self.blocks_scored = 0
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's k best scores and their ids, best first, leaving out the query's own id."""
-        queries = queries.astype(self._forward.dtype)
-        bounds = np.maximum(queries, 0) @ self._highest.T + np.minimum(queries, 0) @ self._lowest.T
+        """Each query's k best scores and their ids, best first, leaving out the query's own id.
+
+        The queries go down their own orders of blocks in growing waves. Within a wave, a block is
+        scored in one matrix product for all the queries that have come to it.
+        """
+        queries, best = queries.astype(self._highest.dtype), _Best(ids, k)
+        bounds = self._highest @ np.maximum(queries, 0).T + self._lowest @ np.minimum(queries, 0).T
         bounds = _as_scores(bounds)
-        best, best_ids = np.full((2, len(ids), k), _NO_SCORE)
-        active = np.arange(len(ids))
-        for turn in np.argsort(-bounds, axis=1).T:
-            # A block that can only tie must still be read, as it may hold a smaller id.
-            active = active[bounds[active, turn[active]] >= best[active, -1]]
-            if not active.size:
-                break
-            blocks = turn[active]
-            self.blocks_scored += len(blocks)
-            scores = _as_scores((self._forward[blocks] @ queries[active, :, None])[..., 0])
-            scores[self._is_filler[blocks] | (self._ids[blocks] == ids[active, None])] = _NO_SCORE
-
-            gains = scores.max(axis=1) >= best[active, -1]
-            improved = active[gains]
-            pooled = np.hstack([best[improved], scores[gains]])
-            pooled_ids = np.hstack([best_ids[improved], self._ids[blocks[gains]]])
-            top = np.lexsort([pooled_ids, ~pooled])[:, :k]
-            best[improved] = np.take_along_axis(pooled, top, axis=1)
-            best_ids[improved] = np.take_along_axis(pooled_ids, top, axis=1)
-        return best, best_ids
+        falling, unread, reach = np.sort(bounds, axis=0)[::-1], np.ones(bounds.shape, bool), 1
+        # A block that can only tie must still be read, as it may hold a smaller id.
+        while (unread := unread & (bounds >= best.kth)).any():
+            due = unread & (bounds >= falling[min(reach, len(falling)) - 1])
+            for block in np.flatnonzero(due.any(axis=1)):
+                asking = np.flatnonzero(due[block] & (bounds[block] >= best.kth))
+                best.offer(asking, self._ids[block], self._forward[block] @ queries[asking].T)
+                self.blocks_scored += len(asking)
+            unread, reach = unread & ~due, reach * _WAVE_GROWTH
+        return best.scores, best.ids
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, block_size: int) -> pa.Table:
@@ -121,10 +145,30 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return stored(complete.groupBy("id").agg(F.max("vector").alias("vector")))
 
 
-def _tiled(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    """Deal the rows into parts, and send each part to meet every part of the other side."""
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+def _grid(queries: DataFrame, candidates: DataFrame, tile_size: int | None) -> tuple[int, int]:
+    """Into how many parts to deal each side, so that a tile fits a task and no core is idle."""
+    sides = [rows.agg(F.count("*"), F.max(F.size("vector"))) for rows in (queries, candidates)]
+    counts, widths = zip(*[side.first() for side in sides])
+    tile_size = tile_size or math.ceil(_TILE_COMPONENTS / max(width or 1 for width in widths))
+    batches, shards = (math.ceil(count / tile_size) or 1 for count in counts)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    return batches, max(shards, cores // batches)
+
+
+def _tiled(rows: DataFrame, batch: Column, shard: Column, batches: int, shards: int) -> GroupedData:
+    """The rows by tile, each tile in a task of its own."""
+    placed = rows.withColumn("batch", batch).withColumn("shard", shard)
+    tile = (F.col("batch") * shards + F.col("shard")).cast("int").alias("tile")
+    numbered = placed.select(tile, *rows.columns)
+    return numbered.repartitionById(batches * shards, "tile").groupBy("tile")
+
+
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(parts))
+
+
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
 def top_inner_products(
@@ -132,8 +176,8 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     *,
-    block_size: int = 32,
-    tile_size: int = 8192,
+    block_size: int = 128,
+    tile_size: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "vector",
 ) -> DataFrame:
@@ -141,24 +185,23 @@ def top_inner_products(
 
     Returns ``query_id``, ``rank`` from 1, ``match_id`` and ``score``; ties go to the smaller id.
     Neither side is broadcast: a task searches about ``tile_size`` candidates for as many queries.
+    By default that follows from the vectors' length, and is 65,536 for 64 components.
 
     Rows with a null id, vector or component take no part. Of several vectors with one id, the last
     in sort order counts. A short vector ends in zeros, and scores stop at the limits of 64 bits.
     """
-    if min(k, block_size, tile_size) < 1:
+    if min(k, block_size) < 1 or (tile_size is not None and tile_size < 1):
         raise ValueError("k, block_size and tile_size must be at least 1")
     queries = _usable(queries, id_column, vector_column)
     candidates = _usable(candidates, id_column, vector_column)
-    batches, shards = (math.ceil(rows.count() / tile_size) or 1 for rows in (queries, candidates))
+    batches, shards = _grid(queries, candidates, tile_size)
 
     def search(wanted: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(wanted, offered, k, block_size)
 
-    tile = ["batch", "shard"]
     hits = (
-        _tiled(queries, "batch", batches, "shard", shards)
-        .groupBy(*tile)
-        .cogroup(_tiled(candidates, "shard", shards, "batch", batches).groupBy(*tile))
+        _tiled(queries, _one_of(batches), _each_of(shards), batches, shards)
+        .cogroup(_tiled(candidates, _each_of(batches), _one_of(shards), batches, shards))
         .applyInArrow(search, "query_id BIGINT, match_id BIGINT, score BIGINT")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id"))

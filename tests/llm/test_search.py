@@ -3,6 +3,7 @@ from random import Random
 
 import duckdb
 import numpy as np
+import pytest
 
 from instep.llm import queries
 from instep.llm.search import BlockIndex, quantized, top_inner_products
@@ -41,6 +42,24 @@ def test_most_blocks_of_clustered_vectors_are_never_read():
     assert index.blocks_scored < 0.25 * 16 * 128
 
 
+@pytest.mark.parametrize("block_size", [1, 7, 128])
+def test_waves_of_blocks_lose_nothing_when_a_third_of_the_vectors_are_equal(block_size):
+    random = np.random.default_rng(2)
+    vectors, ids = random.integers(-9, 10, (600, 6)), random.permutation(600)
+    vectors[::3] = 9
+    scores, matches = BlockIndex(ids, vectors, block_size, np.float32).search(ids, vectors, 5)
+    found = zip(np.repeat(ids, 5), np.tile(range(1, 6), 600), matches.ravel(), scores.ravel())
+    assert sorted(found) == plain_search(dict(zip(ids.tolist(), vectors.tolist())), 5)
+
+
+@pytest.mark.parametrize("large", [2**11, 2**12, 2**25, 2**27])
+def test_scores_one_apart_are_told_apart_at_the_limits_of_floats(spark, large):
+    vectors = {1: [large, 1], 2: [large, 0], 3: [large, 1], 4: [large, -1]}
+    given = spark.createDataFrame(list(vectors.items()), VECTORS)
+    found = top_inner_products(given, given, k=2, block_size=2).collect()
+    assert sorted(map(tuple, found)) == plain_search(vectors, 2)
+
+
 def test_odd_vectors(spark):
     usable = {1: [2**30 + 1, 3], 2: [2**30 + 1, -1], 3: [], 4: [0, 0, 9], 5: [-1]}
     unusable = [(6, None), (7, [1, None]), (None, [1, 1]), (4, [0, 0, 9]), (5, [-7])]
