@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from instep.llm.frames import KEY, attach, row_key, stored, stored_result, with_fields
+from instep.llm.frames import KEY, attach, row_key, spare_name, stored, stored_result, with_fields
 from instep.llm.markup import page_lines
 from instep.scaling.sequences import Sequences
 
@@ -21,6 +21,7 @@ from instep.scaling.sequences import Sequences
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
 
 _OUTLINE = pa.struct({"lines": pa.list_(pa.int64()), "weights": pa.list_(pa.int32())})
+_CANDIDATES = pa.struct({"texts": pa.list_(pa.string()), "undecided": pa.list_(pa.int32())})
 _DIFFERENCE = pa.struct({"paired_id": pa.int64(), "shared_lines": pa.list_(pa.int32())})
 
 
@@ -83,13 +84,20 @@ def _difference(page: dict, copy_share: float) -> dict:
     return {"paired_id": None, "shared_lines": []}
 
 
-def _main_text(html: str | None, shared: Sequence[int]) -> str:
-    template = set(shared)
-    return " ".join(
-        line.text
-        for place, line in enumerate(page_lines(html or ""))
-        if (place not in template if line.is_main is None else line.is_main)
-    )
+def _candidates(html: str | None) -> dict:
+    """The text of each line that may be main text, and the places that markup leaves open."""
+    lines = page_lines(html or "")
+    return {
+        "texts": [None if line.is_main is False else line.text for line in lines],
+        "undecided": [place for place, line in enumerate(lines) if line.is_main is None],
+    }
+
+
+def _without_template(candidates: Column, shared: Column) -> Column:
+    texts = candidates["texts"]
+    template = F.array_intersect(shared, candidates["undecided"])
+    kept = F.array_except(F.transform(texts, lambda _, place: place), template)
+    return F.array_join(F.transform(kept, lambda place: texts[place]), " ")
 
 
 def _differences(pages: DataFrame, copy_share: float) -> DataFrame:
@@ -134,10 +142,9 @@ def extract_main_text(
     HTML gives an empty text. Repeated rows count as one page.
     """
 
-    @F.arrow_udf("STRING")
-    def main_text(batch: pa.Array, shared: pa.Array) -> pa.Array:
-        texts = [_main_text(html.as_py(), lines.as_py()) for html, lines in zip(batch, shared)]
-        return pa.array(texts, pa.string())
+    @F.arrow_udf("texts ARRAY<STRING>, undecided ARRAY<INT>")
+    def candidates(batch: pa.Array) -> pa.Array:
+        return pa.array([_candidates(html.as_py()) for html in batch], _CANDIDATES)
 
     key = row_key(id_column, url_column, html_column)
     located = pages.select(
@@ -148,8 +155,11 @@ def extract_main_text(
         F.col(html_column).alias("html"),
     )
     differences = stored_result(pages.sparkSession, lambda: _differences(located, copy_share))
+    # Pages are parsed before the join, so their HTML is shuffled only if the caller keeps it.
+    name = spare_name(pages, "lines")
     return (
-        attach(pages, key, differences)
+        attach(pages.withColumn(name, candidates(html_column)), key, differences)
         .withColumn("shared_lines", F.coalesce("shared_lines", F.array()))
-        .withColumn("text", main_text(html_column, "shared_lines"))
+        .withColumn("text", _without_template(F.col(name), F.col("shared_lines")))
+        .drop(name)
     )

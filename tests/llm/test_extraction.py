@@ -96,6 +96,12 @@ def test_odd_pages(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_the_html_itself_is_not_shuffled(spark, corpus_dir, capsys):
+    queries.page_texts(spark, corpus_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("html#" in columns for columns in shuffled)
+
+
 def test_the_query_gives_each_article(spark, corpus_dir):
     expected = {}
     for page in pq.read_table(f"{corpus_dir}/pages.parquet").to_pylist():
