@@ -14,7 +14,7 @@ from instep.files import create_marker, names_in
 from instep.model import COPY, SCOPE
 from instep.scaling.sequences import with_serial_number
 from instep.sinks.logs import Log, NumberedLog, Table
-from instep.sinks.state import DEFAULT_BUCKETS, KeyedTable
+from instep.sinks.state import BUCKET_BYTES, DEFAULT_BUCKETS, KeyedTable
 from instep.sources.tables import SCHEMAS, InputFolder
 
 LIBRARY = Table(
@@ -33,14 +33,12 @@ class Store:
     ``sync_cursors``, or empty if it has none. The input folder itself is never changed.
 
     Households are dealt into ``buckets``, and a micro-batch reads only the buckets that it touches.
-    The number is fixed by the first job that uses the folder.
+    The number is fixed by the first job that uses the folder, by default from the library's size.
     """
 
     def __init__(self, inputs: InputFolder, state_dir: str, buckets: int | None = None):
         self.inputs, self.state_dir, self.spark = inputs, state_dir, inputs.spark
-        if not self.fixed("buckets") and names_in(self.spark, state_dir):
-            raise ValueError(f"{state_dir} is neither empty nor a state folder with buckets")
-        self._buckets = int(self.fix("buckets", str(buckets or DEFAULT_BUCKETS)))
+        self._buckets = int(self.fixed("buckets") or self._fix_buckets(buckets))
         if buckets not in (None, self._buckets):
             raise ValueError(f"{state_dir} has {self._buckets} buckets")
         self._measured: list[tuple] | None = None
@@ -55,6 +53,12 @@ class Store:
         self._last_step = self._reserved_to = int(number)
         self.interrupted_job = None if progress == "done" else job
 
+    def _fix_buckets(self, buckets: int | None) -> str:
+        if names_in(self.spark, self.state_dir):
+            raise ValueError(f"{self.state_dir} is neither empty nor a state folder with buckets")
+        suitable = max(DEFAULT_BUCKETS, self.inputs.size_of("stored_copies") // BUCKET_BYTES)
+        return self.fix("buckets", str(buckets or suitable))
+
     def fixed(self, setting: str) -> str | None:
         """The value that a setting of the state folder has been fixed at, if any."""
         return min(names_in(self.spark, f"{self.state_dir}/settings/{setting}"), default=None)

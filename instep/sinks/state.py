@@ -15,6 +15,9 @@ from instep.sinks.logs import STEP, Log, Part, Rows, StepFolders, Table, Timer,
 
 DEFAULT_BUCKETS = 16
 
+# A bucket is the least that a micro-batch reads, so a large table gets one for so many bytes.
+BUCKET_BYTES = 128 << 20
+
 # A snapshot is rewritten only for changes of at least this share of its size.
 _WORTH_A_SNAPSHOT = 0.25
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instep.files import exists, no_rows
+from instep.files import exists, no_rows, size_of
 
 SCOPE_FIELDS = "household_id BIGINT, server STRING, item_type STRING"
 COPY_FIELDS = f"{SCOPE_FIELDS}, local_id STRING"
@@ -81,6 +81,11 @@ class InputFolder:
             return self.read(table)
         return no_rows(self.spark, SCHEMAS[table])
 
+    def size_of(self, table: str) -> int:
+        """The bytes in the table's files; 0 if it is absent."""
+        path = f"{self.path}/{table}.parquet"
+        return size_of(self.spark, path) if exists(self.spark, path) else 0
+
     def pages(self) -> DataFrame:
         """``item_pages``, spread over all cores if its files alone would leave some idle.
 

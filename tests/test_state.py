@@ -10,7 +10,7 @@ from instep.files import materialize, scratch_folder, scratch_scope
 from instep.session import side_by_side
 from instep.sinks.logs import Log, NumberedLog, Table, finished_parts
 from instep.sinks.state import KeyedTable
-from tests.support import stopped_before, values
+from tests.support import copy, stopped_before, values
 
 NOTES = Table("notes", "id BIGINT, kind STRING", key=["id"])
 
@@ -130,3 +130,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_large_library_gets_more_buckets_and_keeps_their_number(workspace, monkeypatch):
+    workspace.land(stored_copies=[copy("a")])
+    size = sum(file.stat().st_size for file in Path(workspace.data_dir).glob("*/*.parquet"))
+    monkeypatch.setattr("instep.plans.store.BUCKET_BYTES", size // 20)
+    assert workspace.store().fixed("buckets") == "20"
+    assert workspace.land(stored_copies=[copy("b")]).store().fixed("buckets") == "20"
