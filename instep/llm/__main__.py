@@ -18,6 +18,9 @@ JOBS = {
     "toxicity": queries.toxicity_scores,
     "search": queries.nearest_embeddings,
     "extract": queries.page_texts,
+    "audit-filters": queries.filter_interactions,
+    "perplexity": queries.language_model_scores,
+    "resample": queries.importance_sample,
 }
 
 

@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,11 @@ def row_key(id_column: str, *content: str) -> list[Column]:
     ]
 
 
+def constant(values: list, element_type: str) -> Column:
+    """An array literal of any JSON values, which reaches Spark in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

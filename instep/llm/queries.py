@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, as a function of a session and a folder.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``.
-Most results are digests that are cheap to store and compare; call the operator for the texts.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as
+``<table>.parquet``. Most results are digests that are cheap to store and compare; call the
+operator for the texts.
 """
 
 import os
@@ -10,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.llm.extraction import extract_main_text
-from instep.llm.frames import WORD
+from instep.llm.filter_audit import edge_removals, order_steps, with_repeat_flag
+from instep.llm.frames import WORD, stored
+from instep.llm.importance import resample_by_importance
+from instep.llm.language_model import fit_byte_model, score_texts
 from instep.llm.line_templates import drop_template_lines
 from instep.llm.mixing import plan_mix
 from instep.llm.packing import pack_sequences
@@ -20,6 +24,8 @@ from instep.llm.sharding import shard_by_size
 from instep.llm.simhash import group_near_duplicates
 from instep.llm.substrings import remove_repeated_passages
 from instep.llm.toxicity import fit_toxicity, score_toxicity
+from instep.llm.unigrams import count_words, score_words
+from instep.scaling.grouping import skew_join
 from instep.scaling.sequences import with_serial_number
 
 SHARDS = 24
@@ -46,6 +52,43 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+# What ``filter_interactions`` returns, from trying every order on every document, in DuckDB SQL.
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN (SELECT doc_id, quality, toxic FROM labels) USING (doc_id)
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), trials AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+        translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM judged, steps
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (arrives AND NOT fails) AS kept,
+    count(*) FILTER (arrives AND fails) AS removed,
+    count(*) FILTER (fails AND NOT arrives) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (arrives AND fails AND quality = 1) AS good_lost,
+    count(*) FILTER (arrives AND fails AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM trials
+GROUP BY part, filter_order, step, letter
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -59,9 +102,9 @@ def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts if texts.rdd.getNumPartitions() >= cores else texts.repartition(cores, "doc_id")
 
 
-def is_held_out() -> Column:
-    """Whether a document is in the fifth whose labels no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+def is_held_out(one_in: int = 5) -> Column:
+    """Whether a document is among those that a model must not learn from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % one_in == 0
 
 
 def with_toxicity(documents: DataFrame, data_dir: str) -> DataFrame:
@@ -197,3 +240,59 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "paired_id",
         F.size("shared_lines").cast("long").alias("n_shared_lines"),
     )
+
+
+def _judged_by_filters(documents: DataFrame) -> DataFrame:
+    """Whether each document is too short, repetitive or upper-case, has symbols, or is a copy."""
+    text, words = F.col("text"), F.col("words")
+    capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
+    judged = (
+        documents.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+        .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .select(
+            "doc_id",
+            "source",
+            F.unhex(F.sha2(text, 256)).alias("digest"),
+            (F.size(words) < 200).alias("A"),
+            (2 * F.size(F.array_distinct(words)) < F.size(words)).alias("B"),
+            (50 * capitals > F.length(text)).alias("C"),
+            text.rlike("[#$%&*|]").alias("D"),
+        )
+    )
+    return with_repeat_flag(stored(judged), "digest", "E", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at each step of each of their orders."""
+    marks = [F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")]
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(*marks).hint("merge")
+    judged = _judged_by_filters(read(spark, data_dir, "documents"))
+    filters = {letter: F.col(letter) for letter in "ABCDE"}
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    labelled = skew_join(judged, labels, ["doc_id"], "left")
+    edges = edge_removals(labelled, filters, F.col("source"), losses)
+    return order_steps(edges, list(filters), separator="").drop("filter")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's probability under a context-mixing model and under word counts alone."""
+    texts = _read_texts(spark, data_dir).withColumn("held_out", is_held_out(one_in=10))
+    training = texts.where(~F.col("held_out"))
+    vocabulary = count_words(training)
+    return score_words(score_texts(texts, fit_byte_model(training)), vocabulary).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    target = read(spark, data_dir, "benchmark")
+    drawn = resample_by_importance(_read_texts(spark, data_dir), target, share=0.05)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
