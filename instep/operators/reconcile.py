@@ -34,7 +34,7 @@ def _offer(carry: Sequence[str] = ()) -> Column:
     return F.struct(age, "server", "local_id", *PLAYBACK, *carry)
 
 
-def _leaders(copies: DataFrame, title: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def leaders(copies: DataFrame, title: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Per title the ``best`` offer and the ``runner_up``, the best from any other server.
 
     These two are the only sources that a title needs. Spark applies the limit of two before the
@@ -53,6 +53,11 @@ def _leaders(copies: DataFrame, title: Sequence[str], carry: Sequence[str] = ())
     )
 
 
+def offer_from_elsewhere(best: Column, runner_up: Column) -> Column:
+    """Which of a title's two leaders is the one for a copy: the best on another server."""
+    return F.when(best["server"] != F.col("server"), best).otherwise(runner_up)
+
+
 def with_sources(
     library: DataFrame, carry: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:
@@ -63,11 +68,9 @@ def with_sources(
     """
     title = [*TITLE, *within]
     copies = with_match_key(library)
-    leaders = _leaders(copies.where(is_played()), title, carry)
-    elsewhere = F.col("best.server") != F.col("server")
-    offer = F.when(elsewhere, F.col("best")).otherwise(F.col("runner_up"))
+    offer = offer_from_elsewhere(F.col("best"), F.col("runner_up"))
     return (
-        skew_join(copies, leaders, title, "left")
+        skew_join(copies, leaders(copies.where(is_played()), title, carry), title, "left")
         .withColumn("source", F.when(offer["watched_date"] > F.col("watched_date"), offer))
         .drop("best", "runner_up")
     )
@@ -80,7 +83,8 @@ def stale_copies(
     return with_sources(library, carry, within).where(F.col("source").isNotNull())
 
 
-def _as_update(carry: Sequence[str]) -> list[Column | str]:
+def as_update(carry: Sequence[str] = ()) -> list[Column | str]:
+    """The columns of an update, from a copy with its ``source``."""
     values = [f"source.{name}" for name in (*carry, *PLAYBACK)]
     return [*COPY, F.col("source.server").alias("source_server"), *values]
 
@@ -89,7 +93,7 @@ def plan_updates(
     library: DataFrame, carry: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:
     """The updates for all servers at once: each target's key with its source's values."""
-    return stale_copies(library, carry, within).select(*within, *_as_update(carry))
+    return stale_copies(library, carry, within).select(*within, *as_update(carry))
 
 
 def target_copies(library: DataFrame, target: str) -> DataFrame:
@@ -109,7 +113,7 @@ def plan_updates_for(library: DataFrame, target: str, carry: Sequence[str] = ())
     return (
         skew_join(target_copies(library, target), winners, TITLE)
         .where(F.col("source.watched_date") > F.col("watched_date"))
-        .select(*_as_update(carry))
+        .select(*as_update(carry))
     )
 
 
@@ -165,7 +169,7 @@ def converged_copies(library: DataFrame) -> DataFrame:
     them in the second pass.
     """
     copies = with_match_key(library)
-    shared = _leaders(copies, TITLE).where(
+    shared = leaders(copies, TITLE).where(
         F.col("runner_up").isNotNull() & (F.col("best.watched_date") > 0)
     )
     own, newest, second = (F.col(f"{of}watched_date") for of in ("", "best.", "runner_up."))

@@ -66,6 +66,12 @@ def write_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.verify_writes(audit_log, read(spark, data_dir, "stored_copies"))
 
 
+def trace_audited_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title that each audited write changed, and the copy on which that play began."""
+    audit_log = read(spark, data_dir, "audit_log")
+    return deliveries.trace_writes(audit_log, read(spark, data_dir, "stored_copies"))
+
+
 def propagation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long plays take to reach each server."""
     return deliveries.lag_percentiles(read(spark, data_dir, "audit_log"))

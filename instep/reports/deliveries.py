@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instep.files import materialize
 from instep.functions.web import succeeded
-from instep.model import COPY, SCOPE, SERVER
+from instep.model import COPY, PLAYBACK, SCOPE, SERVER, TITLE
 from instep.operators.audit import WRITE, successful_writes
-from instep.scaling.grouping import last_per_key, skew_join, stack
+from instep.operators.reconcile import is_played, leaders, offer_from_elsewhere, with_match_key
+from instep.scaling.grouping import last_per_key, skew_join, stack, with_key_not_in
 from instep.scaling.sequences import Sequences
 
 LAG_PERCENTILES = (50, 90, 99)
@@ -66,6 +68,35 @@ def verify_writes(audit_log: DataFrame, library: DataFrame) -> DataFrame:
     )
 
 
+def trace_writes(audit_log: DataFrame, library: DataFrame) -> DataFrame:
+    """Each audited write with the title that it changed, and the copy on which its play began.
+
+    An *origin* is a copy of that title on another server that holds the written date and was never
+    sent it. ``origins`` counts them, and the lowest by server and local id is named. Writes meet
+    totals and two candidates per play, never the origins themselves, of which there may be many.
+    """
+    copies, play = with_match_key(library), [*TITLE, "watched_date"]
+    writes = audit_log.select(
+        "audit_id", *COPY, "change_date", F.col("new_watched_date").alias("watched_date")
+    )
+    origins = with_key_not_in(copies.where(is_played()), writes, [*COPY, "watched_date"])
+    origins = materialize(origins.select(*COPY, "match_key", "name", *PLAYBACK))
+    per_server = origins.groupBy(*play, "server").agg(F.count("*").alias("beside"))
+    per_play = origins.groupBy(*play).count().join(leaders(origins, play, ["name"]), play)
+
+    names = ["name", "series_name", "match_key"]
+    titled = skew_join(writes, copies.select(*COPY, *names), COPY, "left")
+    traced = skew_join(titled, per_play, play, "left")
+    origin = offer_from_elsewhere(F.col("best"), F.col("runner_up"))
+    return skew_join(traced, per_server, [*play, "server"], "left").select(
+        *writes.columns[:-1],
+        F.col("watched_date").alias("new_watched_date"),
+        *names,
+        (F.zeroifnull("count") - F.zeroifnull("beside")).alias("origins"),
+        *[origin[name].alias(f"origin_{name}") for name in ("server", "local_id", "name")],
+    )
+
+
 def update_attempts(deliveries: DataFrame) -> DataFrame:
     """One row per update, a copy and play date: its attempts and how it ended.
 
