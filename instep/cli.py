@@ -18,7 +18,11 @@ from instep.plans import delivery, ingest, live, publish, sync
 from instep.plans.store import Store
 from instep.session import build_session
 from instep.sinks.logs import Log, Table
+from instep.sinks.servers import Pacing
 from instep.sinks.state import KeyedTable
+from instep.sources.listings import live_items
+from instep.sources.live import look_up_accounts
+from instep.sources.pages import land_pages
 from instep.sources.tables import InputFolder
 from instep.streaming.assembly import PageAssemblyStream
 from instep.streaming.daemon import SyncDaemon
@@ -58,6 +62,12 @@ JOBS = {
     "stream-failed-writes": FailedWritesStream,
 }
 
+_PACING_OPTIONS = {
+    "connections": "writes at once per server",
+    "chunk_size": "writes to a server between two commits",
+    "round_seconds": "how long the other servers wait for a slow one",
+}
+
 
 def _members(package: ModuleType) -> Iterator[tuple[str, str, object]]:
     """The module name, name and value of everything public in a package's modules."""
@@ -88,6 +98,13 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("``", "")
 
 
+def _add_client_options(command: argparse.ArgumentParser) -> None:
+    how = command.add_mutually_exclusive_group(required=True)
+    how.add_argument("--keys", help="talk HTTP, with API keys in KEYS/<household>/<server>")
+    how.add_argument("--client", help="use your own client, given as module:function")
+    how.add_argument("--dry-run", action="store_true", help="answer with recorded statuses")
+
+
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
     command = commands.add_parser(name, help=_summary(job), description=_summary(job))
     command.add_argument("--input", required=True, help="the folder of input tables")
@@ -95,13 +112,14 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     command.add_argument("--buckets", type=int, help="household buckets of a new state folder")
     parameters = inspect.signature(job).parameters
     if "client" in parameters:
-        how = command.add_mutually_exclusive_group(required=True)
-        how.add_argument("--keys", help="talk HTTP, with API keys in KEYS/<household>/<server>")
-        how.add_argument("--client", help="use your own client, given as module:function")
-        how.add_argument("--dry-run", action="store_true", help="answer with recorded statuses")
-        command.add_argument("--connections", type=int, default=1, help="writes at once per server")
+        _add_client_options(command)
+        for option, meaning in _PACING_OPTIONS.items():
+            flag, default = f"--{option.replace('_', '-')}", getattr(Pacing, option)
+            command.add_argument(flag, type=type(default), default=default, help=meaning)
     if {"prune", "options"} & set(parameters):
         command.add_argument("--prune", type=Prune, choices=list(Prune), default=Prune.AFTER_FULL)
+    if "keep_timers" in parameters:
+        command.add_argument("--keep-timers", action="store_true", help="go on from stored ticks")
     if inspect.isclass(job):
         command.add_argument("--every", help='keep running, with a batch every "30 seconds"')
         command.add_argument("--files-per-batch", type=int, help="the most new files in a batch")
@@ -120,7 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     table = commands.add_parser("table", help="Show the first rows of a job's table, or save it.")
     table.add_argument("name", help="the table's folder name in the state folder")
     table.add_argument("--state", required=True, help="the job's state folder")
-    for command in (query, table):
+    items = commands.add_parser("items", help="Show what live servers hold now, or save it.")
+    items.add_argument("--input", required=True, help="the folder with media_servers")
+    items.add_argument("--household", type=int, nargs="+", required=True, help="whose servers")
+    items.add_argument("--where", default="true", help="a condition, such as server = 'attic'")
+    items.add_argument("--since", type=int, help="only plays since this epoch second")
+    _add_client_options(items)
+    landing = commands.add_parser("land-pages", help="Add pages to an input folder, by fetch.")
+    landing.add_argument("--pages", required=True, help="a folder with the new item_pages")
+    landing.add_argument("--input", required=True, help="the folder of input tables")
+    for command in (query, table, items):
         command.add_argument("--output", help="a new folder for all rows, as Parquet")
     return parser
 
@@ -131,6 +158,10 @@ def _client(arguments: argparse.Namespace) -> Client:
     return pkgutil.resolve_name(arguments.client) if arguments.client else dry_run
 
 
+def _pacing(arguments: argparse.Namespace) -> Pacing:
+    return Pacing(**{name: getattr(arguments, name) for name in _PACING_OPTIONS})
+
+
 def _failures(result: object) -> DataFrame | None:
     """The households, scopes or writes that failed in a finished job, if it has any such thing."""
     if hasattr(type(result), "failures"):
@@ -145,9 +176,10 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     offered = {
         "store": lambda: Store(inputs, arguments.state, arguments.buckets),
         "client": lambda: _client(arguments),
-        "options": lambda: sync.SyncOptions(arguments.prune, connections=arguments.connections),
+        "options": lambda: sync.SyncOptions(arguments.prune, pacing=_pacing(arguments)),
         "prune": lambda: arguments.prune,
-        "connections": lambda: arguments.connections,
+        "pacing": lambda: _pacing(arguments),
+        "keep_timers": lambda: arguments.keep_timers,
         "run_time": lambda: datetime.now(UTC),
     }
     wanted = offered.keys() & inspect.signature(job).parameters.keys()
@@ -162,6 +194,13 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1
 
 
+def _live_items(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    servers, client = InputFolder(spark, arguments.input).read("media_servers"), _client(arguments)
+    chosen = servers.where(servers["household_id"].isin(arguments.household))
+    accounts, _ = look_up_accounts(chosen, client)
+    return live_items(accounts, client, arguments.since).where(arguments.where)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a job failed to sync a scope or send a write."""
     arguments = _parser().parse_args(argv)
@@ -172,7 +211,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     if arguments.command in JOBS:
         return _run_job(spark, arguments)
-    if arguments.command == "table":
+    if arguments.command == "land-pages":
+        land_pages(InputFolder(spark, arguments.pages).read("item_pages"), arguments.input)
+        return 0
+    if arguments.command == "items":
+        rows = _live_items(spark, arguments)
+    elif arguments.command == "table":
         rows = read_state_table(spark, arguments.state, arguments.name)
     else:
         rows = available_queries()[arguments.name](spark, arguments.input)

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _scope: ContextVar[list["NewFolder"] | None] = ContextVar("scratch_scope", default=None)
@@ -24,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -38,6 +46,18 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def stamp_of(spark: SparkSession, path: str) -> int:
+    """A number that changes whenever a file at or below ``path`` is added, rewritten or removed."""
+    file_system, location = _locate(spark, path)
+    stamps = (
+        stamp_of(spark, entry.getPath().toString())
+        if entry.isDirectory()
+        else (entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        for entry in file_system.listStatus(location)
+    )
+    return hash(frozenset(stamps))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if there is one already."""
     file_system, location = _locate(spark, path)
@@ -113,6 +133,38 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Measured(NamedTuple):
+    """Stored rows, and the ``values`` of some aggregates over them, by name."""
+
+    rows: DataFrame
+    values: dict
+
+
+def observed(rows: DataFrame, write: Callable[[DataFrame], object], **aggregates: Column) -> dict:
+    """``write`` the rows, and return aggregates that its own tasks compute on the way."""
+    if not aggregates:
+        write(rows)
+        return {}
+    observation = Observation()
+    write(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return observation.get
+
+
+def materialize_measured(rows: DataFrame, only: str = "true", **aggregates: Column) -> Measured:
+    """``materialize`` the rows or ``only`` some, with aggregates over all that cost no job."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    values = observed(rows, lambda seen: seen.where(only).write.parquet(path), **aggregates)
+    return Measured(rows.sparkSession.read.schema(rows.schema).parquet(path), values)
+
+
+def summary(rows: DataFrame, **aggregates: Column) -> dict:
+    """Aggregates over a whole table, in one job without a shuffle. All its columns are read."""
+    if not aggregates:
+        return {}
+    return observed(rows, lambda seen: seen.write.save(format="noop", mode="append"), **aggregates)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.model import COPY, SERVER
 from instep.operators.reconcile import plan_updates
-from instep.scaling.grouping import skew_join, with_id_in
+from instep.scaling.grouping import skew_join
+from instep.scaling.selection import with_id_in
 
 
 def of_configured(rows: DataFrame, servers: DataFrame) -> DataFrame:

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.client import Client
-from instep.files import materialize, scratch_scope
+from instep.files import scratch_scope
 from instep.functions.web import succeeded
 from instep.model import COPY, SCOPE
-from instep.operators.audit import successful_writes, unaudited_writes
+from instep.operators.audit import unaudited_writes
 from instep.operators.cursors import moved_cursor, replay_cursors, scopes_of, write_totals
 from instep.operators.reconcile import plan_updates, stale_copies
 from instep.operators.requests import mark_played_requests, user_data_requests
+from instep.plans.dispatch import Dispatch
 from instep.plans.store import Store
-from instep.scaling.grouping import stack
-from instep.session import side_by_side
-from instep.sinks.logs import Table
-from instep.sinks.servers import REQUEST_NOTES, as_request_log, send_requests
+from instep.scaling.sequences import with_serial_number
+from instep.sinks.logs import Log, Table
+from instep.sinks.servers import Pacing
 from instep.sources.tables import COPY_FIELDS, PLAYBACK_FIELDS, SCOPE_FIELDS
 from instep.sources.users import resolve_accounts
 
@@ -27,36 +27,25 @@ PUSH_OUTCOMES = Table(
     f"{COPY_FIELDS}, {PLAYBACK_FIELDS}, sent_at TIMESTAMP, outcome STRING, status_code INT",
 )
 MARK_OUTCOMES = Table(
-    "mark_played_outcomes", f"{COPY_FIELDS}, status_code INT, ok BOOLEAN, {REQUEST_NOTES}"
+    "mark_played_outcomes", f"{COPY_FIELDS}, url_path STRING, status_code INT, ok BOOLEAN"
 )
 CURSOR_MOVES = Table(
     "cursor_moves", f"{SCOPE_FIELDS}, old_last_sync BIGINT, last_sync BIGINT, set_by STRING"
 )
 
 
-def attempt_updates(
-    requests: DataFrame, client: Client, order: Sequence[str], connections: int
-) -> DataFrame:
-    """Send the requests for configured servers; each is ``sent``, ``failed`` or has ``no_user``."""
-    requests = materialize(requests.where("configured"))
+def to_known_users(
+    store: Store, outcomes: Log, client: Client, pacing: Pacing, order: Sequence[str] = ()
+) -> Dispatch:
+    """A dispatch whose ``outcome`` is ``sent``, ``failed``, or ``no_user`` if nothing was sent."""
     no_user = F.col("user_id").isNull()
-    sent = send_requests(requests.where(~no_user), client, order, connections)
     outcome = F.when(no_user, "no_user").when(succeeded(), "sent").otherwise("failed")
-    return stack([sent, requests.where(no_user)]).withColumn("outcome", outcome)
-
-
-def book_attempts(store: Store, step: int, attempts: DataFrame, order: Sequence[str] = ()) -> None:
-    """Log stored attempts to write, and audit those that succeeded, in ``order`` and by copy."""
-    side_by_side(
-        store.spark,
-        lambda: store.append_audit(step, successful_writes(attempts, order), [*order, *COPY]),
-        lambda: store.requests.append(step, as_request_log(attempts)),
-    )
+    verdicts = {"outcome": outcome}
+    return Dispatch(store, outcomes, client, pacing, verdicts, order=order, skip=no_user)
 
 
-@scratch_scope()
 def push_pending(
-    store: Store, client: Client, run_time: datetime, connections: int = 1
+    store: Store, client: Client, run_time: datetime, pacing: Pacing = Pacing()
 ) -> DataFrame:
     """Send every pending update of a configured server, audit it and move the cursors.
 
@@ -65,37 +54,28 @@ def push_pending(
     """
     servers, now = store.inputs.read("media_servers"), F.lit(run_time)
     requests = user_data_requests(plan_updates(store.library.read()), resolve_accounts(servers))
-    requests = requests.withColumn("sent_at", now)
+    dispatch = to_known_users(store, store.log(PUSH_OUTCOMES), client, pacing)
     with store.step("push") as step:
-        outcomes = store.log(PUSH_OUTCOMES).append(
-            step, lambda: attempt_updates(requests, client, (), connections), REQUEST_NOTES
-        )
+        rounds = dispatch.run(step, requests.where("configured").withColumn("sent_at", now))
+        store.extend_step(rounds)
+        outcomes = dispatch.outcomes.read(since=step)
         totals = outcomes.groupBy(*SCOPE).agg(*write_totals())
         cursor = moved_cursor(F.unix_seconds(now)).alias("last_sync")
         moves = scopes_of(servers).join(totals, SCOPE, "left").select(*SCOPE, cursor).dropna()
-        side_by_side(
-            store.spark,
-            lambda: book_attempts(store, step, outcomes),
-            lambda: store.cursors.merge(step, moves),
-        )
+        store.move_cursors(step, moves)
     return outcomes
 
 
-@scratch_scope()
-def mark_unplayed_as_played(store: Store, client: Client, connections: int = 1) -> DataFrame:
+def mark_unplayed_as_played(store: Store, client: Client, pacing: Pacing = Pacing()) -> DataFrame:
     """Mark never-played copies of titles played elsewhere, and return the stored outcomes."""
     accounts = resolve_accounts(store.inputs.read("media_servers"))
     unplayed = stale_copies(store.library.read()).where(F.col("watched_date") == 0).select(*COPY)
-
-    def send() -> DataFrame:
-        requests = materialize(mark_played_requests(unplayed, accounts).dropna(subset="user_id"))
-        sent = send_requests(requests, client, connections=connections)
-        return sent.withColumn("ok", succeeded())
-
+    requests = mark_played_requests(unplayed, accounts).dropna(subset="user_id")
+    outcomes = store.log(MARK_OUTCOMES)
+    dispatch = Dispatch(store, outcomes, client, pacing, {"ok": succeeded()}, audited=False)
     with store.step("mark-played") as step:
-        outcomes = store.log(MARK_OUTCOMES).append(step, send)
-        store.requests.append(step, as_request_log(outcomes))
-    return outcomes.select(*COPY, "url_path", "status_code", "ok")
+        store.extend_step(dispatch.run(step, requests))
+    return outcomes.read(since=step)
 
 
 def book_cursors(store: Store) -> DataFrame:
@@ -113,6 +93,10 @@ def book_audit_rows(store: Store) -> DataFrame:
     """Append the successful deliveries that the audit log lacks; return them with their ids."""
     audit_log = store.whole_audit_log()
     missing = unaudited_writes(store.inputs.read("deliveries"), audit_log)
+
+    def numbered() -> DataFrame:
+        return with_serial_number(missing, "audit_id", ["delivery_id"], store.highest_audit_id())
+
     with store.step("append-audit") as step:
-        appended = store.append_audit(step, missing, ["delivery_id"], notes="delivery_id BIGINT")
+        appended = store.audit.append(step, numbered, notes="delivery_id BIGINT")
     return appended.select("delivery_id", *audit_log.columns)

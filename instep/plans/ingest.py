@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 
 from instep.files import scratch_scope
-from instep.model import COPY
-from instep.operators.library import Prune, apply_fetches, unlisted_copies, upsert_copies
+from instep.operators.library import (
+    Prune,
+    fetched_changes,
+    unlisted_copies,
+    upsert_copies,
+    without_copies,
+)
 from instep.operators.normalize import last_reports, normalize_reports, rejected_reports
 from instep.operators.retirement import fed_by_retired, of_configured
 from instep.plans.store import Store
@@ -40,10 +45,10 @@ def ingest_fetches(store: Store, prune: Prune = Prune.AFTER_FULL) -> DataFrame:
     """Apply all successful landed fetches, list the failed ones, and return the new library."""
     scan = Scan(store.inputs.read("fetches"), store.inputs.pages())
     with store.step("refresh-library") as step:
-        refreshed = apply_fetches(store.library.read(before=step), scan, prune)
+        changes = fetched_changes(store.library.read(before=step), scan, prune)
         library, _ = side_by_side(
             store.spark,
-            lambda: store.library.replace(step, refreshed),
+            lambda: store.library.rewrite(step, upsert_copies, changes),
             lambda: store.keyed(FAILED_FETCHES).replace(step, scan.results.where(~is_successful())),
         )
     return library
@@ -53,10 +58,10 @@ def ingest_feed(store: Store) -> DataFrame:
     """Merge the item feed, list its rejected rows, and return the library with ``merge_action``."""
     reports = normalize_reports(store.inputs.read("item_feed"))
     with store.step("merge-feed") as step:
-        merged = upsert_copies(store.library.read(before=step), last_reports(reports))
+        arrivals = last_reports(reports)
         library, _ = side_by_side(
             store.spark,
-            lambda: store.library.replace(step, merged, notes="merge_action STRING"),
+            lambda: store.library.rewrite(step, upsert_copies, arrivals, "merge_action STRING"),
             lambda: store.keyed(REJECTED_REPORTS).replace(step, rejected_reports(reports)),
         )
     return library
@@ -69,7 +74,7 @@ def prune_unlisted(store: Store) -> DataFrame:
     with store.step("prune") as step:
         library = store.library.read(before=step)
         removed = store.log(PRUNED_COPIES).append(step, unlisted_copies(library, scan))
-        store.library.replace(step, library.join(removed, COPY, "left_anti"))
+        store.library.rewrite(step, without_copies, removed)
     return removed
 
 

@@ -2,19 +2,30 @@
 
 import secrets
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
+from threading import Lock
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from instep.files import create_marker, names_in
-from instep.model import COPY, SCOPE
-from instep.scaling.sequences import with_serial_number
+from instep.files import create_marker, names_in, summary
+from instep.model import COPY, HOUSEHOLD, SCOPE
 from instep.sinks.logs import Log, NumberedLog, Table
-from instep.sinks.state import BUCKET_BYTES, DEFAULT_BUCKETS, KeyedTable
+from instep.sinks.state import (
+    BUCKET_BYTES,
+    DEFAULT_BUCKETS,
+    DEFAULT_PAGE_ROWS,
+    MAX_PAGE_ROWS,
+    MIN_PAGE_ROWS,
+    KeyedTable,
+    Layout,
+)
 from instep.sources.tables import SCHEMAS, InputFolder
 
 LIBRARY = Table(
@@ -26,6 +37,11 @@ REQUEST_LOG = Table("request_log", SCHEMAS["request_log"])
 OPERATION_LOG = Table("operation_log", SCHEMAS["operation_log"])
 
 
+def copies_per_household(is_copy: Column) -> Column:
+    """Aggregate: about how many copies a household has; null if there are no households."""
+    return F.try_divide(F.count_if(is_copy), F.approx_count_distinct("household_id", 0.1))
+
+
 class Store:
     """The library, cursors and logs in a state folder.
 
@@ -34,6 +50,7 @@ class Store:
 
     Households are dealt into ``buckets``, and a micro-batch reads only the buckets that it touches.
     The number is fixed by the first job that uses the folder, by default from the library's size.
+    So are the rows of a page, which is the least that is read of a bucket.
     """
 
     def __init__(self, inputs: InputFolder, state_dir: str, buckets: int | None = None):
@@ -42,23 +59,37 @@ class Store:
         if buckets not in (None, self._buckets):
             raise ValueError(f"{state_dir} has {self._buckets} buckets")
         self._measured: list[tuple] | None = None
+        self._sizing = Lock()
         self.library = self.keyed(LIBRARY, inputs.read_or_empty("stored_copies"))
         self.cursors = self.keyed(CURSORS, inputs.read_or_empty("sync_cursors"))
         self.audit = self.numbered_log(AUDIT_LOG, "audit_id")
         self.requests = self.log(REQUEST_LOG)
         self.operations = self.log(OPERATION_LOG)
-        # Each step leaves two empty files, <step>.<job>.begun and <step>.<job>.done.
-        last_marker = max(names_in(self.spark, f"{state_dir}/steps"), default="-1..done")
-        number, job, progress = last_marker.split(".")
+        number, job, progress = (self._last_marker(f"{state_dir}/steps") or "-1..done").split(".")
         self._last_step = self._reserved_to = int(number)
         self.interrupted_job = None if progress == "done" else job
 
     def _fix_buckets(self, buckets: int | None) -> str:
         if names_in(self.spark, self.state_dir):
             raise ValueError(f"{self.state_dir} is neither empty nor a state folder with buckets")
-        suitable = max(DEFAULT_BUCKETS, self.inputs.size_of("stored_copies") // BUCKET_BYTES)
+        size = self.inputs.size_of("stored_copies")
+        suitable = max(size // BUCKET_BYTES, 1) if size else DEFAULT_BUCKETS
         return self.fix("buckets", str(buckets or suitable))
 
+    def page_rows(self, copies: float | None = None) -> int:
+        """The rows in a page of the library: as many as a household has ``copies`` at first.
+
+        Unless that number is given, it is counted in ``stored_copies``.
+        """
+        with self._sizing:
+            if not self.fixed("page_rows"):
+                if copies is None:
+                    stored = self.inputs.read_or_empty("stored_copies").select(*HOUSEHOLD)
+                    copies = summary(stored, copies=copies_per_household(F.lit(True)))["copies"]
+                rows = min(max(round(copies or DEFAULT_PAGE_ROWS), MIN_PAGE_ROWS), MAX_PAGE_ROWS)
+                self.fix("page_rows", str(rows))
+            return int(self.fixed("page_rows"))
+
     def fixed(self, setting: str) -> str | None:
         """The value that a setting of the state folder has been fixed at, if any."""
         return min(names_in(self.spark, f"{self.state_dir}/settings/{setting}"), default=None)
@@ -72,16 +103,17 @@ class Store:
 
     def log(self, table: Table) -> Log:
         """One of a job's own append-only tables."""
-        return Log(self.spark, self.state_dir, table, self._timed)
+        return Log(self.spark, self.state_dir, table, self.timed)
 
     def numbered_log(self, table: Table, id_column: str) -> NumberedLog:
         """One of a job's own append-only tables in which it looks up ids."""
-        return NumberedLog(self.spark, self.state_dir, table, id_column, self._timed)
+        return NumberedLog(self.spark, self.state_dir, table, id_column, self.timed)
 
     def keyed(self, table: Table, initial: DataFrame | None = None) -> KeyedTable:
         """One of a job's own keyed tables."""
+        layout = Layout(self._buckets) if initial is None else Layout(self._buckets, self.page_rows)
         return KeyedTable(
-            self.spark, self.state_dir, table, initial, buckets=self._buckets, timer=self._timed
+            self.spark, self.state_dir, table, initial, layout=layout, timer=self.timed
         )
 
     def whole_audit_log(self) -> DataFrame:
@@ -96,20 +128,22 @@ class Store:
         """The input folder's store operations and those measured here."""
         return self.inputs.read_or_empty("operation_log").unionByName(self.operations.read())
 
-    def append_audit(
-        self, step: int, writes: DataFrame, order: Sequence[str], notes: str | None = None
-    ) -> DataFrame:
-        """Audit writes under the ids that follow the highest, given out in a unique ``order``."""
-
-        def numbered() -> DataFrame:
-            highest = max(self._highest_input_audit_id, self.audit.highest_id())
-            return with_serial_number(writes, "audit_id", order, after=highest)
-
-        return self.audit.append(step, numbered, notes)
+    def highest_audit_id(self) -> int:
+        """The highest id in the ``whole_audit_log``; 0 if there is none."""
+        return max(self._highest_input_audit_id, self.audit.highest_id())
 
     @cached_property
     def _highest_input_audit_id(self) -> int:
-        return self.inputs.read_or_empty("audit_log").agg(F.max("audit_id")).first()[0] or 0
+        ids = self.inputs.read_or_empty("audit_log").select("audit_id")
+        return summary(ids, highest=F.max("audit_id"))["highest"] or 0
+
+    def move_cursors(self, step: int, moves: DataFrame) -> None:
+        """Set the ``last_sync`` of some scopes. The first moves go straight into a snapshot."""
+        if self.cursors.has_snapshot(before=step):
+            self.cursors.merge(step, moves)
+        else:
+            unmoved = self.cursors.read(before=step).join(moves, SCOPE, "left_anti")
+            self.cursors.replace(step, unmoved.unionByName(moves.select(*unmoved.columns)))
 
     @property
     def next_step(self) -> int:
@@ -133,31 +167,42 @@ class Store:
         self._mark(self._reserved_to, job, "done")
         self._last_step, self.interrupted_job = self._reserved_to, None
 
-    def reserve(self, count: int) -> range:
-        """So many numbers, from the running step's own on, under which it may append to a log."""
-        self._reserved_to = self._last_step + max(count, 1) - 1
-        return range(self._last_step, self._last_step + count)
+    def extend_step(self, numbers: int) -> None:
+        """Let the running step take up so many numbers, under which it has appended to logs."""
+        self._reserved_to = self._last_step + max(numbers, 1) - 1
 
     def _mark(self, step: int, job: str, progress: str) -> None:
-        create_marker(self.spark, f"{self.state_dir}/steps/{step:09d}.{job}.{progress}")
+        """Leave an empty file, in folders by million and thousand so that no listing is long."""
+        folder = f"{self.state_dir}/steps/m{step // 10**6:03d}/t{step // 1000 % 1000:03d}"
+        create_marker(self.spark, f"{folder}/{step:09d}.{job}.{progress}")
+
+    def _last_marker(self, folder: str) -> str | None:
+        names = reversed(names_in(self.spark, folder))
+        found = (name if "." in name else self._last_marker(f"{folder}/{name}") for name in names)
+        return next(filter(None, found), None)
 
     @contextmanager
     def measuring(self) -> Iterator[None]:
-        """Add every write to a table within the block to ``operations``, even if the block fails.
+        """Add all that is ``timed`` within the block to ``operations``, even if the block fails.
 
-        One write serves all households at once, so its ``household_id`` is null.
+        One operation serves all households at once, so its ``household_id`` is null.
         """
+        if self._measured is not None:
+            yield
+            return
         self._measured = []
         try:
             yield
         finally:
             measured, self._measured = self._measured, None
             if measured:
-                rows = self.spark.createDataFrame(measured, OPERATION_LOG.schema).coalesce(1)
-                self.operations.append(self.operations.next_step, rows)
+                schema = to_arrow_schema(StructType.fromDDL(OPERATION_LOG.schema))
+                rows = self.spark.createDataFrame(pa.table(list(zip(*measured)), schema=schema))
+                self.operations.append(self.operations.next_step, rows.coalesce(1))
 
     @contextmanager
-    def _timed(self, operation: str) -> Iterator[None]:
+    def timed(self, operation: str) -> Iterator[None]:
+        """Note how long a block takes and whether it fails. Every write to a table is timed."""
         now, began, ok = datetime.now(UTC), time.perf_counter(), False
         try:
             yield

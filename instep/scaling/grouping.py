@@ -48,12 +48,6 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return skew_join(rows, others.select(*key).distinct(), key, "left_anti")
 
 
-def with_id_in(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """``with_key_in`` for a numeric id, whose range is looked up first and reaches the scan."""
-    lowest, highest = wanted.agg(F.min(id_column), F.max(id_column)).first()
-    return with_key_in(rows.where(F.col(id_column).between(lowest, highest)), wanted, [id_column])
-
-
 def spread_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], pairs_per_part: int = 100_000
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed: no result depends on a session setting, the time zone included.
+# No result depends on a session setting, the time zone included.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     ),
     # A sync step compiles more classes than the default cache holds, and repeats them each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

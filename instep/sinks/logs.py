@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from instep.files import NewFolder, exists, names_in, no_rows
+from instep.files import Measured, NewFolder, exists, names_in, no_rows, observed, summary
 
 # Rows, or a function that builds them and is only called if they are still to be written.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -91,11 +91,11 @@ class StepFolders:
         """The folder that holds a step, if it has been written."""
         return next((part for part in self.parts if part.first <= step <= part.last), None)
 
-    def write(self, step: int, writer: DataFrameWriter) -> Part:
-        """Write a new last step."""
+    def write(self, step: int, save: Callable[[str], object], label: str = "") -> Part:
+        """Write a new last step, to the path that ``save`` is given; its name holds ``label``."""
         if step < self.next_step:
             raise RuntimeError(f"{self.folder} is already past step {step}")
-        self.parts.append(Part(step, step, 0, self._save("write", f"{step:09d}", writer)))
+        self.parts.append(Part(step, step, 0, self._save("write", f"{step:09d}{label}", save)))
         return self.parts[-1]
 
     def discard(self, parts: Sequence[Part]) -> None:
@@ -109,17 +109,19 @@ class StepFolders:
         """``discard`` the folders that hold only earlier steps."""
         self.discard([part for part in self.parts if part.last < step])
 
-    def _save(self, action: str, name: str, writer: DataFrameWriter) -> str:
+    def _save(self, action: str, name: str, save: Callable[[str], object]) -> str:
         folder = NewFolder(self._spark, self.folder, name)
         with self._timer(f"{action}_{self._table.name}"):
-            writer.parquet(folder.path)
+            save(folder.path)
             if not exists(self._spark, f"{folder.path}/_SUCCESS"):
                 raise RuntimeError("state tables need an output committer that writes _SUCCESS")
         self._made[folder.path] = folder
         return folder.path
 
     def _schema_with(self, notes: str | None) -> StructType:
-        return StructType.fromDDL(f"{self._table.schema}, {notes}") if notes else self._schema
+        further = StructType.fromDDL(notes) if notes else []
+        new = [field for field in further if field.name not in self._schema.names]
+        return StructType([*self._schema, *new])
 
 
 def built(rows: Rows, schema: StructType) -> DataFrame:
@@ -147,17 +149,34 @@ class Log(StepFolders):
 
         ``notes`` is the schema of further columns to store and return, which ``read`` ignores.
         """
+        return self.append_measured(step, rows, notes).rows
+
+    def append_measured(
+        self, step: int, rows: Rows, notes: str | None = None, **aggregates: Column
+    ) -> Measured:
+        """``append``, with aggregates of the step's rows, which the write itself computes."""
         schema = self._schema_with(notes)
-        if not self.part_of(step):
-            self._fold()
-            self.write(step, self._writer(built(rows, schema).withColumn(STEP, F.lit(step))))
-        return self._read(step, step + 1, schema).drop(STEP)
+        if self.part_of(step):
+            stored = self._read(step, step + 1, schema).drop(STEP)
+            return Measured(stored, summary(stored, **aggregates))
+        self._fold()
+        values = self._add(step, built(rows, schema).withColumn(STEP, F.lit(step)), aggregates)
+        return Measured(self._read(step, step + 1, schema).drop(STEP), values)
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of all steps, or of those from ``since`` and ``before`` another."""
         before = self.next_step if before is None else before
         return self._read(since, before, self._schema).drop(STEP)
 
+    def _add(self, step: int, rows: DataFrame, aggregates: dict[str, Column]) -> dict:
+        def write(seen: DataFrame) -> None:
+            self.write(step, self._writer(seen).parquet)
+
+        return observed(self._arranged(rows), write, **aggregates)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
@@ -188,8 +207,9 @@ class Log(StepFolders):
             self._folded = []
         while old := self._next_to_fold():
             first, last, folds = old[0].first, old[-1].last, old[0].folds + 1
-            rows = self._read_parts(old, self._schema).hint("rebalance")
-            path = self._save("fold", f"{last:09d}_from_{first}_{folds}", self._writer(rows))
+            rows = self._arranged(self._read_parts(old, self._schema).hint("rebalance"))
+            name = f"{last:09d}_from_{first}_{folds}"
+            path = self._save("fold", name, self._writer(rows).parquet)
             self.parts = sorted({*self.parts, Part(first, last, folds, path)} - {*old})
             self._folded += old
 
@@ -197,8 +217,8 @@ class Log(StepFolders):
 class NumberedLog(Log):
     """A log whose rows have numeric ids that mostly grow.
 
-    It remembers each folder's range of ids, so that a long-running job looks only at the few
-    folders that matter instead of its whole history.
+    It notes each folder's range of ids as it writes, so that a long-running job looks only at the
+    few folders that matter instead of its whole history.
     """
 
     def __init__(
@@ -223,7 +243,7 @@ class NumberedLog(Log):
         earlier = {part: ids for part, ids in self._id_ranges().items() if part.first < before}
         if not earlier:
             return rows
-        first, last = rows.agg(F.min(self._id), F.max(self._id)).first()
+        first, last = summary(rows.select(self._id), ids=self._ends())["ids"]
         if first is None:
             return rows
         parts = [part for part, (low, high) in earlier.items() if low <= last and first <= high]
@@ -231,6 +251,15 @@ class NumberedLog(Log):
         seen = self._read_parts(parts, self._schema).where(is_near)
         return rows.join(seen, self._id, "left_anti")
 
+    def _ends(self) -> Column:
+        return F.array(F.min(self._id), F.max(self._id))
+
+    def _add(self, step: int, rows: DataFrame, aggregates: dict[str, Column]) -> dict:
+        values = super()._add(step, rows, {**aggregates, "_ids": self._ends()})
+        low, high = values.pop("_ids")
+        self._ranges[self.parts[-1]] = None if low is None else (low, high)
+        return values
+
     def _id_ranges(self) -> dict[Part, tuple[int, int]]:
         if new := [part for part in self.parts if part not in self._ranges]:
             folder = F.element_at(F.split("_metadata.file_path", "/"), -2)

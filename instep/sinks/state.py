@@ -1,43 +1,117 @@
-"""Tables with one row per key, in which a small batch reads and writes only a small part."""
+"""Tables with one row per key, in which a job reads, moves and writes little beyond its changes.
 
+A snapshot is laid out for the kind of job that wrote it, and every job can read both layouts:
+
+- *For lookups*, an id's rows lie side by side, in Parquet pages about as large as they are. The ids
+  of a micro-batch then rule out other buckets by folder, row groups by Bloom filter, and pages by
+  their index.
+- *For merges*, the rows are in Spark's own buckets of the whole key, which also divides a large
+  household. The next merge joins them where they lie.
+"""
+
+import math
+import re
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from instep.files import no_rows, size_of
+from instep.files import materialize_measured, no_rows, scratch_scope, size_of, summary
 from instep.scaling.grouping import last_per_key, stack, with_key_in
+from instep.scaling.selection import MAX_TERMS, any_of, listed_ids
+from instep.sinks.buckets import read_bucketed, write_bucketed
 from instep.sinks.logs import STEP, Log, Part, Rows, StepFolders, Table, Timer, built
 
 DEFAULT_BUCKETS = 16
 
-# A bucket is the least that a micro-batch reads, so a large table gets one for so many bytes.
+# A large table gets a bucket for so many bytes.
 BUCKET_BYTES = 128 << 20
 
+# The least, usual and most rows in a page of a table that is read by id.
+MIN_PAGE_ROWS, DEFAULT_PAGE_ROWS, MAX_PAGE_ROWS = 16, 256, 20_000
+
+# The pages in a row group. A change set holds few of the ids within a page's range, so only the
+# Bloom filter of a small row group can rule it out.
+_SNAPSHOT_GROUP_PAGES, _CHANGE_GROUP_PAGES = 256, 4
+
+# Each bucket for lookups is written by up to so many tasks, and merges have at least so many.
+_MIN_TASKS = 4
+
 # A snapshot is rewritten only for changes of at least this share of its size.
 _WORTH_A_SNAPSHOT = 0.25
 
+_MERGE_BUCKETS = re.compile(r"-buckets(\d+)-\w+$")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table that is read by id is divided. ``buckets`` must be the same in all runs."""
+
+    buckets: int = DEFAULT_BUCKETS
+    page_rows: Callable[[], int] = lambda: DEFAULT_PAGE_ROWS
+
+    def bucket(self, id_column: str, times: int = 1) -> Column:
+        """An id's bucket, or its part among so many ``times`` as many."""
+        return F.pmod(F.xxhash64(id_column), F.lit(self.buckets * times)).cast("int")
+
+    def writer(self, rows: DataFrame, id_column: str, group_pages: int) -> DataFrameWriter:
+        """Writes rows that are sorted by id in small pages, with a Bloom filter of the ids."""
+        page_rows = self.page_rows()
+        options = {
+            "parquet.page.row.count.limit": page_rows,
+            "parquet.block.row.count.limit": page_rows * group_pages,
+            f"parquet.bloom.filter.enabled#{id_column}": True,
+            f"parquet.bloom.filter.expected.ndv#{id_column}": MIN_PAGE_ROWS * group_pages,
+            # A filter is asked for hundreds of ids, and is left out beside a dictionary.
+            f"parquet.bloom.filter.fpp#{id_column}": 1e-5,
+            f"parquet.enable.dictionary#{id_column}": False,
+        }
+        return rows.write.options(**options)
+
+
+class _Lookup(NamedTuple):
+    """One scan: the buckets that it opens, None for all, and the step that keeps its rows."""
+
+    buckets: list[int] | None
+    narrowed: Callable[[DataFrame], DataFrame]
+
+
+def _merge_buckets(part: Part | None) -> int | None:
+    """The buckets of a snapshot that is laid out for merges."""
+    found = part and _MERGE_BUCKETS.search(part.path)
+    return int(found[1]) if found else None
+
 
 class _Snapshots(StepFolders):
-    """Whole editions of a table, with a Parquet partition per bucket if it has buckets."""
+    """Whole editions of a table."""
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, table: Table, timer: Timer, buckets: int
+        self, spark: SparkSession, state_dir: str, table: Table, timer: Timer, layout: Layout
     ):
         super().__init__(spark, state_dir, table, timer)
-        self._buckets = buckets
+        self._layout = layout
         self._opened: dict[Part, DataFrame] = {}
+        # Spark can't bucket by a partition column, so the files hold it again by another name.
+        self._twins = {name: f"key_{name}" for name in table.partition_by}
+        self._file_key = [self._twins.get(name, name) for name in table.key]
 
     def last_before(self, step: int) -> Part | None:
         return next((part for part in reversed(self.parts) if part.last < step), None)
 
-    def add(self, step: int, rows: Rows, notes: str | None) -> DataFrame:
+    def add(self, step: int, rows: Rows, notes: str | None, merge_buckets: int | None) -> DataFrame:
         schema = self._schema_with(notes)
-        part = self.part_of(step) or self.write(step, self._writer(built(rows, schema)))
+        if not (part := self.part_of(step)):
+            rows = built(rows, schema)
+            if merge_buckets:
+                part = self._write_for_merges(step, rows, merge_buckets)
+            else:
+                part = self.write(step, self._writer(rows).parquet)
         return self._open(part, schema).select(*schema.names)
 
     def read(self, part: Part, buckets: list[int] | None) -> DataFrame:
@@ -45,20 +119,31 @@ class _Snapshots(StepFolders):
             # The files are listed once per edition rather than once per batch.
             self._opened = {part: self._open(part, self._schema)}
         rows = self._opened[part]
-        if buckets is not None:
+        if buckets is not None and not _merge_buckets(part):
             rows = rows.where(F.col("bucket").isin(buckets))
         return rows.select(*self._schema.names)
 
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._table.bucket_by), F.lit(self._buckets)).cast("int")
+    def read_for_merge(self, part: Part) -> DataFrame:
+        fields = (StructField(self._twins.get(f.name, f.name), f.dataType) for f in self._schema)
+        in_files, buckets = StructType([*fields]), _merge_buckets(part)
+        rows = read_bucketed(self._spark, part.path, in_files, self._file_key, buckets)
+        return rows.toDF(*self._schema.names)
+
+    def _write_for_merges(self, step: int, rows: DataFrame, buckets: int) -> Part:
+        rows = rows.withColumns({twin: F.col(name) for name, twin in self._twins.items()})
+        layout = {"key": self._file_key, "buckets": buckets, "partition_by": list(self._twins)}
+        return self.write(step, partial(write_bucketed, rows, **layout), f"-buckets{buckets}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        folders = list(self._table.partition_by)
-        if self._table.bucket_by:
-            folders.append("bucket")
-            dealt = rows.withColumn("bucket", self.bucket()).hint("rebalance", *folders)
-            rows = dealt.sortWithinPartitions(*folders, self._table.bucket_by)
-        return rows.write.partitionBy(*folders)
+        folders, name = list(self._table.partition_by), self._table.bucket_by
+        if not name:
+            return rows.write.partitionBy(*folders)
+        dealt = rows.withColumn("_part", self._layout.bucket(name, _MIN_TASKS))
+        dealt = dealt.hint("rebalance", *folders, "_part").drop("_part")
+        placed = dealt.withColumn("bucket", self._layout.bucket(name))
+        in_order = placed.sortWithinPartitions(*folders, "bucket", name)
+        writer = self._layout.writer(in_order, name, _SNAPSHOT_GROUP_PAGES)
+        return writer.partitionBy(*folders, "bucket")
 
     def _open(self, part: Part, schema: StructType) -> DataFrame:
         if self._table.bucket_by:
@@ -72,9 +157,12 @@ class _Snapshots(StepFolders):
 class _ChangeSets(Log):
     """The rows that each step added or replaced, and the keys that it ``_deleted``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, table: Table, timer: Timer):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, table: Table, timer: Timer, layout: Layout
+    ):
         own = {"name": f"{table.name}_changes", "schema": f"{table.schema}, _deleted BOOLEAN"}
         super().__init__(spark, state_dir, replace(table, **own), timer)
+        self._layout = layout
 
     def after(self, snapshot: Part | None, before: int) -> list[Part]:
         return self._between(snapshot.last + 1 if snapshot else 0, before)
@@ -82,8 +170,16 @@ class _ChangeSets(Log):
     def read_after(self, snapshot: Part | None, before: int) -> DataFrame:
         return self._read(snapshot.last + 1 if snapshot else 0, before, self._schema)
 
+    def conformed(self, changes: DataFrame) -> DataFrame:
+        return built(changes, self._schema)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        name = self._table.bucket_by
+        return rows.hint("rebalance", name).sortWithinPartitions(name) if name else rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(self._table.bucket_by or self._table.key[0]).write
+        name = self._table.bucket_by
+        return self._layout.writer(rows, name, _CHANGE_GROUP_PAGES) if name else rows.write
 
 
 class KeyedTable:
@@ -92,8 +188,6 @@ class KeyedTable:
     A merge writes only the changed rows. They go into a new snapshot once there are
     ``max_change_sets`` of them *and* they have a quarter of its size, so the cost of rewriting
     follows the changes rather than the table. Until its first write the table holds ``initial``.
-
-    ``buckets`` must be the same in all runs that read the table by id.
     """
 
     def __init__(
@@ -104,13 +198,13 @@ class KeyedTable:
         initial: DataFrame | None = None,
         *,
         max_change_sets: int = 12,
-        buckets: int = DEFAULT_BUCKETS,
+        layout: Layout = Layout(),
         timer: Timer = nullcontext,
     ):
         self._spark, self._table, self._key = spark, table, list(table.key)
-        self._initial, self._max_change_sets = initial, max_change_sets
-        self._snapshots = _Snapshots(spark, state_dir, table, timer, buckets)
-        self._changes = _ChangeSets(spark, state_dir, table, timer)
+        self._initial, self._max_change_sets, self._layout = initial, max_change_sets, layout
+        self._snapshots = _Snapshots(spark, state_dir, table, timer, layout)
+        self._changes = _ChangeSets(spark, state_dir, table, timer, layout)
         self._size_of = cache(partial(size_of, spark))
 
     @property
@@ -126,44 +220,82 @@ class KeyedTable:
         """The table as it is now, or as it was when step ``before`` began.
 
         With ``of``, a stored table that has the ``bucket_by`` column, only the rows with one of its
-        values there are returned, and only their buckets are read.
+        values there are returned, and little else is read.
         """
         before = self.next_step if before is None else before
-        snapshot = self._snapshots.last_before(before)
-        change_sets = self._changes.after(snapshot, before)
-        is_empty = snapshot is None and self._initial is None and not change_sets
-        buckets, narrowed = self._narrowing(None if is_empty else of)
-        if snapshot:
-            rows = narrowed(self._snapshots.read(snapshot, buckets))
-        elif self._initial is None:
-            rows = no_rows(self._spark, self._table.schema)
-        else:
-            rows = narrowed(self._initial)
-        if not change_sets:
+        if not (snapshot := self._snapshots.last_before(before)):
+            if self._initial is None:
+                return no_rows(self._spark, self._table.schema)
+            return self._initial if of is None else self._joined(of, self._initial)
+        lookups = self._lookups(of)
+        rows = stack(keep(self._snapshots.read(snapshot, buckets)) for buckets, keep in lookups)
+        if not (change_sets := self._changes.after(snapshot, before)):
             return rows
-        changes = narrowed(self._changes.read_after(snapshot, before))
+        logged = self._changes.read_after(snapshot, before)
+        changes = stack(lookup.narrowed(logged) for lookup in lookups)
+        if of is not None:
+            # These rows are few, so one shuffle of them all costs less than a second scan.
+            last = last_per_key(stack([rows, changes]), self._key, [STEP])
+            return last.where(~F.col("_deleted").eqNullSafe(True)).select(*rows.columns)
         of_one_step = change_sets[0].first == change_sets[-1].last
         final = changes if of_one_step else last_per_key(changes, self._key, [STEP])
+        return self._changed(rows, final)
+
+    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self._key, "left_anti")
-        return stack([untouched, final.where(~F.col("_deleted"))]).select(*rows.columns)
+        return stack([untouched, changes.where(~F.col("_deleted"))]).select(*rows.columns)
+
+    def _joined(self, of: DataFrame, rows: DataFrame) -> DataFrame:
+        return with_key_in(rows, of, [self._table.bucket_by]).select(*rows.columns)
 
-    def _narrowing(self, of: DataFrame | None) -> tuple[list[int] | None, Callable]:
-        """The buckets that hold the ids of ``of``, and the step that keeps just those ids' rows."""
+    def _lookups(self, of: DataFrame | None) -> list[_Lookup]:
+        """Scans that find the ids of ``of``: by filters if they are few, else by a join."""
         if of is None:
-            return None, lambda rows: rows
-        name, bucket = self._table.bucket_by, self._snapshots.bucket()
-        buckets, *ends = of.agg(F.collect_set(bucket), F.min(name), F.max(name)).first()
+            return [_Lookup(None, lambda rows: rows)]
+        name = self._table.bucket_by
+        placed = of.select(self._layout.bucket(name).alias("bucket"), name)
+        if (ids := listed_ids(placed.distinct())) is None:
+            touched = summary(placed, buckets=F.collect_set("bucket"))
+            return [_Lookup(touched["buckets"], partial(self._joined, of))]
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            in_range = rows.where(F.col(name).between(*ends))
-            return with_key_in(in_range, of, [name]).select(*rows.columns)
+        def lookup(some: Sequence[tuple]) -> _Lookup:
+            is_wanted = any_of(name, [value for _, value in some])
+            return _Lookup([*{bucket for bucket, _ in some}], lambda rows: rows.where(is_wanted))
 
-        return buckets, narrowed
+        return [lookup(some) for some in batched(ids, MAX_TERMS)] or [lookup(())]
 
     def replace(self, step: int, rows: Rows, notes: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as ``Log.append`` does."""
+        return self._add_snapshot(step, rows, notes, merge_buckets=None)
+
+    def rewrite(
+        self,
+        step: int,
+        join: Callable[[DataFrame, DataFrame], DataFrame],
+        changes: DataFrame,
+        notes: str | None = None,
+    ) -> DataFrame:
+        """``replace`` the table by its ``join``, on the whole key, with one change per key.
+
+        The result is laid out for merges. So from the second time on only the changes are
+        shuffled, until the table has doubled and needs more buckets.
+        """
+        snapshot = self._snapshots.last_before(step)
+        size = self._bytes([snapshot]) if snapshot else self._layout.buckets * BUCKET_BYTES
+        buckets, needed = _merge_buckets(snapshot) or 0, math.ceil(size / BUCKET_BYTES)
+        if buckets and needed <= 2 * buckets and not self._changes.after(snapshot, step):
+            rows = self._snapshots.read_for_merge(snapshot)
+        else:
+            buckets = max(needed, _MIN_TASKS)
+            rows = self.read(before=step).repartition(buckets, *self._key)
+        joined = join(rows, changes.repartition(buckets, *self._key).hint("merge"))
+        return self._add_snapshot(step, joined, notes, buckets)
+
+    def _add_snapshot(
+        self, step: int, rows: Rows, notes: str | None, merge_buckets: int | None
+    ) -> DataFrame:
         previous = self._snapshots.last_before(step)
-        stored = self._snapshots.add(step, rows, notes)
+        stored = self._snapshots.add(step, rows, notes, merge_buckets)
         if previous:
             # The previous generation stays for running readers and for a repeat of this step.
             self._snapshots.discard_before(previous.last)
@@ -184,15 +316,21 @@ class KeyedTable:
         if deletes is not None:
             gone = deletes.select(*self._key).join(upserts, self._key, "left_anti")
             changes = stack([changes, gone.withColumn("_deleted", F.lit(True))])
-        if self._changes.append(step, changes).isEmpty():
+        if not self.has_snapshot(before=step):
+            self._begin(step, self._changes.conformed(changes))
+        elif not self._changes.append_measured(step, changes, count=F.count("*")).values["count"]:
             self._changes.discard(self._changes.parts[-1:])
         elif self._is_due_for_snapshot(step):
             self.replace(step, self.read(before=step + 1))
 
+    @scratch_scope()
+    def _begin(self, step: int, changes: DataFrame) -> None:
+        changes, found = materialize_measured(changes, count=F.count("*"))
+        if found["count"]:
+            self.replace(step, self._changed(self.read(before=step), changes))
+
     def _is_due_for_snapshot(self, step: int) -> bool:
         snapshot = self._snapshots.last_before(step)
-        if snapshot is None:
-            return True
         changes = self._changes.after(snapshot, step + 1)
         if len(changes) <= self._max_change_sets:
             return False

@@ -1,10 +1,10 @@
-"""Decoding the raw JSON pages in which servers list their items."""
+"""Landing, finding and decoding the raw JSON pages in which servers list their items."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.documents import value_ignoring_case, with_document
-from instep.functions.times import parse_instant
+from instep.functions.times import floor_div, parse_instant
 from instep.model import PROVIDERS
 
 PAGE = ["fetch_id", "start_index"]
@@ -23,9 +23,27 @@ PAGE_FIELDS = """
 # All that the paging rules need to know of a page.
 OUTLINE = [*PAGE, "landed_at", "corrupt", "total", "play_times"]
 
+# Pages may land in folders ``fetch_block=<n>``, each for so many consecutive fetch ids.
+FETCH_BLOCK, FETCHES_PER_BLOCK = "fetch_block", 4096
 
-def decode_pages(pages: DataFrame) -> DataFrame:
-    """One row per raw page, with the ``OUTLINE`` columns and its ``items``.
+
+def fetch_block() -> Column:
+    """The folder in which a fetch's pages land."""
+    return floor_div(F.col("fetch_id"), FETCHES_PER_BLOCK)
+
+
+def land_pages(pages: DataFrame, data_dir: str) -> None:
+    """Add pages to the ``item_pages`` of an input folder, so that jobs open only those they need.
+
+    All pages of that folder must be landed this way.
+    """
+    placed = pages.withColumn(FETCH_BLOCK, fetch_block()).hint("rebalance", FETCH_BLOCK)
+    writer = placed.sortWithinPartitions(FETCH_BLOCK, *PAGE).write.partitionBy(FETCH_BLOCK)
+    writer.parquet(f"{data_dir}/item_pages.parquet", mode="append")
+
+
+def decode_pages(pages: DataFrame, *keep: str) -> DataFrame:
+    """One row per raw page, with the ``OUTLINE`` columns, its ``items`` and those to ``keep``.
 
     A page is ``corrupt`` if it isn't one JSON object, if a field has the wrong type, or if a play
     date isn't RFC 3339; its other columns then mean nothing. ``play_times`` has each item's play
@@ -39,7 +57,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
         .withColumn("play_times", F.transform(dates, parse_instant))
         .withColumn("corrupt", F.col("page").isNull() | bad_date)
         .withColumn("total", F.coalesce("page.TotalRecordCount", F.lit(0)))
-        .select(*OUTLINE, "items")
+        .select(*OUTLINE, "items", *keep)
     )
 
 

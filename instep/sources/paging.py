@@ -6,8 +6,8 @@ in a play from before ``since``. Pages are judged independently of each other an
 by block, so no task ever holds a whole fetch.
 """
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from instep.files import materialize
 from instep.functions.times import MICROS_PER_SECOND
 from instep.model import ITEM_TYPES, SCOPE
-from instep.scaling.grouping import skew_join, with_id_in
-from instep.sources.pages import PAGE, decode_pages, item_fields
+from instep.scaling.grouping import skew_join, stack
+from instep.sources.pages import FETCH_BLOCK, PAGE, decode_pages, fetch_block, item_fields
 
 # The page sizes that a fetch may ask for.
 MIN_PAGE_SIZE, MAX_PAGE_SIZE = 25, 1000
@@ -29,6 +29,9 @@ FETCH = ["fetch_id", *SCOPE, "cycle_no", "since", "page_size", "started_at"]
 # Within a scope, the order in which items arrive.
 ARRIVAL = ["cycle_no", "start_index", "item_no"]
 
+# What the verdict on a page needs to know of its fetch.
+_OPTIONS = ["since", "page_size"]
+
 
 def has_valid_options() -> Column:
     """Whether a fetch asks for a known item type and an allowed page size."""
@@ -65,7 +68,7 @@ def _crosses_cursor() -> Column:
     return ~is_full() & (F.size("play_times") > 0) & ends_earlier
 
 
-def _until_first_stop(parts: DataFrame, key: list[str]) -> DataFrame:
+def _until_first_stop(parts: DataFrame, key: list[str], *also: Column) -> DataFrame:
     """Combine runs of pages into one longer run per key, leaving out all after its first stop."""
     first_stop = F.col("first_stop")
     return (
@@ -76,34 +79,47 @@ def _until_first_stop(parts: DataFrame, key: list[str]) -> DataFrame:
             *[F.min(name).alias(name) for name in ("start_index", "stop_index")],
             *[F.sum(name).alias(name) for name in ("pages", "kept")],
             *[F.max(name).alias(name) for name in ("corrupt", "landed_at")],
+            *also,
         )
     )
 
 
-def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
-    """``judge_fetches`` for pages that are already decoded."""
-    readable = fetches.where(_failure_before_reading().isNull())
+def _of_fetches(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The pages that some fetches asked for, with their ``_OPTIONS``.
+
+    If the pages lie in folders by block, the join includes that column. Spark then opens only the
+    folders of the fetches that it finds at run time.
+    """
+    readable = fetches.where(F.col("error_kind").isNull() & has_valid_options())
+    options, key = readable.select("fetch_id", *_OPTIONS), ["fetch_id"]
+    if FETCH_BLOCK in pages.columns:
+        pages = pages.withColumn(FETCH_BLOCK, F.col(FETCH_BLOCK).cast("long"))
+        options, key = options.withColumn(FETCH_BLOCK, fetch_block()), [*key, FETCH_BLOCK]
+    return skew_join(pages, options, key).where(_is_asked_for())
+
+
+def _judge(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
     listed, crosses = F.size("play_times"), _crosses_cursor()
     reaches_total = F.try_add("start_index", listed) >= F.col("total")
     stops = F.col("corrupt") | (listed < F.col("page_size")) | reaches_total | crosses
     after_cursor = F.size(F.filter("play_times", lambda played_at: played_at > _cursor_micros()))
-    pages = (
-        skew_join(outlines, readable.select("fetch_id", "since", "page_size"), ["fetch_id"])
-        .where(_is_asked_for())
-        .select(
-            "fetch_id",
-            "start_index",
-            "landed_at",
-            "corrupt",
-            F.when(stops, F.col("start_index")).alias("stop_index"),
-            F.when(crosses, after_cursor).otherwise(listed).alias("kept"),
-            F.lit(1).alias("pages"),
-            F.floor(F.col("start_index") / F.col("page_size") / PAGES_PER_BLOCK).alias("block"),
-        )
+    pages = outlines.select(
+        "fetch_id",
+        "start_index",
+        "landed_at",
+        "corrupt",
+        F.when(stops, F.col("start_index")).alias("stop_index"),
+        F.when(crosses, after_cursor).otherwise(listed).alias("kept"),
+        F.lit(1).alias("pages"),
+        F.floor(F.col("start_index") / F.col("page_size") / PAGES_PER_BLOCK).alias("block"),
     )
     block = ["fetch_id", "block"]
     each_once = pages.repartition(*block).dropDuplicates([*block, "start_index"])
-    read = _until_first_stop(_until_first_stop(each_once, block), ["fetch_id"])
+    # Each fetch's record goes in front of its blocks, which spares a join.
+    record = F.struct(*FETCH[1:], "error_kind").alias("record")
+    records = fetches.select("fetch_id", record, F.lit(-1).alias("start_index"))
+    parts = stack([_until_first_stop(each_once, block), records])
+    read = _until_first_stop(parts, ["fetch_id"], F.max("record").alias("record"))
     stop = F.col("stop_index")
     incomplete = stop.isNull() | (stop != (F.col("pages") - 1) * F.col("page_size"))
     failure = (
@@ -113,7 +129,7 @@ def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
     )
     successful = is_successful()
     return (
-        fetches.join(read, "fetch_id", "left")
+        read.select("*", "record.*")
         .withColumn("failure", failure)
         .select(
             *FETCH,
@@ -126,9 +142,13 @@ def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
     )
 
 
+def judge_outlines(fetches: DataFrame, outlines: DataFrame) -> DataFrame:
+    """``judge_fetches`` for pages that are already decoded."""
+    return _judge(fetches, _of_fetches(outlines, fetches))
+
+
 def _decode_for(fetches: DataFrame, pages: DataFrame) -> DataFrame:
-    wanted = fetches.where(_failure_before_reading().isNull())
-    return decode_pages(with_id_in(pages, wanted, "fetch_id"))
+    return decode_pages(_of_fetches(pages, fetches), *_OPTIONS)
 
 
 def judge_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
@@ -138,7 +158,21 @@ def judge_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     and ``missing_page`` or ``corrupt_page``, whichever comes first. Pages after the stop are
     ignored, even corrupt ones.
     """
-    return judge_outlines(fetches, _decode_for(fetches, pages))
+    return _judge(fetches, _decode_for(fetches, pages))
+
+
+def kept_items(pages: DataFrame, keep: Sequence[str], fields: Sequence[Column]) -> DataFrame:
+    """The ``fields`` of the items that count on decoded pages, which have a column ``since``.
+
+    A page that crosses that cursor keeps only the plays strictly after it; other pages keep all.
+    """
+    listed = F.posexplode(F.arrays_zip("items", "play_times")).alias("item_no", "listed")
+    return (
+        pages.select(*keep, "since", "start_index", _crosses_cursor().alias("crosses"), listed)
+        .withColumns({"item": F.col("listed.items"), "played_at": F.col("listed.play_times")})
+        .where(~F.col("crosses") | (F.col("played_at") > _cursor_micros()))
+        .select(*keep, "since", "start_index", "item_no", "played_at", *fields)
+    )
 
 
 class Scan:
@@ -160,10 +194,17 @@ class Scan:
         if brief:
             decoded = decoded.withColumn("items", F.arrays_zip(F.col("items.Id").alias("Id")))
             self._fields = self._fields[:1]
-        self._decoded = materialize(decoded)
-        self.results = keep(judge_outlines(fetches, self._decoded))
+        decoded = materialize(decoded)
+        self._decoded = decoded.drop(*_OPTIONS)
+        self.results = keep(_judge(fetches, decoded))
 
-    @cached_property
+    def with_results(self, results: DataFrame) -> "Scan":
+        """The same pages under other ``results``, such as those with renumbered cycles."""
+        other = copy(self)
+        other.results = results
+        return other
+
+    @property
     def items(self) -> DataFrame:
         """``items_of`` all results."""
         return self.items_of(self.results)
@@ -171,18 +212,11 @@ class Scan:
     def items_of(self, results: DataFrame, once: bool = False) -> DataFrame:
         """The kept items of the successful fetches among some results, under their fetch's scope.
 
-        A page that crosses the cursor keeps only the plays strictly after it; other pages keep
-        all. A page that landed twice gives its rows twice, unless they are wanted ``once``: most
-        readers reduce by key anyway.
+        A page that landed twice gives its rows twice, unless they are wanted ``once``: most readers
+        reduce by key anyway.
         """
         successful = results.where(is_successful()).select(*FETCH, "pages_read")
         was_read = F.col("start_index") < F.col("pages_read") * F.col("page_size")
-        pages = skew_join(self._decoded, successful, ["fetch_id"]).where(_is_asked_for() & was_read)
-        listed = F.posexplode(F.arrays_zip("items", "play_times")).alias("item_no", "listed")
-        return (
-            (pages.dropDuplicates(PAGE) if once else pages)
-            .select(*FETCH, "start_index", _crosses_cursor().alias("crosses"), listed)
-            .withColumns({"item": F.col("listed.items"), "played_at": F.col("listed.play_times")})
-            .where(~F.col("crosses") | (F.col("played_at") > _cursor_micros()))
-            .select(*FETCH, "start_index", "item_no", "played_at", *self._fields)
-        )
+        pages = skew_join(self._decoded, successful, ["fetch_id"]).where(was_read)
+        keep = [name for name in FETCH if name != "since"]
+        return kept_items(pages.dropDuplicates(PAGE) if once else pages, keep, self._fields)

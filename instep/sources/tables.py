@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instep.files import exists, no_rows, size_of
+from instep.files import exists, no_rows, size_of, stamp_of
 
 SCOPE_FIELDS = "household_id BIGINT, server STRING, item_type STRING"
 COPY_FIELDS = f"{SCOPE_FIELDS}, local_id STRING"
@@ -86,6 +86,10 @@ class InputFolder:
         path = f"{self.path}/{table}.parquet"
         return size_of(self.spark, path) if exists(self.spark, path) else 0
 
+    def stamp_of(self, *tables: str) -> list[int]:
+        """A value that changes with the files of some tables, and is found without opening any."""
+        return [stamp_of(self.spark, f"{self.path}/{table}.parquet") for table in tables]
+
     def pages(self) -> DataFrame:
         """``item_pages``, spread over all cores if its files alone would leave some idle.
 
@@ -100,6 +104,8 @@ class InputFolder:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
+        if table == "item_pages":
+            reader = reader.option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream can't start from a plain file path, but a pattern may match a file or a folder.

@@ -1,5 +1,6 @@
 """The sync against live servers, on each household's timer and on its webhook calls."""
 
+import math
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.client import Client
-from instep.files import materialize
+from instep.files import materialize_measured
 from instep.model import HOUSEHOLD
 from instep.plans.live import LiveSync
 from instep.plans.store import Store
@@ -36,11 +37,12 @@ class SyncDaemon(ThrottleStream):
 
     A cycle looks up unknown users, pages through the servers from their cursors, and hands the
     answers to the same ``SyncJob`` as landed fetches. Its requests and its writes to the store are
-    logged. Settings are read anew for each batch, and a household that breaks a rule is left out
-    until it is put right.
+    logged. Changed settings count from the next batch, and a household that breaks a rule is left
+    out until it is put right. A batch without a call, a tick or such a change reads no table.
 
-    Cycle counts and user ids last for one run, so every start begins with a full fetch. The
-    library, cursors, audit log and cooldowns outlast it.
+    Every start looks the users up anew and begins with a full fetch of all households. With
+    ``keep_timers``, each instead goes on with its stored tick and cycle count, which spares the
+    servers that rush. The library, cursors, audit log and cooldowns always outlast a run.
     """
 
     def __init__(
@@ -49,12 +51,15 @@ class SyncDaemon(ThrottleStream):
         client: Client,
         options: SyncOptions = SyncOptions(),
         clock: Callable[[], datetime] = _now,
+        keep_timers: bool = False,
     ):
         super().__init__(store)
         self._clock, self._live = clock, LiveSync(store, client, options)
         self.sync = self._live.sync
         self.timers = store.keyed(TIMERS)
         self.cycles = store.log(DAEMON_CYCLES)
+        self._keep_timers = keep_timers
+        self._settings_seen, self._earliest_tick = None, math.inf
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         # One empty row per batch makes the stream fire even when nobody calls.
@@ -65,23 +70,35 @@ class SyncDaemon(ThrottleStream):
         with self.store.measuring():
             triggered = self._decide(batch.dropna(subset="call_id"), step)
             self._live.resume()
-            due = materialize(self._due(self._clock(), triggered))
-            if due.isEmpty():
+            now, settings = self._clock(), self.inputs.stamp_of("households", "media_servers")
+            is_quiet = settings == self._settings_seen and now.timestamp() < self._earliest_tick
+            if is_quiet and triggered.isEmpty():
                 return
-            self._live.run(due)
-            wound_on = due.withColumn("cycle_no", F.col("cycle_no") + 1)
-            side_by_side(
-                self.spark,
-                lambda: self.cycles.append(self.cycles.next_step, due),
-                lambda: self.timers.merge(self.timers.next_step, wound_on),
+            due, found = materialize_measured(
+                self._timers_at(now, triggered),
+                only="cause IS NOT NULL",
+                due=F.count("cause"),
+                earliest_tick=F.coalesce(F.min("next_tick"), F.lit(math.inf)),
             )
+            if found["due"]:
+                self._run(due)
+            self._settings_seen, self._earliest_tick = settings, found["earliest_tick"]
+
+    def _run(self, due: DataFrame) -> None:
+        self._live.run(due)
+        wound_on = due.withColumn("cycle_no", F.col("cycle_no") + 1)
+        side_by_side(
+            self.spark,
+            lambda: self.cycles.append(self.cycles.next_step, due),
+            lambda: self.timers.merge(self.timers.next_step, wound_on),
+        )
 
     def failures(self) -> DataFrame:
         """The scopes that failed since this start."""
         return self.sync.failures()
 
-    def _due(self, now: datetime, triggered: DataFrame) -> DataFrame:
-        """The households to sync now, with this ``cycle_no`` and their timer's ``next_tick``.
+    def _timers_at(self, now: datetime, triggered: DataFrame) -> DataFrame:
+        """Each household's ``cycle_no`` and ``next_tick``, and the ``cause`` if it is due now.
 
         A call doesn't shift the timer, and ticks missed during a long batch fall together.
         """
@@ -94,11 +111,11 @@ class SyncDaemon(ThrottleStream):
             .when(F.col("call_id").isNotNull(), "trigger")
             .when(tick <= second, "timer")
         )
+        timers = self.timers.read().where((F.col("run_id") == run_id) | F.lit(self._keep_timers))
         return (
             self._live.valid_households()
-            .join(self.timers.read().where(F.col("run_id") == run_id), HOUSEHOLD, "left")
+            .join(timers, HOUSEHOLD, "left")
             .join(triggered.select(*HOUSEHOLD, "call_id"), HOUSEHOLD, "left")
-            .where(cause.isNotNull())
             .select(
                 *HOUSEHOLD,
                 run_id.alias("run_id"),

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.client import Client
-from instep.files import materialize
+from instep.files import materialize, materialize_measured
 from instep.model import COPY, HOUSEHOLD, PLAYBACK, UPDATE_COLUMNS
 from instep.operators.normalize import REPORT_ORDER, accepted_reports, normalize_reports
 from instep.operators.reconcile import plan_updates
 from instep.operators.requests import user_data_requests
-from instep.operators.timeline import plan_stretches, with_lifetime
-from instep.plans.delivery import attempt_updates, book_attempts
+from instep.operators.timeline import last_stretches, with_lifetime
+from instep.plans.delivery import to_known_users
 from instep.plans.store import Store
 from instep.scaling.grouping import last_per_key, skew_join, stack
 from instep.scaling.sequences import Sequences
 from instep.session import side_by_side
 from instep.sinks.logs import Table
-from instep.sinks.servers import REQUEST_NOTES
+from instep.sinks.servers import Pacing
 from instep.sources.users import resolve_accounts
 from instep.streaming.library import PENDING_UPDATES, REPORTED_LIBRARY, ReportedLibrary
 from instep.streaming.triggers import ThrottleStream
@@ -102,25 +102,29 @@ class OutboxDeliveryStream(TriggeredSyncStream):
     ``outcomes`` has a row per attempt, dated by its call, and ``deliveries`` one per copy.
     """
 
-    def __init__(self, store: Store, client: Client, connections: int = 1):
+    def __init__(self, store: Store, client: Client, pacing: Pacing = Pacing()):
         super().__init__(store)
-        self._client, self._connections = client, connections
         self.outcomes = store.log(OUTBOX_OUTCOMES)
+        self._dispatch = to_known_users(store, self.outcomes, client, pacing, order=["cycles"])
         self.deliveries = store.keyed(LAST_DELIVERIES)
         self._first_step = self.outcomes.next_step
 
     def _act_on(self, cycles: _Cycles) -> None:
-        step = cycles.step
-        planned = self.outbox.append(step, partial(self._last_updates, cycles))
-        updates = materialize(planned.join(self._standing(cycles), [*COPY, *PLAYBACK], "left"))
-        new = updates.where(F.isnull("outcome")).select(*planned.columns)
-        outcomes = self.outcomes.append(step, partial(self._send, new, cycles), REQUEST_NOTES)
-        skipped = updates.dropna(subset="outcome")
-        side_by_side(
-            self.spark,
-            partial(book_attempts, self.store, step, outcomes, ["sent_at"]),
-            partial(self.deliveries.merge, step, stack([outcomes, skipped])),
+        def planned() -> DataFrame:
+            first_round = F.lit(self.outcomes.next_step)
+            return self._last_updates(cycles).withColumn("first_round", first_round)
+
+        # Rounds are numbered apart from batches, so the plan says where a repeated batch resumes.
+        outbox, found = self.outbox.append_measured(
+            cycles.step, planned, "first_round INT", first_round=F.max("first_round")
         )
+        if (first_round := found["first_round"]) is None:
+            return
+        updates = materialize(outbox.join(self._standing(cycles), [*COPY, *PLAYBACK], "left"))
+        new = updates.where(F.isnull("outcome")).select(*outbox.columns)
+        self._dispatch.run(first_round, self._requests(new, cycles))
+        outcomes, skipped = self.outcomes.read(since=first_round), updates.dropna(subset="outcome")
+        self.deliveries.merge(cycles.step, stack([outcomes, skipped]))
 
     def _last_updates(self, cycles: _Cycles) -> DataFrame:
         """For each copy, the update of the batch's last cycle that plans one."""
@@ -131,17 +135,19 @@ class OutboxDeliveryStream(TriggeredSyncStream):
         is_call = F.col("call_id").isNotNull()
         counted = Sequences.of(events, HOUSEHOLD, ["ts", "call_id", "arrival_id"])
         counted = counted.with_running_sum("turn", is_call.cast("int")).rows
-        turns = materialize(counted.withColumn("turn", F.col("turn") + (~is_call).cast("int")))
+        turns, found = materialize_measured(
+            counted.withColumn("turn", (F.col("turn") - is_call.cast("int")).cast("int")),
+            last=F.max("turn"),
+        )
 
         reports = cycles.reports.join(turns.select("arrival_id", "turn"), "arrival_id")
         versions = stack([cycles.before, last_per_key(reports, [*COPY, "turn"], REPORT_ORDER)])
-        stretches = plan_stretches(materialize(with_lifetime(versions, "turn")))
-        last = last_per_key(stretches.where(F.col("end_cycle") > 1), COPY, ["end_cycle"])
+        last = last_stretches(materialize(with_lifetime(versions, "turn")), found["last"] + 1)
 
-        totals = turns.groupBy(*HOUSEHOLD).agg(F.max("turn").alias("turns"))
+        totals = turns.groupBy(*HOUSEHOLD).agg(F.max("turn").alias("last_turn"))
         totals = totals.join(cycles.households.select(*HOUSEHOLD, "cycles"), HOUSEHOLD)
-        turn = F.least(F.col("end_cycle") - 1, "turns")
-        numbers = {"turn": turn, "cycles": F.col("cycles") - F.col("turns") + turn}
+        turn = F.least(F.col("end_cycle") - 1, "last_turn").cast("int")
+        numbers = {"turn": turn, "cycles": F.col("cycles") - F.col("last_turn") + turn}
         placed = skew_join(last, totals, HOUSEHOLD).withColumns(numbers)
         return skew_join(placed, turns.where(is_call), [*HOUSEHOLD, "turn"])
 
@@ -155,11 +161,11 @@ class OutboxDeliveryStream(TriggeredSyncStream):
             .select(*COPY, *PLAYBACK, "sent_at", "outcome", "status_code")
         )
 
-    def _send(self, updates: DataFrame, cycles: _Cycles) -> DataFrame:
+    def _requests(self, updates: DataFrame, cycles: _Cycles) -> DataFrame:
         servers = self.inputs.read("media_servers")
         accounts = resolve_accounts(skew_join(servers, cycles.households, HOUSEHOLD, "left_semi"))
         requests = user_data_requests(updates.withColumnRenamed("ts", "sent_at"), accounts)
-        return attempt_updates(requests, self._client, ["cycles"], self._connections)
+        return requests.where("configured")
 
     def failures(self) -> DataFrame:
         """The attempts that failed since this start."""

@@ -16,7 +16,7 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "instep-tests",
         {
@@ -27,6 +27,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             # An offset of 5:45 shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -95,7 +95,7 @@ class OneAtATime:
 
 @dataclass
 class BusyServer:
-    """Answers with the task's number; the server "busy" only once ``others`` have been served."""
+    """Refuses overlapping requests; the server "busy" answers once ``others`` have been served."""
 
     folder: Path
     others: int
@@ -113,5 +113,34 @@ class BusyServer:
             while len(os.listdir(self.folder)) < self.others and time.monotonic() < deadline:
                 time.sleep(0.05)
         self.in_flight.remove(request.server)
-        status = 200 if time.monotonic() < deadline else 504
-        return Response(status, str(TaskContext.get().partitionId()))
+        return Response(200 if time.monotonic() < deadline else 504)
+
+
+@dataclass
+class Journal:
+    """Notes each request's path in one file, and refuses those that end in 7.
+
+    The first request for ``dies_at`` ends its worker process, every one for ``stops_at`` stops the
+    job, and the server "slow" takes ``slow_seconds`` for each.
+    """
+
+    file: Path
+    dies_at: str | None = None
+    stops_at: str | None = None
+    slow_seconds: float = 0
+
+    def numbers(self) -> list[int]:
+        """The paths so far, oldest first."""
+        return [int(path[1:]) for path in self.file.read_text().split()]
+
+    def __call__(self, request: Request) -> Response:
+        if request.url_path == self.stops_at:
+            raise KeyboardInterrupt("stopped by the operator")
+        if request.url_path == self.dies_at and not self.file.with_suffix(".died").exists():
+            self.file.with_suffix(".died").touch()
+            os._exit(1)
+        if request.server == "slow":
+            time.sleep(self.slow_seconds)
+        with self.file.open("a") as notes:
+            notes.write(f"{request.url_path}\n")
+        return Response(500 if request.url_path.endswith("7") else 204)

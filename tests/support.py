@@ -244,3 +244,30 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     before = per_stage()
     action()
     return sum(rows for stage, rows in per_stage().items() if stage not in before)
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
+def operators_of(rows: DataFrame) -> Iterator[tuple]:
+    """Run a query, and give each operator of its final plan with the names of those above it."""
+
+    def walk(node, above: tuple[str, ...]) -> Iterator[tuple]:
+        yield node, above
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        elif name.endswith("QueryStage"):
+            children = [node.plan()]
+        else:
+            children = map(node.children().apply, range(node.children().size()))
+        for child in children:
+            yield from walk(child, (*above, name))
+
+    rows.collect()
+    return walk(rows._jdf.queryExecution().executedPlan(), ())

@@ -1,10 +1,11 @@
 """The live daemon against stand-in servers, with a clock that the test sets."""
 
 from threading import Semaphore
+from unittest.mock import patch
 
 from instep.streaming.daemon import SyncDaemon
 from tests.servers import Servers
-from tests.support import at, call, item, server, stopped_before, values
+from tests.support import at, call, item, rows_read_by, server, stopped_before, values
 
 
 class Household:
@@ -23,8 +24,9 @@ class Household:
         self.now, self.seen = 0, 0
         self.restart()
 
-    def restart(self):
-        self.daemon = SyncDaemon(self.workspace.store(), self.servers, clock=lambda: at(self.now))
+    def restart(self, **options):
+        store = self.workspace.store()
+        self.daemon = SyncDaemon(store, self.servers, clock=lambda: at(self.now), **options)
 
     def run_at(self, second: int) -> set[str]:
         """Run one batch, and say which kinds of reads the servers got."""
@@ -92,3 +94,17 @@ def test_an_interrupted_cycle_is_finished_from_its_stored_pages(workspace, tmp_p
     assert home.played_on_b() == "1970-01-01T00:08:20Z"
     assert values(home.daemon.store.library.read(), "watched_date") == [500, 500]
     assert values(home.daemon.sync.reports.read(), "errors") == [[], ["fetch_error"]]
+
+
+def test_idle_batches_read_no_timers_and_kept_ones_outlast_a_restart(workspace, tmp_path):
+    home = Household(workspace, tmp_path)
+    home.run_at(1000)
+    home.restart(keep_timers=True)
+    assert home.run_at(1100) == set()
+    with patch.object(home.daemon.timers, "read", wraps=home.daemon.timers.read) as reads:
+        assert rows_read_by(workspace.spark, lambda: home.run_at(1200)) <= 3
+        assert not reads.called
+        workspace.land(media_servers=[server("b", household_id=2)])
+        assert home.run_at(1250) == set() and reads.called
+    assert home.run_at(1300) == {"users", "delta"}
+    assert values(home.daemon.cycles.read(), "cycle_no", "cause") == [(0, "start"), (1, "timer")]

@@ -2,12 +2,15 @@
 
 import pytest
 
+from instep.scaling.selection import near_ids
 from instep.sources import paging
 from instep.sources.live import fetch_pages, look_up_accounts
+from instep.sources.pages import FETCHES_PER_BLOCK, land_pages
 from instep.sources.paging import Scan, judge_fetches
 from instep.sources.users import resolve_accounts
+from instep.streaming.assembly import PageAssemblyStream
 from tests.servers import Servers
-from tests.support import at, fetch, frame, item, page, server, values
+from tests.support import at, fetch, frame, item, operators_of, page, rows_read_by, server, values
 
 FULL_PAGE = [item(number, played=500) for number in range(25)]
 
@@ -130,3 +133,26 @@ def test_a_user_list_cannot_close_or_reopen_its_envelope(spark):
     servers = [server(str(n), users_json=users + ending) for n, ending in enumerate(endings)]
     outcomes = values(resolve_accounts(frame(spark, "media_servers", servers)), "server", "outcome")
     assert [outcome for _, outcome in outcomes] == ["bad_list"] * 4 + ["ok"]
+
+
+def test_an_old_and_a_new_fetch_open_only_the_folders_of_their_pages(workspace):
+    ids = [block * FETCHES_PER_BLOCK + n for block in range(-1, 9) for n in range(3)]
+    for some in (ids[:15], ids[15:]):
+        pages = frame(workspace.spark, "item_pages", [page(n, [item()]) for n in some])
+        land_pages(pages, workspace.data_dir)
+    inputs = workspace.land(fetches=[fetch(ids[0]), fetch(ids[-1])]).store().inputs
+    results = judge_fetches(inputs.read("fetches"), inputs.pages())
+    metrics = [node.metrics().get("numPartitions") for node, _ in operators_of(results)]
+    folders = [found.get() for found in metrics if found.isDefined()]
+    assert [one.value() for one in folders if one.name().get().endswith("read")] == [2]
+    assert values(results, "fetch_id", "items_kept") == [(ids[0], 1), (ids[-1], 1)]
+    released = PageAssemblyStream(workspace.store()).drain().released()
+    assert values(released, "fetch_id") == [ids[0], ids[-1]]
+
+
+def test_plain_files_between_an_old_and_a_new_fetch_are_skipped(workspace):
+    for first in range(0, 500, 50):
+        workspace.land(item_pages=[page(n, []) for n in range(first, first + 50)])
+    inputs = workspace.land(fetches=[fetch(3), fetch(497)]).store().inputs
+    near = near_ids(inputs.pages(), inputs.read("fetches"), "fetch_id")
+    assert rows_read_by(workspace.spark, near.collect) == 100

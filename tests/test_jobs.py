@@ -2,19 +2,25 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from instep.client import dry_run
+from instep.model import ITEM_TYPES
 from instep.plans import delivery as deliver
 from instep.plans import ingest, publish
-from instep.sinks.servers import send_requests
-from tests.servers import BusyServer, OneAtATime, Servers
+from instep.sinks.buckets import write_bucketed
+from instep.sinks.servers import Pacing
+from tests.servers import OneAtATime, Servers
 from tests.support import (
     at,
     copy,
     delivery,
     fetch,
+    frame,
     item,
+    like_a_cluster,
+    operators_of,
     page,
     report,
     request,
@@ -155,27 +161,9 @@ def test_servers_are_served_in_parallel_but_each_one_request_at_a_time(backlog,
     assert values(outcomes, "status_code") == [200] * 40
 
 
-def test_short_queues_finish_while_a_long_one_waits(spark, tmp_path):
-    requests = spark.range(12_600).selectExpr(
-        "id",
-        "1L AS household_id",
-        "if(id < 12000, 'busy', concat('quiet', id % 200)) AS server",
-        "'https://a.example' AS url",
-        "'POST' AS http_method",
-        "concat('/', id) AS url_path",
-        "204 AS write_status",
-    )
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        sent = send_requests(requests, BusyServer(tmp_path, others=200), ["id"]).collect()
-    assert [row.status_code for row in sent] == [200] * 12_600
-    busy = [row for row in sent if row.server == "busy"]
-    assert busy == sorted(busy, key=lambda row: row.asked_at) == sorted(busy)
-    assert {row.server for row in sent if row.body == busy[0].body} == {"busy"}
-
-
 def test_more_connections_spread_one_server_over_tasks(backlog, tmp_path):
     client = Servers(tmp_path)
-    outcomes = deliver.mark_unplayed_as_played(backlog.store(), client, connections=8)
+    outcomes = deliver.mark_unplayed_as_played(backlog.store(), client, Pacing(connections=8))
     assert outcomes.where("ok").count() == outcomes.count() == 40
     sent = [request for request in client.requests("POST") if request["server"] == "good"]
     assert len(sent) == 20 and len({request["task"] for request in sent}) > 1
@@ -238,3 +226,37 @@ def test_a_new_edition_replaces_the_last_and_holds_no_key(workspace):
         (1, 200, "https://a.example/Users?api_key=REDACTED"),
         (2, 200, None),
     ]
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_feed, ingest.ingest_fetches, ingest.prune_unlisted])
+def test_a_second_merge_shuffles_only_its_changes(workspace, monkeypatch, job):
+    names = {n: {"local_id": str(n), "item_type": ITEM_TYPES[n % 2]} for n in range(400)}
+    workspace.land(
+        stored_copies=[copy(name, **own) for name in "ab" for own in names.values()],
+        item_feed=[report(1, "c", played=5)],
+        fetches=[fetch(1, "b")],
+        item_pages=[page(1, [item(0, played=9)])],
+    )
+    ingest.ingest_feed(workspace.store())
+    operators = []
+
+    def write_and_look(rows, *path, **layout):
+        write_bucketed(rows, *path, **layout)
+        operators.extend(operators_of(rows))
+
+    monkeypatch.setattr("instep.sinks.state.write_bucketed", write_and_look)
+    with settings(workspace.spark, like_a_cluster(partitions=7)):
+        job(workspace.store())
+    (above,) = [
+        above
+        for node, above in operators
+        if node.nodeName().startswith("Scan") and "watched_progress" in node.schema().toDDL()
+    ]
+    assert "SortMergeJoin" in above and not any("Exchange" in name for name in above)
+    newest = max(Path(workspace.state_dir).glob("library/*"))
+    sizes = [pq.read_metadata(file).num_rows for file in newest.glob("*/*.parquet")]
+    assert len(sizes) == 4 * len(ITEM_TYPES) and max(sizes) < sum(sizes) / 4
+    assert sum(sizes) == (801 if job is ingest.ingest_feed else 801 - 199)
+    assert workspace.spark.catalog.listTables() == []
+    of_household = workspace.store().library.read(of=frame(workspace.spark, "fetches", [fetch(1)]))
+    assert of_household.count() == sum(sizes)

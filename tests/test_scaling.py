@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from instep.operators import reconcile
 from instep.queries import fetching, planning, store
-from instep.scaling import grouping
+from instep.scaling import grouping, selection
 from tests.support import copy, frame, like_a_cluster, settings, values
 
 
@@ -66,7 +66,7 @@ def test_json_is_parsed_once_however_it_is_filtered(spark, sample_data):
 @pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
 def test_selecting_by_id_is_exact_with_or_without_a_broadcast(spark, broadcast_bytes):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        found = grouping.with_id_in(spark.range(10), spark.range(2, 8, 2), "id")
+        found = selection.with_id_in(spark.range(10), spark.range(2, 8, 2), "id")
         assert values(found, "id") == [2, 4, 6]
         assert ("Broadcast" in final_plan(found)) == (broadcast_bytes > 0)
 
@@ -79,3 +79,11 @@ def test_the_pairs_of_one_key_are_spread_over_tasks(spark):
         found = values(joined.withColumn("task", F.spark_partition_id()), "id", "other_id", "task")
     assert [row[:2] for row in found] == values(left.join(right, "key"), "id", "other_id")
     assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
+@pytest.mark.parametrize("most, also", [(4, []), (3, [-8]), (2, [-8, 3, 4])])
+def test_too_many_ids_are_covered_by_closing_their_narrowest_gaps(spark, monkeypatch, most, also):
+    monkeypatch.setattr(selection, "MAX_TERMS", most)
+    ids = [5, -9, -7, 1, 2, 2]
+    covered = spark.range(-20, 20).where(selection.covering("id", ids))
+    assert values(covered, "id") == sorted({*ids, *also})

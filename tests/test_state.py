@@ -1,16 +1,19 @@
 """State tables and scratch folders."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from instep.files import materialize, scratch_folder, scratch_scope
+from instep.scaling import selection
 from instep.session import side_by_side
 from instep.sinks.logs import Log, NumberedLog, Table, finished_parts
-from instep.sinks.state import KeyedTable
-from tests.support import copy, stopped_before, values
+from instep.sinks.state import KeyedTable, Layout
+from tests.support import copy, jobs_run_by, rows_read_by, stopped_before, values
 
 NOTES = Table("notes", "id BIGINT, kind STRING", key=["id"])
 
@@ -138,3 +141,46 @@ def test_a_large_library_gets_more_buckets_and_keeps_their_number(workspace, mon
     monkeypatch.setattr("instep.plans.store.BUCKET_BYTES", size // 20)
     assert workspace.store().fixed("buckets") == "20"
     assert workspace.land(stored_copies=[copy("b")]).store().fixed("buckets") == "20"
+
+
+def test_scattered_ids_read_little_of_a_snapshot_and_its_change_sets(spark, tmp_path, monkeypatch):
+    def ids(count: int):
+        chosen = random.sample(range(30_000), count)
+        return spark.createDataFrame(zip(chosen), "id BIGINT").coalesce(1).cache()
+
+    random, number = Random(1), F.col("id")
+    rows = spark.range(600_000).select((number % 30_000).alias("id"), number.alias("n"))
+    wide = Table("notes", "id BIGINT, n BIGINT, step INT", ["id", "n"], bucket_by="id")
+    table = KeyedTable(spark, tmp_path, wide, layout=Layout(buckets=3, page_rows=lambda: 20))
+    table.replace(0, rows.withColumn("step", F.lit(0)))
+    for step in range(1, 5):
+        touched = rows.join(ids(1500), "id").withColumn("step", F.lit(step))
+        table.merge(step, touched.where("n % 7 > 0"), deletes=touched)
+    wanted, found = ids(300), []
+    read = rows_read_by(spark, lambda: found.extend(values(table.read(of=wanted), "n", "step")))
+    assert found == values(table.read().join(wanted, "id"), "n", "step")
+    assert {step for _, step in found} == set(range(5)) and len(found) < 300 * 20
+    assert read < 0.04 * 600_000
+    monkeypatch.setattr(selection, "MAX_LISTED_IDS", 10)
+    assert values(table.read(of=wanted), "n", "step") == found
+    assert table.read(of=wanted.limit(0)).isEmpty()
+
+
+def test_a_write_measures_its_own_rows(spark, tmp_path):
+    def append() -> None:
+        rows = spark.range(3, 9).withColumn("kind", F.lit("note"))
+        assert log.append_measured(0, rows, count=F.count("*")).values == {"count": 6}
+        assert log.highest_id() == 8
+
+    log = NumberedLog(spark, tmp_path, NOTES, "id")
+    assert [jobs_run_by(spark, append) for _ in ("written", "repeated")] == [1, 1]
+
+
+def test_the_last_of_very_many_steps_is_found_from_short_listings(workspace):
+    store = workspace.land(households=[]).store()
+    for numbers in (999, 2, 1_000_000):
+        with store.step("long"):
+            store.extend_step(numbers)
+    Path(workspace.state_dir, "steps/m001/t002").mkdir()
+    assert workspace.store().next_step == store.next_step == 1_001_001
+    assert len({marker.parent for marker in Path(store.state_dir).glob("steps/**/*.done")}) == 3

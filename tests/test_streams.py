@@ -1,6 +1,7 @@
 """Streams fed in several batches, with a restart and a stop in mid-batch, equal their SQL."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -182,21 +183,30 @@ def test_a_write_is_repeated_only_if_it_failed_or_its_copy_was_reported_since(wo
     [PendingUpdatesStream, TriggeredSyncStream, lambda store: SyncStream(store, dry_run)],
     ids=["pending", "triggered", "sync"],
 )
-def test_a_batch_for_two_households_reads_a_small_part_of_the_library(workspace, make_job):
-    def land_news_of(*households: int) -> None:
+def test_a_batch_for_a_hundredth_of_the_households_reads_under_a_tenth(workspace, make_job):
+    def land_news(first_id: int, households: list[int]) -> None:
+        own = [(n, {"household_id": home}) for n, home in enumerate(households, first_id)]
         workspace.land(
-            item_feed=[report(n, played=500, household_id=n) for n in households],
-            webhook_calls=[call(n, 9000, household_id=n) for n in households],
-            fetches=[fetch(n, household_id=n, since=1) for n in households],
-            item_pages=[page(n, [item(played=500)]) for n in households],
+            item_feed=[report(n, played=500, **of) for n, of in own],
+            webhook_calls=[call(n, 9000 + first_id, **of) for n, of in own],
+            fetches=[fetch(n, since=1, cycle_no=first_id, **of) for n, of in own],
+            item_pages=[page(n, [item(played=500)]) for n, _ in own],
         )
 
-    library = [copy(name, household_id=n) for n in range(4000) for name in "abcde"]
+    library = [
+        copy(name, household_id=n, local_id=str(title), imdb_id=41 + title)
+        for n in range(4000)
+        for name in "abcde"
+        for title in range(1, 5)
+    ]
     workspace.land(stored_copies=library, media_servers=[])
-    land_news_of(5)
-    job = make_job(workspace.store()).drain()
-    land_news_of(0, 3999)
-    assert 0 < rows_read_by(workspace.spark, job.drain) < len(library) / 6
+    job, random = make_job(workspace.store()), Random(1)
+    for first_id, households in ((0, 1), (100, 400)):
+        land_news(first_id, random.sample(range(4000), households))
+        job.drain()
+    assert list(Path(workspace.state_dir).glob("*library_changes/*"))
+    land_news(1000, random.sample(range(4000), 40))
+    assert 0 < rows_read_by(workspace.spark, job.drain) < len(library) / 10
 
 
 def test_a_state_folder_is_refused_to_another_stream_and_without_its_checkpoint(workspace):
