@@ -1,4 +1,9 @@
-"""The inputs of the toxicity network: a vector for each word and one for its characters."""
+"""The inputs of the toxicity network: a vector for each word and one for its characters.
+
+There is no vocabulary. Every word and every gram is hashed to two rows of a trained table, and
+takes in each component the one nearer to zero. So a harmless word looks like an insult only if it
+shares both its rows with insults.
+"""
 
 import string
 from dataclasses import dataclass
@@ -9,14 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from instep.llm.arrays import byte_lengths, joined, octets, offsets_of, owners, ranges, split_words
+from instep.llm.checksums import crc32_of_slices
 from instep.llm.recurrent import sigmoid
 
 GRAM_BYTES = (4, 5, 6)
 
 _PUNCTUATION = string.punctuation + "«»“”„‘’¿¡…"
 
-# A vocabulary holds up to so many possible markers. Frequent words are added for their context.
-_MARKERS, _MIN_CHANCE, _FREQUENT_WORDS = 8192, 0.1, 64
+# Odd multipliers that hash a number to its two rows.
+_MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 
 # Beforehand, this share of all words or grams is taken to mark a text as toxic, with this accuracy.
 _MARKER_SHARE, _MARKER_ACCURACY = 2e-4, 0.999
@@ -24,6 +30,8 @@ _MARKER_SHARE, _MARKER_ACCURACY = 2e-4, 0.999
 # A word's grams are summed at this scale, so that one stray gram weighs less than a whole stem.
 _GRAM_SCALE = 0.4
 
+_GRAMS_AT_ONCE = 1 << 15
+
 
 class Texts(NamedTuple):
     """Texts as ``codes`` into their distinct ``words``; each text has its ``counts`` of codes."""
@@ -46,108 +54,108 @@ class Texts(NamedTuple):
 
 
 class Lexicon(NamedTuple):
-    """Some words as rows of an embedding's tables, and last a blank that pads windows."""
+    """Some words as rows of an embedding's tables, with a first axis of the two hashes."""
 
     word_rows: np.ndarray
     gram_rows: np.ndarray
     gram_offsets: np.ndarray
 
+    @classmethod
+    def of(cls, words: pa.Array, table_bits: int) -> "Lexicon":
+        """Hash each word, and last an empty one that pads windows, and the byte n-grams of each.
+
+        Grams include a space on either side of their word.
+        """
+        lengths, data = np.append(byte_lengths(words), 0), b" " + joined(words, " ") + b" "
+        starts = offsets_of(lengths + 1)[:-1]
+        checksums = crc32_of_slices(np.frombuffer(data, np.uint8), starts + 1, lengths)
+        counts = np.maximum(lengths[:, None] + 3 - np.array(GRAM_BYTES), 0)
+        masks = np.array([256**size - 1 for size in GRAM_BYTES], np.uint64)
+        grams = octets(data)[ranges(np.repeat(starts, len(GRAM_BYTES)), counts.ravel())]
+        grams &= np.repeat(np.tile(masks, len(lengths)), counts.ravel())
+        rows = (_rows(numbers, table_bits) for numbers in (checksums, grams))
+        return cls(*rows, offsets_of(counts.sum(axis=1)))
+
     def select(self, codes: np.ndarray) -> "Lexicon":
         """The entries of some of the words."""
         starts = self.gram_offsets[codes]
         counts = self.gram_offsets[codes + 1] - starts
-        grams = self.gram_rows[ranges(starts, counts)]
-        return Lexicon(self.word_rows[codes], grams, offsets_of(counts))
+        grams = self.gram_rows[:, ranges(starts, counts)]
+        return Lexicon(self.word_rows[:, codes], grams, offsets_of(counts))
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The byte n-grams of each word with a space on either side, as numbers, and their offsets."""
-    lengths = byte_lengths(words)
-    numbers = octets(b" " + joined(words, " ") + b" ")
-    counts = np.maximum(lengths[:, None] + 3 - np.array(GRAM_BYTES), 0)
-    starts = np.repeat(offsets_of(lengths + 1)[:-1], len(GRAM_BYTES))
-    masks = np.array([256**size - 1 for size in GRAM_BYTES], np.uint64)
-    grams = numbers[ranges(starts, counts.ravel())]
-    grams &= np.repeat(np.tile(masks, len(words)), counts.ravel())
-    return grams, offsets_of(counts.sum(axis=1))
+def _rows(numbers: np.ndarray, table_bits: int) -> np.ndarray:
+    return (numbers * _MULTIPLIERS >> np.uint64(64 - table_bits)).astype(np.int32)
 
 
-def _evidence(sizes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _nearer_zero(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    first, second = table.take(rows, axis=0)
+    return np.where(np.abs(first) <= np.abs(second), first, second)
+
+
+def _evidence(sizes: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """For each text, the log of how much likelier a marker is to occur there than another word.
 
     Ordinary words fall on texts in proportion to their sizes, so a short toxic text says most.
     """
     expected = np.where(labels, np.sqrt(sizes), sizes)
-    expected /= np.bincount(labels, expected)[labels]
+    expected /= np.bincount(labels, shares * expected)[labels]
     expected *= np.where(labels, _MARKER_ACCURACY, 1 - _MARKER_ACCURACY)
-    return np.log(expected * sizes.sum() / sizes)
+    return shares * np.log(expected * (shares @ sizes) / sizes)
 
 
-def _choose(
-    features: pa.Array, evidence: np.ndarray, size: int, also: np.ndarray | tuple = ()
-) -> tuple[pa.Array, np.ndarray]:
-    """A vocabulary of the likeliest markers and ``also`` some others, with its first vectors.
+def _first_table(rows: np.ndarray, evidence: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A table whose first component is the probability that a row's features mark a toxic text.
 
-    A label says nothing of where in a long text the cause is. So the first component starts as the
-    probability that the feature is a marker, which shows training where to look.
+    A label says nothing of where in a long text the cause is; this shows training where to look.
     """
-    chance = sigmoid(np.log(_MARKER_SHARE) + evidence)
-    likeliest = np.argsort(-evidence, kind="stable")[:_MARKERS]
-    chosen = np.union1d(likeliest[chance[likeliest] > _MIN_CHANCE], also).astype(np.int64)
-    vectors = np.zeros((len(chosen) + 1, size), np.float32)
-    vectors[:-1, 0] = chance[chosen]
-    return features.take(chosen), vectors
+    table = np.zeros(shape, np.float32)
+    of_rows = np.bincount(rows.ravel(), np.tile(evidence, len(rows)), len(table))
+    table[:, 0] = sigmoid(np.log(_MARKER_SHARE) + of_rows)
+    return table
 
 
 @dataclass(frozen=True)
 class Embedding:
-    """The known words and grams with their vectors; each table has a last row for the unknown."""
+    """The two tables, with a row for each hash."""
 
-    words: pa.Array
     word_vectors: np.ndarray
-    grams: pa.Array
     gram_vectors: np.ndarray
 
     @classmethod
-    def initial(cls, texts: Texts, labels: np.ndarray, size: int) -> "Embedding":
-        """Choose the vocabularies from labelled texts; each vector has ``size`` components."""
+    def initial(
+        cls, texts: Texts, labels: np.ndarray, shares: np.ndarray, table_bits: int, size: int
+    ) -> "Embedding":
+        """Untrained vectors of ``size`` components, from texts that count by their ``shares``."""
         present = [np.unique(codes) for codes in texts.each()]
         sizes = np.array([len(codes) + 1.0 for codes in present])
-        uses, of_words = np.zeros((2, len(texts.words)))
-        for codes, evidence in zip(present, _evidence(sizes, labels)):
-            uses[codes] += 1
+        of_words = np.zeros(len(texts.words) + 1)
+        for codes, evidence in zip(present, _evidence(sizes, labels, shares)):
             of_words[codes] += evidence
-        grams, offsets = _grams(texts.words)
-        grams = pa.array(grams).dictionary_encode()
-        of_grams = np.bincount(grams.indices.to_numpy(), np.repeat(of_words, np.diff(offsets)))
-        frequent = np.argsort(-uses, kind="stable")[:_FREQUENT_WORDS]
-        return cls(
-            *_choose(texts.words, of_words, size, also=frequent),
-            *_choose(grams.dictionary, of_grams, size),
-        )
-
-    def look_up(self, words: pa.Array) -> Lexicon:
-        """Find words and their grams in the vocabularies."""
-        word_rows = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        grams, offsets = _grams(words)
-        gram_rows = pc.index_in(grams, self.grams).fill_null(-1).to_numpy()
-        known = np.flatnonzero(gram_rows >= 0)
-        offsets = np.searchsorted(known, np.append(offsets, offsets[-1]))
-        return Lexicon(np.append(word_rows, -1), gram_rows[known], offsets)
+        words, grams, offsets = Lexicon.of(texts.words, table_bits)
+        of_grams, shape = np.repeat(of_words, np.diff(offsets)), (2**table_bits, size)
+        return cls(_first_table(words, of_words, shape), _first_table(grams, of_grams, shape))
+
+    def astype(self, number_type: type) -> "Embedding":
+        """The same vectors in another precision."""
+        return Embedding(*(t.astype(number_type) for t in (self.word_vectors, self.gram_vectors)))
 
     def vectors(self, lexicon: Lexicon) -> np.ndarray:
         """One row per word: its own vector, then the squashed sum of its grams' vectors."""
-        spelling = np.zeros((len(lexicon.word_rows), self.gram_vectors.shape[1]), np.float32)
-        spelt = np.flatnonzero(np.diff(lexicon.gram_offsets))
-        sums = np.add.reduceat(self.gram_vectors[lexicon.gram_rows], lexicon.gram_offsets[spelt])
-        spelling[spelt] = np.tanh(_GRAM_SCALE * sums)
-        return np.hstack([self.word_vectors[lexicon.word_rows], spelling])
+        own = _nearer_zero(self.word_vectors, lexicon.word_rows)
+        sums, word_of_gram = np.zeros_like(own), owners(np.diff(lexicon.gram_offsets))
+        for at in range(0, len(word_of_gram), _GRAMS_AT_ONCE):
+            words = word_of_gram[at : at + _GRAMS_AT_ONCE]
+            grams = _nearer_zero(self.gram_vectors, lexicon.gram_rows[:, at : at + _GRAMS_AT_ONCE])
+            starts = np.flatnonzero(np.diff(words, prepend=-1))
+            sums[words[starts]] += np.add.reduceat(grams, starts)
+        return np.hstack([own, np.tanh(_GRAM_SCALE * sums)])
 
     def adjust(self, lexicon: Lexicon, vectors: np.ndarray, changes: np.ndarray) -> None:
         """Take the gradient step that moves the words' ``vectors`` by about ``changes``."""
         of_words, of_spelling = np.hsplit(changes, 2)
         of_sums = _GRAM_SCALE * of_spelling * (1 - np.hsplit(vectors, 2)[1] ** 2)
-        word_of_gram = owners(np.diff(lexicon.gram_offsets))
-        np.add.at(self.word_vectors, lexicon.word_rows, of_words)
-        np.add.at(self.gram_vectors, lexicon.gram_rows, of_sums[word_of_gram])
-        self.word_vectors[-1] = 0
+        of_grams = np.repeat(of_sums, np.diff(lexicon.gram_offsets), axis=0)
+        for word_rows, gram_rows in zip(lexicon.word_rows, lexicon.gram_rows):
+            np.add.at(self.word_vectors, word_rows, of_words)
+            np.add.at(self.gram_vectors, gram_rows, of_grams)

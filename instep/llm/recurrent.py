@@ -109,10 +109,10 @@ class Adam:
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def step(self, slopes: Weights) -> None:
-        """Take one step against the gradients."""
+    def step(self, slopes: Weights, share: float = 1.0) -> None:
+        """Take a ``share`` of one step against the gradients."""
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = share * self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, slope in slopes.items():
             self._means[name] += 0.1 * (slope - self._means[name])
             self._squares[name] += 0.001 * (slope**2 - self._squares[name])

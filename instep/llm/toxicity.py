@@ -4,7 +4,8 @@ A text is as toxic as its worst window. The network is fitted on a bounded sampl
 texts, and then scores the whole corpus in the tasks that read it.
 """
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,6 @@ from instep.scaling.grouping import stack, with_key_in
 _PORTION_BYTES = 4 << 20
 _WINDOWS_AT_ONCE = 256
 
-# Texts are near copies if they share half of this many of their lowest-hashing word triples.
-_SKETCH_SIZE = 16
-
 # A text that the last round got wholly wrong is drawn so many more times than one it got right.
 _STRESS = 10
 
@@ -31,20 +29,26 @@ class Training:
     """The size of the network and of its training.
 
     For each label, at most ``texts_per_label`` texts and ``bytes_per_label`` bytes are sampled.
+    All of them are used, but near copies divide one text's weight: those that share over half of
+    their ``sketch_size`` lowest-hashing word triples. Each table has ``2 ** table_bits`` vectors.
     Each of the ``rounds`` finds every text's worst window anew, and takes ``steps`` steps on those.
+    The inputs of toxic windows are then faded at random, down to ``min_strength``.
     """
 
     texts_per_label: int = 1500
     bytes_per_label: int = 8 << 20
+    sketch_size: int = 16
     window_words: int = 32
     overlap_words: int = 6
-    vector_size: int = 8
+    table_bits: int = 20
+    vector_size: int = 4
     units: int = 12
     rounds: int = 3
     steps: int = 80
     batch_size: int = 64
     network_rate: float = 0.01
-    embedding_rate: float = 2.0
+    embedding_rate: float = 0.05
+    min_strength: float = 0.5
     seed: int = 0
 
     def __post_init__(self):
@@ -94,7 +98,7 @@ class _Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network. Its vocabularies are bounded, so it is small enough to go with a task."""
+    """A fitted network. Its size follows from the settings alone, and is 16 MB by default."""
 
     settings: Training
     embedding: Embedding
@@ -103,69 +107,84 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """For each non-null text, the score from 0 to 1 of its worst window."""
         read = Texts.of(texts)
-        vectors = self.embedding.vectors(self.embedding.look_up(read.words))
+        lexicon = Lexicon.of(read.words, self.settings.table_bits)
+        vectors = self.embedding.astype(np.float32).vectors(lexicon)
         windows = _Windows.of(read, self.settings)
         logits = windows.logits(self.weights, vectors)
         return pa.array(sigmoid(logits[windows.worst(logits)]))
 
 
-def _without_near_copies(texts: Texts, labels: np.ndarray) -> tuple[Texts, np.ndarray]:
-    """Keep one text of each family, or every rare word of a much-copied one would seem telling."""
-    seen, is_new = (set(), set()), np.zeros(len(labels), bool)
+def copy_shares(texts: Texts, labels: np.ndarray, sketch_size: int) -> np.ndarray:
+    """One over the size of each text's family, or every word of a much-copied one seems telling."""
+    family_of, families = {}, np.arange(len(labels))
     for row, codes in enumerate(texts.each()):
         words = codes.tolist()
-        sketch = sorted(set(map(hash, zip(words, words[1:], words[2:]))))[:_SKETCH_SIZE]
-        is_new[row] = 2 * len(seen[labels[row]].intersection(sketch)) <= len(sketch)
-        seen[labels[row]].update(sketch)
-    codes = texts.codes[np.repeat(is_new, texts.counts)]
-    return Texts(texts.words, codes, texts.counts[is_new]), labels[is_new]
+        lowest = sorted(set(map(hash, zip(words, words[1:], words[2:]))))[:sketch_size]
+        sketch = [(labels[row], triple) for triple in lowest]
+        known = Counter(family_of[triple] for triple in sketch if triple in family_of)
+        if 2 * known.total() > len(sketch):
+            families[row] = known.most_common(1)[0][0]
+        family_of.update(dict.fromkeys(sketch, families[row]))
+    return 1 / np.bincount(families)[families]
 
 
 def _learn(
-    model: ToxicityModel, optimizer: Adam, lexicon: Lexicon, codes: np.ndarray, labels: np.ndarray
+    model: ToxicityModel,
+    optimizer: Adam,
+    lexicon: Lexicon,
+    codes: np.ndarray,
+    labels: np.ndarray,
+    strengths: np.ndarray,
+    share: float,
 ) -> None:
-    """One step down the cross-entropy of a batch of windows."""
+    """A ``share`` of one step down the cross-entropy of a batch of windows."""
     words, places = np.unique(codes, return_inverse=True)
     used = lexicon.select(words)
     vectors = model.embedding.vectors(used)
-    trace = forward(model.weights, vectors[places].mT)
+    trace = forward(model.weights, strengths * vectors[places].mT)
     errors = (sigmoid(trace.logits) - labels).astype(np.float32) / len(labels)
     of_weights, of_inputs = gradients(model.weights, trace, errors)
     of_vectors = np.zeros_like(vectors)
-    np.add.at(of_vectors, places, of_inputs.mT)
-    optimizer.step(of_weights)
-    model.embedding.adjust(used, vectors, -model.settings.embedding_rate * of_vectors)
+    np.add.at(of_vectors, places, (strengths * of_inputs).mT)
+    optimizer.step(of_weights, share)
+    model.embedding.adjust(used, vectors, -share * model.settings.embedding_rate * of_vectors)
 
 
 def _fit(examples: pa.Array, labels: np.ndarray, settings: Training) -> ToxicityModel:
     random = np.random.default_rng(settings.seed)
-    texts, labels = _without_near_copies(Texts.of(examples), labels)
-    embedding = Embedding.initial(texts, labels, settings.vector_size)
+    texts = Texts.of(examples)
+    shares = copy_shares(texts, labels, settings.sketch_size)
+    embedding = Embedding.initial(texts, labels, shares, settings.table_bits, settings.vector_size)
     weights = initial_weights(2 * settings.vector_size, settings.units, random)
     model = ToxicityModel(settings, embedding, weights)
     if labels.all() or not labels.any():
         weights["bias"][:] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
         return model
 
-    lexicon, windows = embedding.look_up(texts.words), _Windows.of(texts, settings)
+    lexicon, windows = Lexicon.of(texts.words, settings.table_bits), _Windows.of(texts, settings)
     optimizer = Adam(weights, settings.network_rate)
     for done in range(settings.rounds):
         vectors = embedding.vectors(lexicon)
-        urgency = np.ones(len(labels))
+        urgency = shares.copy()
         if done:
             scores = windows.logits(weights, vectors)
             errors = np.abs(sigmoid(scores[windows.worst(scores)]) - labels)
-            urgency += _STRESS * errors
+            urgency *= 1 + _STRESS * errors
         else:
             markers = vectors[:, :: settings.vector_size].sum(axis=1)
             scores = markers[windows.codes(slice(None))].max(axis=0)
         worst = windows.worst(scores)
-        for _ in range(settings.steps):
+        for step in range(settings.steps):
             batch = random.choice(len(labels), settings.batch_size, p=urgency / urgency.sum())
             # Every window of a clean text is clean, so half the time any of them will do.
             anywhere = (labels[batch] == 0) & (random.random(len(batch)) < 0.5)
             chosen = np.where(anywhere, windows.any_of(batch, random), worst[batch])
-            _learn(model, optimizer, lexicon, windows.codes(chosen), labels[batch])
+            # The vectors fit these very texts, so the signs in a new toxic one will be fainter.
+            faded = random.uniform(settings.min_strength, 1, len(batch)).astype(np.float32)
+            lesson = (windows.codes(chosen), labels[batch], np.where(labels[batch], faded, 1))
+            # The steps of the last round shrink to nothing, so that the network comes to rest.
+            share = min(settings.rounds - done - step / settings.steps, 1)
+            _learn(model, optimizer, lexicon, *lesson, share)
     return model
 
 
@@ -210,7 +229,8 @@ def fit_toxicity(
     marks = labels.select(row_id, F.col(label_column).try_cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
     sample = _sample(texts, marks, settings)
-    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    model = _fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    return replace(model, embedding=model.embedding.astype(np.float16))
 
 
 def score_toxicity(

@@ -1,13 +1,16 @@
+import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from instep.llm import queries
+from instep.llm.embedding import Lexicon, Texts
 from instep.llm.recurrent import forward, gradients, initial_weights
-from instep.llm.toxicity import Training, fit_toxicity, score_toxicity
+from instep.llm.toxicity import Training, copy_shares, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_ROWS, collected, documents, plan_of, prose
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -27,6 +30,60 @@ def model(spark):
     return fit_toxicity(examples, labels, Training(texts_per_label=80, steps=40))
 
 
+def plain_vector(model, word: str) -> np.ndarray:
+    def looked_up(table: np.ndarray, number: int) -> np.ndarray:
+        rows = [number * odd % 2**64 >> 44 for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+        return np.array([min(pair, key=abs) for pair in table[rows].T], float)
+
+    spelt, tables = f" {word} ".encode(), model.embedding
+    grams = [spelt[at : at + size] for size in (4, 5, 6) for at in range(len(spelt) - size + 1)]
+    rows = [looked_up(tables.gram_vectors, int.from_bytes(gram, "little")) for gram in grams]
+    own = looked_up(tables.word_vectors, zlib.crc32(word.encode()))
+    return np.concatenate([own, np.tanh(0.4 * sum(rows, np.zeros(4)))])
+
+
+def plain_states(weights: dict, direction: int, vectors: list[np.ndarray]) -> list[np.ndarray]:
+    states = [np.zeros(12)]
+    for vector in vectors:
+        seen = weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0]
+        recalled = weights["state"][direction] @ states[-1]
+        reset, keep = np.split(1 / (1 + np.exp(-seen[12:] - recalled[12:])), 2)
+        states.append(keep * states[-1] + (1 - keep) * np.tanh(seen[:12] + reset * recalled[:12]))
+    return states[1:]
+
+
+def plain_score(model, text: str) -> float:
+    """Window by window and word by word."""
+    words, weights, scores = text.split(), model.weights, []
+    for start in range(0, max(len(words) - 6, 1), 26):
+        vectors = [plain_vector(model, word) for word in (words[start:] + [""] * 32)[:32]]
+        ahead, back = plain_states(weights, 0, vectors), plain_states(weights, 1, vectors[::-1])
+        outputs = np.hstack([ahead, back[::-1]])
+        pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+        scores.append(1 / (1 + np.exp(-pooled @ weights["output"] - weights["bias"][0])))
+    return max(scores)
+
+
+def test_scores_equal_a_plain_forward_pass_over_all_windows(model):
+    texts = [prose(size, size) for size in (0, 1, 32, 33, 58, 59)]
+    texts += [f"{prose(1, before)} a {INSULT}x {prose(2, 9)}" for before in (0, 30, 56, 120)]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected, abs=1e-5)
+
+
+def test_ordinary_words_and_their_grams_have_trained_vectors(model):
+    words = Texts.of(pa.array([prose(n, n % 70) for n in range(0, 400, 4)])).words
+    vectors = model.embedding.astype(np.float32).vectors(Lexicon.of(words, 20))[:-1]
+    assert vectors[:, :4].any(axis=1).all() and vectors[:, 4:].any(axis=1).all()
+    assert vectors[:, 1:4].any(axis=1).mean() > 0.3 and vectors[:, 5:].any(axis=1).mean() > 0.9
+
+
+def test_near_copies_divide_the_weight_of_one_text():
+    texts = [*[f"{prose(1, 200)} {n}" for n in range(5)], prose(2, 200), "", ""]
+    shares = copy_shares(Texts.of(pa.array(texts)), np.array([0, 0, 0, 0, 1, 0, 0, 0]), 16)
+    assert shares.tolist() == [0.25] * 4 + [1] * 4
+
+
 def test_the_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
     shapes = {name: values.shape for name, values in initial_weights(3, 2, random).items()}
@@ -74,7 +131,7 @@ def test_held_out_documents_are_classified_well(spark, sample_data):
     labels = pq.read_table(Path(sample_data("sf0.1"), "labels.parquet")).to_pandas()
     scores = queries.toxicity_scores(spark, sample_data("sf0.1")).toPandas().merge(labels)
     held_out = scores[scores.held_out]
-    assert held_out[held_out.toxic == 1].predicted.mean() > 0.88
+    assert held_out[held_out.toxic == 1].predicted.mean() >= 0.9
     assert held_out[held_out.toxic == 0].predicted.mean() < 0.015
 
 
