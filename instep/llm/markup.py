@@ -1,7 +1,7 @@
 """The text lines of an HTML page, and what its markup says about each."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -18,13 +18,20 @@ _SIBLINGS = frozenset("dd dt li option td th tr".split())
 # Elements that hold running text.
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
+_FURNITURE = frozenset("aside button dialog footer menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
     navigation newsletter notice popup promo related share sidebar social sponsor sponsored
     subscribe""".split()
 )
+# Words that only say which part or place of such a thing is meant, as in site-footer or ad-slot.
+_QUALIFIERS = frozenset(
+    """area article articles bar block body bottom box button buttons container form global icons
+    inner item items left links list main page panel post posts primary reader right secondary
+    section site slot stories text top unit user widget wrapper""".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -38,6 +45,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # A class such as has-sidebar or tag-social describes an element's content, not the element.
 _DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
 _LETTER = re.compile(r"\w")
+_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 
 
 class Line(NamedTuple):
@@ -47,50 +55,83 @@ class Line(NamedTuple):
     is_main: bool | None
 
 
-class _Element(NamedTuple):
-    tag: str
-    block: str
-    in_article: bool
-    in_prose: bool
+class _Article(NamedTuple):
+    """An ``article`` element: where it starts, and whether furniture or another one is around."""
+
+    position: int
     in_furniture: bool
+    is_nested: bool
+
+
+class _Element(NamedTuple):
+    """An open element. Within an article, only the marks made inside that article count."""
+
+    tag: str = ""
+    block: str = ""
+    in_main: bool = False
+    article: _Article | None = None
+    form: int | None = None
+    in_prose: bool = False
+    in_furniture: bool = False
+    in_doubt: bool = False
     in_link: bool = False
 
 
-def _labels(attributes: str) -> set[str]:
-    """The words of an element's class, id and role; a hidden element counts as a popup."""
-    labels = set()
+_Block = tuple[str, _Element]
+
+
+def _decoded(text: str) -> str:
+    """``unescape`` for numbers of any length; eight digits are already beyond all characters."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_NUMBER.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
+def _labels(attributes: str, names: tuple[str, ...]) -> list[set[str]]:
+    """The words of each value of the named attributes; a hidden element counts as a popup."""
+    labels = []
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name in ("class", "id", "role"):
-            labels.update(re.findall("[a-z]+", _DESCRIBING_CLASS.sub("", value)))
+        if name in names:
+            labels += _DESCRIBING_CLASS.sub("", value).split()
         elif name == "hidden":
-            labels.add("popup")
-    return labels
+            labels.append("popup")
+    return [set(re.findall("[a-z]+", label)) for label in labels]
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, position: int) -> _Element:
+    """A label of furniture words and qualifiers alone marks furniture; one of more casts doubt."""
     if tag in ("html", "body", "main"):
-        return _Element(tag, tag, tag == "main", False, False)
-    is_block = tag in _BLOCKS
+        return _Element(tag, tag, in_main=tag == "main")
+    if tag == "article":
+        article = _Article(position, parent.in_furniture, parent.article is not None)
+        parent = _Element(in_main=parent.in_main, article=article)
+    is_block, is_outside = tag in _BLOCKS, not (parent.in_main or parent.article)
+    is_furniture, in_doubt = tag in _FURNITURE or (is_outside and tag == "header"), parent.in_doubt
     # Within running text, a link's or a phrase's class says what it points to, not what it is.
-    labels = _labels(attributes) if attributes and (is_block or not parent.in_prose) else set()
-    is_page_header = not parent.in_article and (tag == "header" or "header" in labels)
-    is_furniture = tag in _FURNITURE or is_page_header or not labels.isdisjoint(_FURNITURE_WORDS)
+    if attributes and (is_block or not parent.in_prose):
+        # A heading's id is made from its own words.
+        for words in _labels(attributes, ("class", "role", *([] if tag in _HEADINGS else ["id"]))):
+            if marks := words & _FURNITURE_WORDS or (is_outside and words & {"header"}):
+                in_doubt, is_furniture = True, is_furniture or words - marks <= _QUALIFIERS
     return _Element(
         tag,
         tag if is_block else parent.block,
-        parent.in_article or tag == "article",
+        parent.in_main,
+        parent.article,
+        position if tag == "form" else parent.form,
         parent.in_prose or tag in _PROSE,
         parent.in_furniture or is_furniture,
+        in_doubt,
         parent.in_link or (tag == "a" and "href" in attributes.lower()),
     )
 
 
-def _blocks(html: str) -> list[tuple[str, _Element]]:
+def _blocks(html: str) -> list[_Block]:
     """The text of each block that has any, with the element that it ends in.
 
     That is ``in_link`` if all the block's words are, and there are some.
     """
-    stack, open_tags = [_Element("", "", False, False, False)], Counter()
+    stack, open_tags = [_Element()], Counter()
     blocks, pieces, position = [], [], 0
 
     def end_line(element: _Element) -> None:
@@ -106,7 +147,7 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
 
     for match in _MARKUP.finditer(html):
         if position < match.start():
-            pieces.append((unescape(html[position : match.start()]), stack[-1].in_link))
+            pieces.append((_decoded(html[position : match.start()]), stack[-1].in_link))
         position = match.end()
         if not match["tag"]:
             continue
@@ -118,29 +159,63 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
                 close("p")
             if tag in _SIBLINGS and stack[-1].block == tag:
                 close(tag)
-            stack.append(_child(stack[-1], tag, match["attributes"]))
+            stack.append(_child(stack[-1], tag, match["attributes"], position))
             open_tags[tag] += 1
         if pieces and (tag in _BLOCKS or before.in_furniture != stack[-1].in_furniture):
             end_line(before)
-    pieces.append((unescape(html[position:]), stack[-1].in_link))
+    pieces.append((_decoded(html[position:]), stack[-1].in_link))
     end_line(stack[-1])
     return blocks
 
 
+def _length(blocks: list[_Block]) -> int:
+    return sum(len(text) for text, _ in blocks)
+
+
+def _main_article(blocks: list[_Block]) -> _Article | None:
+    """The article that a page is about, rather than a teaser or a comment, if it has one.
+
+    Of those that stand best by headline, surroundings and headings, it is the first of some length.
+    """
+    held: dict[_Article | None, list[_Block]] = defaultdict(list)
+    for text, place in blocks:
+        if not place.in_furniture and (place.block == "h1" or not place.in_link):
+            held[place.article].append((text, place))
+    loose = [(text, place) for text, place in held.pop(None, []) if place.form is None]
+    has_headline = any(place.block == "h1" for _, place in loose)
+    story = _length([block for block in loose if has_headline and block[1].block == "p"])
+
+    standings = {}
+    for article, own in held.items():
+        headings = {place.block for _, place in own} & _HEADINGS
+        is_aside = article.in_furniture and bool(loose) and (has_headline or "h1" not in headings)
+        if not is_aside and (headings or _length(own) >= story):
+            is_free, is_outer = not article.in_furniture, not article.is_nested
+            standings[article] = (is_free, "h1" in headings, is_outer, "h2" in headings)
+    top = max(standings.values(), default=None)
+    lengths = {one: _length(held[one]) for one, standing in standings.items() if standing == top}
+    enough = max(lengths.values(), default=0) / 8
+    return min((article for article in lengths if lengths[article] >= enough), default=None)
+
+
 def page_lines(html: str) -> list[Line]:
     """The visible text of each block, with references decoded and white space made one space.
 
-    Menus, adverts and the like aren't main text, nor is anything outside a page's ``article`` or
-    ``main`` elements if it has some. Running text within those is; elsewhere, a block of nothing
-    but links is a menu, unless it is the headline. Broken markup is no error.
+    Menus, adverts and the like aren't main text, nor are forms, unless one wraps the headline. On a
+    page with a main article or a ``main`` element, neither is anything outside those, or in another
+    article. The running text of the main article is. Elsewhere, a block of nothing but links is a
+    menu, unless it is the headline. Broken markup is no error.
     """
     blocks = _blocks(html)
-    has_article = any(place.in_article and not place.in_furniture for _, place in blocks)
+    chosen = _main_article(blocks)
+    is_marked = chosen or any(place.in_main and not place.in_furniture for _, place in blocks)
+    wrappers = {None, *(place.form for _, place in blocks if place.block == "h1")}
 
     def is_main(place: _Element) -> bool | None:
-        if place.in_furniture or (has_article and not place.in_article):
+        belongs = place.article == chosen if place.article else place.in_main or not is_marked
+        if place.in_furniture or place.form not in wrappers or not belongs:
             return False
-        if place.in_article and place.in_prose:
+        if place.article and place.in_prose and not place.in_doubt:
             return True
         return False if place.in_link and place.block != "h1" else None
 

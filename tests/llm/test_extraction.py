@@ -2,6 +2,8 @@ import html
 import re
 from collections import Counter
 from functools import cache
+from os.path import commonprefix
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -58,6 +60,58 @@ def test_markup_gives_the_possible_main_lines(page, main):
     assert [line.text for line in page_lines(page) if line.is_main is not False] == main
 
 
+STORY = "<article><h1>t</h1><p>p</p></article>"
+AROUND_A_STORY = {
+    "layout class": f"<div class='content-sidebar-wrap'>{STORY}<div class=sidebar>s</div></div>",
+    "furniture class": f"<div class='right-sidebar'>{STORY}</div><div>small print</div>",
+    "page-wide form": f"<form><div>menu</div>{STORY}</form>",
+    "form without article": "<form><h1>t</h1><p>p</p></form><form>search</form>",
+    "state class": STORY.replace("<article>", "<article class='post comments-open'>"),
+    "anchors": "<article><h2 id=related-work>t</h2><section id=social-impact><p>p</article>",
+    "comment after": f"<main>{STORY}<article><p>a much longer comment</p></article></main>",
+    "comment within": "<article><h1>t</h1><article><p>comment</p></article><p>p</article>",
+    "only comments marked": "<main><h1>t</h1><p>p</p><div id=comments><article><p>c</article>",
+    "teasers": f"<article><h2><a href=/>next</a></h2><p>teaser</article>{STORY}<aside>{STORY}",
+}
+
+
+@pytest.mark.parametrize("case", AROUND_A_STORY)
+def test_the_story_stays_whatever_is_around_it(case):
+    lines = page_lines(AROUND_A_STORY[case])
+    assert [line.text for line in lines if line.is_main is not False] == ["t", "p"]
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    page = f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000}; &#{'0' * 5000}"
+    assert page_lines(page)[0].text == "\ufffd A \ufffd \ufffd"
+
+
+def test_menus_and_footers_within_main_go_if_other_pages_share_them(spark):
+    page = "<main><ul><li>Home<li>Sport</ul><p>story {}</p><p>All rights reserved</p></main>"
+    rows = [(n, f"http://a.example/{n}", page.format(n)) for n in range(4)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {row.page_id: row.text for row in found} == {n: f"story {n}" for n in range(4)}
+
+
+def test_unmarked_pages_agree_with_a_plain_pairing_and_difference(spark):
+    random, pages = Random(1), {}
+    for n in range(80):
+        address = (random.choice("aab"), "/".join(random.choices("xyz", k=4)))
+        shared = [f"line {place}" for place in range(12) if random.random() < 0.6]
+        pages[address] = [*shared[:3], prose(n, 9), *shared[3:]]
+
+    def plain_text(host: str, path: str) -> str:
+        paths = sorted(other for of, other in pages if of == host)
+        around = [other for other in paths if abs(paths.index(other) - paths.index(path)) == 1]
+        nearest = max(around, key=lambda other: len(commonprefix([path, other])))
+        return " ".join(line for line in pages[host, path] if line not in pages[host, nearest])
+
+    urls = {address: "http://{}.example/{}".format(*address) for address in pages}
+    rows = [(n, urls[address], unmarked(*pages[address])) for n, address in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {row.url: row.text for row in found} == {urls[one]: plain_text(*one) for one in pages}
+
+
 def test_the_nearest_page_shows_what_is_template(spark):
     rows, expected = [], {}
     for n in range(60):
