@@ -7,6 +7,8 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,12 +23,23 @@ from instep.llm.tokens import Encoder
 # The more text is encoded at once, the more often its words recur.
 _PORTION_BYTES = 32 << 20
 
+_WINDOWS_AT_ONCE = 512
+
 _NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 _SCHEMA = pa.schema([*[(name, pa.int64()) for name in _NUMBERS], ("token_ids", pa.binary())])
 _FIELDS = ", ".join([*[f"{name} BIGINT" for name in _NUMBERS], "token_ids BINARY"])
 
-# Some of a set of windows, fullest first, as their loads and items; the others are still empty.
-_Partition = list[tuple[int, tuple[int, ...]]]
+
+class Part(NamedTuple):
+    """A stretch of an item."""
+
+    item: int
+    start: int
+    length: int
+
+
+# Some of a set of windows, fullest first, as their loads and parts; the others are still empty.
+_Partition = list[tuple[int, tuple[Part, ...]]]
 
 
 class _Piece(NamedTuple):
@@ -35,6 +48,9 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: np.ndarray
 
+    def cut(self, start: int, length: int) -> "_Piece":
+        return self._replace(start=self.start + start, ids=self.ids[start : start + length])
+
 
 def _opposed(first: _Partition, second: _Partition, count: int) -> _Partition:
     """Merge two partitions of ``count`` windows: one's fullest joins the other's emptiest."""
@@ -42,35 +58,58 @@ def _opposed(first: _Partition, second: _Partition, count: int) -> _Partition:
     alone, others_alone = len(first) - meeting, len(second) - meeting
     pairs = zip(first[alone:], reversed(second[others_alone:]))
     merged = [(load + more, items + others) for (load, items), (more, others) in pairs]
-    return sorted(first[:alone] + second[:others_alone] + merged, reverse=True)
+    return sorted(first[:alone] + second[:others_alone] + merged, key=itemgetter(0), reverse=True)
 
 
-def _differenced(sizes: Sequence[int], count: int) -> _Partition:
-    """Merge the two most uneven partitions until one is left; each item starts as its own."""
-    heap = [(-size, item, [(size, (item,))]) for item, size in enumerate(sizes)]
-    heapq.heapify(heap)
+def _differenced(parts: Sequence[Part], count: int, begun: _Partition | None = None) -> _Partition:
+    """Merge the two most uneven partitions until one is left; each part starts as its own."""
+
+    def entry(name: int, partition: _Partition) -> tuple[int, int, _Partition]:
+        emptiest = partition[-1][0] if len(partition) == count else 0
+        return emptiest - partition[0][0], name, partition
+
+    partitions = [[(part.length, (part,))] for part in parts] + ([begun] if begun else [])
+    heap = sorted(entry(name, partition) for name, partition in enumerate(partitions))
     while len(heap) > 1:
         (_, name, first), (_, _, second) = heapq.heappop(heap), heapq.heappop(heap)
-        merged = _opposed(first, second, count)
-        emptiest = merged[-1][0] if len(merged) == count else 0
-        heapq.heappush(heap, (emptiest - merged[0][0], name, merged))
+        heapq.heappush(heap, entry(name, _opposed(first, second, count)))
     return heap[0][2]
 
 
-def balanced_windows(sizes: Sequence[int], capacity: int) -> list[tuple[int, ...]]:
+def _trimmed(parts: Sequence[Part], room: int) -> tuple[tuple[Part, ...], list[Part]]:
+    """The parts that exactly fill some room, longest first, and the overflow; one may be cut."""
+    kept, overflow = [], []
+    for item, start, length in sorted(parts, key=lambda part: -part.length):
+        fitting = min(length, room)
+        kept += [Part(item, start, fitting)] if fitting else []
+        overflow += [Part(item, start + fitting, length - fitting)] if fitting < length else []
+        room -= fitting
+    return tuple(kept), overflow
+
+
+def balanced_windows(
+    sizes: Sequence[int], capacity: int, max_padding: float = 0.01
+) -> list[tuple[Part, ...]]:
     """Divide items of positive sizes up to ``capacity`` among near equally full windows.
 
-    It starts from the fewest windows that could do. Those that come out within capacity stand;
-    the items of the others are differenced again, into more windows than they had.
+    It starts from the fewest windows that could do, and adds more while one comes out overfull.
+    Once more would leave over ``max_padding`` of their room empty, the overflow is cut off instead
+    and differenced into the windows that still have room.
     """
-    fitting, items = [], list(range(len(sizes)))
-    while items:
-        own = [sizes[item] for item in items]
-        count = max(math.ceil(sum(own) / capacity), sum(2 * size > capacity for size in own))
-        windows = [(load, [items[n] for n in held]) for load, held in _differenced(own, count)]
-        fitting += [tuple(held) for load, held in windows if load <= capacity]
-        items = [item for load, held in windows if load > capacity for item in held]
-    return fitting
+    if not sizes:
+        return []
+    items = [Part(item, 0, size) for item, size in enumerate(sizes)]
+    fewest = count = math.ceil(sum(sizes) / capacity)
+    most = math.floor(sum(sizes) / capacity / (1 - max_padding))
+    while (partition := _differenced(items, count))[0][0] > capacity and count < most:
+        count = min(2 * count - fewest + 1, most)
+    full = []
+    while partition[0][0] > capacity:
+        trimmed = [_trimmed(parts, capacity) for load, parts in partition if load >= capacity]
+        full += [kept for kept, _ in trimmed]
+        overflow = [part for _, rest in trimmed for part in rest]
+        partition = _differenced(overflow, count - len(full), partition[len(trimmed) :])
+    return full + [parts for _, parts in partition]
 
 
 def _pieces(
@@ -86,34 +125,42 @@ def _pieces(
                     yield _Piece(doc_id, start, len(ids), ids[start : start + capacity])
 
 
-def _pools(pieces: Iterable[_Piece], max_tokens: int) -> Iterator[list[_Piece]]:
-    pool, tokens = [], 0
+def _pooled_windows(
+    pieces: Iterable[_Piece], capacity: int, pool_tokens: int, max_padding: float
+) -> Iterator[list[_Piece]]:
+    """Difference a pool at a time. The pieces of its underfull windows go on to the next pool."""
+
+    def windows_of(pool: list[_Piece]) -> Iterator[list[_Piece]]:
+        for parts in balanced_windows([len(piece.ids) for piece in pool], capacity, max_padding):
+            yield [pool[item].cut(start, length) for item, start, length in parts]
+
+    pool, added = [], 0
     for piece in pieces:
-        pool.append(piece)
-        tokens += len(piece.ids)
-        if tokens >= max_tokens:
-            yield pool
-            pool, tokens = [], 0
-    if pool:
-        yield pool
+        if len(piece.ids) == capacity:
+            yield [piece]
+            continue
+        pool.append(piece._replace(ids=piece.ids.copy()))
+        if (added := added + len(piece.ids)) >= pool_tokens:
+            windows, pool, added = windows_of(pool), [], 0
+            for window in windows:
+                if sum(len(held.ids) for held in window) >= (1 - 2 * max_padding) * capacity:
+                    yield window
+                else:
+                    pool += window
+    yield from windows_of(pool)
 
 
 def _pack(
-    batches: Iterable[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int, pool_tokens: int
+    batches: Iterable[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int, **pooling
 ) -> Iterator[pa.RecordBatch]:
-    sequence = 0
-    for pool in _pools(_pieces(batches, Encoder(tokenizer), capacity, end_id), pool_tokens):
-        short = [piece for piece in pool if len(piece.ids) < capacity]
-        shared = balanced_windows([len(piece.ids) for piece in short], capacity)
-        windows = [[piece] for piece in pool if len(piece.ids) == capacity]
-        windows += [[short[item] for item in items] for items in shared]
+    pieces = _pieces(batches, Encoder(tokenizer), capacity, end_id)
+    for some in batched(enumerate(_pooled_windows(pieces, capacity, **pooling)), _WINDOWS_AT_ONCE):
         rows = []
-        for window in windows:
+        for sequence, window in some:
             offset = 0
             for doc_id, start, doc_tokens, ids in window:
                 rows.append((doc_id, start, len(ids), doc_tokens, sequence, offset, ids.tobytes()))
                 offset += len(ids)
-            sequence += 1
         yield pa.record_batch(list(zip(*rows)), schema=_SCHEMA)
 
 
@@ -123,14 +170,16 @@ def pack_sequences(
     end_id: int,
     capacity: int = 2048,
     *,
-    pool_sequences: int = 512,
+    max_padding: float = 0.01,
+    pool_sequences: int = 256,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Tokenize the texts, end each with ``end_id``, and pack them into sequences of ``capacity``.
 
-    Only a document longer than a sequence is cut, at multiples of ``capacity``. Each task packs
-    its own rows, about ``pool_sequences`` sequences at a time, so nothing is shuffled. The
+    A long document is cut at multiples of ``capacity``. Any other cut is made only to keep the
+    padding within ``max_padding``, which holds for any lengths but for one sequence per task. Each
+    task packs its own rows, ``pool_sequences`` sequences at a time, so nothing is shuffled. The
     tokenizer file is read where the application runs, and travels with the tasks.
 
     Returns one row per piece and no other input column: ``doc_id``, ``start`` and ``length`` among
@@ -138,14 +187,15 @@ def pack_sequences(
     ``token_ids`` as little-endian unsigned 32-bit numbers. A null or empty text is just its end
     id. A repeated row is packed each time, and equal lengths are taken in input order.
     """
-    if capacity < 1 or pool_sequences < 1:
-        raise ValueError("capacity and pool_sequences must be at least 1")
+    if capacity < 1 or pool_sequences < 1 or not 0 < max_padding < 1:
+        raise ValueError("capacity and pool_sequences must be at least 1, and max_padding a share")
     pack = partial(
         _pack,
         tokenizer=Path(tokenizer_path).read_text(encoding="utf-8"),
         capacity=capacity,
         end_id=end_id,
         pool_tokens=pool_sequences * capacity,
+        max_padding=max_padding,
     )
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")

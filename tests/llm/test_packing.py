@@ -50,19 +50,53 @@ def test_texts_get_the_ids_that_the_tokenizer_gives(name, texts):
     assert [ids.tolist() for ids in found] == [plain_ids(text, name) for text in texts]
 
 
+def loads(windows: list) -> list[int]:
+    return [sum(part.length for part in window) for window in windows]
+
+
+def plain_differencing(sizes: list[int], count: int) -> list[int]:
+    partitions = [(n, [size] + [0] * (count - 1)) for n, size in enumerate(sizes)]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda named: (named[1][-1] - named[1][0], named[0]))
+        (name, first), (_, second), *rest = partitions
+        partitions = [(name, sorted(map(sum, zip(first, second[::-1])), reverse=True)), *rest]
+    return partitions[0][1]
+
+
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 50)))
-def test_every_item_is_in_one_window_that_has_room(sizes):
-    windows = balanced_windows(sizes, 50)
-    assert sorted(item for window in windows for item in window) == list(range(len(sizes)))
-    assert all(0 < sum(sizes[item] for item in window) <= 50 for window in windows)
+@given(st.lists(st.integers(1, 50)), st.sampled_from([0.001, 0.1, 0.5]))
+def test_every_token_is_in_one_window_that_has_room(sizes, max_padding):
+    windows = balanced_windows(sizes, 50, max_padding)
+    parts = [part for window in windows for part in window]
+    tokens = [(item, start + n) for item, start, length in parts for n in range(length)]
+    assert sorted(tokens) == [(item, n) for item, size in enumerate(sizes) for n in range(size)]
+    assert all(0 < load <= 50 for load in loads(windows)) and all(part.length for part in parts)
+    assert 50 * len(windows) <= max(sum(sizes) + 49, sum(sizes) / (1 - max_padding) + 1e-6)
 
 
-@pytest.mark.parametrize("capacity, loads", [(16, [16, 14]), (15, [14, 9, 7])])
-def test_a_window_is_added_when_differencing_overfills_one(capacity, loads):
-    sizes = [8, 7, 6, 5, 4]
-    windows = balanced_windows(sizes, capacity)
-    assert [sum(sizes[item] for item in window) for window in windows] == loads
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 50), min_size=1))
+def test_with_padding_to_spare_the_windows_are_those_of_plain_differencing(sizes):
+    windows = balanced_windows(sizes, 50, max_padding=0.9)
+    assert loads(windows) == plain_differencing(sizes, len(windows))
+    assert sum(map(len, windows)) == len(sizes)
+
+
+@pytest.mark.parametrize(
+    "capacity, max_padding, expected",
+    [(16, 0.5, [16, 14]), (15, 0.5, [11, 11, 8]), (15, 0.1, [15, 15])],
+)
+def test_an_overfull_window_adds_another_or_else_is_cut(capacity, max_padding, expected):
+    assert loads(balanced_windows([8, 7, 6, 5, 4], capacity, max_padding)) == expected
+
+
+@pytest.mark.parametrize("tokens, pool", [(683, 256), (700, 256), (1025, 256), (1100, 3)])
+def test_equal_documents_of_awkward_lengths_need_little_padding(spark, tokens, pool):
+    given = spark.range(0, 1600, 1, 2).selectExpr("id doc_id", f"repeat('a ', {tokens - 1}) text")
+    lengths = sequence_lengths(
+        pack_sequences(given, tokenizer_path(), end_id=1, pool_sequences=pool).collect(), 2048
+    )
+    assert sum(lengths) == 1600 * tokens > 0.985 * 2048 * len(lengths)
 
 
 def test_odd_rows_come_back_from_their_pieces(spark):
@@ -71,11 +105,11 @@ def test_odd_rows_come_back_from_their_pieces(spark):
     pieces = packed.collect()
     sequence_lengths(pieces, 100)
     whole = [(doc_id, [*plain_ids(text), 9]) for doc_id, text in ODD_ROWS]
-    assert Counter((p.doc_id, p.start, p.doc_tokens, p.token_ids) for p in pieces) == Counter(
-        (doc_id, at, len(ids), np.array(ids[at : at + 100], "<u4").tobytes())
-        for doc_id, ids in whole
-        for at in range(0, len(ids), 100)
-    )
+    assert Counter(
+        (piece.doc_id, piece.doc_tokens, *placed)
+        for piece in pieces
+        for placed in enumerate(np.frombuffer(piece.token_ids, "<u4").tolist(), piece.start)
+    ) == Counter((doc_id, len(ids), *placed) for doc_id, ids in whole for placed in enumerate(ids))
     assert pack_sequences(documents(spark, []), tokenizer_path(), end_id=9).collect() == []
 
 
