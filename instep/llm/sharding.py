@@ -6,17 +6,16 @@ a narrow table of keys and sizes; the rows themselves move once. See Kale and Kr
 Comparison Based Parallel Sorting Algorithm" (1993).
 """
 
-import json
-import math
 from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instep.files import scratch_scope
-from instep.llm.frames import shuffle_partitions, spare_name, stored
+from instep.llm.frames import constant, shuffle_partitions, spare_name, stored
 
 # The number of cells into which a round divides each cell that needs it.
 FAN_OUT = 128
@@ -25,9 +24,6 @@ FAN_OUT = 128
 _POSITION = "STRUCT<key BIGINT, id BIGINT>"
 _LOWEST = -(2**63)
 
-# Splitters within a shard only even out the tasks, so this share of a task's load is near enough.
-_TASK_TOLERANCE = 0.1
-
 
 class _Cut(NamedTuple):
     """A position, with the total size and the number of the rows below it."""
@@ -38,75 +34,94 @@ class _Cut(NamedTuple):
 
 
 class _Cell(NamedTuple):
-    """The rows between two neighbouring probes."""
+    """The rows between two neighbouring probes, and the size of the ``largest`` of them."""
 
     start: _Cut
     end: _Cut
+    largest: int
+
+    def has_one_key(self) -> bool:
+        return self.start.position >> 64 == (self.end.position - 1) >> 64
 
     def probes(self) -> set[int]:
-        width = self.end.position - self.start.position
-        return {self.start.position + width * step // FAN_OUT for step in range(FAN_OUT + 1)}
+        """Evenly spaced positions, which lie between keys unless there is only one."""
+        first, width = self.start.position, self.end.position - self.start.position
+        unit = 1 if self.has_one_key() else 2**64
+        inner = (-(-(first + width * step // FAN_OUT) // unit) * unit for step in range(FAN_OUT))
+        last_key = (first + width - 1) // unit * unit
+        return {first, first + width, *(min(probe, last_key) for probe in inner)}
 
 
 def _number(key: int, row_id: int) -> int:
     return ((key - _LOWEST) << 64) + row_id - _LOWEST
 
 
-def _constant(values: list, element_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")
-
-
 def _probes_reached(position: Column, probes: Sequence[int]) -> Column:
     """How many of the sorted probes are at or below a position, by binary search."""
     pairs = (divmod(probe, 2**64) for probe in probes if probe < 2**128)
-    table = _constant([{"key": a + _LOWEST, "id": b + _LOWEST} for a, b in pairs], _POSITION)
+    table = constant([{"key": a + _LOWEST, "id": b + _LOWEST} for a, b in pairs], _POSITION)
     steps = [2**power for power in reversed(range(len(probes).bit_length()))]
 
     def advance(reached: Column, step: Column) -> Column:
         further = reached + step
         return F.when(F.try_element_at(table, further) <= position, further).otherwise(reached)
 
-    return F.aggregate(_constant(steps, "INT"), F.lit(0), advance)
+    return F.aggregate(constant(steps, "INT"), F.lit(0), advance)
 
 
 def _histogram(sizes: DataFrame, probes: Sequence[int]) -> list[_Cell]:
     """The cells that hold rows, each narrowed to them, so that a hot key is next cut by id."""
     ends = [end(f"position.{part}") for end in (F.min, F.max) for part in ("key", "id")]
     counted = sizes.groupBy(_probes_reached(F.col("position"), probes).alias("cell")).agg(
-        F.sum("size"), F.count("*"), *ends
+        F.sum("size"), F.count("*"), F.max("size"), *ends
     )
     edges = [0, *probes, 2**128]
     cells, end = [], _Cut(0, 0, 0)
-    for cell, size, rows, min_key, min_id, max_key, max_id in sorted(counted.collect()):
+    for cell, size, rows, largest, min_key, min_id, max_key, max_id in sorted(counted.collect()):
         start = end._replace(position=max(edges[cell], _number(min_key, min_id)))
         beyond = min(edges[cell + 1], _number(max_key, max_id) + 1)
         end = _Cut(beyond, start.size + size, start.rows + rows)
-        cells.append(_Cell(start, end))
+        cells.append(_Cell(start, end, largest))
     return cells
 
 
-def _splitters(sizes: DataFrame, tolerances: Sequence[float]) -> list[_Cut]:
-    """Evenly spaced cuts, each off by at most its share of the total or by half a row."""
+def _splitters(sizes: DataFrame, shards: int, tolerance: float, group_share: float) -> list[_Cut]:
+    """The cuts between the shards. A round has at most ``FAN_OUT`` + 2 probes for each of them."""
     cells = _histogram(sizes, [2**128 * step // FAN_OUT for step in range(1, FAN_OUT)])
     if not cells:
         return []
     total = cells[-1].end.size
+    whole_group = max(group_share * total / shards, *(cell.largest for cell in cells))
     found: dict[int, _Cut] = {}
+    within_group = set()
     while True:
         probes = set()
-        for number in set(range(len(tolerances))) - set(found):
-            goal = total * (number + 1) // (len(tolerances) + 1)
+        for number in set(range(1, shards)) - set(found):
+            goal = total * number // shards
             cell = cells[bisect_right(cells, goal, key=lambda cell: cell.start.size) - 1]
-            miss, nearest = min((abs(cut.size - goal), cut) for cut in cell)
-            if miss <= tolerances[number] * total or cell.end.position - cell.start.position == 1:
+            miss, nearest = min((abs(cut.size - goal), cut) for cut in (cell.start, cell.end))
+            if cell.has_one_key() and cell.end.size - cell.start.size > whole_group:
+                within_group.add(number)
+            is_one_row = cell.end.position - cell.start.position == 1
+            stays_whole = is_one_row or (cell.has_one_key() and number not in within_group)
+            if stays_whole or miss <= tolerance * total / shards:
                 found[number] = nearest
             else:
                 probes |= cell.probes()
         if not probes:
-            return [found[number] for number in sorted(found)]
+            return sorted(found.values())
         cells = _histogram(sizes, sorted(probes))
 
 
+def _slice_starts(sizes: DataFrame) -> dict[int, int]:
+    """The first position of each even range slice, with the rows carried in from those before."""
+    ranged = sizes.repartitionByRange(shuffle_partitions(sizes.sparkSession), "position")
+    slices = ranged.withColumn("slice", F.spark_partition_id()).groupBy("slice")
+    found = sorted(slices.agg(F.min("position"), F.count("*")).drop("slice").collect())
+    carried = accumulate((rows for _, rows in found), initial=0)
+    return dict(zip((_number(*first) for first, _ in found), carried))
+
+
 def shard_by_size(
     rows: DataFrame,
     shards: int,
@@ -114,13 +129,15 @@ def shard_by_size(
     size: Column,
     *,
     tolerance: float = 0.001,
+    group_share: float = 0.02,
     id_column: str = "doc_id",
 ) -> DataFrame:
     """Sort rows by an integer ``key``, then id, and cut them into shards of near equal ``size``.
 
     Adds ``shard`` and ``slot``, the row's place in its shard, both from 0. Each boundary is within
-    ``tolerance`` of a shard's size of the ideal, or as near as whole rows allow. A hot key is
-    divided by id, and a shard among as many tasks as the session's shuffles have to spare.
+    ``tolerance`` of a shard's size of the ideal, or as near as whole rows and keys allow. The rows
+    of one key stay together unless they exceed both ``group_share`` of a shard and the largest row;
+    then they are divided by id. A shard is divided among the tasks of the session's shuffles.
 
     A null key or id sorts first, and a null or negative size counts as 0. Rows equal in both key
     and id get consecutive slots of one shard. With few or huge rows, some shards stay empty.
@@ -131,27 +148,22 @@ def shard_by_size(
     position, part = spare_name(rows, "position"), spare_name(rows, "part")
     rows = rows.withColumn(position, F.struct(*numbers).cast(_POSITION))
 
-    per_shard = math.ceil(shuffle_partitions(rows.sparkSession) / shards)
-    parts = shards * per_shard
-    tolerances = [
-        _TASK_TOLERANCE / parts if number % per_shard else tolerance / shards
-        for number in range(1, parts)
-    ]
     with scratch_scope():
         counted = F.greatest(size.cast("long"), F.lit(0)).alias("size")
         sizes = stored(rows.select(F.col(position).alias("position"), counted))
-        cuts = [_Cut(0, 0, 0), *_splitters(sizes, tolerances)]
+        cuts = [_Cut(0, 0, 0), *_splitters(sizes, shards, tolerance, group_share)]
+        rows_below = _slice_starts(sizes) | {cut.position: cut.rows for cut in cuts}
 
-    shard_starts, part_starts = sorted(cuts[::per_shard]), sorted(cuts)
-    shard_of = [bisect_right(shard_starts, cut) - 1 for cut in part_starts]
-    first_slot = [cut.rows - shard_starts[shard].rows for cut, shard in zip(part_starts, shard_of)]
-    part_number = _probes_reached(F.col(position), [cut.position for cut in part_starts[1:]])
+    starts = sorted(rows_below)
+    shard_of = [bisect_right(cuts, start, key=lambda cut: cut.position) - 1 for start in starts]
+    first_slot = [rows_below[start] - cuts[shard].rows for start, shard in zip(starts, shard_of)]
     place = F.row_number().over(Window.partitionBy(part).orderBy(position)) - 1
     placement = {
-        "shard": _constant(shard_of, "INT")[F.col(part)],
-        "slot": _constant(first_slot, "BIGINT")[F.col(part)] + place,
+        "shard": constant(shard_of, "INT")[F.col(part)],
+        "slot": constant(first_slot, "BIGINT")[F.col(part)] + place,
     }
-    exchanged = rows.withColumn(part, part_number).repartitionById(parts, part)
+    numbered = rows.withColumn(part, _probes_reached(F.col(position), starts[1:]))
+    exchanged = numbered.repartitionById(len(starts), part)
     return exchanged.withColumns(placement).drop(position, part)
 
 

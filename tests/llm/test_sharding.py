@@ -2,12 +2,13 @@ import zlib
 from collections import Counter
 from itertools import accumulate, groupby
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from instep.llm import queries
+from instep.llm import queries, sharding
 from instep.llm.sharding import shard_by_size, write_shards
 from tests.llm.support import ODD_ROWS, collected, documents, plan_of
 from tests.support import like_a_cluster, settings
@@ -42,6 +43,26 @@ def test_shards_are_sorted_and_even_despite_a_hot_key(spark, skewed, tolerance):
     assert max(Counter(row.task for row in rows).values()) < 3000 / 14
 
 
+@pytest.mark.parametrize("key", ["id div 3", "xxhash64(id div 3)"])
+def test_small_groups_stay_whole_where_a_plain_sort_would_cut(spark, key):
+    given = spark.range(3000).selectExpr("-id AS doc_id", f"{key} AS k", "2 * (id % 5) + 21 AS n")
+    rows = sorted(given.collect(), key=lambda row: (row.k, row.doc_id))
+    below = [0, *accumulate(row.n for row in rows)]
+    between = [n for n in range(1, len(rows)) if rows[n].k != rows[n - 1].k]
+    cuts = [min(between, key=lambda n: abs(below[n] - below[-1] * s // 7)) for s in range(1, 7)]
+    shards = enumerate(map(slice, [0, *cuts], [*cuts, None]))
+    expected = [(*row, n, slot) for n, own in shards for slot, row in enumerate(rows[own])]
+    found = shard_by_size(given, 7, F.col("k"), F.col("n"), tolerance=0).collect()
+    assert list(map(tuple, in_place_order(found))) == expected
+
+
+def test_the_probes_depend_on_the_shards_and_not_on_the_tasks(spark, skewed):
+    counting = patch.object(sharding, "_histogram", wraps=sharding._histogram)
+    with settings(spark, {"spark.sql.shuffle.partitions": 2000}), counting as histogram:
+        shard_by_size(skewed, 3, F.col("k"), F.col("n"))
+    assert max(len(call.args[1]) for call in histogram.call_args_list) <= 2 * (sharding.FAN_OUT + 2)
+
+
 def test_the_rows_move_once_and_never_through_python(skewed):
     plan = plan_of(shard_by_size(skewed, 5, F.col("k"), F.col("n")))
     assert plan.count("Exchange") == 1
@@ -69,6 +90,11 @@ def test_the_query_does_not_depend_on_the_number_of_tasks(spark, corpus_dir, sam
     with settings(spark, like_a_cluster(partitions=50)):
         assert in_place_order(queries.shard_assignments(spark, corpus_dir).collect()) == rows
     assert {row.shard for row in rows} == set(range(24))
+    groups, shards = Counter(), Counter()
+    for row in rows:
+        groups[row.text_crc32, row.shard] += row.size
+        shards[row.shard] += row.size
+    assert all(abs(size - shards.total() / 24) <= max(groups.values()) for size in shards.values())
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
         doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode()))
         for doc_id, text in sample_texts.items()
