@@ -31,8 +31,9 @@ class TemplateRules:
 
     The tree branches on ``leading_tokens`` tokens, of which those with a digit share one branch.
     At least ``min_similarity`` of a line's tokens stay constant: those most frequent at their
-    positions in the leaf, and any that is over half as frequent as the rarest of them. A template
-    recurs if ``min_documents`` documents have a line of it.
+    positions in the leaf, and any that is over half as frequent as the rarest of them. Of two
+    tokens, as in "Page 3", one may vary. A template recurs if ``min_documents`` documents have a
+    line of it.
     """
 
     leading_tokens: int = 2
@@ -103,7 +104,8 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .agg(F.sort_array(F.collect_list(counted)).alias("fields"))
     )
     size = F.size("fields")
-    constants = F.ceil(F.round(size * rules.min_similarity, 9)).cast("int")
+    similar = F.ceil(F.round(size * rules.min_similarity, 9)).cast("int")
+    constants = F.when((size == 2) & F.lit(rules.min_similarity < 1), 1).otherwise(similar)
     support = F.array_repeat(F.element_at(F.sort_array("fields.uses", asc=False), constants), size)
     generalised = F.zip_with(
         "fields",
@@ -155,7 +157,7 @@ def drop_template_lines(
 
     Lines end at line feeds. Adds ``n_lines``, their number before, and ``dropped_lines``, the
     numbers from 0 of those removed. With ``keep_first``, the document with the lowest id keeps its
-    lines of a template, so that a much-copied text survives once.
+    lines of a template, so that a much-copied text survives once. There a null id counts as 0.
 
     Every row stays. Blank lines stay, a null text stays null and has no lines, and a text that
     loses all lines becomes empty. Rows equal in id and text count as one document.
