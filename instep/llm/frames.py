@@ -85,7 +85,11 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """``stored(build())``, keeping none of the scratch tables that ``build`` makes on the way."""
-    path = f"{scratch_folder(spark)}/rows"
+    return written_result(spark, build, f"{scratch_folder(spark)}/rows")
+
+
+def written_result(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """``stored_result`` in a new folder of the caller's choice."""
     setting = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, True)
     try:

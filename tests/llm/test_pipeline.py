@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from instep.llm import pipeline
 from instep.llm.frames import stored
 from tests.llm.support import ODD_ROWS, collected, prose, with_clashing
 
@@ -45,7 +46,7 @@ def results(spark, tmp_path_factory):
         docs = stored(stage(spark, docs, folder))
         assert docs.dtypes == columns
         found.append(collected(docs))
-    return [*found, corpus_pipeline.pack(spark, docs, folder).collect()]
+    return [*found, pipeline.pack(spark, docs, folder).collect()]
 
 
 def ids(rows: list) -> Counter:
@@ -78,3 +79,21 @@ def test_every_mixed_row_is_packed(results):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, land(spark, tmp_path, [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    def keeping(name: str, condition: str) -> tuple:
+        return name, lambda _, docs, __: begun.append(name) or docs.where(condition)
+
+    folder = land(spark, tmp_path / "corpus", [(n, "text") for n in range(10)])
+    work, begun = str(tmp_path / "work"), []
+    even, high = keeping("even", "doc_id % 2 = 0"), keeping("high", "doc_id > 4")
+    with pytest.raises(Exception, match="made-up stop"):
+        stopping = keeping("high", "isnull(assert_true(doc_id < 8, 'made-up stop'))")
+        pipeline.run_stages(spark, folder, [even, stopping], work)
+    for _ in range(2):
+        assert ids(pipeline.run_stages(spark, folder, [even, high], work).collect()) == {6: 1, 8: 1}
+    assert begun == ["even", "high", "high"]
+    assert pipeline.run_stages(spark, folder, [high], work).count() == 5
+    with pytest.raises(ValueError, match="another corpus"):
+        pipeline.run_stages(spark, str(tmp_path), [even], work)
