@@ -1,82 +1,18 @@
-"""From raw documents to packed training sequences, in five stages.
-
-Each stage takes a session, the documents that the stage before kept, and the corpus folder. All but
-the last return the columns that they were given.
-"""
-
-from functools import partial
+"""From raw documents to packed training sequences, in five stages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from instep.llm import queries
-from instep.llm.frames import WORD, stored_result, with_columns_of
-from instep.llm.line_templates import drop_template_lines
-from instep.llm.mixing import repeat_copies
-from instep.llm.simhash import drop_near_duplicates
-
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the folder's labels finds toxic.
-
-    A null or blank text is scored like any other.
-    """
-
-    def clean(rows: DataFrame) -> DataFrame:
-        return queries.with_toxicity(rows, sf_dir).where(F.col("toxicity") < queries.TOXIC_FROM)
-
-    return with_columns_of(docs, clean, ["doc_id", "text"])
-
-
-def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines from all but their first document, and count ``n_chars`` anew.
-
-    A document that loses all its words goes. One that had none, or a null text, stays as it is.
-    """
-
-    def trimmed(rows: DataFrame) -> DataFrame:
-        is_whole = F.size("dropped_lines") == 0
-        n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
-        cut = drop_template_lines(rows, keep_first=True).withColumn("n_chars", n_chars)
-        return cut.where(is_whole | F.col("text").rlike(WORD))
-
-    return with_columns_of(docs, trimmed, ["doc_id", "text", "n_chars"])
-
-
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group; null and blank texts are one group."""
-    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
-
-
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share of the words. A document occurs 0 to 3 times, under its own id.
-
-    Documents with a null source are a source of their own.
-    """
-
-    def mixed(rows: DataFrame) -> DataFrame:
-        return repeat_copies(queries.with_mix(rows))
-
-    return with_columns_of(docs, mixed, ["doc_id", "text", "source"])
-
-
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows, repeats included, with their token ids and a checksum of those."""
-    return queries.as_sequences(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
+from instep.llm import pipeline
 
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("line_dedup", drop_boilerplate),
-    ("simhash_near_dedup", drop_near_copies),
-    ("source_mixing", mix_sources),
-    ("packing", pack),
+    ("toxicity", pipeline.drop_toxic),
+    ("line_dedup", pipeline.drop_boilerplate),
+    ("simhash_near_dedup", pipeline.drop_near_copies),
+    ("source_mixing", pipeline.mix_sources),
+    ("packing", pipeline.pack),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``; each result is written and read again."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``; with a ``work_dir``, a rerun resumes."""
+    return pipeline.run_stages(spark, sf_dir, STAGES, work_dir)
