@@ -1,31 +1,47 @@
-"""Exact top-k search by inner product, pruned a block at a time.
+"""Exact top-k search by inner product, over blocks of vectors that are built and stored once.
 
-A block is a range of neighbouring vectors. Its highest and lowest value in each dimension bound the
-score of all its vectors, so a query visits the blocks by falling bound and stops at the first that
-is below its k-th score. See Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with
-Block-Max Pruning" (2024).
+One shuffle puts vectors with like signs side by side, in *segments* that fit a task. Their blocks
+are stored in Spark's buckets by segment, so they never move again. The queries travel instead, in
+waves: to the segments with the highest bounds first, and later only to those whose bound reaches
+the k-th score found so far. Within a segment the same holds for blocks; see ``blocks``.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from instep.llm.frames import stored
+from instep.files import no_rows, scratch_folder, summary
+from instep.llm.arrays import offsets_of
+from instep.llm.blocks import (
+    NO_SCORE,
+    WAVE_GROWTH,
+    BlockIndex,
+    exact_type,
+    score_bounds,
+    tight_blocks,
+)
+from instep.llm.frames import stored, stored_result
+from instep.scaling.grouping import stack
+from instep.sinks.buckets import read_bucketed, write_bucketed
 
 _QUERIES_AT_ONCE = 2048
 
-# Each wave lets a query go so many times further down its order of blocks.
-_WAVE_GROWTH = 8
-
 # A task holds about so many components of candidates, and as many of queries.
 _TILE_COMPONENTS = 1 << 22
 
-_MAX_SCORE = 2**63 - 1
-_NO_SCORE = -(2**63)
+# Queries are routed by the bounds of runs of segments, or *regions*, which go to every task. There
+# are at most so many of those, with at most so many components in all.
+MAX_REGIONS, _REGION_COMPONENTS = 4096, 1 << 20
+
+_BLOCK = "ids ARRAY<BIGINT>, vectors ARRAY<BIGINT>, highest ARRAY<BIGINT>, lowest ARRAY<BIGINT>"
+_HIT = "query_id BIGINT, match_id BIGINT, score BIGINT"
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -34,141 +50,168 @@ def quantized(vector: Column | str, scale: int) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     is_given = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
     matrix[is_given] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
-def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """The narrowest floats that hold every sum of products exactly, or else unbounded integers."""
-    largest = [np.abs(side, dtype=float).max(initial=1) for side in (queries, vectors)]
-    reach = math.prod(largest) * queries.shape[1]
-    return np.float32 if reach < 2**24 else float if reach < 2**52 else object
-
-
-def _as_scores(sums: np.ndarray) -> np.ndarray:
-    return np.clip(sums, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
-
-
-def _tight_blocks(vectors: np.ndarray, block_size: int) -> list[np.ndarray]:
-    """The rows of each block, from halving the vectors along their widest dimension."""
-    blocks, pending = [], [np.arange(len(vectors))]
-    while pending:
-        rows = pending.pop()
-        if len(rows) <= block_size:
-            blocks.append(rows)
-            continue
-        widest = vectors[rows].var(axis=0).argmax()
-        rows = rows[np.argsort(vectors[rows, widest], kind="stable")]
-        half = math.ceil(len(rows) / block_size) // 2 * block_size
-        pending += [rows[half:], rows[:half]]
-    return blocks
-
-
-class _Best:
-    """Each query's k best ``scores`` so far with their ``ids``, best first."""
-
-    def __init__(self, query_ids: np.ndarray, k: int):
-        self._query_ids, self._k = query_ids, k
-        self.scores, self.ids = np.full((2, len(query_ids), k), _NO_SCORE)
-        self.kth = self.scores[:, -1]
-
-    def offer(self, queries: np.ndarray, ids: np.ndarray, sums: np.ndarray) -> None:
-        """Take in the ``sums`` of products of some candidates (rows) and queries (columns)."""
-        top, kth = _as_scores(sums.max(axis=0)), self.kth[queries]
-        gains = (top > kth) | ((top == kth) & (ids.min() < self.ids[queries, -1]))
-        if not gains.any():
-            return
-        queries, scores = queries[gains], _as_scores(sums[:, gains].T)
-        scores[ids == self._query_ids[queries, None]] = _NO_SCORE
-        pooled = np.hstack([self.scores[queries], scores])
-        pooled_ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
-        kept = np.lexsort([pooled_ids, ~pooled])[:, : self._k]
-        self.scores[queries] = np.take_along_axis(pooled, kept, axis=1)
-        self.ids[queries] = np.take_along_axis(pooled_ids, kept, axis=1)
-
-
-class BlockIndex:
-    """Vectors in blocks, with the range of each dimension in each block."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int, number_type: type):
-        blocks = _tight_blocks(vectors, block_size)
-        self._ids = [ids[rows] for rows in blocks]
-        self._forward = [vectors[rows].astype(number_type) for rows in blocks]
-        self._highest = np.stack([block.max(axis=0) for block in self._forward])
-        self._lowest = np.stack([block.min(axis=0) for block in self._forward])
-        self.blocks_scored = 0
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's k best scores and their ids, best first, leaving out the query's own id.
-
-        The queries go down their own orders of blocks in growing waves. Within a wave, a block is
-        scored in one matrix product for all the queries that have come to it.
-        """
-        queries, best = queries.astype(self._highest.dtype), _Best(ids, k)
-        bounds = self._highest @ np.maximum(queries, 0).T + self._lowest @ np.minimum(queries, 0).T
-        bounds = _as_scores(bounds)
-        falling, unread, reach = np.sort(bounds, axis=0)[::-1], np.ones(bounds.shape, bool), 1
-        # A block that can only tie must still be read, as it may hold a smaller id.
-        while (unread := unread & (bounds >= best.kth)).any():
-            due = unread & (bounds >= falling[min(reach, len(falling)) - 1])
-            for block in np.flatnonzero(due.any(axis=1)):
-                asking = np.flatnonzero(due[block] & (bounds[block] >= best.kth))
-                best.offer(asking, self._ids[block], self._forward[block] @ queries[asking].T)
-                self.blocks_scored += len(asking)
-            unread, reach = unread & ~due, reach * _WAVE_GROWTH
-        return best.scores, best.ids
-
-
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, block_size: int) -> pa.Table:
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> tuple[DataFrame, int, int]:
+    """One complete vector per id, their number and their greatest length, at least 1."""
+    vector = F.col(vector_column).cast("array<long>").alias("vector")
+    vectors = rows.select(F.col(id_column).cast("long").alias("id"), vector)
+    complete = stored(vectors.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull)))
+    per_id = complete.groupBy("id").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("w"))
+    found = summary(per_id, ids=F.count("*"), given=F.sum("n"), width=F.max("w"))
+    if found["ids"] < (found["given"] or 0):
+        complete = stored(complete.groupBy("id").agg(F.max("vector").alias("vector")))
+    return complete, found["ids"], found["width"] or 1
+
+
+def _build_blocks(
+    batches: Iterable[pa.RecordBatch], width: int, block_size: int
+) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        segment = pa.Table.from_batches(batches).sort_by("id")
+        ids, vectors = segment["id"].to_numpy(), _matrix(segment["vector"], width)
+        blocks = [(ids[rows], vectors[rows]) for rows in tight_blocks(vectors, block_size)]
+        rows = [(own, held.ravel(), held.max(axis=0), held.min(axis=0)) for own, held in blocks]
+        yield pa.record_batch([*map(pa.array, zip(*rows))], ["ids", "vectors", "highest", "lowest"])
+
+
+def _route(
+    batches: Iterable[pa.RecordBatch], ranges: np.ndarray, places: slice
+) -> Iterator[pa.RecordBatch]:
+    """Each query once for each region at some ``places`` of its order that can reach its floor."""
+    for batch in batches:
+        for at in range(0, len(batch), _QUERIES_AT_ONCE // 4):
+            some = batch.slice(at, _QUERIES_AT_ONCE // 4)
+            queries = _matrix(some["vector"], ranges.shape[-1])
+            number_type = exact_type(queries, ranges)
+            bounds = score_bounds(*ranges.astype(number_type), queries.astype(number_type)).T
+            regions = np.argsort(-bounds, axis=1, kind="stable")[:, places]
+            reaches = np.take_along_axis(bounds, regions, 1) >= some["floor"].to_numpy()[:, None]
+            yield some.take(np.nonzero(reaches)[0]).append_column("region", regions[reaches])
+
+
+def _search_segment(queries: pa.Table, blocks: pa.Table, width: int, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
-    if queries.num_rows and candidates.num_rows:
-        sides = [queries["vector"], candidates["vector"]]
-        width = max(1, *[pc.max(pc.list_value_length(side)).as_py() for side in sides])
-        wanted, offered = (_matrix(side, width) for side in sides)
-        ids, number_type = queries["id"].to_numpy(), _exact_type(wanted, offered)
-        index = BlockIndex(candidates["id"].to_numpy(), offered, block_size, number_type)
+    if queries.num_rows and blocks.num_rows:
+        ends = offsets_of(pc.list_value_length(blocks["ids"]).to_numpy())[1:-1]
+        held, offered = (pc.list_flatten(blocks[name]).to_numpy() for name in ("ids", "vectors"))
+        wanted, offered = _matrix(queries["vector"], width), offered.reshape(-1, width)
+        parts = (np.split(values, ends) for values in (held, offered))
+        index = BlockIndex(*parts, exact_type(wanted, offered))
+        ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy()
         for at in range(0, len(ids), _QUERIES_AT_ONCE):
             some = slice(at, at + _QUERIES_AT_ONCE)
-            scores, matches = index.search(ids[some], wanted[some], k)
+            scores, matches = index.search(ids[some], wanted[some], k, floors[some])
             hits = np.stack([np.repeat(ids[some], k), matches.ravel(), scores.ravel()])
-            found.append(hits[:, hits[2] != _NO_SCORE])
+            found.append(hits[:, ((scores != NO_SCORE) & (scores >= floors[some, None])).ravel()])
     return pa.table(list(np.hstack(found)), ["query_id", "match_id", "score"])
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    vector = F.col(vector_column).cast("array<long>").alias("vector")
-    vectors = rows.select(F.col(id_column).cast("long").alias("id"), vector)
-    complete = vectors.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
-    return stored(complete.groupBy("id").agg(F.max("vector").alias("vector")))
-
-
-def _grid(queries: DataFrame, candidates: DataFrame, tile_size: int | None) -> tuple[int, int]:
-    """Into how many parts to deal each side, so that a tile fits a task and no core is idle."""
-    sides = [rows.agg(F.count("*"), F.max(F.size("vector"))) for rows in (queries, candidates)]
-    counts, widths = zip(*[side.first() for side in sides])
-    tile_size = tile_size or math.ceil(_TILE_COMPONENTS / max(width or 1 for width in widths))
-    batches, shards = (math.ceil(count / tile_size) or 1 for count in counts)
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    return batches, max(shards, cores // batches)
-
-
-def _tiled(rows: DataFrame, batch: Column, shard: Column, batches: int, shards: int) -> GroupedData:
-    """The rows by tile, each tile in a task of its own."""
-    placed = rows.withColumn("batch", batch).withColumn("shard", shard)
-    tile = (F.col("batch") * shards + F.col("shard")).cast("int").alias("tile")
-    numbered = placed.select(tile, *rows.columns)
-    return numbered.repartitionById(batches * shards, "tile").groupBy("tile")
-
-
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts))
+@dataclass(frozen=True)
+class VectorIndex:
+    """Stored ``blocks``, and the ``ranges`` of their regions as (highest or lowest, region, axis).
 
+    A region is ``span`` segments, and a task holds about ``tile_size`` vectors of either side.
+    """
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    blocks: DataFrame
+    ranges: np.ndarray
+    span: int
+    tile_size: int
+
+    @classmethod
+    def of(
+        cls,
+        candidates: DataFrame,
+        *,
+        block_size: int = 128,
+        tile_size: int | None = None,
+        id_column: str = "vec_id",
+        vector_column: str = "vector",
+    ) -> "VectorIndex":
+        """Index all candidates. By default a tile has 65,536 vectors of 64 components."""
+        if block_size < 1 or (tile_size is not None and tile_size < 1):
+            raise ValueError("block_size and tile_size must be at least 1")
+        spark = candidates.sparkSession
+        vectors, count, width = _usable(candidates, id_column, vector_column)
+        tile_size = tile_size or math.ceil(_TILE_COMPONENTS / width)
+        kept_busy = min(spark.sparkContext.defaultParallelism, count // block_size)
+        segments = max(math.ceil(count / tile_size), kept_busy, 1)
+        signs = F.transform(F.slice("vector", 1, 64), lambda value: value > 0)
+        built = (
+            vectors.repartitionByRange(segments, signs, "id")
+            .mapInArrow(partial(_build_blocks, width=width, block_size=block_size), _BLOCK)
+            .withColumn("segment", F.spark_partition_id())
+        )
+        # With twice as many buckets as segments, few tasks have more than one to search.
+        path, layout = f"{scratch_folder(spark)}/blocks", (["segment"], 2 * segments)
+        write_bucketed(built, path, *layout)
+        blocks = read_bucketed(spark, path, built.schema, *layout)
+        span = math.ceil(segments / min(MAX_REGIONS, math.ceil(_REGION_COMPONENTS / width)))
+        ranges = _region_ranges(blocks, span, (math.ceil(segments / span), width))
+        return cls(blocks.select("segment", "ids", "vectors"), ranges, span, tile_size)
+
+    def visits(self, queries: DataFrame, best: DataFrame, k: int, places: slice) -> DataFrame:
+        """The queries of one wave, by ``segment``, with the k-th of their ``best`` as ``floor``."""
+        kth = [F.col("query_id").alias("id"), F.col("score").alias("floor")]
+        asking = queries.join(best.where(F.col("rank") == k).select(*kth), "id", "left")
+        asking = asking.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+        route = partial(_route, ranges=self.ranges, places=places)
+        routed = asking.mapInArrow(route, f"{asking.schema.toDDL()}, region BIGINT")
+        first = (F.col("region") * self.span).cast("int")
+        segment = F.explode(F.sequence(first, first + (self.span - 1))).alias("segment")
+        return routed.select(segment, *asking.columns)
+
+    def hits(self, visits: DataFrame, k: int) -> DataFrame:
+        """The best matches of each visit. The blocks are read where they lie."""
+        width = self.ranges.shape[-1]
+
+        def search(queries: pa.Table, blocks: pa.Table) -> pa.Table:
+            return _search_segment(queries, blocks, width, k)
+
+        meetings = visits.groupBy("segment").cogroup(self.blocks.groupBy("segment"))
+        return meetings.applyInArrow(search, _HIT)
+
+    def search(
+        self, queries: DataFrame, k: int, id_column: str = "vec_id", vector_column: str = "vector"
+    ) -> DataFrame:
+        """The result of ``top_inner_products``. The queries are taken a tile at a time."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries, count, _ = _usable(queries, id_column, vector_column)
+        queries = queries.withColumn("vector", F.slice("vector", 1, self.ranges.shape[-1]))
+        tiles = math.ceil(count / self.tile_size) or 1
+        dealt = (queries.where(F.pmod(F.xxhash64("id"), F.lit(tiles)) == n) for n in range(tiles))
+        spark = queries.sparkSession
+        return stack(stored_result(spark, partial(self._in_waves, some, k)) for some in dealt)
+
+    def _in_waves(self, queries: DataFrame, k: int) -> DataFrame:
+        in_order = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
+        ranked = ["query_id", F.row_number().over(in_order).alias("rank"), "match_id", "score"]
+        best, places = no_rows(queries.sparkSession, f"{_HIT}, rank INT"), slice(0, 1)
+        while places.start < self.ranges.shape[1]:
+            found = stack([best, self.hits(self.visits(queries, best, k, places), k)])
+            best = stored(found.select(*ranked).where(F.col("rank") <= k))
+            places = slice(places.stop, places.stop * WAVE_GROWTH)
+        return best
+
+
+def _region_ranges(blocks: DataFrame, span: int, shape: tuple[int, int]) -> np.ndarray:
+    ends = F.posexplode(F.arrays_zip("highest", "lowest")).alias("axis", "ends")
+    found = (
+        blocks.select(F.floor(F.col("segment") / span).alias("region"), ends)
+        .groupBy("region", "axis")
+        .agg(F.max("ends.highest"), F.min("ends.lowest"))
+    )
+    region, axis, *values = (column.to_numpy() for column in found.toArrow().columns)
+    ranges = np.zeros((2, *shape), np.int64)
+    ranges[:, region, axis] = values
+    return ranges
 
 
 def top_inner_products(
@@ -184,26 +227,12 @@ def top_inner_products(
     """For each query, the ``k`` candidates with another id and the highest integer inner product.
 
     Returns ``query_id``, ``rank`` from 1, ``match_id`` and ``score``; ties go to the smaller id.
-    Neither side is broadcast: a task searches about ``tile_size`` candidates for as many queries.
-    By default that follows from the vectors' length, and is 65,536 for 64 components.
+    Neither side is broadcast. To search the same candidates again, keep a ``VectorIndex``.
 
     Rows with a null id, vector or component take no part. Of several vectors with one id, the last
-    in sort order counts. A short vector ends in zeros, and scores stop at the limits of 64 bits.
+    in sort order counts. Vectors may have any length: a short one ends in zeros, and a long one
+    makes the tiles smaller. Scores stop at the limits of 64 bits.
     """
-    if min(k, block_size) < 1 or (tile_size is not None and tile_size < 1):
-        raise ValueError("k, block_size and tile_size must be at least 1")
-    queries = _usable(queries, id_column, vector_column)
-    candidates = _usable(candidates, id_column, vector_column)
-    batches, shards = _grid(queries, candidates, tile_size)
-
-    def search(wanted: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(wanted, offered, k, block_size)
-
-    hits = (
-        _tiled(queries, _one_of(batches), _each_of(shards), batches, shards)
-        .cogroup(_tiled(candidates, _each_of(batches), _one_of(shards), batches, shards))
-        .applyInArrow(search, "query_id BIGINT, match_id BIGINT, score BIGINT")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id"))
-    ranked = hits.select("query_id", rank.alias("rank"), "match_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    columns = {"id_column": id_column, "vector_column": vector_column}
+    index = VectorIndex.of(candidates, block_size=block_size, tile_size=tile_size, **columns)
+    return index.search(queries, k, **columns)

@@ -5,10 +5,11 @@ import duckdb
 import numpy as np
 import pytest
 
-from instep.llm import queries
-from instep.llm.search import BlockIndex, quantized, top_inner_products
-from tests.llm.support import plan_of, with_clashing
-from tests.support import assert_same_rows
+from instep.llm import queries, search
+from instep.llm.blocks import BlockIndex, tight_blocks
+from instep.llm.search import VectorIndex, quantized, top_inner_products
+from tests.llm.support import with_clashing
+from tests.support import assert_same_rows, operators_of
 
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
 
@@ -22,13 +23,35 @@ def plain_search(vectors: dict[int, list[int]], k: int) -> list[tuple]:
     return sorted(found)
 
 
-def test_many_ties_across_tiles_go_to_the_smaller_id(spark):
+def in_blocks(ids: np.ndarray, vectors: np.ndarray, size: int, number_type: type) -> BlockIndex:
+    blocks = tight_blocks(vectors, size)
+    return BlockIndex([ids[own] for own in blocks], [vectors[own] for own in blocks], number_type)
+
+
+@pytest.mark.parametrize("max_regions", [5, search.MAX_REGIONS])
+def test_many_ties_across_tiles_go_to_the_smaller_id(spark, monkeypatch, max_regions):
+    monkeypatch.setattr(search, "MAX_REGIONS", max_regions)
     random = Random(1)
     vectors = {n: random.choices(range(-2, 3), k=3) if n % 3 else [1, 2, 1] for n in range(-20, 99)}
     given = spark.createDataFrame(list(vectors.items()), VECTORS)
-    found = top_inner_products(given, given, k=4, block_size=4, tile_size=50)
-    assert "Join" not in plan_of(found) and "Broadcast" not in plan_of(found)
-    assert sorted(map(tuple, found.collect())) == plain_search(vectors, 4)
+    found = top_inner_products(given.where("vec_id < 0"), given, k=4, block_size=4, tile_size=11)
+    assert sorted(map(tuple, found.collect())) == plain_search(vectors, 4)[: 20 * 4]
+
+
+def test_queries_visit_few_segments_of_clustered_vectors_which_never_move(spark):
+    random = np.random.default_rng(3)
+    centres = random.choice([-100, 100], (12, 16))
+    vectors = np.tile(centres, (50, 1)) + random.integers(-2, 3, (600, 16))
+    given = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index, wanted = VectorIndex.of(given, block_size=8, tile_size=25), given.where("vec_id < 12")
+    best = index.search(wanted, 3)
+    assert sorted(map(tuple, best.collect())) == plain_search(dict(given.collect()), 3)[:36]
+    visits = index.visits(wanted.toDF("id", "vector"), best, 3, slice(None))
+    assert visits.count() < 12 * 24 / 4
+    plan = operators_of(index.hits(visits, 3))
+    scans = [(node, above) for node, above in plan if node.nodeName().startswith("Scan")]
+    (above,) = [above for node, above in scans if "vectors" in node.schema().toDDL()]
+    assert not any("Exchange" in name for name in above)
 
 
 def test_most_blocks_of_clustered_vectors_are_never_read():
@@ -36,7 +59,7 @@ def test_most_blocks_of_clustered_vectors_are_never_read():
     centres = random.integers(-100, 100, (16, 12))
     vectors = np.repeat(centres, 128, axis=0) + random.integers(-2, 3, (2048, 12))
     ids = random.permutation(2048)
-    index = BlockIndex(ids, vectors, 16, float)
+    index = in_blocks(ids, vectors, 16, float)
     scores, _ = index.search(np.full(16, -1), centres, 5)
     assert (scores == -np.sort(-centres @ vectors.T)[:, :5]).all()
     assert index.blocks_scored < 0.25 * 16 * 128
@@ -47,7 +70,7 @@ def test_waves_of_blocks_lose_nothing_when_a_third_of_the_vectors_are_equal(bloc
     random = np.random.default_rng(2)
     vectors, ids = random.integers(-9, 10, (600, 6)), random.permutation(600)
     vectors[::3] = 9
-    scores, matches = BlockIndex(ids, vectors, block_size, np.float32).search(ids, vectors, 5)
+    scores, matches = in_blocks(ids, vectors, block_size, np.float32).search(ids, vectors, 5)
     found = zip(np.repeat(ids, 5), np.tile(range(1, 6), 600), matches.ravel(), scores.ravel())
     assert sorted(found) == plain_search(dict(zip(ids.tolist(), vectors.tolist())), 5)
 
@@ -70,6 +93,13 @@ def test_odd_vectors(spark):
     assert top_inner_products(given.limit(0), given, k=9).collect() == []
 
 
+def test_very_long_vectors_on_either_side(spark):
+    vectors = {1: [1] * 50_000, 2: [0] * 49_999 + [7], 3: [5], 4: [2] * 60_000}
+    given = spark.createDataFrame(list(vectors.items()), VECTORS)
+    found = top_inner_products(given.where("vec_id = 4"), given.where("vec_id < 4"), k=3)
+    assert sorted(map(tuple, found.collect())) == plain_search(vectors, 3)[-3:]
+
+
 def test_components_are_rounded_down_and_must_be_finite(spark):
     rows = [([0.5, -0.001],), ([1e30],), ([math.nan],), ([-math.inf],), ([None],), (None,)]
     given = spark.createDataFrame(rows, "embedding ARRAY<FLOAT>")
