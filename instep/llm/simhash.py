@@ -7,6 +7,7 @@ data. For the fingerprint, see Charikar, "Similarity Estimation Techniques from
 (2002).
 """
 
+import math
 from functools import partial
 from itertools import combinations
 
@@ -45,6 +46,9 @@ MAX_DISTANCE = 4
 
 _PORTION_BYTES = 1 << 20
 
+# A task's hash table of variants can't spill, so it holds about so many at most.
+_VARIANTS_PER_TASK = 2_000_000
+
 # Bits are counted four at a time, in the 16-bit lanes of a number; so many can't overflow one.
 _SHINGLES_AT_ONCE = 1 << 15
 _LANES = np.uint64(0x0001000100010001)
@@ -93,9 +97,11 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int, passes: int =
     if not 0 <= max_distance <= MAX_DISTANCE or passes < 1:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, and passes at least 1")
     half, odd = divmod(max_distance, 2)
+    distinct = stored(fingerprints.select("fingerprint").distinct())
     # These few bytes grow several hundred times, so their size mustn't decide the task count.
-    tasks = shuffle_partitions(fingerprints.sparkSession)
-    distinct = stored(fingerprints.select("fingerprint").distinct()).repartition(tasks)
+    held = distinct.count() * sum(math.comb(64, flips) for flips in range(half + 1)) / passes
+    tasks = max(math.ceil(held / _VARIANTS_PER_TASK), shuffle_partitions(distinct.sparkSession))
+    distinct = distinct.repartition(tasks)
     own, other, mask = F.col("fingerprint"), F.col("other"), F.col("mask")
     near = _variants(distinct, half).select("variant", own.alias("other"))
     far = _variants(distinct, half + odd).where(
@@ -110,7 +116,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int, passes: int =
         return (
             far.where(in_pass)
             .drop("mask")
-            .join(near.where(in_pass).hint("shuffle_hash"), "variant")
+            .repartition(tasks, "variant")
+            .join(near.where(in_pass).repartition(tasks, "variant").hint("shuffle_hash"), "variant")
             .where(is_link & (distance <= max_distance))
             .select(F.greatest(own, other).alias("high"), F.least(own, other).alias("low"))
             .distinct()
