@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -164,7 +165,13 @@ def summary(rows: DataFrame, **aggregates: Column) -> dict:
     return observed(rows, lambda seen: seen.write.save(format="noop", mode="append"), **aggregates)
 
 
+@cache
+def schema_of(fields: str) -> StructType:
+    """The schema that a list of SQL fields describes. It is shared, so don't add to it."""
+    return StructType.fromDDL(fields)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = schema_of(schema) if isinstance(schema, str) else schema
     return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")

@@ -1 +1,5 @@
-"""Column expressions. All run in the JVM and none depends on the session's time zone."""
+"""Column expressions. All run in the JVM and none depends on the session's time zone.
+
+Each step in building one is a call into the JVM, and a stream builds its plans anew for each batch.
+So the large ones that never change are cached, here and in the other packages.
+"""

@@ -1,5 +1,7 @@
 """Strict decoding of the JSON that servers answer with."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,14 @@ def with_document(
     three values, between two seals that hold its own hash. A text that closes that envelope, or
     opens another, loses a seal that it can't write itself.
     """
+    parsed, document = _sealed_parse(text, fields, is_list)
+    # Filters can't be pushed through a generator, so none of them repeats the parsing.
+    return rows.select("*", F.inline(F.array(parsed))).select(*rows.columns, document.alias(name))
+
+
+@cache
+def _sealed_parse(text: str, fields: str, is_list: bool) -> tuple[Column, Column]:
+    """The parsed envelope, and the document as it follows from that struct's fields."""
     record = f"STRUCT<{fields}, _seal STRING>"
     value_type, form = (f"ARRAY<{record}>", "[{}]") if is_list else (record, "{}")
     digest = F.xxhash64(text).cast("string")
@@ -33,9 +43,7 @@ def with_document(
         return (F.get(value, 0) if is_list else value)["_seal"] == digest
 
     sound = F.col("unreadable").isNull() & (F.size("values") == 3) & is_sealed(0) & is_sealed(2)
-    document = F.when(sound, F.get("values", 1)).alias(name)
-    # Filters can't be pushed through a generator, so none of them repeats the parsing.
-    return rows.select("*", F.inline(F.array(parsed))).select(*rows.columns, document)
+    return parsed, F.when(sound, F.get("values", 1))
 
 
 def value_ignoring_case(mapping: Column, key: str) -> Column:

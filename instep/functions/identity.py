@@ -1,5 +1,7 @@
 """How a title is recognised on servers that each give it an id of their own."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ def provider_key(provider: str) -> Column:
     return F.concat(F.lit(f"{provider}_"), F.col(f"{provider}_id").cast("string"))
 
 
+@cache
 def match_key() -> Column:
     """The first that a library row has of its IMDb, TMDb and (episodes only) TVDB id or its name.
 

@@ -1,5 +1,7 @@
 """Turning the items that servers report into library rows."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ from instep.sources.paging import ARRIVAL
 REPORT_ORDER = ["received_at", "arrival_id"]
 
 
-def _library_values(seen_at: str) -> list[Column]:
+@cache
+def _library_values(seen_at: str) -> tuple[Column, ...]:
     """The columns that follow the copy key in the library, from a flat item."""
     episode = F.col("item_type") == EPISODE
     empty, zero = F.lit(""), F.lit(0)
-    return [
+    return (
         F.coalesce("name", empty).alias("name"),
         F.coalesce(F.when(episode, F.col("series_name")), empty).alias("series_name"),
         F.coalesce(F.when(episode, F.col("season_name")), empty).alias("season_name"),
@@ -30,7 +33,12 @@ def _library_values(seen_at: str) -> list[Column]:
         F.coalesce("playback_position_ticks", zero).alias("watched_position_ticks"),
         F.coalesce("is_favorite", F.lit(False)).alias("is_favorite"),
         F.unix_seconds(seen_at).alias("last_seen"),
-    ]
+    )
+
+
+@cache
+def _reported_play() -> Column:
+    return parse_instant(F.col("last_played_date"))
 
 
 def normalize_fetched(items: DataFrame) -> DataFrame:
@@ -50,7 +58,7 @@ def normalize_reports(feed: DataFrame) -> DataFrame:
     local_id = F.coalesce("local_id", F.lit("")).alias("local_id")
     return (
         feed.select("*", "provider_ids.*", "user_data.*")
-        .withColumn("played_at", parse_instant(F.col("last_played_date")))
+        .withColumn("played_at", _reported_play())
         .withColumn("reject_reason", reason)
         .withColumn("values", values)
         .select(*REPORT_ORDER, *SCOPE, local_id, "values.*", "reject_reason")

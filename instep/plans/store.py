@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from instep.files import create_marker, names_in, summary
+from instep.files import create_marker, names_in, schema_of, summary
 from instep.model import COPY, HOUSEHOLD, SCOPE
 from instep.sinks.logs import Log, NumberedLog, Table
 from instep.sinks.state import (
@@ -60,8 +59,6 @@ class Store:
             raise ValueError(f"{state_dir} has {self._buckets} buckets")
         self._measured: list[tuple] | None = None
         self._sizing = Lock()
-        self.library = self.keyed(LIBRARY, inputs.read_or_empty("stored_copies"))
-        self.cursors = self.keyed(CURSORS, inputs.read_or_empty("sync_cursors"))
         self.audit = self.numbered_log(AUDIT_LOG, "audit_id")
         self.requests = self.log(REQUEST_LOG)
         self.operations = self.log(OPERATION_LOG)
@@ -69,6 +66,16 @@ class Store:
         self._last_step = self._reserved_to = int(number)
         self.interrupted_job = None if progress == "done" else job
 
+    @cached_property
+    def library(self) -> KeyedTable:
+        """All copies."""
+        return self.keyed(LIBRARY, self.inputs.read_or_empty("stored_copies"))
+
+    @cached_property
+    def cursors(self) -> KeyedTable:
+        """Each scope's cursor."""
+        return self.keyed(CURSORS, self.inputs.read_or_empty("sync_cursors"))
+
     def _fix_buckets(self, buckets: int | None) -> str:
         if names_in(self.spark, self.state_dir):
             raise ValueError(f"{self.state_dir} is neither empty nor a state folder with buckets")
@@ -196,7 +203,7 @@ class Store:
         finally:
             measured, self._measured = self._measured, None
             if measured:
-                schema = to_arrow_schema(StructType.fromDDL(OPERATION_LOG.schema))
+                schema = to_arrow_schema(schema_of(OPERATION_LOG.schema))
                 rows = self.spark.createDataFrame(pa.table(list(zip(*measured)), schema=schema))
                 self.operations.append(self.operations.next_step, rows.coalesce(1))
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from instep.files import materialize
+from instep.files import materialize, materialize_measured
 
 SLICE = "_slice"
 
@@ -36,10 +36,9 @@ class Sequences:
         """Slice the distinct rows. Keys must not be null, and ``order`` must have no ties."""
         ranged = rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id())
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
-        stored = materialize(ranged.distinct())
-        last_slice = stored.agg(F.max(SLICE)).first()[0] or 0
+        stored, found = materialize_measured(ranged.distinct(), last_slice=F.max(SLICE))
         cut_keys = stored.groupBy(SLICE).agg(F.max(F.struct(*key)).alias("key")).select("key.*")
-        return cls(stored, stored, cut_keys, key, order, last_slice + 1)
+        return cls(stored, stored, cut_keys, key, order, (found["last_slice"] or 0) + 1)
 
     @classmethod
     def whole(cls, rows: DataFrame, order: Sequence[str]) -> "Sequences":

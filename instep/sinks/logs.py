@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from instep.files import Measured, NewFolder, exists, names_in, no_rows, observed, summary
+from instep.files import (
+    Measured,
+    NewFolder,
+    exists,
+    names_in,
+    no_rows,
+    observed,
+    schema_of,
+    summary,
+)
 
 # Rows, or a function that builds them and is only called if they are still to be written.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -77,7 +86,7 @@ class StepFolders:
         self, spark: SparkSession, state_dir: str, table: Table, timer: Timer = nullcontext
     ):
         self._spark, self._table, self._timer = spark, table, timer
-        self._schema = StructType.fromDDL(table.schema)
+        self._schema = schema_of(table.schema)
         self._made: dict[str, NewFolder] = {}
         self.folder = f"{state_dir}/{table.name}"
         self.parts = finished_parts(spark, self.folder)
@@ -119,7 +128,7 @@ class StepFolders:
         return folder.path
 
     def _schema_with(self, notes: str | None) -> StructType:
-        further = StructType.fromDDL(notes) if notes else []
+        further = schema_of(notes) if notes else []
         new = [field for field in further if field.name not in self._schema.names]
         return StructType([*self._schema, *new])
 

@@ -1,5 +1,7 @@
 """Landing, finding and decoding the raw JSON pages in which servers list their items."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def land_pages(pages: DataFrame, data_dir: str) -> None:
     writer.parquet(f"{data_dir}/item_pages.parquet", mode="append")
 
 
+@cache
+def _play_times() -> Column:
+    return F.transform("items.UserData.LastPlayedDate", parse_instant)
+
+
 def decode_pages(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per raw page, with the ``OUTLINE`` columns, its ``items`` and those to ``keep``.
 
@@ -54,14 +61,15 @@ def decode_pages(pages: DataFrame, *keep: str) -> DataFrame:
     return (
         with_document(pages, "page", "body", PAGE_FIELDS)
         .withColumn("items", F.coalesce("page.Items", F.array()))
-        .withColumn("play_times", F.transform(dates, parse_instant))
+        .withColumn("play_times", _play_times())
         .withColumn("corrupt", F.col("page").isNull() | bad_date)
         .withColumn("total", F.coalesce("page.TotalRecordCount", F.lit(0)))
         .select(*OUTLINE, "items", *keep)
     )
 
 
-def item_fields() -> list[Column]:
+@cache
+def item_fields() -> tuple[Column, ...]:
     """The fields of a column ``item``, flat, with missing ones as '', 0 or false.
 
     Provider ids and the play date stay null, since their absence matters.
@@ -71,7 +79,7 @@ def item_fields() -> list[Column]:
         return F.coalesce(f"item.{path}", F.lit(default))
 
     provider_ids = F.col("item.ProviderIds")
-    return [
+    return (
         field("Id", "").alias("local_id"),
         field("Name", "").alias("name"),
         field("SeriesName", "").alias("series_name"),
@@ -84,7 +92,7 @@ def item_fields() -> list[Column]:
         field("UserData.IsFavorite", False).alias("is_favorite"),
         field("UserData.PlayCount", 0).alias("play_count"),
         field("UserData.Played", False).alias("played"),
-    ]
+    )
 
 
 def page_items(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ by block, so no task ever holds a whole fetch.
 
 from collections.abc import Callable, Sequence
 from copy import copy
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ ARRIVAL = ["cycle_no", "start_index", "item_no"]
 _OPTIONS = ["since", "page_size"]
 
 
+@cache
 def has_valid_options() -> Column:
     """Whether a fetch asks for a known item type and an allowed page size."""
     allowed = F.col("page_size").between(MIN_PAGE_SIZE, MAX_PAGE_SIZE)
@@ -62,6 +64,7 @@ def _cursor_micros() -> Column:
     return F.col("since").cast("decimal(19, 0)") * MICROS_PER_SECOND
 
 
+@cache
 def _crosses_cursor() -> Column:
     last_play = F.try_element_at("play_times", F.lit(-1))
     ends_earlier = last_play.isNull() | (last_play < _cursor_micros())
