@@ -152,6 +152,8 @@ class VectorIndex:
         path, layout = f"{scratch_folder(spark)}/blocks", (["segment"], 2 * segments)
         write_bucketed(built, path, *layout)
         blocks = read_bucketed(spark, path, built.schema, *layout)
+        # A range shuffle need not give as many partitions as it was asked for.
+        segments = (summary(blocks.select("segment"), last=F.max("segment"))["last"] or 0) + 1
         span = math.ceil(segments / min(MAX_REGIONS, math.ceil(_REGION_COMPONENTS / width)))
         ranges = _region_ranges(blocks, span, (math.ceil(segments / span), width))
         return cls(blocks.select("segment", "ids", "vectors"), ranges, span, tile_size)
