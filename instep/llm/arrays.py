@@ -42,12 +42,19 @@ def text_portions(texts: pa.Array, max_bytes: int) -> list[slice]:
     return portions(byte_lengths(texts) + _BYTES_PER_ROW, max_bytes)
 
 
+def release_memory() -> None:
+    """Hand back the memory that Arrow has freed; a worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def in_portions(
     compute: Callable[[pa.Array], pa.Array], texts: pa.Array, max_bytes: int
 ) -> pa.Array:
     """``compute`` one value per text, on few enough texts at a time to bound its memory."""
     texts = texts.fill_null("")
-    return pa.concat_arrays([compute(texts[part]) for part in text_portions(texts, max_bytes)])
+    values = pa.concat_arrays([compute(texts[part]) for part in text_portions(texts, max_bytes)])
+    release_memory()
+    return values
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -30,7 +30,7 @@ _MARKER_SHARE, _MARKER_ACCURACY = 2e-4, 0.999
 # A word's grams are summed at this scale, so that one stray gram weighs less than a whole stem.
 _GRAM_SCALE = 0.4
 
-_GRAMS_AT_ONCE = 1 << 15
+_WORDS_AT_ONCE, _GRAMS_AT_ONCE = 1 << 12, 1 << 15
 
 
 class Texts(NamedTuple):
@@ -89,7 +89,7 @@ def _rows(numbers: np.ndarray, table_bits: int) -> np.ndarray:
 
 
 def _nearer_zero(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    first, second = table.take(rows, axis=0)
+    first, second = table.take(rows, axis=0).astype(np.float32, copy=False)
     return np.where(np.abs(first) <= np.abs(second), first, second)
 
 
@@ -151,6 +151,15 @@ class Embedding:
             sums[words[starts]] += np.add.reduceat(grams, starts)
         return np.hstack([own, np.tanh(_GRAM_SCALE * sums)])
 
+    def vectors_of(self, words: pa.Array, table_bits: int) -> np.ndarray:
+        """The ``vectors`` of the words' lexicon, of which only a small part exists at a time."""
+        found = np.empty((len(words) + 1, 2 * self.word_vectors.shape[1]), np.float32)
+        for at in range(0, len(found), _WORDS_AT_ONCE):
+            # A lexicon ends with the padding word, whose row the next part overwrites.
+            some = Lexicon.of(words[at : at + _WORDS_AT_ONCE], table_bits)
+            found[at : at + _WORDS_AT_ONCE + 1] = self.vectors(some)
+        return found
+
     def adjust(self, lexicon: Lexicon, vectors: np.ndarray, changes: np.ndarray) -> None:
         """Take the gradient step that moves the words' ``vectors`` by about ``changes``."""
         of_words, of_spelling = np.hsplit(changes, 2)

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.llm.arrays import text_portions
+from instep.llm.arrays import release_memory, text_portions
 from instep.llm.tokens import Encoder
 
 # The more text is encoded at once, the more often its words recur.
-_PORTION_BYTES = 32 << 20
+_PORTION_BYTES = 16 << 20
 
 _WINDOWS_AT_ONCE = 512
 
@@ -123,6 +123,7 @@ def _pieces(
                 ids = np.concatenate([ids, end])
                 for start in range(0, len(ids), capacity):
                     yield _Piece(doc_id, start, len(ids), ids[start : start + capacity])
+            release_memory()
 
 
 def _pooled_windows(

@@ -107,8 +107,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """For each non-null text, the score from 0 to 1 of its worst window."""
         read = Texts.of(texts)
-        lexicon = Lexicon.of(read.words, self.settings.table_bits)
-        vectors = self.embedding.astype(np.float32).vectors(lexicon)
+        vectors = self.embedding.vectors_of(read.words, self.settings.table_bits)
         windows = _Windows.of(read, self.settings)
         logits = windows.logits(self.weights, vectors)
         return pa.array(sigmoid(logits[windows.worst(logits)]))

@@ -78,6 +78,13 @@ def test_ordinary_words_and_their_grams_have_trained_vectors(model):
     assert vectors[:, 1:4].any(axis=1).mean() > 0.3 and vectors[:, 5:].any(axis=1).mean() > 0.9
 
 
+@pytest.mark.parametrize("count", [0, 1, 4095, 4096, 4097, 10_000])
+def test_words_looked_up_in_parts_get_the_vectors_of_their_whole_lexicon(model, count):
+    words = pa.array([f"{INSULT}{n}" for n in range(count)], pa.string())
+    whole = model.embedding.astype(np.float32).vectors(Lexicon.of(words, 20))
+    assert model.embedding.vectors_of(words, 20) == pytest.approx(whole, abs=1e-6)
+
+
 def test_near_copies_divide_the_weight_of_one_text():
     texts = [*[f"{prose(1, 200)} {n}" for n in range(5)], prose(2, 200), "", ""]
     shares = copy_shares(Texts.of(pa.array(texts)), np.array([0, 0, 0, 0, 1, 0, 0, 0]), 16)
