@@ -32,7 +32,7 @@ KNOTS, MAX_LOG_ODDS = (1, 4), 20
 # The learner updates after each block of a text. Blocks grow with what it has read, between these.
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 32, 2048
 
-_BYTES_AT_ONCE = 8192
+_BYTES_AT_ONCE = 1 << 15
 _SLOTS_AT_ONCE = 1 << 14
 
 _SPACES, _LOW_BITS, _HIGH_BITS = (np.uint64(byte * 0x0101010101010101) for byte in (32, 1, 128))
