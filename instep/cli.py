@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from instep.streaming.job import StreamJob
 from instep.streaming.library import LibraryStream, PendingUpdatesStream
 from instep.streaming.monitoring import FailedWritesStream, RequestMetricsStream
 from instep.streaming.outbox import OutboxDeliveryStream, TriggeredSyncStream
+from instep.streaming.scheduled import ScheduledDaemon
 from instep.streaming.sync import SyncStream
 from instep.streaming.triggers import BurstStream, ThrottleStream
 
@@ -50,6 +52,7 @@ JOBS = {
     "publish-history": publish.publish_history,
     "live-once": live.run_live_once,
     "daemon": SyncDaemon,
+    "scheduled-daemon": ScheduledDaemon,
     "stream-sync": SyncStream,
     "stream-triggered-sync": TriggeredSyncStream,
     "stream-deliver": OutboxDeliveryStream,
@@ -180,6 +183,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
         "prune": lambda: arguments.prune,
         "pacing": lambda: _pacing(arguments),
         "keep_timers": lambda: arguments.keep_timers,
+        "clock": lambda: partial(datetime.now, UTC),
         "run_time": lambda: datetime.now(UTC),
     }
     wanted = offered.keys() & inspect.signature(job).parameters.keys()

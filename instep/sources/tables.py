@@ -50,6 +50,7 @@ SCHEMAS = {
     "operation_log": """
         operation_id BIGINT, household_id BIGINT, ts TIMESTAMP, operation_name STRING,
         duration_s DOUBLE, ok BOOLEAN""",
+    "daemon_runs": "run_id BIGINT, household_id BIGINT, started_at TIMESTAMP, stopped_at TIMESTAMP",
     "server_items": f"""
         change_id BIGINT, {COPY_FIELDS}, changed_at TIMESTAMP, removed BOOLEAN, name STRING,
         series_name STRING, season_name STRING, runtime BIGINT,

@@ -13,9 +13,9 @@ from instep.model import HOUSEHOLD
 from instep.plans.live import LiveSync
 from instep.plans.store import Store
 from instep.plans.sync import SyncOptions
-from instep.scaling.grouping import stack
 from instep.session import side_by_side
 from instep.sinks.logs import Table
+from instep.streaming.job import with_pulse
 from instep.streaming.triggers import ThrottleStream
 
 TIMERS = Table(
@@ -62,9 +62,7 @@ class SyncDaemon(ThrottleStream):
         self._settings_seen, self._earliest_tick = None, math.inf
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        # One empty row per batch makes the stream fire even when nobody calls.
-        pulse = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return stack([super().source(files_per_batch), pulse.select()])
+        return with_pulse(super().source(files_per_batch))
 
     def apply(self, batch: DataFrame, step: int) -> None:
         with self.store.measuring():
