@@ -183,20 +183,25 @@ class ByteModel:
     ) -> np.ndarray:
         """The cost of one block of each of some texts, whose mixers then learn from it."""
         tables, count = len(cells), len(texts)
-        packed = np.stack([odds.take(own, mode="clip") for odds, own in zip(self.odds, cells)])
-        inputs = np.empty((4, *packed.shape), np.float32)
-        for bit in range(4):
-            inputs[bit] = (packed >> 8 * bit).astype(np.int8)
-
-        text = np.repeat(np.arange(count), sizes)
-        chosen = text * GATES + gates
+        inputs = np.empty((4, *cells.shape), np.float32)
+        for table, own in enumerate(cells):
+            packed = self.odds[table].take(own, mode="clip")
+            for bit in range(4):
+                inputs[bit, table] = packed.astype(np.int8)
+                packed >>= 8
+
+        chosen = np.repeat(np.arange(count) * GATES, sizes) + gates
         weights = mixers.weights[texts].swapaxes(0, 1).reshape(tables, -1) / ODDS_STEPS
         mixed = np.einsum("thn,bthn->bhn", weights.take(chosen, axis=1, mode="clip"), inputs)
         # The correction is linear between the knots, and so is a sum of one ramp for each.
-        ramps = np.stack([mixed.clip(-knot, knot) for knot in KNOTS])
+        ramps = np.empty((len(KNOTS), *mixed.shape), np.float32)
+        for knot, ramp in zip(KNOTS, ramps):
+            mixed.clip(-knot, knot, out=ramp)
         mixed += np.einsum("kn,kbhn->bhn", mixers.correction[texts].T.repeat(sizes, axis=1), ramps)
-        surprise = 1 + np.exp(-mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS))
-        errors = 1 - 1 / surprise
+        mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS, out=mixed)
+        odds_against = np.exp(np.negative(mixed, out=mixed), out=mixed)
+        surprise = 1 + odds_against
+        errors = np.divide(odds_against, surprise, out=odds_against)
 
         # The steps of a long block are taken at once, so together they are kept from overshooting.
         rates, starts = self.learning_rate / (1 + sizes / 256), offsets_of(sizes)[:-1]

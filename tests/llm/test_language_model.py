@@ -5,11 +5,12 @@ from dataclasses import replace
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from instep.llm import context_mixing, language_model, queries
 from instep.llm.context_mixing import ByteModel, Contexts, Corpus, Mixer, blocks, log_odds
-from instep.llm.language_model import context_counts, fit_byte_model, score_texts
+from instep.llm.language_model import context_counts, fit_byte_model, plain_bytes, score_texts
 from instep.llm.unigrams import count_words, score_words
 from tests.llm.support import ODD_ROWS, collected, documents, prose
 
@@ -91,6 +92,11 @@ def test_texts_read_side_by_side_cost_what_they_do_bit_by_bit(model, monkeypatch
     assert model.read(Corpus.of(texts * 20))[0] == pytest.approx(expected * 20, rel=1e-4)
 
 
+def test_the_model_reads_lower_case_words_one_space_apart():
+    texts = [None, "", " \t\n", "\rA" + " " * 1001 + "B\v\fc ", "É\u00a0\x1c\x85Z"]
+    assert plain_bytes(pa.array(texts)) == [b" ".join(plain_tokens(text)[:-1]) for text in texts]
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     begun = phrases(5, 6) + b" the n"
     corpus = Corpus.of([begun + bytes([byte]) for byte in range(256)])
