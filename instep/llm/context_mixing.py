@@ -42,7 +42,10 @@ _OF_CONTEXT, _OF_HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4E
 
 
 class Corpus(NamedTuple):
-    """Texts as bytes. Each has eight line feeds before it, which are its first contexts."""
+    """Texts as bytes. Each has eight line feeds before it, which are its first contexts.
+
+    A byte's *place* is counted from the start of the first text.
+    """
 
     data: bytes
     starts: np.ndarray
@@ -52,12 +55,25 @@ class Corpus(NamedTuple):
     def of(cls, texts: list[bytes]) -> "Corpus":
         """End each text with a line feed, which must not occur within it."""
         lengths = np.array([len(text) + 1 for text in texts], np.int64)
-        return cls((b"\n" * 8).join([b"", *texts, b""]), offsets_of(lengths + 7)[:-1] + 8, lengths)
+        return cls((b"\n" * 8).join([b"", *texts, b""]), offsets_of(lengths + 7)[:-1], lengths)
 
-    def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def at(self, places: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The bytes at some places, and the eight before each as a number, the last lowest."""
-        histories = np.ndarray(len(self.data) - 7, ">u8", self.data, strides=(1,))
-        return np.frombuffer(self.data, np.uint8)[places], histories[places - 8].astype(np.uint64)
+        values = np.frombuffer(self.data, np.uint8)[8:]
+        histories = np.ndarray(len(values), ">u8", self.data, strides=(1,))
+        return values[places], histories[places].astype(np.uint64)
+
+
+def _word_masks(histories: np.ndarray) -> np.ndarray:
+    """The bits of the bytes after the last space in each history."""
+    unlike_spaces = histories ^ _SPACES
+    spaces = unlike_spaces - _LOW_BITS
+    spaces &= np.invert(unlike_spaces, out=unlike_spaces)
+    spaces &= _HIGH_BITS
+    spaces &= np.negative(spaces, out=unlike_spaces)
+    spaces >>= np.uint64(7)
+    spaces -= np.uint64(1)
+    return spaces
 
 
 @dataclass(frozen=True)
@@ -79,34 +95,36 @@ class Contexts:
         """The number of tables, and of *cells* in each: one per slot and value of a half byte."""
         return len(self.orders) + 1, 16 << self.slot_bits
 
-    def look_up(self, corpus: Corpus, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells of some bytes as (table, half, byte), and their gates as (half, byte)."""
-        values, histories = corpus.at(places)
-        unlike_spaces = histories ^ _SPACES
-        spaces = (unlike_spaces - _LOW_BITS) & ~unlike_spaces & _HIGH_BITS
-        in_word = ((spaces & -spaces) >> np.uint64(7)) - np.uint64(1)
-        masks = [*(np.uint64(256**order - 1) for order in self.orders), in_word]
-
+    def cells(
+        self, values: np.ndarray, histories: np.ndarray, in_word: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The cells of some bytes in each table, as (half, byte). Each overwrites the last."""
         halves = np.stack([values >> 4, values & 15]).astype(np.uint64)
         after_first = (halves[0] + np.uint64(1)) * _OF_HALF
-        cells = np.empty((len(masks), *halves.shape), np.uint64)
-        for table, mask in zip(cells, masks):
-            np.multiply(histories & mask, _OF_CONTEXT, out=table[0])
-            np.add(table[0], after_first, out=table[1])
-            table >>= np.uint64(64 - self.slot_bits)
-            table <<= np.uint64(4)
-            table |= halves
-        gates = (np.bitwise_count(in_word) >> 2) + np.arange(2)[:, None]
-        return cells.view(np.int64), gates
+        cells = np.empty_like(halves)
+        for mask in [*(np.uint64(256**order - 1) for order in self.orders), in_word]:
+            hashes = np.bitwise_and(histories, mask, out=cells[0])
+            hashes *= _OF_CONTEXT
+            np.add(hashes, after_first, out=cells[1])
+            cells >>= np.uint64(64 - self.slot_bits)
+            cells <<= np.uint64(4)
+            cells |= halves
+            yield cells.view(np.int64)
 
     def count(self, corpus: Corpus, counts: np.ndarray) -> None:
         """Add every half byte of the texts to ``counts``, which has this ``shape``."""
-        in_text, one = np.ones(len(corpus.data), bool), counts.dtype.type(1)
-        in_text[:8] = in_text[(corpus.starts + corpus.lengths)[:, None] + np.arange(7)] = False
-        for first in range(0, len(in_text), _BYTES_AT_ONCE):
-            places = first + np.flatnonzero(in_text[first : first + _BYTES_AT_ONCE])
-            for table, cells in zip(counts, self.look_up(corpus, places)[0]):
-                np.add.at(table, cells.ravel(), one)
+
+        def tally(change: np.ufunc, places: np.ndarray | slice) -> None:
+            values, histories = corpus.at(places)
+            for table, cells in zip(counts, self.cells(values, histories, _word_masks(histories))):
+                change.at(table, cells.ravel(), counts.dtype.type(1))
+
+        # Unbroken stretches are the quickest to read, so the gaps are counted and then taken back.
+        for first in range(0, len(corpus.data), _BYTES_AT_ONCE):
+            tally(np.add, slice(first, first + _BYTES_AT_ONCE))
+        gaps = ((corpus.starts + corpus.lengths)[:, None] + np.arange(7)).ravel()
+        for first in range(0, len(gaps), _BYTES_AT_ONCE):
+            tally(np.subtract, gaps[first : first + _BYTES_AT_ONCE])
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -169,28 +187,29 @@ class ByteModel:
             for at in range(0, len(unfinished), _BYTES_AT_ONCE // size):
                 texts = unfinished[at : at + _BYTES_AT_ONCE // size]
                 sizes = np.minimum(corpus.lengths[texts] - start, size)
-                found = self.contexts.look_up(corpus, ranges(corpus.starts[texts] + start, sizes))
+                found = corpus.at(ranges(corpus.starts[texts] + start, sizes))
                 bits[texts] += self._read_blocks(*found, sizes, mixers, texts)
         return bits, mixers
 
     def _read_blocks(
         self,
-        cells: np.ndarray,
-        gates: np.ndarray,
+        values: np.ndarray,
+        histories: np.ndarray,
         sizes: np.ndarray,
         mixers: Mixer,
         texts: np.ndarray,
     ) -> np.ndarray:
         """The cost of one block of each of some texts, whose mixers then learn from it."""
-        tables, count = len(cells), len(texts)
-        inputs = np.empty((4, *cells.shape), np.float32)
-        for table, own in enumerate(cells):
-            packed = self.odds[table].take(own, mode="clip")
+        tables, count, in_word = len(self.odds), len(texts), _word_masks(histories)
+        inputs = np.empty((4, tables, 2, len(values)), np.float32)
+        for table, cells in enumerate(self.contexts.cells(values, histories, in_word)):
+            packed = self.odds[table].take(cells, mode="clip")
             for bit in range(4):
                 inputs[bit, table] = packed.astype(np.int8)
                 packed >>= 8
 
-        chosen = np.repeat(np.arange(count) * GATES, sizes) + gates
+        gates = np.repeat(np.arange(count) * GATES, sizes) + (np.bitwise_count(in_word) >> 2)
+        chosen = gates + np.arange(2)[:, None]
         weights = mixers.weights[texts].swapaxes(0, 1).reshape(tables, -1) / ODDS_STEPS
         mixed = np.einsum("thn,bthn->bhn", weights.take(chosen, axis=1, mode="clip"), inputs)
         # The correction is linear between the knots, and so is a sum of one ramp for each.
