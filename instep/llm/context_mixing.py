@@ -63,8 +63,17 @@ class Corpus(NamedTuple):
         histories = np.ndarray(len(values), ">u8", self.data, strides=(1,))
         return values[places], histories[places].astype(np.uint64)
 
+    def sweep(self) -> Iterator[tuple[np.ufunc, np.ndarray | slice]]:
+        """Places to add to a tally or subtract from it, so that each byte of a text counts once."""
+        # Unbroken stretches are the quickest to read, so the gaps are counted and then taken back.
+        for first in range(0, len(self.data), _BYTES_AT_ONCE):
+            yield np.add, slice(first, first + _BYTES_AT_ONCE)
+        gaps = ((self.starts + self.lengths)[:, None] + np.arange(7)).ravel()
+        for first in range(0, len(gaps), _BYTES_AT_ONCE):
+            yield np.subtract, gaps[first : first + _BYTES_AT_ONCE]
 
-def _word_masks(histories: np.ndarray) -> np.ndarray:
+
+def word_masks(histories: np.ndarray) -> np.ndarray:
     """The bits of the bytes after the last space in each history."""
     unlike_spaces = histories ^ _SPACES
     spaces = unlike_spaces - _LOW_BITS
@@ -113,19 +122,11 @@ class Contexts:
 
     def count(self, corpus: Corpus, counts: np.ndarray) -> None:
         """Add every half byte of the texts to ``counts``, which has this ``shape``."""
-
-        def tally(change: np.ufunc, places: np.ndarray | slice) -> None:
+        for change, places in corpus.sweep():
             values, histories = corpus.at(places)
-            for table, cells in zip(counts, self.cells(values, histories, _word_masks(histories))):
+            for table, cells in zip(counts, self.cells(values, histories, word_masks(histories))):
                 change.at(table, cells.ravel(), counts.dtype.type(1))
 
-        # Unbroken stretches are the quickest to read, so the gaps are counted and then taken back.
-        for first in range(0, len(corpus.data), _BYTES_AT_ONCE):
-            tally(np.add, slice(first, first + _BYTES_AT_ONCE))
-        gaps = ((corpus.starts + corpus.lengths)[:, None] + np.arange(7)).ravel()
-        for first in range(0, len(gaps), _BYTES_AT_ONCE):
-            tally(np.subtract, gaps[first : first + _BYTES_AT_ONCE])
-
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """For each cell, the log odds of its four bits in turn, as the signed bytes of one number."""
@@ -200,7 +201,7 @@ class ByteModel:
         texts: np.ndarray,
     ) -> np.ndarray:
         """The cost of one block of each of some texts, whose mixers then learn from it."""
-        tables, count, in_word = len(self.odds), len(texts), _word_masks(histories)
+        tables, count, in_word = len(self.odds), len(texts), word_masks(histories)
         inputs = np.empty((4, tables, 2, len(values)), np.float32)
         for table, cells in enumerate(self.contexts.cells(values, histories, in_word)):
             packed = self.odds[table].take(cells, mode="clip")

@@ -5,10 +5,10 @@ tables. The model's size is fixed by its ``Contexts``, which lets it score where
 """
 
 import math
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import Iterator
 
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.llm.arrays import in_portions, text_portions
-from instep.llm.context_mixing import ByteModel, Contexts, Corpus, Mixer, log_odds
+from instep.llm.context_mixing import ByteModel, Contexts, Corpus, log_odds
 from instep.llm.frames import shuffle_partitions, with_fields
+from instep.llm.mixer_fitting import count_situations, fit_mixer, rounded_to_levels, situation_shape
 
 _PORTION_BYTES = 8 << 20
 
@@ -30,20 +31,13 @@ _CHUNK = "source INT, chunk INT, cells BINARY, counts BINARY"
 # A task sends its 32-bit counts on before it has read enough to overflow one.
 _BYTES_PER_TABLE = 1 << 30
 
-_TEXTS_PER_WARM_UP_STEP = 4
+# Is called once in each task, and gives the function that adds a corpus to an array of counts.
+_Counter = Callable[[], Callable[[Corpus, np.ndarray], None]]
 
 # Maps A to Z to lower case, and all white space to a space.
 _PLAIN = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 
 
-@dataclass(frozen=True)
-class WarmUp:
-    """The mixer's first weights come from at most ``texts`` texts of up to ``text_bytes`` each."""
-
-    texts: int = 256
-    text_bytes: int = 16_384
-
-
 def _plain(text: bytes) -> bytes:
     text = text.translate(_PLAIN).strip()
     while len(shorter := text.replace(b"  ", b" ")) < len(text):
@@ -64,8 +58,10 @@ def _sparse_chunk(source: int, chunk: int, counts: np.ndarray) -> pa.RecordBatch
     return pa.record_batch([*numbers, *blobs], ["source", "chunk", "cells", "counts"])
 
 
-def _count(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    counts, read = np.zeros(contexts.shape, np.uint32), 0
+def _count(
+    batches: Iterable[pa.RecordBatch], shape: tuple[int, ...], counter: _Counter
+) -> Iterator[pa.RecordBatch]:
+    counts, read, count = np.zeros(shape, np.uint32), 0, counter()
 
     def chunks() -> Iterator[pa.RecordBatch]:
         for chunk, at in enumerate(range(0, counts.size, _CHUNK_CELLS)):
@@ -79,7 +75,7 @@ def _count(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[pa
             if (read := read + len(corpus.data)) > _BYTES_PER_TABLE:
                 yield from chunks()
                 read = len(corpus.data)
-            contexts.count(corpus, counts)
+            count(corpus, counts)
     yield from chunks()
 
 
@@ -103,10 +99,10 @@ def _dense_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"chunk": [chunk], "counts": [total.astype(np.float32).tobytes()]})
 
 
-def context_counts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
-    """How often each half byte follows each hashed context, in all of a column ``text``."""
+def _summed(texts: DataFrame, shape: tuple[int, ...], counter: _Counter) -> np.ndarray:
+    """What a counter finds in all of a column ``text``."""
     sources, tasks = texts.rdd.getNumPartitions(), shuffle_partitions(texts.sparkSession)
-    chunks = texts.mapInArrow(partial(_count, contexts=contexts), _CHUNK)
+    chunks = texts.mapInArrow(partial(_count, shape=shape, counter=counter), _CHUNK)
     chunks = chunks.withColumn("source", F.spark_partition_id())
 
     def gathered(rows: DataFrame) -> DataFrame:
@@ -116,49 +112,46 @@ def context_counts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
     while (sources := math.ceil(sources / FAN_IN)) > 1:
         chunks = gathered(chunks).mapInArrow(_sparse_sums, _CHUNK)
     totals = gathered(chunks).mapInArrow(_dense_sums, "chunk BIGINT, counts BINARY").toArrow()
-    cells = math.prod(contexts.shape)
+    cells = math.prod(shape)
     counts = np.zeros((math.ceil(cells / _CHUNK_CELLS), _CHUNK_CELLS), np.float32)
     for chunk, found in zip(totals["chunk"].to_numpy(), totals["counts"]):
         counts[chunk] = np.frombuffer(found.as_buffer(), np.float32)
-    return counts.reshape(-1)[:cells].reshape(contexts.shape)
+    return counts.reshape(-1)[:cells].reshape(shape)
 
 
-def _sample(texts: DataFrame, warm_up: WarmUp) -> list[bytes]:
-    """Some texts without an exact copy, chosen by their hash."""
-    short = texts.where(F.octet_length("text") <= warm_up.text_bytes)
-    hashed = short.withColumn("draw", F.xxhash64("text"))
-    single = hashed.groupBy("draw").count().where(F.col("count") == 1)
-    chosen = F.broadcast(single.orderBy("draw").limit(warm_up.texts))
-    return plain_bytes(hashed.join(chosen, "draw").toArrow().sort_by("draw")["text"])
+def context_counts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
+    """How often each half byte follows each hashed context, in all of a column ``text``."""
+    return _summed(texts, contexts.shape, lambda: contexts.count)
+
 
+def _packed(tables: np.ndarray) -> Callable[[], np.ndarray]:
+    """Spark keeps a copy of the tables on every executor's disk, so they travel compressed."""
+    packed, size, shape = pa.compress(tables, "zstd", asbytes=True), tables.nbytes, tables.shape
+    return lambda: np.frombuffer(pa.decompress(packed, size, "zstd"), "<i4").reshape(shape)
 
-def _warm_mixer(contexts: Contexts, counts: np.ndarray, sample: list[bytes]) -> Mixer:
-    """Let a mixer read a sample without the sample's own counts, or it would trust rare ones."""
-    own = np.zeros_like(counts)
-    contexts.count(Corpus.of(sample), own)
-    others = np.subtract(counts, own, out=own).clip(0, out=own)
-    model = ByteModel(contexts, log_odds(others), Mixer.untrained(len(counts)))
-    for some in batched(sample, _TEXTS_PER_WARM_UP_STEP):
-        _, mixers = model.read(Corpus.of(list(some)))
-        model = replace(model, mixer=Mixer(*(part.mean(axis=0) for part in mixers)))
-    return model.mixer
+
+def _situations(texts: DataFrame, contexts: Contexts, counts: np.ndarray) -> np.ndarray:
+    """How often the mixer meets each situation in some texts, with the odds of ``counts``."""
+    levels, shape = _packed(rounded_to_levels(log_odds(counts))), situation_shape(len(counts))
+    return _summed(texts, shape, lambda: partial(count_situations, contexts, levels()))
 
 
 def fit_byte_model(
-    documents: DataFrame,
-    contexts: Contexts = Contexts(),
-    warm_up: WarmUp = WarmUp(),
-    *,
-    text_column: str = "text",
+    documents: DataFrame, contexts: Contexts = Contexts(), *, text_column: str = "text"
 ) -> ByteModel:
-    """A model with the counts of every byte of every text; by default it takes 64 MB.
+    """A model whose counts and mixer come from every byte of every text; by default it has 64 MB.
+
+    A mixer that read a text with that text's own counts would trust rare contexts. So the texts
+    are halved by their hash, which keeps copies together, and each half is read with the other's.
 
     A repeated text counts each time, and a null one as empty. The result depends neither on the
     order of the rows nor on their partitions. Without any text, every byte costs eight bits.
     """
     texts = documents.select(F.col(text_column).alias("text"))
-    counts = context_counts(texts, contexts)
-    mixer = _warm_mixer(contexts, counts, _sample(texts, warm_up))
+    even, odd = (texts.where(F.pmod(F.xxhash64("text"), F.lit(2)) == half) for half in (0, 1))
+    counts, of_odd = context_counts(even, contexts), context_counts(odd, contexts)
+    mixer = fit_mixer(_situations(even, contexts, of_odd) + _situations(odd, contexts, counts))
+    counts += of_odd
     return ByteModel(contexts, log_odds(counts), mixer)
 
 
@@ -175,14 +168,11 @@ def score_texts(documents: DataFrame, model: ByteModel, *, text_column: str = "t
     Both are of ``plain_bytes`` and one byte that ends the text, so a null or blank text has those
     of that byte. A score depends on its text alone, and nothing is shuffled.
     """
-    # Spark keeps a copy of the tables on every executor's disk, so they travel compressed.
-    packed, bare = pa.compress(model.odds, "zstd", asbytes=True), replace(model, odds=None)
-    size, shape = model.odds.nbytes, model.odds.shape
+    odds, bare = _packed(model.odds), replace(model, odds=None)
 
     @F.arrow_udf("log10_probability DOUBLE, bits_per_byte DOUBLE")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        odds = np.frombuffer(pa.decompress(packed, size, "zstd"), "<i4").reshape(shape)
-        read = partial(_scores, model=replace(bare, odds=odds))
+        read = partial(_scores, model=replace(bare, odds=odds()))
         return (in_portions(read, texts, _PORTION_BYTES) for texts in batches)
 
     return with_fields(documents, score(text_column))

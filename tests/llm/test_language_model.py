@@ -162,3 +162,24 @@ def test_the_query_learns_from_nine_tenths_and_predicts_the_rest(spark, corpus_d
         np.median([row.bits_per_byte for row in rows if row.held_out == side]) for side in (0, 1)
     )
     assert seen < unseen < 2.6
+
+
+def test_the_mixer_learns_from_every_bit_however_the_rows_lie(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_model, "fit_mixer", seen.append)
+    rows = [*ODD_ROWS, *[(n, phrases(n, 9).decode()) for n in range(400)]]
+    fit_byte_model(documents(spark, rows), SMALL)
+    fit_byte_model(documents(spark, rows[::-1]).repartition(2), SMALL)
+    bits = 8 * sum(len(b" ".join(plain_tokens(text)[:-1])) + 1 for _, text in rows)
+    assert seen[0].sum(dtype=np.float64) == bits and (seen[0] == seen[1]).all()
+
+
+def test_long_and_repeated_texts_train_the_mixer(spark):
+    def made_up(seed: int, words: int) -> str:
+        return " ".join(chr(0x4E00 + n) * 3 for n in Random(seed).choices(range(200), k=words))
+
+    rows = [(n, made_up(n, 2000)) for n in range(8)] * 2
+    fitted = replace(fit_byte_model(documents(spark, rows), SMALL), learning_rate=0)
+    untrained = replace(fitted, mixer=Mixer.untrained(4))
+    unseen = Corpus.of([made_up(99, 200).encode()])
+    assert fitted.read(unseen)[0] < 0.8 * untrained.read(unseen)[0]
