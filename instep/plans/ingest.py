@@ -1,8 +1,9 @@
 """Jobs that write a new library. The old one stays readable until the new one is complete."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from instep.files import scratch_scope
+from instep.files import scratch_scope, summary
 from instep.operators.library import (
     Prune,
     fetched_changes,
@@ -46,9 +47,10 @@ def ingest_fetches(store: Store, prune: Prune = Prune.AFTER_FULL) -> DataFrame:
     scan = Scan(store.inputs.read("fetches"), store.inputs.pages())
     with store.step("refresh-library") as step:
         changes = fetched_changes(store.library.read(before=step), scan, prune)
+        items = summary(scan.results.select("items_kept"), items=F.sum("items_kept"))["items"]
         library, _ = side_by_side(
             store.spark,
-            lambda: store.library.rewrite(step, upsert_copies, changes),
+            lambda: store.library.rewrite(step, upsert_copies, changes, arrivals=items or 0),
             lambda: store.keyed(FAILED_FETCHES).replace(step, scan.results.where(~is_successful())),
         )
     return library

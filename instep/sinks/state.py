@@ -33,6 +33,10 @@ DEFAULT_BUCKETS = 16
 # A large table gets a bucket for so many bytes.
 BUCKET_BYTES = 128 << 20
 
+# One task sorts a whole bucket of a merge, so there is one for so many rows and changes. File sizes
+# are no guide to that: a row takes several times its stored bytes in memory.
+MERGE_ROWS = 250_000
+
 # The least, usual and most rows in a page of a table that is read by id.
 MIN_PAGE_ROWS, DEFAULT_PAGE_ROWS, MAX_PAGE_ROWS = 16, 256, 20_000
 
@@ -274,20 +278,23 @@ class KeyedTable:
         join: Callable[[DataFrame, DataFrame], DataFrame],
         changes: DataFrame,
         notes: str | None = None,
+        arrivals: int | None = None,
     ) -> DataFrame:
         """``replace`` the table by its ``join``, on the whole key, with one change per key.
 
         The result is laid out for merges. So from the second time on only the changes are
-        shuffled, until the table has doubled and needs more buckets.
+        shuffled, until the table and its changes need twice the buckets. The changes are counted
+        for that, unless the caller knows that at most so many ``arrivals`` add or replace a row.
         """
         snapshot = self._snapshots.last_before(step)
-        size = self._bytes([snapshot]) if snapshot else self._layout.buckets * BUCKET_BYTES
-        buckets, needed = _merge_buckets(snapshot) or 0, math.ceil(size / BUCKET_BYTES)
+        rows = self.read(before=step)
+        size = rows.count() + (changes.count() if arrivals is None else arrivals)
+        buckets, needed = _merge_buckets(snapshot) or 0, math.ceil(size / MERGE_ROWS)
         if buckets and needed <= 2 * buckets and not self._changes.after(snapshot, step):
             rows = self._snapshots.read_for_merge(snapshot)
         else:
             buckets = max(needed, _MIN_TASKS)
-            rows = self.read(before=step).repartition(buckets, *self._key)
+            rows = rows.repartition(buckets, *self._key)
         joined = join(rows, changes.repartition(buckets, *self._key).hint("merge"))
         return self._add_snapshot(step, joined, notes, buckets)
 
