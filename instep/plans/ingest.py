@@ -1,5 +1,7 @@
 """Jobs that write a new library. The old one stays readable until the new one is complete."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +62,10 @@ def ingest_feed(store: Store) -> DataFrame:
     """Merge the item feed, list its rejected rows, and return the library with ``merge_action``."""
     reports = normalize_reports(store.inputs.read("item_feed"))
     with store.step("merge-feed") as step:
-        arrivals = last_reports(reports)
+        merge = partial(store.library.rewrite, step, upsert_copies, last_reports(reports))
         library, _ = side_by_side(
             store.spark,
-            lambda: store.library.rewrite(step, upsert_copies, arrivals, "merge_action STRING"),
+            lambda: merge("merge_action STRING", arrivals=reports.count()),
             lambda: store.keyed(REJECTED_REPORTS).replace(step, rejected_reports(reports)),
         )
     return library

@@ -5,8 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from instep.plans.ingest import ingest_fetches
-from tests.support import copy, fetch, item, page
+from instep.plans.ingest import ingest_feed, ingest_fetches
+from tests.support import copy, fetch, item, page, report
 
 
 def rows_per_bucket(workspace, monkeypatch, job) -> list[int]:
@@ -25,3 +25,13 @@ def test_buckets_follow_the_library_and_the_fetched_items(workspace, monkeypatch
     )
     sizes = rows_per_bucket(workspace, monkeypatch, ingest_fetches)
     assert sum(sizes) == 400 and max(sizes) < 70
+
+
+@pytest.mark.parametrize("stored", [1, 399])
+def test_buckets_follow_the_library_and_the_feed(workspace, monkeypatch, stored):
+    workspace.land(
+        stored_copies=[copy("a", local_id=str(n)) for n in range(stored)],
+        item_feed=[report(n, "b", local_id=str(n)) for n in range(stored, 400)],
+    )
+    sizes = rows_per_bucket(workspace, monkeypatch, ingest_feed)
+    assert sum(sizes) == 400 and max(sizes) < 70
