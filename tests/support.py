@@ -232,6 +232,11 @@ def stopped_before(table: str) -> Iterator[None]:
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the tasks of an action read from files."""
+    return stage_total(spark, action, "inputRecords")
+
+
+def stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
+    """The sum of a metric, such as ``shuffleWriteBytes``, over the stages of an action."""
     context = spark.sparkContext._jsc.sc()
 
     def per_stage() -> dict[int, int]:
@@ -239,7 +244,7 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
         stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-        return {stage.stageId(): stage.inputRecords() for stage in stages}
+        return {stage.stageId(): getattr(stage, metric)() for stage in stages}
 
     before = per_stage()
     action()
