@@ -46,7 +46,7 @@ REDIRECTED_UPDATES = Table(
 @scratch_scope()
 def ingest_fetches(store: Store, prune: Prune = Prune.AFTER_FULL) -> DataFrame:
     """Apply all successful landed fetches, list the failed ones, and return the new library."""
-    scan = Scan(store.inputs.read("fetches"), store.inputs.pages())
+    scan = Scan(store.inputs.read("fetches"), store.inputs.pages(), in_place=True)
     with store.step("refresh-library") as step:
         changes = fetched_changes(store.library.read(before=step), scan, prune)
         items = summary(scan.results.select("items_kept"), items=F.sum("items_kept"))["items"]
