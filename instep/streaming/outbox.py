@@ -12,7 +12,7 @@ from instep.model import COPY, HOUSEHOLD, PLAYBACK, UPDATE_COLUMNS
 from instep.operators.normalize import REPORT_ORDER, accepted_reports, normalize_reports
 from instep.operators.reconcile import plan_updates
 from instep.operators.requests import user_data_requests
-from instep.operators.timeline import last_stretches, with_lifetime
+from instep.operators.timeline import for_planning, last_stretches, with_lifetime
 from instep.plans.delivery import to_known_users
 from instep.plans.store import Store
 from instep.scaling.grouping import last_per_key, skew_join, stack
@@ -129,7 +129,8 @@ class OutboxDeliveryStream(TriggeredSyncStream):
     def _last_updates(self, cycles: _Cycles) -> DataFrame:
         """For each copy, the update of the batch's last cycle that plans one."""
         calls = self.decisions.read(cycles.step, cycles.step + 1).where("accepted")
-        reported = cycles.reports.select(*HOUSEHOLD, F.col("received_at").alias("ts"), "arrival_id")
+        reports = materialize(for_planning(cycles.reports, *REPORT_ORDER))
+        reported = reports.select(*HOUSEHOLD, F.col("received_at").alias("ts"), "arrival_id")
         events = stack([calls.select(*HOUSEHOLD, "ts", "call_id"), reported])
         # A report has no call id, and so sorts before a call of the same instant.
         is_call = F.col("call_id").isNotNull()
@@ -140,8 +141,9 @@ class OutboxDeliveryStream(TriggeredSyncStream):
             last=F.max("turn"),
         )
 
-        reports = cycles.reports.join(turns.select("arrival_id", "turn"), "arrival_id")
-        versions = stack([cycles.before, last_per_key(reports, [*COPY, "turn"], REPORT_ORDER)])
+        reports = reports.join(turns.select("arrival_id", "turn"), "arrival_id")
+        arrivals = last_per_key(reports, [*COPY, "turn"], REPORT_ORDER).drop(*REPORT_ORDER)
+        versions = stack([for_planning(cycles.before), arrivals])
         last = last_stretches(materialize(with_lifetime(versions, "turn")), found["last"] + 1)
 
         totals = turns.groupBy(*HOUSEHOLD).agg(F.max("turn").alias("last_turn"))

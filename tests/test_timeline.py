@@ -8,7 +8,7 @@ from instep.client import dry_run
 from instep.operators import timeline
 from instep.operators.timeline import last_stretches, leader_timeline, plan_stretches, with_lifetime
 from instep.streaming.outbox import OutboxDeliveryStream
-from tests.support import at, call, copy, frame, operators_of, report, server, values
+from tests.support import at, call, copy, frame, operators_of, report, server, stage_total, values
 
 UPDATE = ["server", "local_id", "source_server", "watched_date", "watched_position_ticks"]
 
@@ -96,3 +96,19 @@ def test_the_outbox_plans_a_hot_title_as_a_loop_over_its_calls_does(workspace, h
     )
     sent = OutboxDeliveryStream(workspace.store(), dry_run).drain().last_deliveries()
     assert values(sent, "call_id", *UPDATE) == last_of_each_copy(plain_plans(hot_title, 500))
+
+
+def test_titles_on_which_all_servers_agree_stay_out_of_the_tree(spark):
+    agreed = [
+        copy(name, 5, local_id=str(n), imdb_id=n + 1, last_seen=-1)
+        for n in range(500)
+        for name in "ab"
+    ]
+    history = [*agreed, copy("a", 9, local_id="0", imdb_id=1, last_seen=7)]
+    versions, found = versions_of(spark, history).localCheckpoint(), []
+
+    def plan() -> None:
+        found.extend(values(last_stretches(versions, 2000), "end_cycle", *UPDATE[:4]))
+
+    assert stage_total(spark, plan, "shuffleWriteRecords") < 2.5 * len(history)
+    assert found == [(2000, "b", "0", "a", 9)]
