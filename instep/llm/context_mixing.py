@@ -34,6 +34,7 @@ MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 32, 2048
 
 _BYTES_AT_ONCE = 1 << 15
 _SLOTS_AT_ONCE = 1 << 14
+_BYTES_PER_SORT = 1 << 22
 
 _SPACES, _LOW_BITS, _HIGH_BITS = (np.uint64(byte * 0x0101010101010101) for byte in (32, 1, 128))
 
@@ -63,14 +64,14 @@ class Corpus(NamedTuple):
         histories = np.ndarray(len(values), ">u8", self.data, strides=(1,))
         return values[places], histories[places].astype(np.uint64)
 
-    def sweep(self) -> Iterator[tuple[np.ufunc, np.ndarray | slice]]:
-        """Places to add to a tally or subtract from it, so that each byte of a text counts once."""
-        # Unbroken stretches are the quickest to read, so the gaps are counted and then taken back.
-        for first in range(0, len(self.data), _BYTES_AT_ONCE):
-            yield np.add, slice(first, first + _BYTES_AT_ONCE)
-        gaps = ((self.starts + self.lengths)[:, None] + np.arange(7)).ravel()
-        for first in range(0, len(gaps), _BYTES_AT_ONCE):
-            yield np.subtract, gaps[first : first + _BYTES_AT_ONCE]
+    def sweep(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What is ``at`` every place within a text, a stretch at a time."""
+        in_text = np.ones(max(len(self.data) - 8, 0), bool)
+        in_text[(self.starts + self.lengths)[:, None] + np.arange(7)] = False
+        for first in range(0, len(in_text), _BYTES_AT_ONCE):
+            places = slice(first, first + _BYTES_AT_ONCE)
+            values, histories = self.at(places)
+            yield values[in_text[places]], histories[in_text[places]]
 
 
 def word_masks(histories: np.ndarray) -> np.ndarray:
@@ -85,6 +86,25 @@ def word_masks(histories: np.ndarray) -> np.ndarray:
     return spaces
 
 
+class Tally(NamedTuple):
+    """Bytes with their histories, and how many ``times`` each was seen."""
+
+    values: np.ndarray
+    histories: np.ndarray
+    times: np.ndarray
+
+
+def _tallied(grams: np.ndarray) -> Iterator[Tally]:
+    """Count equal numbers, each seven bytes of history and the next. They are sorted in place."""
+    # Sorting by the latest bytes first keeps the cells of the short contexts in the cache.
+    grams.byteswap(inplace=True).sort()
+    for at in range(0, len(grams), _BYTES_AT_ONCE):
+        some = grams[at : at + _BYTES_AT_ONCE]
+        bounds = np.flatnonzero(np.concatenate([[True], some[1:] != some[:-1], [True]]))
+        distinct = some[bounds[:-1]].byteswap()
+        yield Tally(distinct.astype(np.uint8), distinct >> np.uint64(8), np.diff(bounds))
+
+
 @dataclass(frozen=True)
 class Contexts:
     """The last so many bytes for each of the ``orders``, and the word so far.
@@ -120,12 +140,33 @@ class Contexts:
             cells |= halves
             yield cells.view(np.int64)
 
+    def tallies(self, corpus: Corpus) -> Iterator[Tally]:
+        """Every byte of the texts, with those that no context tells apart mostly taken together.
+
+        Language repeats its short strings, and sorting them costs less than a visit to the tables.
+        """
+        longest = np.uint64(256 ** max([1, *self.orders]) - 1)
+        grams, held = np.empty(min(len(corpus.data), _BYTES_PER_SORT), np.uint64), 0
+        for values, histories in corpus.sweep():
+            if held + len(values) > len(grams):
+                yield from _tallied(grams[:held])
+                held = 0
+            # The space before a word is kept, since it tells where the word begins.
+            histories &= word_masks(histories) << np.uint64(8) | longest
+            fits = histories < np.uint64(1 << 56)
+            long = np.flatnonzero(~fits)
+            yield Tally(values[long], histories[long], np.ones(len(long), np.int64))
+            short = (histories << np.uint64(8) | values)[fits]
+            grams[held : held + len(short)] = short
+            held += len(short)
+        yield from _tallied(grams[:held])
+
     def count(self, corpus: Corpus, counts: np.ndarray) -> None:
         """Add every half byte of the texts to ``counts``, which has this ``shape``."""
-        for change, places in corpus.sweep():
-            values, histories = corpus.at(places)
+        for values, histories, times in self.tallies(corpus):
+            of_halves = np.tile(times.astype(counts.dtype), 2)
             for table, cells in zip(counts, self.cells(values, histories, word_masks(histories))):
-                change.at(table, cells.ravel(), counts.dtype.type(1))
+                np.add.at(table, cells.ravel(), of_halves)
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 Counts add up, so each task counts the bytes that it reads and a tree of shuffles sums the tasks'
 tables. The model's size is fixed by its ``Contexts``, which lets it score where the texts lie.
+Tasks also turn the sums into odds, so the application gets only those, and gets them compressed.
 """
 
 import math
@@ -10,16 +11,17 @@ from dataclasses import replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import Iterator
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.llm.arrays import in_portions, text_portions
+from instep.files import scratch_scope
+from instep.llm.arrays import in_portions, release_memory, text_portions
 from instep.llm.context_mixing import ByteModel, Contexts, Corpus, log_odds
-from instep.llm.frames import shuffle_partitions, with_fields
+from instep.llm.frames import shuffle_partitions, stored, with_fields
 from instep.llm.mixer_fitting import count_situations, fit_mixer, rounded_to_levels, situation_shape
 
 _PORTION_BYTES = 8 << 20
@@ -51,8 +53,8 @@ def plain_bytes(texts: pa.Array) -> list[bytes]:
 
 
 def _sparse_chunk(source: int, chunk: int, counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts)
-    narrow = counts[cells].astype(np.min_scalar_type(counts.max()))
+    cells = np.flatnonzero(counts > 0)
+    narrow = counts.take(cells).astype(np.min_scalar_type(counts.max()))
     numbers = [pa.array([number], pa.int32()) for number in (source, chunk)]
     blobs = [pa.array([values.tobytes()]) for values in (cells.astype(np.uint16), narrow)]
     return pa.record_batch([*numbers, *blobs], ["source", "chunk", "cells", "counts"])
@@ -65,7 +67,7 @@ def _count(
 
     def chunks() -> Iterator[pa.RecordBatch]:
         for chunk, at in enumerate(range(0, counts.size, _CHUNK_CELLS)):
-            if (some := counts.reshape(-1)[at : at + _CHUNK_CELLS]).any():
+            if (some := counts.reshape(-1)[at : at + _CHUNK_CELLS]).max():
                 yield _sparse_chunk(0, chunk, some)
                 some[:] = 0
 
@@ -77,6 +79,7 @@ def _count(
                 read = len(corpus.data)
             count(corpus, counts)
     yield from chunks()
+    release_memory()
 
 
 def _sums(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -94,46 +97,84 @@ def _sparse_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (_sparse_chunk(*total) for total in _sums(batches))
 
 
-def _dense_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, chunk, total in _sums(batches):
-        yield pa.record_batch({"chunk": [chunk], "counts": [total.astype(np.float32).tobytes()]})
+def _gathered(chunks: DataFrame) -> DataFrame:
+    """The chunks in order for ``_sums``, with ``FAN_IN`` sources taken as one."""
+    tasks = shuffle_partitions(chunks.sparkSession)
+    fewer = chunks.withColumn("source", F.floor(F.col("source") / FAN_IN).cast("int"))
+    return fewer.repartition(tasks, "source", "chunk").sortWithinPartitions("source", "chunk")
 
 
-def _summed(texts: DataFrame, shape: tuple[int, ...], counter: _Counter) -> np.ndarray:
-    """What a counter finds in all of a column ``text``."""
-    sources, tasks = texts.rdd.getNumPartitions(), shuffle_partitions(texts.sparkSession)
+def _summed(texts: DataFrame, shape: tuple[int, ...], counter: _Counter) -> DataFrame:
+    """What a counter finds in all of a column ``text``, as one row per chunk that isn't empty."""
+    sources = texts.rdd.getNumPartitions()
     chunks = texts.mapInArrow(partial(_count, shape=shape, counter=counter), _CHUNK)
     chunks = chunks.withColumn("source", F.spark_partition_id())
+    while (sources := math.ceil(sources / FAN_IN)) > 1:
+        chunks = _gathered(chunks).mapInArrow(_sparse_sums, _CHUNK)
+    return _gathered(chunks).mapInArrow(_sparse_sums, _CHUNK)
 
-    def gathered(rows: DataFrame) -> DataFrame:
-        fewer = rows.withColumn("source", F.floor(F.col("source") / FAN_IN).cast("int"))
-        return fewer.repartition(tasks, "source", "chunk").sortWithinPartitions("source", "chunk")
 
-    while (sources := math.ceil(sources / FAN_IN)) > 1:
-        chunks = gathered(chunks).mapInArrow(_sparse_sums, _CHUNK)
-    totals = gathered(chunks).mapInArrow(_dense_sums, "chunk BIGINT, counts BINARY").toArrow()
-    cells = math.prod(shape)
-    counts = np.zeros((math.ceil(cells / _CHUNK_CELLS), _CHUNK_CELLS), np.float32)
-    for chunk, found in zip(totals["chunk"].to_numpy(), totals["counts"]):
-        counts[chunk] = np.frombuffer(found.as_buffer(), np.float32)
-    return counts.reshape(-1)[:cells].reshape(shape)
+def _as_array(sums: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    counts = np.zeros(math.prod(shape), np.float32)
+    for _, chunk, total in _sums(sums.toArrow().to_batches()):
+        some = counts[chunk * _CHUNK_CELLS :][:_CHUNK_CELLS]
+        some[:] = total[: len(some)]
+    return counts.reshape(shape)
+
+
+def _context_sums(texts: DataFrame, contexts: Contexts) -> DataFrame:
+    return _summed(texts, contexts.shape, lambda: contexts.count)
 
 
 def context_counts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
     """How often each half byte follows each hashed context, in all of a column ``text``."""
-    return _summed(texts, contexts.shape, lambda: contexts.count)
+    return _as_array(_context_sums(texts, contexts), contexts.shape)
+
+
+def _compressed(cells: np.ndarray) -> bytes:
+    return pa.compress(np.pad(cells, (0, _CHUNK_CELLS - len(cells))), "zstd", asbytes=True)
+
+
+class _Packed(NamedTuple):
+    """Tables as they travel to the tasks: compressed ``chunks`` by number, and else ``blank``."""
+
+    shape: tuple[int, ...]
+    chunks: dict[int, bytes]
+    blank: bytes | None = None
+
+    @classmethod
+    def of(cls, tables: np.ndarray) -> "_Packed":
+        parts = np.split(tables.reshape(-1), range(_CHUNK_CELLS, tables.size, _CHUNK_CELLS))
+        return cls(tables.shape, dict(enumerate(map(_compressed, parts))))
+
+    def tables(self) -> np.ndarray:
+        cells = np.empty(math.prod(self.shape), "<i4")
+        for chunk, at in enumerate(range(0, len(cells), _CHUNK_CELLS)):
+            found = pa.decompress(self.chunks.get(chunk, self.blank), 4 * _CHUNK_CELLS, "zstd")
+            cells[at : at + _CHUNK_CELLS] = np.frombuffer(found, "<i4")[: len(cells) - at]
+        return cells.reshape(self.shape)
+
+
+def _converted(
+    sums: DataFrame, shape: tuple[int, ...], convert: Callable[[np.ndarray], np.ndarray]
+) -> _Packed:
+    """The tables into which tasks ``convert`` the total of some counts, chunk by chunk."""
 
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunk, total in _sums(batches):
+            yield pa.record_batch({"chunk": [chunk], "packed": [_compressed(convert(total))]})
 
-def _packed(tables: np.ndarray) -> Callable[[], np.ndarray]:
-    """Spark keeps a copy of the tables on every executor's disk, so they travel compressed."""
-    packed, size, shape = pa.compress(tables, "zstd", asbytes=True), tables.nbytes, tables.shape
-    return lambda: np.frombuffer(pa.decompress(packed, size, "zstd"), "<i4").reshape(shape)
+    chunks = _gathered(sums).mapInArrow(pack, "chunk BIGINT, packed BINARY").collect()
+    return _Packed(shape, dict(chunks), _compressed(convert(np.zeros(_CHUNK_CELLS))))
 
 
-def _situations(texts: DataFrame, contexts: Contexts, counts: np.ndarray) -> np.ndarray:
-    """How often the mixer meets each situation in some texts, with the odds of ``counts``."""
-    levels, shape = _packed(rounded_to_levels(log_odds(counts))), situation_shape(len(counts))
-    return _summed(texts, shape, lambda: partial(count_situations, contexts, levels()))
+def _situations(texts: DataFrame, contexts: Contexts, sums: DataFrame) -> np.ndarray:
+    """How often the mixer meets each situation in some texts, with the odds of ``sums``."""
+    tables, _ = contexts.shape
+    levels = _converted(sums, contexts.shape, lambda n: rounded_to_levels(log_odds(n), tables))
+    shape = situation_shape(tables)
+    met = _summed(texts, shape, lambda: partial(count_situations, contexts, levels.tables()))
+    return _as_array(met, shape)
 
 
 def fit_byte_model(
@@ -149,10 +190,12 @@ def fit_byte_model(
     """
     texts = documents.select(F.col(text_column).alias("text"))
     even, odd = (texts.where(F.pmod(F.xxhash64("text"), F.lit(2)) == half) for half in (0, 1))
-    counts, of_odd = context_counts(even, contexts), context_counts(odd, contexts)
-    mixer = fit_mixer(_situations(even, contexts, of_odd) + _situations(odd, contexts, counts))
-    counts += of_odd
-    return ByteModel(contexts, log_odds(counts), mixer)
+    with scratch_scope():
+        of_even, of_odd = (stored(_context_sums(half, contexts)) for half in (even, odd))
+        mixer = fit_mixer(_situations(even, contexts, of_odd) + _situations(odd, contexts, of_even))
+        odds = _converted(of_even.union(of_odd), contexts.shape, log_odds)
+    release_memory()
+    return ByteModel(contexts, odds.tables(), mixer)
 
 
 def _scores(texts: pa.Array, model: ByteModel) -> pa.Array:
@@ -168,11 +211,11 @@ def score_texts(documents: DataFrame, model: ByteModel, *, text_column: str = "t
     Both are of ``plain_bytes`` and one byte that ends the text, so a null or blank text has those
     of that byte. A score depends on its text alone, and nothing is shuffled.
     """
-    odds, bare = _packed(model.odds), replace(model, odds=None)
+    odds, bare = _Packed.of(model.odds), replace(model, odds=None)
 
     @F.arrow_udf("log10_probability DOUBLE, bits_per_byte DOUBLE")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        read = partial(_scores, model=replace(bare, odds=odds()))
+        read = partial(_scores, model=replace(bare, odds=odds.tables()))
         return (in_portions(read, texts, _PORTION_BYTES) for texts in batches)
 
     return with_fields(documents, score(text_column))

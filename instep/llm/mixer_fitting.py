@@ -27,22 +27,18 @@ def situation_shape(tables: int) -> tuple[int, ...]:
     return GATES, *[_level_count(tables)] * tables
 
 
-def rounded_to_levels(odds: np.ndarray) -> np.ndarray:
-    """Replace each byte of ``log_odds`` by its level, in place. Levels are densest at even odds."""
-    count, steps = _level_count(len(odds)), np.arange(256).astype(np.int8) / 128
+def rounded_to_levels(odds: np.ndarray, tables: int) -> np.ndarray:
+    """Each byte of ``log_odds`` as its level, for so many tables. Most are near even odds."""
+    count, steps = _level_count(tables), np.arange(256).astype(np.int8) / 128
     levels = np.rint(np.sign(steps) * np.sqrt(abs(steps)) * count / 2) + count // 2
-    levels = levels.clip(0, count - 1).astype(np.uint8)
-    for some in odds.view(np.uint8).reshape(len(odds) * 64, -1):
-        some[:] = levels[some]
-    return odds
+    return levels.clip(0, count - 1).astype(np.uint8).take(odds.view(np.uint8)).view(odds.dtype)
 
 
 def count_situations(
     contexts: Contexts, levels: np.ndarray, corpus: Corpus, counts: np.ndarray
 ) -> None:
     """Add the situation of every bit of the texts to ``counts``, by the tables of ``levels``."""
-    for change, places in corpus.sweep():
-        values, histories = corpus.at(places)
+    for values, histories, times in contexts.tallies(corpus):
         in_word = word_masks(histories)
         gates = (np.bitwise_count(in_word) >> 2) + np.arange(2, dtype=np.uint32)[:, None]
         # As in the tables, the four bits of a half byte each get one byte of a number.
@@ -50,7 +46,8 @@ def count_situations(
         for table, cells in zip(levels, contexts.cells(values, histories, in_word)):
             situations *= counts.shape[-1]
             situations += table.take(cells, mode="clip").view(np.uint8)
-        change.at(counts.reshape(-1), situations.ravel().astype(np.intp), counts.dtype.type(1))
+        of_bits = np.tile(times.astype(counts.dtype).repeat(4), 2)
+        np.add.at(counts.reshape(-1), situations.ravel().astype(np.intp), of_bits)
 
 
 def _regress(

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -11,6 +12,7 @@ import pytest
 from instep.llm import context_mixing, language_model, queries
 from instep.llm.context_mixing import ByteModel, Contexts, Corpus, Mixer, blocks, log_odds
 from instep.llm.language_model import context_counts, fit_byte_model, plain_bytes, score_texts
+from instep.llm.mixer_fitting import count_situations, rounded_to_levels, situation_shape
 from instep.llm.unigrams import count_words, score_words
 from tests.llm.support import ODD_ROWS, collected, documents, prose
 
@@ -183,3 +185,39 @@ def test_long_and_repeated_texts_train_the_mixer(spark):
     untrained = replace(fitted, mixer=Mixer.untrained(4))
     unseen = Corpus.of([made_up(99, 200).encode()])
     assert fitted.read(unseen)[0] < 0.8 * untrained.read(unseen)[0]
+
+
+def test_the_application_holds_little_more_than_the_model_itself(spark):
+    given = documents(spark, list(enumerate(text.decode() for text in TRAINING)))
+    tracemalloc.start()
+    try:
+        fitted = fit_byte_model(given)
+        score_texts(given, fitted)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * fitted.odds.nbytes
+    assert (fitted.odds == log_odds(counted(TRAINING))).all()
+
+
+@pytest.mark.parametrize("orders", [(2, 4, 6), (0,), (7,), (1, 8)])
+def test_bytes_taken_together_count_as_they_do_one_by_one(orders, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BYTES_AT_ONCE", 64)
+    monkeypatch.setattr(context_mixing, "_BYTES_PER_SORT", 500)
+    contexts, tables = Contexts(orders, slot_bits=12), len(orders) + 1
+    # Made-up bytes, with zeros and words of every length.
+    texts = [*TRAINING, bytes(Random(1).choices(b"\0\0aa\xff ", k=3000))]
+
+    def found() -> tuple[np.ndarray, np.ndarray]:
+        counts, met = counted(texts, contexts), np.zeros(situation_shape(tables), np.uint32)
+        levels = rounded_to_levels(log_odds(counts), tables)
+        count_situations(contexts, levels, Corpus.of(texts), met)
+        return counts, met
+
+    def one_by_one(_, corpus: Corpus):
+        for start, length in zip(corpus.starts, corpus.lengths):
+            yield *corpus.at(slice(start, start + length)), np.ones(length)
+
+    together = found()
+    monkeypatch.setattr(Contexts, "tallies", one_by_one)
+    assert all(map(np.array_equal, together, found()))
