@@ -13,7 +13,7 @@ from instep.scaling import selection
 from instep.session import side_by_side
 from instep.sinks.logs import Log, NumberedLog, Table, finished_parts
 from instep.sinks.state import KeyedTable, Layout
-from tests.support import copy, jobs_run_by, rows_read_by, stopped_before, values
+from tests.support import copy, jobs_run_by, operators_of, rows_read_by, stopped_before, values
 
 NOTES = Table("notes", "id BIGINT, kind STRING", key=["id"])
 
@@ -184,3 +184,13 @@ def test_the_last_of_very_many_steps_is_found_from_short_listings(workspace):
     Path(workspace.state_dir, "steps/m001/t002").mkdir()
     assert workspace.store().next_step == store.next_step == 1_001_001
     assert len({marker.parent for marker in Path(store.state_dir).glob("steps/**/*.done")}) == 3
+
+
+def test_ids_on_most_pages_of_a_table_are_found_in_one_scan(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, Table("notes", NOTES.schema, ["id"], bucket_by="id"))
+    table.replace(0, spark.range(3000).withColumn("kind", F.lit("note")))
+    wanted, found = spark.range(0, 3000, 2), []
+    rows = table.read(of=wanted)
+    assert rows_read_by(spark, lambda: found.extend(values(rows, "id"))) <= 3000 + 1500
+    assert found == list(range(0, 3000, 2))
+    assert sum("parquet" in node.nodeName() for node, _ in operators_of(rows)) == 1
